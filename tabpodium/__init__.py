@@ -3,7 +3,7 @@
 from tabpodium.models.catalog import STANDARD_CLASSIFIERS, Classifier, classifiers_named
 from tabpodium.operators.preparation import Preparation, Recipe
 from tabpodium.operators.splitting import Split
-from tabpodium.plans.csv_run import train_from_csv
+from tabpodium.plans.csv_run import score_csv, train_from_csv
 from tabpodium.plans.scoring import Scorer
 from tabpodium.plans.training_run import TrainingRun, run_leaderboard
 
@@ -17,5 +17,6 @@ __all__ = [
     "TrainingRun",
     "classifiers_named",
     "run_leaderboard",
+    "score_csv",
     "train_from_csv",
 ]

@@ -29,6 +29,11 @@ def array(expressions: Iterable[str]) -> str:
     return f"array({', '.join(expressions)})"
 
 
+def text_array(texts: Iterable[str]) -> str:
+    """Write texts as a constant array, which has that type even if it is empty."""
+    return f"CAST({literal(texts)} AS array<string>)"
+
+
 def struct(expressions: Mapping[str, str]) -> str:
     """Collect expressions in a struct whose fields are named by the keys."""
     return f"struct({', '.join(aliased(expressions))})"

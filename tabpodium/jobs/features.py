@@ -17,7 +17,7 @@ from tabpodium.operators.splitting import Split, class_balance, write_sides
 from tabpodium.operators.vocabulary import Vocabulary
 from tabpodium.plans.feature_table import write_features, write_split_features
 from tabpodium.sources.files import output_folder
-from tabpodium.sources.tables import read_table
+from tabpodium.sources.tables import read_table, write_table
 
 # The passenger columns that are predicted at times, from two classes to many.
 TARGETS = ("survived", "travel_class", "cabin_type", "route_id")
@@ -38,8 +38,9 @@ def label_mapping(spark: SparkSession, data_dir: str, output: str | None = None)
 
 def category_mapping(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the frequency index of every passenger text column, names and tickets included."""
-    texts = text_columns(read_table(spark, data_dir, "passengers"))
-    return Vocabulary.fit(texts, output_folder(spark, output)).entries
+    folder, passengers = output_folder(spark, output), read_table(spark, data_dir, "passengers")
+    vocabulary = Vocabulary.fit(text_columns(passengers), f"{folder}/vocabulary")
+    return write_table(vocabulary.entries, f"{folder}/mapping")
 
 
 def index_text_inputs(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

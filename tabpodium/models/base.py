@@ -23,12 +23,17 @@ class Finding(NamedTuple):
     feature: str | None
     value: float
 
+    def __str__(self) -> str:
+        subject = " ".join(part for part in (self.measure, self.feature) if part)
+        for_class = "" if self.class_value is None else f" for class {self.class_value!r}"
+        return f"{subject}{for_class} = {self.value:g}"
+
 
 class Model(Protocol):
     """A fitted classifier."""
 
     def transform(self, rows: DataFrame) -> DataFrame:
-        """Add the ``prediction`` for each row's ``features``, and its ``probability`` or ``margin``."""
+        """Add each row's ``prediction`` and its ``probability`` or ``margin``."""
 
     def explain(self, features: Sequence[str], class_values: Sequence[str]) -> list[Finding]:
         """Importances, coefficients or the like, under the names of the inputs and classes."""
@@ -39,19 +44,18 @@ class Model(Protocol):
 
 @dataclass(frozen=True)
 class Folds:
-    """Prepared rows with a ``label``, ``features`` and a ``fold``, which is null for test rows."""
+    """Training rows with a ``label``, ``features`` and a ``fold``, and the size of each fold."""
 
     rows: DataFrame
     sizes: Sequence[int]
-    test_size: int
     classes: int
     width: int
 
     @classmethod
     def count(cls, rows: DataFrame, folds: int, classes: int, width: int) -> Folds:
-        """Describe prepared rows by counting each fold."""
+        """Describe training rows by counting each fold."""
         sizes = dict(rows.groupBy("fold").count().collect())
-        return cls(rows, [sizes.get(k, 0) for k in range(folds)], sizes.get(None, 0), classes, width)
+        return cls(rows, [sizes.get(fold, 0) for fold in range(folds)], classes, width)
 
     def training_size(self, without: int | None = None) -> int:
         """The number of rows in ``training``."""
@@ -59,11 +63,11 @@ class Folds:
 
     def training(self, without: int | None = None) -> DataFrame:
         """The rows of all folds, or of all but one."""
-        return self.rows.where("fold IS NOT NULL" if without is None else f"fold != {without}")
+        return self.rows if without is None else self.rows.where(f"fold != {without}")
 
-    def held_out(self, fold: int | None = None) -> DataFrame:
-        """The rows of one fold, or the test rows."""
-        return self.rows.where("fold IS NULL" if fold is None else f"fold = {fold}")
+    def held_out(self, fold: int) -> DataFrame:
+        """The rows of one fold."""
+        return self.rows.where(f"fold = {fold}")
 
 
 @dataclass

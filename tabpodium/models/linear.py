@@ -2,17 +2,24 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Sequence
 from dataclasses import asdict, dataclass
 
-from pyspark.ml.functions import vector_to_array
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabpodium.functions.quoting import literal
+from tabpodium.functions.quoting import array, literal
+from tabpodium.functions.vectors import vector_values
 from tabpodium.models.base import Finding
 from tabpodium.sources import files
 
+# A model with at most this many weights is written out as SQL arithmetic. A larger one would
+# give more code than Spark compiles well and is applied as a matrix product instead.
+MAX_WEIGHTS_IN_SQL = 500
+
 
 @dataclass(frozen=True)
 class LinearModel:
@@ -32,23 +39,14 @@ class LinearModel:
         """Add the ``prediction`` and its ``probability`` or ``margin``; null without any class."""
         certainty = "probability" if self.softmax else "margin"
         if not self.labels:
-            return rows.withColumns(dict.fromkeys(["prediction", certainty], F.expr("double(NULL)")))
-        scores = f"""zip_with({literal(self.intercepts)}, {literal(self.weights)},
-            (intercept, weights) -> aggregate(
-                {literal(range(len(self.weights[0])))}, intercept,
-                (score, slot) -> score + nanvl(weights[slot] * _inputs[slot], 0D)))"""
-        prediction = f"element_at({literal(self.labels)}, int(array_position(_scores, _best)))"
-        # Where every class is ruled out the differences are NaN, and all count as equally likely.
-        odds = "aggregate(_scores, 0D, (total, score) -> total + exp(nanvl(score - _best, 0D)))"
-        return (
-            rows.withColumn("_inputs", vector_to_array(F.col("features")))
-            .selectExpr("* EXCEPT (_inputs)", f"{scores} AS _scores")
-            .selectExpr("*", "array_max(_scores) AS _best")
-            .selectExpr(
-                "* EXCEPT (_scores, _best)",
-                f"{prediction} AS prediction",
-                f"{f'1 / {odds}' if self.softmax else '_best'} AS {certainty}",
-            )
+            nothing = F.expr("double(NULL)")
+            return rows.withColumns({"prediction": nothing, certainty: nothing})
+        fits_sql = len(self.labels) * len(self.weights[0]) <= MAX_WEIGHTS_IN_SQL
+        judge = self._judge_in_sql if fits_sql else self._judge_in_numpy
+        return judge(rows.withColumn("_inputs", vector_values("features"))).selectExpr(
+            "* EXCEPT (_inputs, _winner, _best, _odds)",
+            f"{literal(self.labels)}[_winner] AS prediction",
+            f"{'1 / _odds' if self.softmax else '_best'} AS {certainty}",
         )
 
     def explain(self, features: Sequence[str], class_values: Sequence[str]) -> list[Finding]:
@@ -61,6 +59,48 @@ class LinearModel:
         document = {"kind": type(self).__name__, "fields": asdict(self)}
         files.publish_document(spark, f"{folder}/model.json", document)
 
+    def _judge_in_sql(self, rows: DataFrame) -> DataFrame:
+        """Add the ``_winner``'s position, its ``_best`` score, and all classes' ``_odds`` to it.
+
+        Where every class is ruled out the differences are NaN, and all count as equally likely.
+        """
+        inputs = [f"_input{slot}" for slot in range(len(self.weights[0]))]
+        scores = array(
+            " + ".join([literal(intercept), *map(_term, weights, inputs)])
+            for intercept, weights in zip(self.intercepts, self.weights)
+        )
+        odds = (f"exp(nanvl(_scores[{k}] - _best, 0D))" for k in range(len(self.labels)))
+        unpacked = (f"coalesce(_inputs[{slot}], 0D) AS {name}" for slot, name in enumerate(inputs))
+        return (
+            rows.selectExpr("*", *unpacked)
+            .selectExpr(f"* EXCEPT ({', '.join(inputs)})", f"{scores} AS _scores")
+            .selectExpr("*", "array_max(_scores) AS _best")
+            .selectExpr(
+                "* EXCEPT (_scores)",
+                "int(array_position(_scores, _best) - 1) AS _winner",
+                f"{' + '.join(odds)} AS _odds",
+            )
+        )
+
+    def _judge_in_numpy(self, rows: DataFrame) -> DataFrame:
+        """The columns of ``_judge_in_sql``, computed for a batch of rows at a time."""
+        intercepts, weights = np.array(self.intercepts), np.array(self.weights).T
+        vetoes = np.isneginf(weights)
+        weights[vetoes] = 0
+
+        def judge(batch: pd.Series) -> pd.DataFrame:
+            inputs = np.stack(batch)
+            scores = inputs @ weights + intercepts
+            if vetoes.any():
+                scores[(inputs > 0).astype(float) @ vetoes > 0] = -np.inf
+            best = scores.max(axis=1, keepdims=True)
+            gaps = np.subtract(scores, best, out=np.zeros_like(scores), where=scores != best)
+            odds = np.exp(gaps).sum(axis=1)
+            return pd.DataFrame({"_winner": scores.argmax(1), "_best": best[:, 0], "_odds": odds})
+
+        verdict = F.pandas_udf(judge, "_winner int, _best double, _odds double")("_inputs")
+        return rows.withColumn("_verdict", verdict).selectExpr("* EXCEPT (_verdict)", "_verdict.*")
+
 
 def linear_findings(
     classes: Iterable[str],
@@ -74,3 +114,9 @@ def linear_findings(
         findings.append(Finding("intercept", name, None, float(intercept)))
         findings += [Finding("coefficient", name, f, float(w)) for f, w in zip(features, row)]
     return findings
+
+
+def _term(weight: float, value: str) -> str:
+    if weight == -math.inf:
+        return f"if({value} > 0, {literal(weight)}, 0D)"
+    return f"{literal(weight)} * {value}"

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import math
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import DataFrame
 
+from tabpodium.concurrency import run_concurrently
+from tabpodium.models.base import Folds
 from tabpodium.models.mllib import MLlibTrainer
 from tabpodium.sources.tables import small_table
 
@@ -20,16 +22,21 @@ class LogisticTrainer(MLlibTrainer):
     jobs_per_fit = 25
 
 
-def loss_by_iteration(model: LogisticRegressionModel, rows: DataFrame) -> DataFrame:
-    """The mean log loss after each iteration of a model that was just fitted to ``rows``.
+def loss_by_iteration(folds: Folds, iterations: int) -> DataFrame:
+    """Fit all folds without a penalty and tell the mean log loss after each iteration.
 
     The search starts from the class shares alone, whose loss is their entropy. After it has
     converged, the last loss repeats up to the iteration limit.
     """
-    sizes = [size for _, size in rows.groupBy("label").count().collect()]
-    total = sum(sizes)
+    spark, trainer = folds.rows.sparkSession, LogisticTrainer(folds)
+    rows, total = trainer.training_rows(), folds.training_size()
+    model, sizes = run_concurrently(
+        spark,
+        lambda: trainer.run_estimator(rows, {"maxIter": iterations}),
+        lambda: [size for _, size in rows.groupBy("label").count().collect()],
+    )
     baseline = math.fsum(size / total * math.log(total / size) for size in sizes)
     losses = [baseline, *model.summary.objectiveHistory[1:]]
-    losses += losses[-1:] * (model.getMaxIter() + 1 - len(losses))
+    losses += losses[-1:] * (iterations + 1 - len(losses))
     curve = [(iteration, loss, baseline) for iteration, loss in enumerate(losses)]
-    return small_table(rows.sparkSession, curve, LOSS_SCHEMA)
+    return small_table(spark, curve, LOSS_SCHEMA)

@@ -9,11 +9,11 @@ from typing import ClassVar
 
 import numpy as np
 from pyspark.ml import Estimator, classification
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabpodium.concurrency import map_concurrently
+from tabpodium.functions.vectors import vector_values
 from tabpodium.models.base import Finding, Model, Params, Trainer
 from tabpodium.models.linear import linear_findings
 from tabpodium.sources import files
@@ -32,9 +32,9 @@ class MLlibModel:
         """Add the ``prediction`` and its ``probability``, or else the ``margin`` of label 1."""
         scored = self.fitted.transform(rows)
         if isinstance(self.fitted, classification.ProbabilisticClassificationModel):
-            name, value = "probability", F.array_max(vector_to_array(F.col("probability")))
+            name, value = "probability", F.array_max(vector_values("probability"))
         else:
-            name, value = "margin", vector_to_array(F.col("rawPrediction"))[1]
+            name, value = "margin", vector_values("rawPrediction")[1]
         return scored.withColumn(name, value).drop("rawPrediction")
 
     def explain(self, features: Sequence[str], class_values: Sequence[str]) -> list[Finding]:
@@ -74,8 +74,8 @@ class MLlibTrainer(Trainer):
         rows = self.training_rows(without)
         return map_concurrently(rows.sparkSession, lambda params: self.fit(rows, params), grid)
 
-    def training_rows(self, without: int | None) -> DataFrame:
-        """The rows to fit to."""
+    def training_rows(self, without: int | None = None) -> DataFrame:
+        """The rows of all folds, or of all but one, as the estimator takes them."""
         rows = self.folds.training(without).select("label", "features")
         return self.in_worthwhile_tasks(rows, self.folds.training_size(without))
 

@@ -20,7 +20,9 @@ from tabpodium.operators.metrics import overall_scores
 # Mean scores that are this close are a tie, which the earlier grid point wins.
 TIE_MARGIN = 1e-12
 
-FOLD_SCORE_SCHEMA = "grid_point int, fold int, fold_rows bigint, f1 double, mean_f1 double, best boolean"
+FOLD_SCORE_SCHEMA = (
+    "grid_point int, fold int, fold_rows bigint, f1 double, mean_f1 double, best boolean"
+)
 
 
 class FoldScore(NamedTuple):

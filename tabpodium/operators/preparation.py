@@ -7,16 +7,18 @@ from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
 from functools import cached_property
 
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabpodium.concurrency import run_concurrently
 from tabpodium.functions.kinds import input_kind, is_text
-from tabpodium.functions.quoting import aliased, array, literal, quoted, struct
+from tabpodium.functions.quoting import aliased, array, literal, quoted, struct, text_array
+from tabpodium.functions.vectors import vector_values
 from tabpodium.operators.profiling import cleaned_numbers, value_ranges
 from tabpodium.operators.skew import Treatment, fit_treatments
 from tabpodium.operators.vocabulary import Vocabulary
+from tabpodium.session import keep_generated_code_compiled
 from tabpodium.sources import files
 from tabpodium.sources.tables import small_table
 
@@ -87,19 +89,21 @@ class Slot:
             return self.treatment.kind == "log" and self.treatment.lower_bound < 0
         return (self.min_value or 0) < 0
 
-    def unscaled(self) -> str:
-        """The slot's value, given the cleaned number or the index in its column."""
-        return self.treatment.apply(quoted(self.column))
+    def value(self, cleaned: str, scale: bool) -> str:
+        """The slot's value, given the cleaned number or the index in its column.
 
-    def scaled(self) -> str:
-        """The slot's value mapped to 0..1. New values are clamped, and a constant gives 0.5."""
+        Scaling maps it to 0..1. New values are clamped, and a constant gives 0.5.
+        """
+        treated = self.treatment.apply(cleaned)
+        if not scale:
+            return treated
         low, high = self.min_value, self.max_value
         if self.treatment.changes_values:
             low, high = self.treatment.lower_bound, self.treatment.upper_bound
         if low == high:
             return "0.5D"
         low, high = self.treatment.apply(literal(low)), self.treatment.apply(literal(high))
-        share = f"least(greatest(({self.unscaled()} - {low}) / ({high} - {low}), 0D), 1D)"
+        share = f"least(greatest(({treated} - {low}) / ({high} - {low}), 0D), 1D)"
         return f"if({low} = {high}, 0.5D, {share})"
 
 
@@ -145,19 +149,19 @@ class Preparation:
         """Open the preparation that ``fit`` saved."""
         saved = files.read_document(spark, f"{folder}/preparation.json")
         slots = [Slot(**{**s, "treatment": Treatment(**s["treatment"])}) for s in saved["slots"]]
-        vocabulary = Vocabulary.load(spark, f"{folder}/vocabulary", saved["vocabulary_sizes"])
+        vocabulary = Vocabulary.load(spark, f"{folder}/vocabulary")
         return cls(Recipe(**saved["recipe"]), slots, saved["column_types"], vocabulary, folder)
 
     def save(self, folder: str) -> None:
         """Copy the preparation to ``folder``, unless that is where it is stored."""
         if folder != self.folder:
-            self.vocabulary.entries.write.parquet(f"{folder}/vocabulary")
+            self.vocabulary.save(f"{folder}/vocabulary")
             self._publish(folder)
 
     @property
     def spark(self) -> SparkSession:
         """The session that reads the stored indexes."""
-        return self.vocabulary.entries.sparkSession
+        return self.vocabulary.placed.sparkSession
 
     @property
     def features(self) -> list[str]:
@@ -192,9 +196,13 @@ class Preparation:
             raise ValueError(f"rename the carried columns {clashes}: the result needs their names")
         target = [self.recipe.target] if self.recipe.target in table.columns else []
         typed = self._with_fitted_types(table, [*target, *(s.column for s in self.slots)], carry)
-        numbers = cleaned_numbers(typed.drop(*target), self.recipe.keep_fractions)
-        rows = typed.selectExpr(*aliased({n: numbers.get(n, quoted(n)) for n in typed.columns}))
-        values = array(s.scaled() if self.recipe.scale else s.unscaled() for s in self.slots)
+        keep_generated_code_compiled(table.sparkSession)
+        numbers, scale = cleaned_numbers(typed, self.recipe.keep_fractions), self.recipe.scale
+        texts = {slot.column: slot for slot in self.slots if slot.is_text}
+        # The numeric slots are finished first and pass the joins of the text slots as one value.
+        packed = array(s.value(numbers[s.column], scale) for s in self.slots if not s.is_text)
+        rows = typed.selectExpr("_carried", f"{packed} AS _numbers", *map(quoted, [*target, *texts]))
+        indexes = array(slot.value(quoted(name), scale) for name, slot in texts.items())
         names = [{"idx": index, "name": name} for index, name in enumerate(self.features)]
         # With these attributes MLlib neither scans for the width and the classes nor loses a class
         # that a fold lacks. It refuses fewer than two classes.
@@ -203,17 +211,17 @@ class Preparation:
         return self.vocabulary.encode(rows, as_fitted=as_fitted).select(
             "_carried.*",
             *(F.col(quoted(name)).alias("label", metadata=label) for name in target),
-            array_to_vector(F.expr(values)).alias("features", metadata=features),
+            array_to_vector(F.expr(f"_numbers || {indexes}")).alias("features", metadata=features),
         )
 
     def class_of(self, label: str) -> Column:
         """The class, as text, that a column of labels or predictions stands for."""
-        return F.expr(f"string(get({literal(self.class_values)}, int({label})))")
+        return F.expr(f"get({text_array(self.class_values)}, int({label}))")
 
     def feature_values(self, prepared: DataFrame) -> DataFrame:
         """Prepared rows in long form: one ``slot``, ``feature`` and ``feature_value`` per row."""
         return (
-            prepared.withColumn("features", vector_to_array(F.col("features")))
+            prepared.withColumn("features", vector_values("features"))
             .selectExpr("* EXCEPT (features)", "posexplode(features) AS (slot, feature_value)")
             .withColumn("feature", F.expr(f"{literal(self.features)}[slot]"))
         )
@@ -250,7 +258,6 @@ class Preparation:
             "recipe": asdict(self.recipe),
             "slots": [asdict(slot) for slot in self.slots],
             "column_types": dict(self.column_types),
-            "vocabulary_sizes": dict(self.vocabulary.sizes),
         }
         files.publish_document(self.spark, f"{folder}/preparation.json", document)
 

@@ -1,46 +1,64 @@
-"""Ranks within groups that are too large for a window, which would give each group one task."""
+"""Ranks within groups that are too large for a window, which would give each group one task.
+
+A range sort spreads every group over many partitions. A row's rank then follows from its place
+in its partition and from the sizes of the partitions and groups before it.
+"""
 
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Sequence
-from typing import NamedTuple
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabpodium.sources.tables import small_table, write_table
+from tabpodium.functions.quoting import literal, quoted, text_array
+from tabpodium.sources.tables import write_table
+
+# The columns that tell where the sort put a row.
+PLACE_SCHEMA = "_partition int, _position bigint"
+
 
+@dataclass(frozen=True)
+class Ranks:
+    """What turns places into ranks: one number per partition and one per value of ``group``.
 
-class Ranking(NamedTuple):
-    """Ranked rows, and the number of rows in each group."""
+    ``sizes`` lists the groups in sorted order. Adding its partition's entry in ``shifts`` to a
+    row's position gives the row's rank among all rows.
+    """
+
+    group: str
+    sizes: Mapping[str, int]
+    shifts: Sequence[int]
 
-    rows: DataFrame
-    sizes: Counter[str]
+    def apply(self, placed: DataFrame, name: str) -> DataFrame:
+        """Replace each row's place by its rank within its group, counted from 0."""
+        number = f"int(array_position({text_array(self.sizes)}, {quoted(self.group)}))"
+        start = f"{literal(accumulate(self.sizes.values(), initial=0))}[{number} - 1]"
+        rank = f"_position + {literal(self.shifts)}[_partition] - {start}"
+        return placed.withColumn(name, F.expr(rank)).drop("_partition", "_position")
 
 
-def rank_within(
-    rows: DataFrame, group: str, order: Sequence[Column | str], name: str, path: str
-) -> Ranking:
-    """Number the rows of each text ``group`` from 0 in an ``order`` that has no ties.
+def sort_for_ranking(
+    rows: DataFrame, group: str, order: Sequence[Column | str], path: str
+) -> tuple[DataFrame, Ranks]:
+    """Sort rows by a text ``group`` with few values and an ``order`` without ties.
 
-    A range sort spreads every group over many partitions. A row's rank is its position in its
-    partition plus the group's rows in earlier partitions. The sorted rows are stored at ``path``,
-    so that both terms refer to the same partitions even if executors are lost. The offsets
-    number at most the partitions plus the groups, so the groups should be few.
+    The sorted rows are stored with their places at ``path``, so that the places stay the same
+    even if executors are lost.
     """
     placed = rows.orderBy(group, *order).selectExpr(
         "*", "spark_partition_id() AS _partition", "monotonically_increasing_id() AS _position"
     )
     placed = write_table(placed, path)
-    stretches = placed.groupBy(group, "_partition").agg(F.min("_position"), F.count("*"))
+    stretches = placed.groupBy("_partition", group).agg(F.min("_position"), F.count("*")).collect()
     sizes: Counter[str] = Counter()
-    offsets = []
-    for value, partition, first_position, length in sorted(stretches.collect()):
-        offsets.append((value, partition, sizes[value] - first_position))
+    shifts = [0] * (1 + max((stretch[0] for stretch in stretches), default=0))
+    earlier_rows = 0
+    for partition, value, first_position, length in sorted(stretches):
+        shifts[partition] = earlier_rows - first_position
         sizes[value] += length
-    schema = f"{group} string, _partition int, _offset bigint"
-    ranked = placed.join(
-        F.broadcast(small_table(rows.sparkSession, offsets, schema)), [group, "_partition"]
-    )
-    return Ranking(ranked.select(*rows.columns, F.expr("_position + _offset").alias(name)), sizes)
+        earlier_rows += length
+    return placed, Ranks(group, dict(sizes), shifts)

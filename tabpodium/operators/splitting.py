@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -58,17 +59,21 @@ class Split:
         digest = f"md5(concat_ws('|', '{self.seed}', string({quoted(self.key)})))"
         return rows.withColumn(DRAW, F.expr(f"bigint(conv(substr({digest}, 1, 8), 16, 10))"))
 
+    def deal(self, drawn: DataFrame) -> DataFrame:
+        """Add each drawn row's ``side``, ``train`` or ``test``, and its ``fold``."""
+        refuse_split_columns(drawn.columns)
+        side = F.when(self.is_training, "train").otherwise("test")
+        return drawn.withColumns({"side": side, "fold": self.fold})
+
     def assign(self, rows: DataFrame) -> DataFrame:
-        """Add each row's ``side``, ``train`` or ``test``, and its ``fold``."""
-        if clashes := [name for name in rows.columns if name.lower() in ("side", "fold")]:
-            raise ValueError(f"rename the columns {clashes}: the result needs their names")
-        dealt = self.draw(rows).withColumns({"side": side_of(self.fold), "fold": self.fold})
-        return dealt.drop(DRAW)
+        """Add each row's ``side`` and ``fold``."""
+        return self.deal(self.draw(rows)).drop(DRAW)
 
 
-def side_of(fold: Column) -> Column:
-    """``train`` for a row that has a fold, else ``test``."""
-    return F.when(fold.isNull(), "test").otherwise("train")
+def refuse_split_columns(names: Iterable[str]) -> None:
+    """Fail if a column would be overwritten by the outcome of a split."""
+    if clashes := [name for name in names if name.lower() in ("side", "fold")]:
+        raise ValueError(f"rename the columns {clashes}: the split needs their names")
 
 
 def write_sides(assigned: DataFrame, path: str) -> DataFrame:
@@ -85,9 +90,10 @@ def class_balance(table: DataFrame, target: str, split: Split) -> DataFrame:
         struct({"portion": literal(portion), "row_count": f"count_if({condition})"})
         for portion, condition in portions.items()
     )
+    class_value = F.expr(category(table.schema[target]))
     counts = (
         split.draw(table)
-        .select(F.expr(f"{category(table.schema[target])} AS class_value"), split.fold.alias("fold"))
+        .select(class_value.alias("class_value"), split.fold.alias("fold"))
         .groupBy("class_value")
         .agg(F.expr(f"{per_portion} AS portions"))
         .select("class_value", F.inline("portions"))

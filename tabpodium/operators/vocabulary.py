@@ -1,7 +1,13 @@
 """Frequency indexes of text columns, for any number of distinct values.
 
 MLlib's ``StringIndexer`` gives the same numbers but keeps all values in one array on one machine.
-Names and tickets grow with the table, so here the index is a table and applying it is a join.
+Names and tickets grow with the table, so here the index is a table, and how it is applied depends
+on each column's measured size:
+
+* a handful of categories is searched in a constant list;
+* up to a budget, columns are joined by broadcast;
+* in the remaining, wide columns only the hot values are broadcast. The rare ones are matched by
+  a shuffle, which therefore has no heavy key.
 """
 
 from __future__ import annotations
@@ -14,22 +20,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabpodium.functions.cleaning import category
-from tabpodium.functions.quoting import aliased, literal, quoted
-from tabpodium.operators.ranking import Ranking, rank_within
+from tabpodium.functions.quoting import aliased, quoted, text_array
+from tabpodium.operators.ranking import PLACE_SCHEMA, Ranks, sort_for_ranking
 from tabpodium.operators.reshaping import melt
-from tabpodium.sources.files import scratch_folder
+from tabpodium.sources import files
 from tabpodium.sources.tables import checkpointed
 
-ENTRY_SCHEMA = "column_name string, category string, category_index bigint, row_count bigint"
-
-# Longer lookup keys are replaced by their SHA-256, so a number of entries bounds their bytes too.
-LONGEST_KEY = 96
+# A text of this many bytes or more is looked up by its SHA-256, which is just as long in hex.
+# A number of entries therefore bounds their bytes too, and no short text is taken for a hash.
+KEY_BYTES = 64
+# A column with at most this many categories, all of them short, needs no join.
+LISTED_CATEGORIES = 100
 # Columns are broadcast whole, smallest first, while their entries add up to at most this many.
 BROADCAST_ENTRIES = 500_000
-# In the other columns a value is hot, and is broadcast, if it fills one in this many rows. No
-# column can have more hot values than this.
+# In a wide column a value is hot if it fills one in this many rows, so no more can be hot.
 HOT_VALUES = 100_000
 
+_STORED_SCHEMA = f"column_name string, category string, row_count bigint, {PLACE_SCHEMA}"
+
 
 def count_categories(table: DataFrame) -> DataFrame:
     """The ``row_count`` of each cleaned value, as text, in every column of the table."""
@@ -39,127 +47,168 @@ def count_categories(table: DataFrame) -> DataFrame:
     )
 
 
-def rank_categories(counts: DataFrame, path: str, name: str = "category_index") -> Ranking:
-    """Number each column's categories from 0 by falling ``row_count``, ties by code point."""
-    return rank_within(counts, "column_name", [F.desc("row_count"), "category"], name, path)
+def rank_categories(counts: DataFrame, path: str, name: str) -> DataFrame:
+    """Add each category's index under ``name``, by way of a sorted table at ``path``."""
+    placed, ranks = _sort_categories(counts, path)
+    return ranks.apply(placed, name)
 
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """A stored table of ``entries`` and the number of categories of each indexed column."""
+    """Each column's categories, numbered from 0 by falling count and then by code point.
+
+    ``sizes`` tells how many categories each column has, and ``listed`` spells them out for the
+    columns that have only a handful.
+    """
 
-    entries: DataFrame
+    placed: DataFrame
+    ranks: Ranks
     sizes: Mapping[str, int]
+    listed: Mapping[str, Sequence[str]]
 
     @classmethod
-    def fit(cls, table: DataFrame, path: str) -> Vocabulary:
-        """Index every column of the table in one scan and store the entries at ``path``."""
-        spark = table.sparkSession
-        with scratch_folder(spark) as scratch:
-            ranking = rank_categories(count_categories(table), f"{scratch}/sorted")
-            ranking.rows.write.parquet(path)
-        return cls.load(spark, path, {name: ranking.sizes[name] for name in table.columns})
+    def fit(cls, table: DataFrame, folder: str) -> Vocabulary:
+        """Index every column of the table in one scan and store the result in ``folder``."""
+        placed, ranks = _sort_categories(count_categories(table), f"{folder}/categories")
+        sizes = {name: ranks.sizes.get(name, 0) for name in table.columns}
+        few = [name for name, size in sizes.items() if size <= LISTED_CATEGORIES]
+        short = placed.where(f"octet_length(category) < {KEY_BYTES}")
+        found = _fetch_categories(short, few)
+        listed = {name: found[name] for name in few if len(found[name]) == sizes[name]}
+        vocabulary = cls(placed, ranks, sizes, listed)
+        vocabulary._publish(folder)
+        return vocabulary
 
     @classmethod
-    def load(cls, spark: SparkSession, path: str, sizes: Mapping[str, int]) -> Vocabulary:
-        """Open the entries that ``fit`` stored."""
-        return cls(spark.read.schema(ENTRY_SCHEMA).parquet(path), sizes)
+    def load(cls, spark: SparkSession, folder: str) -> Vocabulary:
+        """Open a stored vocabulary."""
+        saved = files.read_document(spark, f"{folder}/vocabulary.json")
+        placed = spark.read.schema(_STORED_SCHEMA).parquet(f"{folder}/categories")
+        return cls(placed, Ranks(**saved["ranks"]), saved["sizes"], saved["listed"])
+
+    def save(self, folder: str) -> None:
+        """Copy the vocabulary to a new folder."""
+        self.placed.write.parquet(f"{folder}/categories")
+        self._publish(folder)
+
+    @property
+    def entries(self) -> DataFrame:
+        """The ``category_index`` and ``row_count`` of each ``column_name`` and ``category``."""
+        ranked = self.ranks.apply(self.placed, "category_index")
+        return ranked.select("column_name", "category", "category_index", "row_count")
 
     def categories(self, column: str, limit: int) -> list[str]:
         """A column's categories in index order. Refuses to fetch more than ``limit``."""
         if self.sizes[column] > limit:
             raise ValueError(f"{column} has {self.sizes[column]} values; the limit is {limit}")
-        own = self.entries.where(F.col("column_name") == column)
-        return [text for _, text in sorted(own.select("category_index", "category").collect())]
+        if column in self.listed:
+            return list(self.listed[column])
+        return _fetch_categories(self.placed, [column])[column]
 
     def encode(self, rows: DataFrame, *, as_fitted: bool = False) -> DataFrame:
         """Replace each indexed column by its index as a double; unseen text ranks last.
 
-        Small columns and the hot values of wide ones share one broadcast. Only the rare values
-        of a wide column are matched by a shuffle, so no key of that shuffle is heavy.
         ``as_fitted`` promises that the rows are those the vocabulary was counted on, which
         spares counting them again to find their hot values.
         """
-        indexed = [field for field in rows.schema if field.name in self.sizes]
-        if not indexed:
-            return rows
-        output = {name: quoted(name) for name in rows.columns}
-        keys = {field.name: f"_key{number}" for number, field in enumerate(indexed)}
-        rows = rows.selectExpr(
-            *(quoted(name) for name in output if name not in keys),
-            *(f"{_lookup_key(literal(f.name), category(f))} AS {keys[f.name]}" for f in indexed),
-        )
-        wide = self._wide_columns(list(keys))
-        shared, rare = self._keyed([name for name in keys if name not in wide]), None
-        if wide:
-            if as_fitted:
-                counted = self._keyed(wide)
-                total = self._keyed(wide[:1]).agg(F.sum("row_count")).first()[0]
+        columns = {name: quoted(name) for name in rows.columns}
+        joined = []
+        for field in rows.schema:
+            if field.name in self.listed:
+                columns[field.name] = _index_in(self.listed[field.name], category(field))
+            elif field.name in self.sizes:
+                columns[field.name] = _lookup_key(category(field))
+                joined.append(field.name)
+        rows = rows.selectExpr(*aliased(columns))
+
+        wide = self._wide_columns(joined)
+        keyed = self.entries.withColumn("category", F.expr(_lookup_key("category")))
+        if wide and as_fitted:
+            total = _of_column(keyed, wide[0]).agg(F.sum("row_count")).first()[0]
+            counted = keyed
+        elif wide:
+            rows = checkpointed(rows)
+            total = rows.count()
+            counted = self._recounted(rows.selectExpr(*map(quoted, wide)), keyed, total)
+        for name in sorted(joined, key=wide.__contains__, reverse=True):
+            if name in wide:
+                rows = _join_wide(rows, name, _of_column(counted, name), total)
             else:
-                rows = checkpointed(rows)
-                total = rows.count()
-                counted = self._recounted(rows, {name: keys[name] for name in wide}, total)
-            is_hot = F.col("row_count") >= total / HOT_VALUES
-            shared = shared.unionByName(counted.where(is_hot))
-            rare = counted.where(~is_hot) if total > HOT_VALUES else None
-
-        shared = F.broadcast(shared.select("key", "category_index"))
-        for name, key in keys.items():
-            lookup = shared.toDF(f"{key}_match", f"{key}_index")
-            rows = rows.join(lookup, F.expr(f"{key} = {key}_match"), "left")
-            output[name] = f"double(least({key}_index, {self.sizes[name]}L))"
-        if rare is not None:
-            for name in wide:
-                rows = _join_rare(rows, rare.where(F.col("column_name") == name), keys[name])
-        return rows.selectExpr(*aliased(output))
+                rows = _join_broadcast(rows, name, _of_column(keyed, name))
+            index = f"double(least(_index, {self.sizes[name]}L))"
+            rows = rows.selectExpr(*aliased({n: index if n == name else quoted(n) for n in columns}))
+        return rows
 
     def _wide_columns(self, columns: Sequence[str]) -> list[str]:
         by_size = sorted(columns, key=self.sizes.get)
         totals = accumulate(self.sizes[name] for name in by_size)
         return [name for name, total in zip(by_size, totals) if total > BROADCAST_ENTRIES]
 
-    def _keyed(self, columns: Sequence[str]) -> DataFrame:
-        return self.entries.where(F.col("column_name").isin(*columns)).selectExpr(
-            "column_name",
-            f"{_lookup_key('column_name', 'category')} AS key",
-            "category_index",
-            "row_count",
-        )
-
-    def _recounted(self, rows: DataFrame, keys: Mapping[str, str], total: int) -> DataFrame:
-        """Entries for just the values of new rows, with the counts that they have there.
+    def _recounted(self, keys: DataFrame, keyed: DataFrame, total: int) -> DataFrame:
+        """Entries for just the keys of new rows, with the counts that they have there.
 
         A value that training never saw can be hot too, so it gets an entry past all known ones.
         For few rows the stored entries are narrowed by a broadcast and never shuffled whole.
         """
-        wanted = melt(rows, keys).groupBy("column_name", F.expr("value AS key"))
-        wanted = wanted.agg(F.expr("count(1) AS row_count"))
-        known = self._keyed(list(keys)).select("key", "category_index")
-        if total * len(keys) <= BROADCAST_ENTRIES:
-            known = known.join(F.broadcast(wanted.select("key")), "key", "left_semi")
+        wanted, on = count_categories(keys), ["column_name", "category"]
+        known = keyed.where(F.col("column_name").isin(keys.columns)).drop("row_count")
+        if total * len(keys.columns) <= BROADCAST_ENTRIES:
+            known = known.join(F.broadcast(wanted.select(*on)), on, "left_semi")
         index = F.coalesce("category_index", F.lit(max(self.sizes.values())))
-        return checkpointed(wanted.join(known, "key", "left").withColumn("category_index", index))
+        return checkpointed(wanted.join(known, on, "left").withColumn("category_index", index))
+
+    def _publish(self, folder: str) -> None:
+        document = {"ranks": vars(self.ranks), "sizes": self.sizes, "listed": self.listed}
+        files.publish_document(self.placed.sparkSession, f"{folder}/vocabulary.json", document)
+
+
+def _sort_categories(counts: DataFrame, path: str) -> tuple[DataFrame, Ranks]:
+    return sort_for_ranking(counts, "column_name", [F.desc("row_count"), "category"], path)
+
+
+def _fetch_categories(placed: DataFrame, columns: Sequence[str]) -> dict[str, list[str]]:
+    """The categories of columns that are known to be small, in index order."""
+    found: dict[str, list[str]] = {name: [] for name in columns}
+    own = placed.where(F.col("column_name").isin(*columns))
+    for _, name, text in sorted(own.select("_position", "column_name", "category").collect()):
+        found[name].append(text)
+    return found
+
+
+def _index_in(categories: Sequence[str], text: str) -> str:
+    """The search is short on average, because the commonest categories come first."""
+    position = f"array_position({text_array(categories)}, {text})"
+    return f"double(pmod({position} - 1, {len(categories) + 1}))"
+
+
+def _lookup_key(text: str) -> str:
+    return f"if(octet_length({text}) < {KEY_BYTES}, {text}, sha2({text}, 256))"
+
+
+def _of_column(entries: DataFrame, name: str) -> DataFrame:
+    return entries.where(F.col("column_name") == name)
 
 
-def _lookup_key(column_name: str, text: str) -> str:
-    """One key for a column's value. A hash holds no NUL, so it never equals a plain key."""
-    plain = f"concat({column_name}, chr(0), {text})"
-    is_short = f"octet_length({column_name}) + octet_length({text}) < {LONGEST_KEY}"
-    return f"if({is_short}, {plain}, sha2({plain}, 256))"
+def _join_broadcast(rows: DataFrame, name: str, entries: DataFrame) -> DataFrame:
+    """Add the ``_index`` of each row's key, or null."""
+    lookup = entries.selectExpr("category AS _key", "category_index AS _index")
+    return rows.join(F.broadcast(lookup), F.expr(f"{quoted(name)} = _key"), "left")
 
 
-def _join_rare(rows: DataFrame, entries: DataFrame, key: str) -> DataFrame:
-    """Fill in the indexes that the broadcast did not have.
+def _join_wide(rows: DataFrame, name: str, entries: DataFrame, total: int) -> DataFrame:
+    """Add the ``_index`` of each key, given how often it occurs among ``total`` rows.
 
-    Rows that have their index travel under a key that matches nothing and depends on their
+    Rows that got their index from the broadcast travel under a key that depends on their
     partition alone, so the rows of a hot value stay as spread out as they were.
     """
-    index = f"{key}_index"
-    route = F.expr(f"if({index} IS NULL, {key}, string(spark_partition_id()))")
-    lookup = entries.selectExpr("key AS _route", "category_index AS _rare_index")
+    is_hot = F.col("row_count") >= total / HOT_VALUES
+    rows = _join_broadcast(rows, name, entries.where(is_hot))
+    if total <= HOT_VALUES:
+        return rows
+    route = F.expr(f"if(_index IS NULL, {quoted(name)}, string(spark_partition_id()))")
+    rare = entries.where(~is_hot).selectExpr("category AS _route", "category_index AS _rare_index")
     return (
         rows.withColumn("_route", route)
-        .join(lookup, "_route", "left")
-        .withColumn(index, F.coalesce(index, "_rare_index"))
-        .drop("_route", "_rare_index")
+        .join(rare, "_route", "left")
+        .withColumn("_index", F.coalesce("_index", "_rare_index"))
     )

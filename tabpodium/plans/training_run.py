@@ -4,28 +4,30 @@ from __future__ import annotations
 
 import json
 import logging
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
+from copy import copy
 from threading import Semaphore
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabpodium.concurrency import map_concurrently, run_concurrently
-from tabpodium.models.base import Model, Params
+from tabpodium.models.base import Folds, Model, Params
 from tabpodium.models.catalog import STANDARD_CLASSIFIERS, Classifier, load_model
 from tabpodium.models.tuning import FOLD_SCORE_SCHEMA, tune
 from tabpodium.operators.metrics import overall_scores, result_text
 from tabpodium.operators.preparation import Recipe
-from tabpodium.operators.splitting import Split, side_of
+from tabpodium.operators.splitting import Split
 from tabpodium.plans.scoring import Scorer
-from tabpodium.plans.training_set import TrainingSet
+from tabpodium.plans.training_set import MOST_VALUES, TrainingSet
 from tabpodium.sources import files
 from tabpodium.sources.tables import cached
 
 log = logging.getLogger(__name__)
 
-# MLlib fits that run at once. Each keeps its own copy of the training rows on the executors.
-DEFAULT_PARALLELISM = 12
+# The least and the most MLlib fits that run at once, unless the caller gives a number.
+FEWEST_FITS = 2
+MOST_FITS = 16
 
 _RESULT_SCHEMA = f"""
     classifier string, position int, attempt int, trained boolean, skip_reason string,
@@ -47,6 +49,7 @@ class TrainingRun:
         self.data = data
         self.folder = folder
         self.spark = data.preparation.spark
+        self._shown: Collection[str] | None = None
         self._models: dict[str, Model] = {}
 
     @classmethod
@@ -73,20 +76,20 @@ class TrainingRun:
         classifiers: Sequence[Classifier] = STANDARD_CLASSIFIERS,
         *,
         at_most: int | None = None,
-        parallelism: int = DEFAULT_PARALLELISM,
+        parallelism: int | None = None,
     ) -> list[str]:
         """Make one attempt at the unfinished classifiers and return the names that it finished.
 
-        ``at_most`` ends the attempt after the first few of them. A classifier that does not suit
-        the data is finished by recording why.
+        ``at_most`` ends the attempt after the first few of them, and ``parallelism`` sets how many
+        fits run at once. A classifier that does not suit the data is finished by recording why.
         """
-        finished = self._results()
+        finished = self._stored_results()
         pending = _unfinished(classifiers, finished)[:at_most]
         if not pending:
             return []
         attempt = 1 + max((result["attempt"] for result in finished.values()), default=0)
         positions = {c.name: position for position, c in enumerate(pending, start=len(finished))}
-        permits = Semaphore(parallelism)
+        permits = Semaphore(parallelism or affordable_fits(self.data.folds))
 
         def finish(classifier: Classifier) -> None:
             result = self._result_of(classifier, permits)
@@ -100,6 +103,12 @@ class TrainingRun:
             map_concurrently(self.spark, finish, slowest_first)
         return list(positions)
 
+    def only(self, classifiers: Sequence[Classifier]) -> TrainingRun:
+        """The same run, reporting on these classifiers and on no others that the folder holds."""
+        view = copy(self)
+        view._shown = {classifier.name for classifier in classifiers}
+        return view
+
     def leaderboard(self) -> DataFrame:
         """One row per finished classifier, in the order in which they were asked for."""
         return (
@@ -136,8 +145,7 @@ class TrainingRun:
         """Every row's ids, ``side``, ``actual`` and ``predicted`` class, and the model's detail."""
         return (
             self.scorer(classifier)
-            .score_prepared(self.data.folds.rows)
-            .withColumn("side", side_of(F.col("fold")))
+            .score_prepared(self.data.rows)
             .withColumn("actual", self.data.preparation.class_of("label"))
             .drop("label", "features", "fold", "prediction")
         )
@@ -172,8 +180,8 @@ class TrainingRun:
             "grid": _grid_texts(classifier),
             "trained": obstacle is None,
             "skip_reason": obstacle,
-            "total_rows": folds.training_size() + folds.test_size,
-            "test_rows": folds.test_size,
+            "total_rows": folds.training_size() + self.data.test_size,
+            "test_rows": self.data.test_size,
             "classes": folds.classes,
             "width": folds.width,
         }
@@ -186,7 +194,7 @@ class TrainingRun:
         folds, preparation = self.data.folds, self.data.preparation
         trainer = classifier.trainer(folds, self.data.split.seed, permits)
         tuned = tune(trainer, classifier.grid)
-        test_rows = trainer.in_worthwhile_tasks(folds.held_out(), folds.test_size)
+        test_rows = trainer.in_worthwhile_tasks(self.data.test_rows, self.data.test_size)
         path = f"models/{files.fresh_name(classifier.name)}"
         scores, findings, _ = run_concurrently(
             self.spark,
@@ -196,6 +204,7 @@ class TrainingRun:
         )
         self._models[path] = tuned.model
         log.info("%s with %s: test accuracy %s", classifier.name, tuned.params, scores.result)
+        log.info("%s: %s", classifier.name, "; ".join(map(str, findings)))
         return {
             "accuracy": scores.accuracy,
             "weighted_f1": scores.weighted_f1,
@@ -205,10 +214,14 @@ class TrainingRun:
             "model": path,
         }
 
-    def _results(self) -> dict[str, dict]:
+    def _stored_results(self) -> dict[str, dict]:
         results = files.published_documents(self.spark, f"{self.folder}/results")
         return {result["classifier"]: result for result in results}
 
+    def _results(self) -> dict[str, dict]:
+        stored = self._stored_results()
+        return {name: stored[name] for name in stored if self._shown is None or name in self._shown}
+
     def _ranking(self) -> list[dict]:
         results = [result for result in self._results().values() if result["trained"]]
         return sorted(results, key=lambda result: (-(result["accuracy"] or 0), result["position"]))
@@ -235,12 +248,23 @@ def run_leaderboard(
     folder: str | None = None,
     *,
     fit_on_train: bool = False,
-    parallelism: int = DEFAULT_PARALLELISM,
+    parallelism: int | None = None,
 ) -> TrainingRun:
     """Prepare and split any table, tune the classifiers on it and return the finished run."""
     run = TrainingRun.start(table, recipe, split, folder, fit_on_train)
     run.train(classifiers, parallelism=parallelism)
-    return run
+    return run.only(classifiers)
+
+
+def affordable_fits(folds: Folds) -> int:
+    """How many fits may run at once, given that each caches its own copy of the training rows.
+
+    Small fits mostly wait for their next job to be scheduled and gain from company. Large ones
+    fill the cluster alone, so the copies together are held to one full partition per core.
+    """
+    room = folds.rows.sparkSession.sparkContext.defaultParallelism * MOST_VALUES
+    copies = room // max(folds.training_size() * folds.width, 1)
+    return max(FEWEST_FITS, min(copies, MOST_FITS))
 
 
 def _unfinished(classifiers: Sequence[Classifier], finished: dict[str, dict]) -> list[Classifier]:

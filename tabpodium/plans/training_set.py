@@ -5,17 +5,17 @@ from __future__ import annotations
 import math
 from dataclasses import asdict, dataclass
 
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tabpodium.concurrency import run_concurrently
 from tabpodium.functions.quoting import quoted
+from tabpodium.functions.vectors import vector_values
 from tabpodium.models.base import Folds
 from tabpodium.operators.preparation import Preparation, Recipe
-from tabpodium.operators.splitting import DRAW, Split
+from tabpodium.operators.splitting import DRAW, Split, refuse_split_columns, write_sides
 from tabpodium.sources import files
-from tabpodium.sources.tables import write_table
 
 # Feature values per stored partition: a small table is still spread over the cores, down to the
 # first figure, and a large one is cut into partitions of about 256 MB.
@@ -25,14 +25,17 @@ MOST_VALUES = 32_000_000
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """A table's preparation and its prepared rows, dealt into folds and a test side.
+    """A table's preparation and its prepared ``rows``, each with its ``side`` and ``fold``.
 
-    With ``fit_on_train`` the preparation was learnt from the training rows alone, so that test
-    rows influence no model. Otherwise it was learnt from all rows.
+    The sides are stored in separate files and a trainer is given only the ``folds``. With
+    ``fit_on_train`` the preparation was learnt from the training rows alone too, so that test rows
+    influence no model. Otherwise it was learnt from all rows.
     """
 
     preparation: Preparation
+    rows: DataFrame
     folds: Folds
+    test_size: int
     split: Split
     fit_on_train: bool
 
@@ -42,34 +45,13 @@ class TrainingSet:
     ) -> TrainingSet:
         """Prepare, split and store the table, unless an earlier attempt did so in this folder."""
         spark = table.sparkSession
-        if files.exists(spark, _manifest_path(folder)):
-            stored = cls.load(spark, folder)
-            wanted = (recipe, split, fit_on_train)
-            if (stored.preparation.recipe, stored.split, stored.fit_on_train) != wanted:
-                raise ValueError(f"{folder} holds rows that were prepared or split in another way")
-            return stored
-        if "fold" in map(str.lower, recipe.ids):
-            raise ValueError("rename the id column fold: the prepared rows need its name")
-
-        data = files.fresh_name("data")
-        drawn = split.draw(table)
-        learnt_from = drawn.where(split.is_training).drop(DRAW) if fit_on_train else table
-        preparation = Preparation.fit(learnt_from, recipe, f"{folder}/{data}/preparation")
-        rows = preparation.transform(drawn, [*recipe.ids, DRAW], as_fitted=not fit_on_train)
-        width = len(preparation.slots)
-        rows = _laid_out(rows.withColumn("fold", split.fold), table.count() * width)
-        rows = write_table(rows, f"{folder}/{data}/rows")
-        folds = Folds.count(rows, split.folds, preparation.classes, width)
-        manifest = {
-            "data": data,
-            "schema": rows.schema.jsonValue(),
-            "fold_sizes": folds.sizes,
-            "test_size": folds.test_size,
-            "split": asdict(split),
-            "fit_on_train": fit_on_train,
-        }
-        files.publish_document(spark, _manifest_path(folder), manifest)
-        return cls(preparation, folds, split, fit_on_train)
+        if not files.exists(spark, _manifest_path(folder)):
+            _store(table, recipe, split, folder, fit_on_train)
+        stored = cls.load(spark, folder)
+        wanted = (recipe, split, fit_on_train)
+        if (stored.preparation.recipe, stored.split, stored.fit_on_train) != wanted:
+            raise ValueError(f"{folder} holds rows that were prepared or split in another way")
+        return stored
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> TrainingSet:
@@ -77,21 +59,53 @@ class TrainingSet:
         manifest = files.read_document(spark, _manifest_path(folder))
         data = f"{folder}/{manifest['data']}"
         preparation = Preparation.load(spark, f"{data}/preparation")
+        rows = spark.read.schema(StructType.fromJson(manifest["schema"])).parquet(f"{data}/rows")
         folds = Folds(
-            spark.read.schema(StructType.fromJson(manifest["schema"])).parquet(f"{data}/rows"),
+            rows.where("side = 'train'").select("label", "features", "fold"),
             manifest["fold_sizes"],
-            manifest["test_size"],
             preparation.classes,
             len(preparation.slots),
         )
-        return cls(preparation, folds, Split(**manifest["split"]), manifest["fit_on_train"])
+        split = Split(**manifest["split"])
+        return cls(preparation, rows, folds, manifest["test_size"], split, manifest["fit_on_train"])
+
+    @property
+    def test_rows(self) -> DataFrame:
+        """The rows that no model is fitted to."""
+        return self.rows.where("side = 'test'")
 
     def preview(self, count: int) -> DataFrame:
         """The first few prepared rows by their ids, or any few, with the features as an array."""
-        rows = self.folds.rows.drop("fold")
+        rows = self.rows.drop("side", "fold")
         if ids := self.preparation.recipe.ids:
             rows = rows.orderBy(*map(quoted, ids))
-        return rows.limit(count).withColumn("features", vector_to_array(F.col("features")))
+        return rows.limit(count).withColumn("features", vector_values("features"))
+
+
+def _store(table: DataFrame, recipe: Recipe, split: Split, folder: str, fit_on_train: bool) -> None:
+    """The manifest comes last, so whatever a stopped attempt has written is never read."""
+    refuse_split_columns(recipe.ids)
+    spark, data = table.sparkSession, files.fresh_name("data")
+    drawn = split.draw(table)
+    learnt_from = drawn.where(split.is_training).drop(DRAW) if fit_on_train else table
+    preparation, size = run_concurrently(
+        spark,
+        lambda: Preparation.fit(learnt_from, recipe, f"{folder}/{data}/preparation"),
+        learnt_from.count,
+    )
+    rows = preparation.transform(drawn, [*recipe.ids, DRAW], as_fitted=not fit_on_train)
+    rows = _laid_out(split.deal(rows), size * len(preparation.slots))
+    rows = write_sides(rows, f"{folder}/{data}/rows")
+    sizes = dict(rows.groupBy("fold").count().collect())
+    manifest = {
+        "data": data,
+        "schema": rows.schema.jsonValue(),
+        "fold_sizes": [sizes.get(fold, 0) for fold in range(split.folds)],
+        "test_size": sizes.get(None, 0),
+        "split": asdict(split),
+        "fit_on_train": fit_on_train,
+    }
+    files.publish_document(spark, _manifest_path(folder), manifest)
 
 
 def _manifest_path(folder: str) -> str:
@@ -109,6 +123,6 @@ def _laid_out(rows: DataFrame, values: int) -> DataFrame:
     return (
         rows.withColumn(DRAW, F.xxhash64(DRAW, "label", "features"))
         .repartition(partitions, DRAW)
-        .sortWithinPartitions("fold", DRAW)
+        .sortWithinPartitions("side", "fold", DRAW)
         .drop(DRAW)
     )

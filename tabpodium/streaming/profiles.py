@@ -89,7 +89,7 @@ class CategoryCounts(StreamJob):
             lambda: rank_categories(self._counts.read(), f"{folder}/new", "new_index"),
         )
         keys = ["column_name", "category"]
-        return new.rows.join(old.rows.drop("row_count"), keys, "left").select(
+        return new.join(old.drop("row_count"), keys, "left").select(
             *keys, "row_count", "old_index", "new_index"
         )
 
