@@ -1,5 +1,6 @@
 """Classifier leaderboards for tables of any size, on Spark."""
 
+from tabpodium.functions.vectors import for_mllib
 from tabpodium.models.catalog import STANDARD_CLASSIFIERS, Classifier, classifiers_named
 from tabpodium.operators.preparation import Preparation, Recipe
 from tabpodium.operators.splitting import Split
@@ -16,6 +17,7 @@ __all__ = [
     "Split",
     "TrainingRun",
     "classifiers_named",
+    "for_mllib",
     "run_leaderboard",
     "score_csv",
     "train_from_csv",

@@ -1,10 +1,16 @@
-"""Reading MLlib vectors in SQL expressions."""
+"""The ``features`` column, which is a plain array until MLlib needs a vector.
+
+MLlib's conversions box every value and cost as much per row as the whole rest of the preparation,
+so they are avoided wherever the values can be read or stored in place.
+"""
 
 from __future__ import annotations
 
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 
 def vector_values(name: str) -> Column:
@@ -13,3 +19,30 @@ def vector_values(name: str) -> Column:
     return F.when(F.isnull(stored["indices"]), stored["values"]).otherwise(
         vector_to_array(F.col(name))
     )
+
+
+def feature_array(rows: DataFrame) -> Column:
+    """The ``features`` of the rows as an array, whichever form they have."""
+    return vector_values("features") if _has_vectors(rows) else F.col("features")
+
+
+def for_mllib(rows: DataFrame) -> DataFrame:
+    """The rows with their ``features`` as MLlib vectors, whichever form they have."""
+    if _has_vectors(rows):
+        return rows
+    converted = rows.withColumn("features", array_to_vector(F.col("features")))
+    return converted.withMetadata("features", rows.schema["features"].metadata)
+
+
+def in_vector_layout(rows: DataFrame) -> tuple[DataFrame, StructType]:
+    """Rows with array ``features`` to be written, and the schema that reads them as vectors."""
+    dense = "struct(1Y AS type, int(NULL) AS size, NULL::array<int> AS indices, features AS values)"
+    fields = [
+        StructField(f.name, VectorUDT(), metadata=f.metadata) if f.name == "features" else f
+        for f in rows.schema
+    ]
+    return rows.withColumn("features", F.expr(dense)), StructType(fields)
+
+
+def _has_vectors(rows: DataFrame) -> bool:
+    return isinstance(rows.schema["features"].dataType, VectorUDT)

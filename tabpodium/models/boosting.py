@@ -9,14 +9,14 @@ from __future__ import annotations
 import re
 from collections.abc import Sequence
 
-from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabpodium.concurrency import map_concurrently
 from tabpodium.functions.quoting import literal
+from tabpodium.functions.vectors import for_mllib, vector_values
 from tabpodium.models.base import Model, Params
+from tabpodium.models.ensembles import GBTClassificationModel, GBTClassifier
 from tabpodium.models.mllib import MLlibModel, MLlibTrainer
 from tabpodium.operators.metrics import overall_scores
 
@@ -67,8 +67,8 @@ def scores_by_round(model: GBTClassificationModel, rows: DataFrame) -> DataFrame
     margins = f"""aggregate({gains}, array(0D),
         (sums, gain) -> concat(sums, array(element_at(sums, -1) + gain)))"""
     staged = (
-        model.transform(rows, {model.leafCol: "leaves"})
-        .select("label", "fold", vector_to_array(F.col("leaves")).alias("leaves"))
+        model.transform(for_mllib(rows), {model.leafCol: "leaves"})
+        .select("label", "fold", vector_values("leaves").alias("leaves"))
         .selectExpr("label", "fold IS NULL AS is_test", f"{margins} AS margins")
         .selectExpr("label", "is_test", "posexplode_outer(margins) AS (rounds, margin)")
         .selectExpr("label", "is_test", "rounds", "double(margin > 0) AS prediction")

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabpodium.functions.quoting import array, literal
-from tabpodium.functions.vectors import vector_values
+from tabpodium.functions.vectors import feature_array
 from tabpodium.models.base import Finding
 from tabpodium.sources import files
 
@@ -43,7 +43,7 @@ class LinearModel:
             return rows.withColumns({"prediction": nothing, certainty: nothing})
         fits_sql = len(self.labels) * len(self.weights[0]) <= MAX_WEIGHTS_IN_SQL
         judge = self._judge_in_sql if fits_sql else self._judge_in_numpy
-        return judge(rows.withColumn("_inputs", vector_values("features"))).selectExpr(
+        return judge(rows.withColumn("_inputs", feature_array(rows))).selectExpr(
             "* EXCEPT (_inputs, _winner, _best, _odds)",
             f"{literal(self.labels)}[_winner] AS prediction",
             f"{'1 / _odds' if self.softmax else '_best'} AS {certainty}",
@@ -63,6 +63,9 @@ class LinearModel:
         """Add the ``_winner``'s position, its ``_best`` score, and all classes' ``_odds`` to it.
 
         Where every class is ruled out the differences are NaN, and all count as equally likely.
+        The scores come out of a one-row generator, which no filter can pass. A filter on the
+        prediction would otherwise be rewritten in terms of every input, and Spark would derive
+        one constraint from it for every subset of the inputs.
         """
         inputs = [f"_input{slot}" for slot in range(len(self.weights[0]))]
         scores = array(
@@ -73,7 +76,8 @@ class LinearModel:
         unpacked = (f"coalesce(_inputs[{slot}], 0D) AS {name}" for slot, name in enumerate(inputs))
         return (
             rows.selectExpr("*", *unpacked)
-            .selectExpr(f"* EXCEPT ({', '.join(inputs)})", f"{scores} AS _scores")
+            .selectExpr("*", f"explode_outer(array({scores})) AS _scores")
+            .drop(*inputs)
             .selectExpr("*", "array_max(_scores) AS _best")
             .selectExpr(
                 "* EXCEPT (_scores)",

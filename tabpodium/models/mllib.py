@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabpodium.concurrency import map_concurrently
-from tabpodium.functions.vectors import vector_values
+from tabpodium.functions.vectors import for_mllib, vector_values
 from tabpodium.models.base import Finding, Model, Params, Trainer
+from tabpodium.models.ensembles import RandomForestClassifier
 from tabpodium.models.linear import linear_findings
 from tabpodium.sources import files
 
@@ -30,7 +31,7 @@ class MLlibModel:
 
     def transform(self, rows: DataFrame) -> DataFrame:
         """Add the ``prediction`` and its ``probability``, or else the ``margin`` of label 1."""
-        scored = self.fitted.transform(rows)
+        scored = self.fitted.transform(for_mllib(rows))
         if isinstance(self.fitted, classification.ProbabilisticClassificationModel):
             name, value = "probability", F.array_max(vector_values("probability"))
         else:
@@ -112,7 +113,7 @@ class TreeTrainer(MLlibTrainer):
 class ForestTrainer(MLlibTrainer):
     """A random forest."""
 
-    estimator = classification.RandomForestClassifier
+    estimator = RandomForestClassifier
     jobs_per_fit = 40
     values_per_task = 300_000
 

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tabpodium.functions.quoting import array
-from tabpodium.functions.vectors import vector_values
+from tabpodium.functions.vectors import feature_array
 from tabpodium.models.base import Model, Params, Trainer
 from tabpodium.models.linear import LinearModel
 from tabpodium.sources.tables import small_table
@@ -27,7 +27,7 @@ def class_sums(rows: DataFrame, width: int, by: Sequence[str] = ()) -> list[Row]
     """The ``size`` and the input ``sums`` of each ``label`` within each ``by`` group."""
     sums = array(f"sum(inputs[{slot}])" for slot in range(width))
     return sorted(
-        rows.withColumn("inputs", vector_values("features"))
+        rows.withColumn("inputs", feature_array(rows))
         .groupBy(*by, "label")
         .agg(F.expr("count(1) AS size"), F.expr(f"{sums} AS sums"))
         .collect()

@@ -1,4 +1,4 @@
-"""From a raw table to a ``label`` and a ``features`` vector per row."""
+"""From a raw table to a ``label`` and a vector of ``features`` per row."""
 
 from __future__ import annotations
 
@@ -7,14 +7,13 @@ from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
 from functools import cached_property
 
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabpodium.concurrency import run_concurrently
 from tabpodium.functions.kinds import input_kind, is_text
 from tabpodium.functions.quoting import aliased, array, literal, quoted, struct, text_array
-from tabpodium.functions.vectors import vector_values
+from tabpodium.functions.vectors import feature_array
 from tabpodium.operators.profiling import cleaned_numbers, value_ranges
 from tabpodium.operators.skew import Treatment, fit_treatments
 from tabpodium.operators.vocabulary import Vocabulary
@@ -35,8 +34,9 @@ class Recipe:
     """What to predict and how to prepare the inputs.
 
     ``inputs`` defaults to every column but the ``target`` and the ``ids``, which are carried along
-    unchanged. ``treat_skew`` clips and straightens skewed numbers, ``scale`` maps every input to
-    0..1, and ``keep_fractions`` stops doubles from being cut to integers.
+    unchanged. ``treat_skew`` clips and straightens skewed numbers, at exact percentiles unless a
+    ``bounds_error`` allows estimates. ``scale`` maps every input to 0..1, and ``keep_fractions``
+    stops doubles from being cut to integers.
     """
 
     target: str
@@ -45,6 +45,7 @@ class Recipe:
     treat_skew: bool = False
     scale: bool = True
     keep_fractions: bool = False
+    bounds_error: float | None = None
 
     def __post_init__(self) -> None:
         object.__setattr__(self, "ids", tuple(self.ids))
@@ -128,11 +129,12 @@ class Preparation:
         texts = [field.name for field in inputs.schema if is_text(field)]
         numbers = cleaned_numbers(inputs, recipe.keep_fractions)
         indexed = table.selectExpr(*map(quoted, [recipe.target, *texts]))
+        treatable = numbers if recipe.treat_skew else {}
         vocabulary, ranges, treatments = run_concurrently(
             spark,
             lambda: Vocabulary.fit(indexed, f"{folder}/vocabulary"),
             lambda: value_ranges(inputs, numbers),
-            lambda: fit_treatments(inputs, numbers) if recipe.treat_skew else {},
+            lambda: fit_treatments(inputs, treatable, recipe.bounds_error),
         )
         slots = [Slot(n, False, *ranges[n], treatments.get(n, Treatment())) for n in numbers]
         for name in texts:
@@ -188,6 +190,7 @@ class Preparation:
     ) -> DataFrame:
         """The ``carry`` columns (by default the ids), the ``label`` and the ``features``.
 
+        The features are an array of doubles, which ``for_mllib`` turns into an MLlib vector.
         A table without the target gets no label. A class that was not seen in fitting gets the
         label after the last. ``as_fitted`` promises that the table is the one that was fitted.
         """
@@ -211,7 +214,7 @@ class Preparation:
         return self.vocabulary.encode(rows, as_fitted=as_fitted).select(
             "_carried.*",
             *(F.col(quoted(name)).alias("label", metadata=label) for name in target),
-            array_to_vector(F.expr(f"_numbers || {indexes}")).alias("features", metadata=features),
+            F.expr(f"_numbers || {indexes}").alias("features", metadata=features),
         )
 
     def class_of(self, label: str) -> Column:
@@ -220,9 +223,10 @@ class Preparation:
 
     def feature_values(self, prepared: DataFrame) -> DataFrame:
         """Prepared rows in long form: one ``slot``, ``feature`` and ``feature_value`` per row."""
+        slots = F.posexplode_outer(feature_array(prepared)).alias("slot", "feature_value")
         return (
-            prepared.withColumn("features", vector_values("features"))
-            .selectExpr("* EXCEPT (features)", "posexplode(features) AS (slot, feature_value)")
+            prepared.select("*", slots)
+            .drop("features")
             .withColumn("feature", F.expr(f"{literal(self.features)}[slot]"))
         )
 

@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from tabpodium.concurrency import run_concurrently
 from tabpodium.functions.quoting import quoted
-from tabpodium.functions.vectors import vector_values
+from tabpodium.functions.vectors import in_vector_layout, vector_values
 from tabpodium.models.base import Folds
 from tabpodium.operators.preparation import Preparation, Recipe
 from tabpodium.operators.splitting import DRAW, Split, refuse_split_columns, write_sides
@@ -95,11 +95,12 @@ def _store(table: DataFrame, recipe: Recipe, split: Split, folder: str, fit_on_t
     )
     rows = preparation.transform(drawn, [*recipe.ids, DRAW], as_fitted=not fit_on_train)
     rows = _laid_out(split.deal(rows), size * len(preparation.slots))
+    rows, schema = in_vector_layout(rows)
     rows = write_sides(rows, f"{folder}/{data}/rows")
     sizes = dict(rows.groupBy("fold").count().collect())
     manifest = {
         "data": data,
-        "schema": rows.schema.jsonValue(),
+        "schema": schema.jsonValue(),
         "fold_sizes": [sizes.get(fold, 0) for fold in range(split.folds)],
         "test_size": sizes.get(None, 0),
         "split": asdict(split),
