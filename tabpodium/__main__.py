@@ -31,6 +31,7 @@ def train(spark: SparkSession, options: argparse.Namespace) -> None:
         options.run,
         split=Split(key=options.id, seed=options.seed),
         fit_on_train=options.fit_on_train,
+        drop_unlabelled=options.drop_unlabelled,
         parallelism=options.parallelism,
         ids=[options.id] if options.id else [],
         treat_skew=options.treat_skew,
@@ -83,6 +84,7 @@ def _parser() -> argparse.ArgumentParser:
     add("--treat-skew", action="store_true", help="clip and straighten skewed numbers")
     add("--unscaled", action="store_true", help="do not map the inputs to 0..1")
     add("--keep-fractions", action="store_true", help="do not cut doubles to integers")
+    add("--drop-unlabelled", action="store_true", help="leave out records without a target")
     add("--fit-on-train", action="store_true", help="learn the preparation from training rows only")
     add("--parallelism", type=int, help="the fits that run at once; by default as the size allows")
 

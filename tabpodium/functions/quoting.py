@@ -1,4 +1,8 @@
-"""Safe embedding of names and values in SQL expressions."""
+"""Safe embedding of names and values in SQL expressions.
+
+Spark replaces ``${variable}`` anywhere in SQL text before it parses it, even between quotes, so
+those two characters are kept apart: by an escape in a text, and by an empty variable in a name.
+"""
 
 from __future__ import annotations
 
@@ -8,7 +12,7 @@ from collections.abc import Iterable, Mapping
 
 def quoted(name: str) -> str:
     """Refer to a column by its exact name, whatever dots, spaces or backticks it holds."""
-    return "`" + name.replace("`", "``") + "`"
+    return "`" + name.replace("`", "``").replace("${", "$${tabpodium.nothing}{") + "`"
 
 
 def literal(value: str | int | float | Iterable | None) -> str:
@@ -16,7 +20,7 @@ def literal(value: str | int | float | Iterable | None) -> str:
     if value is None:
         return "NULL"
     if isinstance(value, str):
-        return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+        return "'" + value.replace("\\", "\\\\").replace("'", "\\'").replace("${", "$\\{") + "'"
     if isinstance(value, int):
         return f"({value})"
     if isinstance(value, float):

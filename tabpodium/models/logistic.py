@@ -4,11 +4,11 @@ from __future__ import annotations
 
 import math
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.sql import DataFrame
 
 from tabpodium.concurrency import run_concurrently
-from tabpodium.models.base import Folds
+from tabpodium.models.base import Folds, Params
 from tabpodium.models.mllib import MLlibTrainer
 from tabpodium.sources.tables import small_table
 
@@ -21,6 +21,12 @@ class LogisticTrainer(MLlibTrainer):
     estimator = LogisticRegression
     jobs_per_fit = 25
 
+    def run_estimator(self, rows: DataFrame, params: Params) -> LogisticRegressionModel:
+        """Told of two classes but shown only the first, a binary fit would predict the second."""
+        if self.folds.classes <= 2 and params.get("family") != "multinomial":
+            rows = rows.withMetadata("label", {})
+        return super().run_estimator(rows, params)
+
 
 def loss_by_iteration(folds: Folds, iterations: int) -> DataFrame:
     """Fit all folds without a penalty and tell the mean log loss after each iteration.

@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from tabpodium.sources.versioned_table import VersionedTable
+
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -23,6 +25,18 @@ def stream_parquet(
     return reader.schema(schema).parquet(folder)
 
 
+def snapshots(aggregate: DataFrame, table: VersionedTable) -> DataStreamWriter:
+    """A query that stores the whole of a streaming aggregate as a new version after each batch."""
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        if table.has(batch_id):
+            # A replayed batch is stored already, but Spark's state only advances if it is read.
+            batch.write.format("noop").mode("append").save()
+        table.replace(batch, batch_id)
+
+    return aggregate.writeStream.outputMode("complete").foreachBatch(store)
+
+
 @dataclass
 class StreamJob(ABC):
     """A streaming query that keeps its progress and its result in ``folder``.

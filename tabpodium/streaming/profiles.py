@@ -15,7 +15,7 @@ from tabpodium.operators.profiling import cleaned_numbers, distributions, null_c
 from tabpodium.operators.vocabulary import count_categories, rank_categories
 from tabpodium.sources.files import output_folder
 from tabpodium.sources.versioned_table import VersionedTable
-from tabpodium.streaming.job import StreamJob
+from tabpodium.streaming.job import StreamJob, snapshots
 
 
 @dataclass
@@ -30,8 +30,7 @@ class NullReport(StreamJob):
     def writer(self, records: DataFrame) -> DataStreamWriter:
         """The state is one row of counters per period."""
         report = null_counts(records, by=[self.period]).where("null_values_count > 0")
-        writer = report.drop("nan_count").writeStream
-        return writer.outputMode("complete").foreachBatch(self._report.replace)
+        return snapshots(report.drop("nan_count"), self._report)
 
     def result(self) -> DataFrame:
         """Count and percent of nulls for each period and column that has any."""
@@ -54,8 +53,7 @@ class NumericProfile(StreamJob):
         values = cleaned_numbers(records.drop(self.message_key))
         needed = records.selectExpr(*map(quoted, [self.message_key, *values]))
         profile = distributions(needed.dropDuplicates([self.message_key]), values)
-        writer = profile.selectExpr("*", "min_value < 0 AS has_negatives").writeStream
-        return writer.outputMode("complete").foreachBatch(self._profile.replace)
+        return snapshots(profile.selectExpr("*", "min_value < 0 AS has_negatives"), self._profile)
 
     def result(self) -> DataFrame:
         """One row per numeric column."""
