@@ -1,11 +1,13 @@
 """The Spark session and the table folders that the tests share."""
 
 import os
+from functools import partial
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
+from tabpodium.sources.tables import small_table
 from tests.sample_tables import TABLES, write_altered_tables, write_awkward_tables
 
 
@@ -15,6 +17,8 @@ def spark(tmp_path_factory):
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "6g")
+        .config("spark.driver.extraJavaOptions", "-XX:+UseParallelGC -XX:+ExitOnOutOfMemoryError")
+        .config("spark.broadcast.blockSize", "256k")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
@@ -26,6 +30,12 @@ def spark(tmp_path_factory):
     return session
 
 
+@pytest.fixture(scope="session")
+def table(spark):
+    """Makes a DataFrame from rows and a schema."""
+    return partial(small_table, spark)
+
+
 @pytest.fixture
 def folder(tmp_path):
     """A path that nothing has been written to."""

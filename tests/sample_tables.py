@@ -1,4 +1,6 @@
-"""Altered copies of the sample tables."""
+"""Altered copies of the sample tables, and a small table that a classifier can learn from."""
+
+import random
 
 import duckdb
 
@@ -53,6 +55,21 @@ _AWKWARD_ROWS = r"""
 """
 
 
+VOYAGE_SCHEMA = "id bigint, late string, berth string, wind int, load double, port string, hull int"
+
+
+def voyages(count=400):
+    """Rows whose two targets follow from the inputs, with noise, nulls and a constant column."""
+    chance, rows = random.Random(7), []
+    for number in range(count):
+        wind, load = chance.randrange(12), chance.uniform(-20, 100)
+        port = chance.choice(["north", "north", "south", "", None])
+        late = wind + 4 * (port == "south") + chance.gauss(0, 1.5) > 7
+        berth = "abc"[(load > 10) + (load + chance.gauss(0, 5) > 70)]
+        rows.append((number, "yes" if late else "no", berth, wind or None, load, port, 1))
+    return rows
+
+
 def write_altered_tables(source, destination, *statements):
     """Copy the tables to a folder after running DuckDB statements on them."""
     with duckdb.connect() as database:

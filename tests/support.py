@@ -5,8 +5,6 @@ from contextlib import contextmanager
 import duckdb
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import functions as F
 
 from tests.sample_tables import TABLES
 
@@ -21,9 +19,15 @@ def by_first_column(frame):
     return {row[0]: row for row in frame.collect()}
 
 
-def with_arrays(prepared):
-    """Prepared rows with their feature vectors as plain lists."""
-    return prepared.withColumn("features", vector_to_array(F.col("features")))
+def to_pandas(frame):
+    """The rows as a pandas frame."""
+    return frame.toArrow().to_pandas()
+
+
+def as_matrix(prepared):
+    """The features and the labels of prepared rows, as numpy arrays."""
+    rows = prepared.select("features", "label").collect()
+    return np.array([list(row.features) for row in rows]), np.array([row.label for row in rows])
 
 
 def plan_of(frame, capsys):
@@ -54,6 +58,21 @@ def run_sql(statement, data_dir):
         return pa.table(database.sql(statement))
 
 
+def commonest_share(data_dir, rows, target):
+    """The accuracy, in percent, of always guessing the commonest class of a DuckDB relation."""
+    sizes = f"(SELECT count(*) AS size FROM {rows} GROUP BY {target})"
+    return run_sql(f"SELECT 100 * max(size) / sum(size) FROM {sizes}", data_dir)[0][0].as_py()
+
+
+def assert_beats_guessing(board, guessing, points, naive_points=3):
+    """Every classifier of a leaderboard gains so many points, and naive Bayes a few."""
+    assert len(board)
+    for row in board.itertuples():
+        gain = naive_points if row.classifier == "NaiveBayes" else points
+        assert row.accuracy >= guessing + gain, row
+        assert row.result == str(row.accuracy)[:5]
+
+
 def assert_matches_sql(frame, statement, data_dir):
     """The same columns, types and rows in any order, with floats equal to nine digits."""
     actual, expected = frame.toArrow(), run_sql(statement, data_dir)
