@@ -29,6 +29,11 @@ def is_floating(field: T.StructField) -> bool:
     return isinstance(field.dataType, (T.FloatType, T.DoubleType))
 
 
+def is_whole_when_cleaned(field: T.StructField) -> bool:
+    """Whether the column holds whole numbers once doubles are cut and booleans are 0 and 1."""
+    return isinstance(field.dataType, (T.IntegralType, T.DoubleType, T.BooleanType))
+
+
 def input_kind(field: T.StructField) -> str:
     """``text``, ``numeric``, or ``unusable`` for dates, timestamps, binary and nested types."""
     if is_text(field):

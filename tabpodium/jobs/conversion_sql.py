@@ -17,7 +17,9 @@ COLUMN_TYPE_TAGS = "SELECT * FROM " + sql.union(
     for index, (name, kind) in enumerate(sql.QUESTIONNAIRE_COLUMNS.items())
 )
 
-_CONVERTED = ", ".join(f"{sql.converted(n, kind)} AS {n}" for n, kind in DESCRIPTIVE_COLUMNS.items())
+_CONVERTED = ", ".join(
+    f"{sql.converted(name, kind)} AS {name}" for name, kind in DESCRIPTIVE_COLUMNS.items()
+)
 NORMALIZE_TRUNCATING = f"""
     SELECT message_id, passenger_id, booked_at, received_at, {_CONVERTED} FROM bookings"""
 
@@ -32,7 +34,8 @@ NORMALIZE_LOSSLESS = f"SELECT passenger_id, survived, {_FILLED} FROM passengers"
 NORMALIZE_BY_TAG_LIST = f"""
     SELECT response_id, coalesce(verdict, '0') AS verdict, coalesce(nights::VARCHAR, '0') AS nights,
         coalesce(q40, 0) AS q40,
-        {sql.cut_to_integer("loyalty_points")} AS loyalty_points, {sql.cut_to_integer("tip")} AS tip,
+        {sql.cut_to_integer("loyalty_points")} AS loyalty_points,
+        {sql.cut_to_integer("tip")} AS tip,
         if(NOT isnan(spend04), spend04, 0)::FLOAT AS spend04,
         if(NOT isnan(spare_score), spare_score, 0)::FLOAT AS spare_score,
         if(NOT isnan(wait_minutes), wait_minutes, 0)::FLOAT AS wait_minutes, first_trip
@@ -50,7 +53,8 @@ _OTHER_LOSSES = """
     0::BIGINT AS clamped_rows, 0::BIGINT AS truncated_rows"""
 NORMALIZATION_LOSS_REPORT = "SELECT * FROM " + sql.union(
     f"""SELECT '{name}' AS column_name,
-        {(_DOUBLE_LOSSES if kind == "double" else _OTHER_LOSSES).format(name)} FROM questionnaires"""
+        {(_DOUBLE_LOSSES if kind == "double" else _OTHER_LOSSES).format(name)}
+        FROM questionnaires"""
     for name, kind in sql.QUESTIONNAIRE_COLUMNS.items()
     if kind in _TAGS
 )

@@ -23,6 +23,7 @@ from tabpodium.sources.tables import read_table, write_table
 TARGETS = ("survived", "travel_class", "cabin_type", "route_id")
 # What is known about a passenger before a cabin is assigned.
 BOOKING_INPUTS = ("ticket", "fare", "residence", "balance", "age", "insured", "route_id", "port")
+SLOT_COLUMNS = ("slot", "feature", "feature_value", "label")
 
 
 def label_mapping(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -97,6 +98,19 @@ def prepare_fit_on_train(
     return features.select("passenger_id", "feature", "feature_value", "label", "side")
 
 
+def prepare_preview(
+    spark: SparkSession, data_dir: str, output: str | None = None, count: int = 5
+) -> DataFrame:
+    """The passengers with the lowest ids, prepared as learnt from all, to check by eye.
+
+    Only the preparation is stored, so this costs no pass that writes the table.
+    """
+    passengers = read_table(spark, data_dir, "passengers")
+    preparation = Preparation.fit(passengers, SURVIVAL, output_folder(spark, output))
+    first = preparation.transform(passengers.orderBy("passenger_id").limit(count))
+    return preparation.feature_values(first).select("passenger_id", *SLOT_COLUMNS)
+
+
 def split_random(
     spark: SparkSession, data_dir: str, output: str | None = None, seed: int = 42
 ) -> DataFrame:
@@ -118,4 +132,4 @@ def cv_fold_class_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _prepare(table: DataFrame, recipe: Recipe, output: str | None) -> DataFrame:
     features = write_features(table, recipe, output).feature_values()
-    return features.select(*recipe.ids, "slot", "feature", "feature_value", "label")
+    return features.select(*recipe.ids, *SLOT_COLUMNS)

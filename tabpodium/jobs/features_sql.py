@@ -40,10 +40,14 @@ PREPARE_FEATURES = f"""
     SELECT passenger_id, {_SLOTS}
     FROM {sql.features("source", "source", DESCRIPTIVE_COLUMNS, _KEPT)}"""
 
+PREPARE_PREVIEW = f"""
+    SELECT * FROM ({PREPARE_FEATURES}) QUALIFY dense_rank() OVER (ORDER BY passenger_id) <= 5"""
+
 _CHOSEN = {name: DESCRIPTIVE_COLUMNS[name] for name in BOOKING_INPUTS}
 PREPARE_FEATURES_UNSCALED = f"""
     WITH source AS {sql.labelled("passengers", "passengers", "cabin_type", "string")}
-    SELECT passenger_id, {_SLOTS} FROM {sql.unscaled_features("source", "source", _CHOSEN, _KEPT)}"""
+    SELECT passenger_id, {_SLOTS}
+    FROM {sql.unscaled_features("source", "source", _CHOSEN, _KEPT)}"""
 
 PREPARE_FEATURES_SKEW_TREATED = f"""
     WITH source AS {sql.labelled("passengers", "passengers", "survived", "int")}

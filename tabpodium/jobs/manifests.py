@@ -55,7 +55,7 @@ def load_manifests(spark: SparkSession, csv_folder: str, output: str | None = No
 
 
 def check_manifests(spark: SparkSession, csv_folder: str, output: str | None = None) -> DataFrame:
-    """Load the lines that fit the declared schema, quarantine the rest and tell each line's fate."""
+    """Load the lines that fit the declared schema, quarantine the rest, and list them all."""
     load = csv_files.load_checked(spark, csv_folder, MANIFEST_SCHEMA, output_folder(spark, output))
     loaded = load.records.selectExpr("source_file", "source_line", "'ok' AS status")
     return loaded.unionByName(load.quarantine, allowMissingColumns=True)

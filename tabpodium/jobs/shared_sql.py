@@ -98,7 +98,9 @@ def converted(name: str, kind: str) -> str:
     return cleaned(name, kind) if kind in ("string", "int", "double") else f'"{name}"'
 
 
-def long_form(table: str, columns: Columns, value: Callable[[str, str], str], keep: str = "") -> str:
+def long_form(
+    table: str, columns: Columns, value: Callable[[str, str], str], keep: str = ""
+) -> str:
     """A subquery with one ``column_name`` and ``value`` per row and column."""
     return union(
         f"SELECT '{name}' AS column_name, {value(name, kind)} AS value, {keep} FROM {table}"

@@ -14,6 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 # One grid point, under MLlib's parameter names.
 Params = Mapping[str, Any]
 
+# The feature values that a task must score for its work to outweigh its launch.
+SCORED_VALUES_PER_TASK = 300_000
+
 
 class Finding(NamedTuple):
     """One number that explains a fitted model."""
@@ -67,7 +70,13 @@ class Folds:
 
     def held_out(self, fold: int) -> DataFrame:
         """The rows of one fold."""
-        return self.rows.where(f"fold = {fold}")
+        return self.in_worthwhile_tasks(self.rows.where(f"fold = {fold}"), self.sizes[fold])
+
+    def in_worthwhile_tasks(
+        self, rows: DataFrame, count: int, values_per_task: int = SCORED_VALUES_PER_TASK
+    ) -> DataFrame:
+        """Merge partitions that are too small to be worth a task; large tables stay as they are."""
+        return rows.coalesce(max(1, math.ceil(count * self.width / values_per_task)))
 
 
 @dataclass
@@ -84,13 +93,9 @@ class Trainer(ABC):
     one_fit_per_grid: ClassVar[bool] = False
     # The classifiers with the longest chain of Spark jobs are started first.
     jobs_per_fit: ClassVar[int] = 1
-    # The feature values that a task must have for its work to outweigh its launch.
+    # The feature values that a task of a fit must have for its work to outweigh its launch.
     values_per_task: ClassVar[int] = 4_000_000
 
     @abstractmethod
     def fit_grid(self, grid: Sequence[Params], without: int | None = None) -> list[Model]:
         """One model per grid point, fitted to all folds or to all but one."""
-
-    def in_worthwhile_tasks(self, rows: DataFrame, count: int) -> DataFrame:
-        """Merge partitions that are too small to be worth a task; large tables stay as they are."""
-        return rows.coalesce(max(1, math.ceil(count * self.folds.width / self.values_per_task)))

@@ -58,7 +58,9 @@ LINEAR_SVC = Classifier(
 NAIVE_BAYES = Classifier("NaiveBayes", NaiveBayesTrainer, {"smoothing": [0.0, 0.2, 0.4, 0.6]})
 RANDOM_FOREST = Classifier("RandomForestClassifier", ForestTrainer, {"maxDepth": [2, 5, 10]})
 BOOSTED_TREES = Classifier("GBTClassifier", BoostingTrainer, {"maxIter": [10, 15, 50, 100]})
-DECISION_TREE = Classifier("DecisionTreeClassifier", TreeTrainer, {"maxBins": [10, 20, 40, 80, 100]})
+DECISION_TREE = Classifier(
+    "DecisionTreeClassifier", TreeTrainer, {"maxBins": [10, 20, 40, 80, 100]}
+)
 PERCEPTRON = Classifier("MultilayerPerceptronClassifier", PerceptronTrainer, {"maxIter": [100]})
 ONE_VS_REST = Classifier("OneVsRest", OneVsRestTrainer, {"regParam": [0.1, 0.01]})
 

@@ -11,6 +11,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabpodium.functions.codegen import fenced
 from tabpodium.functions.quoting import array, literal
 from tabpodium.functions.vectors import feature_array
 from tabpodium.models.base import Finding
@@ -63,9 +64,6 @@ class LinearModel:
         """Add the ``_winner``'s position, its ``_best`` score, and all classes' ``_odds`` to it.
 
         Where every class is ruled out the differences are NaN, and all count as equally likely.
-        The scores come out of a one-row generator, which no filter can pass. A filter on the
-        prediction would otherwise be rewritten in terms of every input, and Spark would derive
-        one constraint from it for every subset of the inputs.
         """
         inputs = [f"_input{slot}" for slot in range(len(self.weights[0]))]
         scores = array(
@@ -74,10 +72,9 @@ class LinearModel:
         )
         odds = (f"exp(nanvl(_scores[{k}] - _best, 0D))" for k in range(len(self.labels)))
         unpacked = (f"coalesce(_inputs[{slot}], 0D) AS {name}" for slot, name in enumerate(inputs))
+        scored = fenced(rows).selectExpr("*", *unpacked).selectExpr("*", f"{scores} AS _scores")
         return (
-            rows.selectExpr("*", *unpacked)
-            .selectExpr("*", f"explode_outer(array({scores})) AS _scores")
-            .drop(*inputs)
+            fenced(scored.drop(*inputs))
             .selectExpr("*", "array_max(_scores) AS _best")
             .selectExpr(
                 "* EXCEPT (_scores)",

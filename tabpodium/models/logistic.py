@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Collection, Sequence
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.sql import DataFrame
 
 from tabpodium.concurrency import run_concurrently
-from tabpodium.models.base import Folds, Params
+from tabpodium.models.base import Folds, Model, Params
 from tabpodium.models.mllib import MLlibTrainer
 from tabpodium.sources.tables import small_table
 
@@ -21,6 +22,25 @@ class LogisticTrainer(MLlibTrainer):
     estimator = LogisticRegression
     jobs_per_fit = 25
 
+    def fit_grid(self, grid: Sequence[Params], without: int | None = None) -> list[Model]:
+        """Where only the iteration limit varies, the lowest and the highest are fitted first.
+
+        If the latter converges early, it is also the fit for every limit that it stayed within.
+        """
+        limits = [params.get("maxIter") for params in grid]
+        if list(grid) != [{**grid[0], "maxIter": limit} for limit in limits]:
+            return super().fit_grid(grid, without)
+
+        def fit_limits(wanted: Collection[int]) -> dict[int, Model]:
+            points = [{**grid[0], "maxIter": limit} for limit in wanted]
+            return dict(zip(wanted, MLlibTrainer.fit_grid(self, points, without)))
+
+        fits = fit_limits({min(limits), max(limits)})
+        longest = fits[max(limits)]
+        needed = longest.fitted.summary.totalIterations
+        fits |= fit_limits({limit for limit in limits if limit < needed} - fits.keys())
+        return [fits.get(limit, longest) for limit in limits]
+
     def run_estimator(self, rows: DataFrame, params: Params) -> LogisticRegressionModel:
         """Told of two classes but shown only the first, a binary fit would predict the second."""
         if self.folds.classes <= 2 and params.get("family") != "multinomial":

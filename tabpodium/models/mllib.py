@@ -78,7 +78,8 @@ class MLlibTrainer(Trainer):
     def training_rows(self, without: int | None = None) -> DataFrame:
         """The rows of all folds, or of all but one, as the estimator takes them."""
         rows = self.folds.training(without).select("label", "features")
-        return self.in_worthwhile_tasks(rows, self.folds.training_size(without))
+        count = self.folds.training_size(without)
+        return self.folds.in_worthwhile_tasks(rows, count, self.values_per_task)
 
     def fit(self, rows: DataFrame, params: Params) -> Model:
         """Fit one grid point."""

@@ -89,7 +89,6 @@ class NaiveBayesTrainer(Trainer):
 
     non_negative_only = True
     one_fit_per_grid = True
-    values_per_task = 200_000
 
     def __post_init__(self) -> None:
         self.groups = class_sums(self.folds.training(), self.folds.width, by=["fold"])

@@ -6,18 +6,21 @@ all that scoring needs, so here they become one linear model that runs in the JV
 
 from __future__ import annotations
 
-from pyspark.ml.classification import LogisticRegressionModel
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.sql import DataFrame
 
 from tabpodium.concurrency import map_concurrently
 from tabpodium.models.base import Params
 from tabpodium.models.linear import LinearModel
-from tabpodium.models.logistic import LogisticTrainer
+from tabpodium.models.mllib import MLlibTrainer
 
 
-class OneVsRestTrainer(LogisticTrainer):
+class OneVsRestTrainer(MLlibTrainer):
     """Fits the classes side by side."""
 
+    estimator = LogisticRegression
+    jobs_per_fit = 25
+
     def fixed_params(self) -> Params:
         """Every fit is binary, also where the rows lack its class."""
         return {"family": "binomial"}

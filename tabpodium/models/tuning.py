@@ -82,7 +82,7 @@ def _score_fold(trainer: Trainer, grid: Sequence[Params], fold: int) -> dict[int
     folds = trainer.folds
     if not (folds.sizes[fold] and folds.training_size(without=fold)):
         return {}
-    rows = trainer.in_worthwhile_tasks(folds.held_out(fold), folds.sizes[fold])
+    rows = folds.held_out(fold)
     columns: list[str] = []
     for point, model in enumerate(trainer.fit_grid(grid, without=fold)):
         predicted = model.transform(rows)

@@ -16,7 +16,7 @@ from tabpodium.sources.tables import small_table
 # cover every finite double, whose logarithm exceeds -745, with fewer than 200,000 buckets.
 _BY_MAGNITUDE = "if(value = 0, 0L, bigint(signum(value)) * floor(64 * (ln(abs(value)) + 746)))"
 _BY_EQUAL_WIDTH = "floor((value - start) / (stop - start) * 16384)"
-_SEARCH_SCHEMA = "column_name string, pct int, position bigint, start double, stop double"
+_SEARCH_SCHEMA = "column_no int, pct int, position bigint, start double, stop double"
 
 
 def estimated_percentiles(value: str, percents: Sequence[int], relative_error: float) -> str:
@@ -37,21 +37,21 @@ def exact_percentiles(
     position; further scans split those buckets until each holds a single value. Two scans are
     usual and five are the most that a double can need.
     """
-    found: dict[tuple[str, int], float] = {}
+    found: dict[tuple[int, int], float] = {}
     searches = _first_buckets(rows, values, percents) if values else []
     while searches:
-        found.update({(s.column_name, s.pct): s.low for s in searches if s.low == s.high})
+        found.update({(s.column_no, s.pct): s.low for s in searches if s.low == s.high})
         still_open = [search for search in searches if search.low != search.high]
         searches = _split_buckets(rows, values, still_open) if still_open else []
-    return {name: [found.get((name, percent)) for percent in percents] for name in values}
+    return {name: [found.get((no, pct)) for pct in percents] for no, name in enumerate(values)}
 
 
 def _first_buckets(
     rows: DataFrame, values: Mapping[str, str], percents: Sequence[int]
 ) -> list[Row]:
-    histogram = _histogram(melt(rows, values).dropna(), ["column_name"], _BY_MAGNITUDE)
+    histogram = _histogram(melt(rows, values).dropna(), ["column_no"], _BY_MAGNITUDE)
     return _buckets_at_position(
-        histogram.selectExpr("*", "sum(size) OVER (PARTITION BY column_name) AS total")
+        histogram.selectExpr("*", "sum(size) OVER (PARTITION BY column_no) AS total")
         .selectExpr("*", f"explode({literal(set(percents))}) AS pct")
         .selectExpr("*", "greatest((pct * total + 99) DIV 100, 1) AS position")
     )
@@ -59,12 +59,15 @@ def _first_buckets(
 
 def _split_buckets(rows: DataFrame, values: Mapping[str, str], searches: list[Row]) -> list[Row]:
     ranges = small_table(rows.sparkSession, searches, _SEARCH_SCHEMA)
+    searched = {search.column_no for search in searches}
+    # Columns that are settled keep their numbers but are not read again.
+    wanted = {name: values[name] if no in searched else "NULL" for no, name in enumerate(values)}
     inside = (
-        melt(rows, {search.column_name: values[search.column_name] for search in searches})
-        .join(F.broadcast(ranges), "column_name")
+        melt(rows, wanted)
+        .join(F.broadcast(ranges), "column_no")
         .where("value BETWEEN start AND stop")
     )
-    keys = ["column_name", "pct", "position"]
+    keys = ["column_no", "pct", "position"]
     return _buckets_at_position(_histogram(inside, keys, _BY_EQUAL_WIDTH))
 
 
@@ -76,10 +79,10 @@ def _histogram(values: DataFrame, keys: list[str], bucket: str) -> DataFrame:
 
 def _buckets_at_position(histogram: DataFrame) -> list[Row]:
     """The one bucket per column and percent that holds the position, and the position in it."""
-    earlier = "sum(size) OVER (PARTITION BY column_name, pct ORDER BY bucket) - size"
+    earlier = "sum(size) OVER (PARTITION BY column_no, pct ORDER BY bucket) - size"
     return (
         histogram.withColumn("position", F.expr(f"position - ({earlier})"))
         .where("position BETWEEN 1 AND size")
-        .select("column_name", "pct", "position", "low", "high")
+        .select("column_no", "pct", "position", "low", "high")
         .collect()
     )

@@ -5,19 +5,19 @@ from __future__ import annotations
 import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabpodium.concurrency import run_concurrently
+from tabpodium.functions.codegen import fenced, keep_generated_code_compiled
 from tabpodium.functions.kinds import input_kind, is_text
 from tabpodium.functions.quoting import aliased, array, literal, quoted, struct, text_array
 from tabpodium.functions.vectors import feature_array
 from tabpodium.operators.profiling import cleaned_numbers, value_ranges
 from tabpodium.operators.skew import Treatment, fit_treatments
 from tabpodium.operators.vocabulary import Vocabulary
-from tabpodium.session import keep_generated_code_compiled
 from tabpodium.sources import files
 from tabpodium.sources.tables import small_table
 
@@ -90,10 +90,11 @@ class Slot:
             return self.treatment.kind == "log" and self.treatment.lower_bound < 0
         return (self.min_value or 0) < 0
 
-    def value(self, cleaned: str, scale: bool) -> str:
+    def value(self, cleaned: str, *, scale: bool, clamp: bool) -> str:
         """The slot's value, given the cleaned number or the index in its column.
 
-        Scaling maps it to 0..1. New values are clamped, and a constant gives 0.5.
+        Scaling maps the fitted range to 0..1 and a constant to 0.5. Values that may lie outside
+        that range need the ``clamp``.
         """
         treated = self.treatment.apply(cleaned)
         if not scale:
@@ -104,7 +105,9 @@ class Slot:
         if low == high:
             return "0.5D"
         low, high = self.treatment.apply(literal(low)), self.treatment.apply(literal(high))
-        share = f"least(greatest(({treated} - {low}) / ({high} - {low}), 0D), 1D)"
+        share = f"({treated} - {low}) / ({high} - {low})"
+        if clamp:
+            share = f"least(greatest({share}, 0D), 1D)"
         return f"if({low} = {high}, 0.5D, {share})"
 
 
@@ -200,12 +203,14 @@ class Preparation:
         target = [self.recipe.target] if self.recipe.target in table.columns else []
         typed = self._with_fitted_types(table, [*target, *(s.column for s in self.slots)], carry)
         keep_generated_code_compiled(table.sparkSession)
-        numbers, scale = cleaned_numbers(typed, self.recipe.keep_fractions), self.recipe.scale
+        numbers = cleaned_numbers(typed, self.recipe.keep_fractions)
+        value = partial(Slot.value, scale=self.recipe.scale, clamp=not as_fitted)
         texts = {slot.column: slot for slot in self.slots if slot.is_text}
         # The numeric slots are finished first and pass the joins of the text slots as one value.
-        packed = array(s.value(numbers[s.column], scale) for s in self.slots if not s.is_text)
-        rows = typed.selectExpr("_carried", f"{packed} AS _numbers", *map(quoted, [*target, *texts]))
-        indexes = array(slot.value(quoted(name), scale) for name, slot in texts.items())
+        packed = array(value(slot, numbers[slot.column]) for slot in self.slots if not slot.is_text)
+        indexed = map(quoted, [*target, *texts])
+        rows = fenced(typed.selectExpr("_carried", f"{packed} AS _numbers", *indexed))
+        indexes = array(value(slot, quoted(name)) for name, slot in texts.items())
         names = [{"idx": index, "name": name} for index, name in enumerate(self.features)]
         # With these attributes MLlib neither scans for the width and the classes nor loses a class
         # that a fold lacks. It refuses fewer than two classes.

@@ -10,10 +10,10 @@ from pyspark.sql.types import StructField
 
 from tabpodium.concurrency import run_concurrently
 from tabpodium.functions.cleaning import category, cleaned, filled_text, finite_number
-from tabpodium.functions.kinds import is_floating, is_numeric, is_text
+from tabpodium.functions.kinds import is_floating, is_numeric, is_text, is_whole_when_cleaned
 from tabpodium.functions.quoting import array, literal, quoted, struct
 from tabpodium.operators.percentiles import estimated_percentiles, exact_percentiles
-from tabpodium.operators.reshaping import column_stats, melt, packed_column_stats
+from tabpodium.operators.reshaping import column_stats, melt, packed_column_stats, with_column_names
 from tabpodium.sources.tables import small_table
 
 # The percentiles at which outliers are floored and capped.
@@ -70,9 +70,9 @@ def distributions(rows: DataFrame, values: Mapping[str, str]) -> DataFrame:
 
     The skewness of a constant is null, even where rounding leaves it a trace of variance.
     """
-    return (
+    shapes = (
         melt(rows, values)
-        .groupBy("column_name")
+        .groupBy("column_no")
         .agg(
             F.expr("count(value) AS value_count"),
             F.expr("min(value) AS min_value"),
@@ -80,6 +80,7 @@ def distributions(rows: DataFrame, values: Mapping[str, str]) -> DataFrame:
             F.expr("if(min(value) < max(value), skewness(value), NULL) AS skew"),
         )
     )
+    return with_column_names(shapes, values)
 
 
 def profile_numbers(table: DataFrame) -> DataFrame:
@@ -152,12 +153,15 @@ def negative_values(table: DataFrame) -> DataFrame:
 
 
 def count_classes(table: DataFrame) -> DataFrame:
-    """The exact number of ``classes`` that each column would have as the target."""
-    present = melt(table, {field.name: category(field) for field in table.schema}).distinct()
+    """The exact number of ``classes`` that each column would have as the target.
+
+    Whole numbers are told apart as they are, which is much cheaper than writing them as text.
+    """
+    numbers = {f.name: f"bigint({cleaned(f)})" for f in table.schema if is_whole_when_cleaned(f)}
+    texts = {field.name: category(field) for field in table.schema if field.name not in numbers}
     zeros = [(name, 0) for name in table.columns]
-    return (
-        present.selectExpr("column_name", "1L AS classes")
-        .union(small_table(table.sparkSession, zeros, "column_name string, classes bigint"))
-        .groupBy("column_name")
-        .agg(F.sum("classes").alias("classes"))
-    )
+    counts = small_table(table.sparkSession, zeros, "column_name string, classes bigint")
+    for values in filter(None, (numbers, texts)):
+        present = with_column_names(melt(table, values).distinct(), values)
+        counts = counts.union(present.selectExpr("column_name", "1L AS classes"))
+    return counts.groupBy("column_name").agg(F.sum("classes").alias("classes"))

@@ -2,24 +2,31 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabpodium.functions.quoting import array, literal, quoted, struct
+from tabpodium.functions.codegen import keep_generated_code_compiled
+from tabpodium.functions.quoting import array, literal, struct
 
 # For each column name, the aggregate expression of each measure.
 Measures = Mapping[str, Mapping[str, str]]
 
 
-def melt(rows: DataFrame, values: Mapping[str, str], keep: Sequence[str] = ()) -> DataFrame:
-    """One row per input row and named expression: ``keep``, ``column_name`` and ``value``."""
+def melt(rows: DataFrame, values: Mapping[str, str]) -> DataFrame:
+    """One row per input row and expression, with the expression's ``column_no`` and ``value``.
+
+    A number is a cheaper key than a name, so aggregate first and name the columns afterwards.
+    """
     _require_columns(values)
-    kept = [quoted(name) for name in keep]
-    return rows.selectExpr(
-        *kept, f"posexplode({array(values.values())}) AS (_position, value)"
-    ).selectExpr(*kept, f"{literal(values.keys())}[_position] AS column_name", "value")
+    keep_generated_code_compiled(rows.sparkSession)
+    return rows.selectExpr(f"posexplode({array(values.values())}) AS (column_no, value)")
+
+
+def with_column_names(rows: DataFrame, names: Iterable[str]) -> DataFrame:
+    """Replace the ``column_no`` that ``melt`` gave by a leading ``column_name``."""
+    return rows.selectExpr(f"{literal(names)}[column_no] AS column_name", "* EXCEPT (column_no)")
 
 
 def column_stats(rows: DataFrame, measures: Measures, by: Sequence[str] = ()) -> DataFrame:
@@ -30,6 +37,7 @@ def column_stats(rows: DataFrame, measures: Measures, by: Sequence[str] = ()) ->
 def packed_column_stats(rows: DataFrame, measures: Measures, by: Sequence[str] = ()) -> DataFrame:
     """One row per group, with the measures of all columns in the array ``stats``."""
     _require_columns(measures)
+    keep_generated_code_compiled(rows.sparkSession)
     stats = array(struct({"column_name": literal(name), **own}) for name, own in measures.items())
     return rows.groupBy(*by).agg(F.expr(f"{stats} AS stats"))
 

@@ -72,14 +72,16 @@ def fit_treatments(
     if relative_error is None:
         bounds = exact_percentiles(rows, skewed, BOUND_PERCENTS)
     else:
-        sketches = (estimated_percentiles(v, BOUND_PERCENTS, relative_error) for v in skewed.values())
-        bounds = dict(zip(skewed, rows.selectExpr(array(sketches)).first()[0]))
+        sketches = array(
+            estimated_percentiles(v, BOUND_PERCENTS, relative_error) for v in skewed.values()
+        )
+        bounds = dict(zip(skewed, rows.selectExpr(sketches).first()[0]))
     treatments = {name: Treatment(skews[name], *bounds[name]) for name in skewed}
     for name, treatment in treatments.items():
         if treatment.changes_values:
             log.info("%s (skewness %.3f) is treated by %s", name, treatment.skew, treatment.kind)
         else:
-            log.warning("%s (skewness %.3f) is skipped: its range rules it out", name, treatment.skew)
+            log.warning("%s (skewness %.3f) is skipped for its range", name, treatment.skew)
     return treatments
 
 

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from tabpodium.functions.cleaning import category
 from tabpodium.functions.quoting import aliased, quoted, text_array
 from tabpodium.operators.ranking import PLACE_SCHEMA, Ranks, sort_for_ranking
-from tabpodium.operators.reshaping import melt
+from tabpodium.operators.reshaping import melt, with_column_names
 from tabpodium.sources import files
 from tabpodium.sources.tables import checkpointed
 
@@ -42,8 +42,10 @@ _STORED_SCHEMA = f"column_name string, category string, row_count bigint, {PLACE
 def count_categories(table: DataFrame) -> DataFrame:
     """The ``row_count`` of each cleaned value, as text, in every column of the table."""
     values = melt(table, {field.name: category(field) for field in table.schema})
-    return values.groupBy("column_name", F.expr("value AS category")).agg(
-        F.expr("count(1) AS row_count")
+    return (
+        with_column_names(values, table.columns)
+        .groupBy("column_name", F.col("value").alias("category"))
+        .agg(F.count("*").alias("row_count"))
     )
 
 
@@ -111,8 +113,8 @@ class Vocabulary:
         ``as_fitted`` promises that the rows are those the vocabulary was counted on, which
         spares counting them again to find their hot values.
         """
-        columns = {name: quoted(name) for name in rows.columns}
-        joined = []
+        unchanged = {name: quoted(name) for name in rows.columns}
+        columns, joined = dict(unchanged), []
         for field in rows.schema:
             if field.name in self.listed:
                 columns[field.name] = _index_in(self.listed[field.name], category(field))
@@ -136,7 +138,7 @@ class Vocabulary:
             else:
                 rows = _join_broadcast(rows, name, _of_column(keyed, name))
             index = f"double(least(_index, {self.sizes[name]}L))"
-            rows = rows.selectExpr(*aliased({n: index if n == name else quoted(n) for n in columns}))
+            rows = rows.selectExpr(*aliased({**unchanged, name: index}))
         return rows
 
     def _wide_columns(self, columns: Sequence[str]) -> list[str]:

@@ -194,7 +194,7 @@ class TrainingRun:
         folds, preparation = self.data.folds, self.data.preparation
         trainer = classifier.trainer(folds, self.data.split.seed, permits)
         tuned = tune(trainer, classifier.grid)
-        test_rows = trainer.in_worthwhile_tasks(self.data.test_rows, self.data.test_size)
+        test_rows = folds.in_worthwhile_tasks(self.data.test_rows, self.data.test_size)
         path = f"models/{files.fresh_name(classifier.name)}"
         scores, findings, _ = run_concurrently(
             self.spark,

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
 from tabpodium.operators.normalization import convert_by_type
 from tabpodium.streaming.job import StreamJob
@@ -18,16 +19,15 @@ class Ingest(StreamJob):
     Spark's file sink logs the files of each finished batch, so readers see every record once.
     """
 
-    def __post_init__(self) -> None:
-        self._reader = self.spark.read
+    # Until the first record arrives there is no file to take the columns from.
+    _schema: StructType | None = field(default=None, init=False)
 
     def writer(self, records: DataFrame) -> DataStreamWriter:
         """Append to the Parquet table ``<folder>/table``."""
         converted = convert_by_type(records)
-        # Until the first record arrives there is no file to take the columns from.
-        self._reader.schema(converted.schema)
+        self._schema = converted.schema
         return converted.writeStream.format("parquet").option("path", f"{self.folder}/table")
 
     def result(self) -> DataFrame:
         """All records that were loaded."""
-        return self._reader.parquet(f"{self.folder}/table")
+        return self.spark.read.load(f"{self.folder}/table", "parquet", self._schema)

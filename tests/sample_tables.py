@@ -49,7 +49,8 @@ _AWKWARD_ROWS = r"""
         (-4, NULL, '{''target_column'': ''survived'', ''algorithm_list'': []}'),
         (-5, NULL, '{"target_column": "AGE", "algorithm_list": {"name": "NaiveBayes"}}'),
         (-6, NULL, '{"target_column": "insured", "algorithm_list": "[]"}'),
-        (-7, NULL, ' {"target_column": "Fare", "algorithm_list": [null, 3, {"name": "LinearSVC"}]}'),
+        (-7, NULL,
+            ' {"target_column": "Fare", "algorithm_list": [null, 3, {"name": "LinearSVC"}]}'),
         (-8, NULL, '{"target_column": 5, "algorithm_list": [{"name": "GBTClassifier"}]}'),
         (-9, NULL, '{"target_column": "sex", "algorithm_list": [{"name": 5}]}'), (-10, NULL, '{}');
 """

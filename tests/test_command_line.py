@@ -61,7 +61,7 @@ def test_train_report_and_score(spark, train, tmp_path, folder, capsys, caplog):
         (settings_for("Late", "NaiveBayes", "Oracle"), "unknown_classifier 'Oracle'"),
     ],
 )
-def test_invalid_settings_stop_the_run_before_anything_is_written(train, tmp_path, settings, complaint):
+def test_invalid_settings_stop_the_run_before_any_output(train, tmp_path, settings, complaint):
     with pytest.raises(ValueError, match=complaint):
         train(settings)
     assert not (tmp_path / "output").exists()

@@ -43,6 +43,7 @@ def test_no_rows_give_no_accuracy(table):
 
 
 def test_the_result_is_cut_and_not_rounded(table):
-    texts = {81.259: "81.25", 100.0: "100.0", 7.6929: "7.692", 0.0: "0.0", 1e-5: "0.000", None: "N/A"}
+    texts = {81.259: "81.25", 100.0: "100.0", 7.6929: "7.692", 0.0: "0.0"}
+    texts |= {1e-5: "0.000", None: "N/A"}
     rows = table([(accuracy,) for accuracy in texts], "accuracy double")
     assert dict(rows.select("accuracy", result_text("accuracy")).collect()) == texts

@@ -4,7 +4,6 @@ Jobs with the same target are given the same run folder, so that each classifier
 """
 
 from dataclasses import dataclass
-from pathlib import Path
 
 import numpy as np
 import pandas as pd
@@ -183,6 +182,18 @@ def test_importances_add_up_and_find_what_matters(survival):
         assert "sex_num" in shares[name].nlargest(2)
 
 
+def test_the_boosting_curve_passes_through_the_tuned_model(spark, tables, survival):
+    curve = to_pandas(diagnostics.boosting_rounds_curve(spark, tables).orderBy("rounds"))
+    curve, rows = curve.set_index("rounds"), survival(predictions.boosted_trees_tuned)
+    accuracy = 100 * (rows.actual == rows.predicted).groupby(rows.side).mean()
+    assert list(curve.index) == list(range(1, 101))
+    assert list(curve.index[curve.in_grid]) == [10, 15, 50, 100]
+    assert curve.train_accuracy[rows.rounds[0]] == pytest.approx(accuracy["train"])
+    assert curve.test_accuracy[rows.rounds[0]] == pytest.approx(accuracy["test"])
+    assert curve.train_accuracy[100] > curve.train_accuracy[1]
+    assert curve.test_accuracy.loc[10:].min() >= survival.guessing + 12
+
+
 def test_one_vs_rest_coefficients_give_the_margins(cabins):
     scores = cabins.class_scores(cabins(diagnostics.one_vs_rest_coefficients))
     rows = cabins(predictions.one_vs_rest_tuned)
@@ -261,7 +272,8 @@ def test_a_run_in_attempts_equals_an_uninterrupted_one(spark, tables, survival):
 def test_every_valid_settings_document_gets_its_leaderboard(spark, tables, survival, cabins):
     board = to_pandas(settings.leaderboards_from_settings(spark, tables))
     listed = settings.settings_validation(spark, tables).where("classifiers > 0")
-    assert board.run_id.value_counts().to_dict() == {r.run_id: r.classifiers for r in listed.collect()}
+    entries = dict(listed.select("run_id", "classifiers").collect())
+    assert board.run_id.value_counts().to_dict() == entries
     binary_only = board.classifier.isin(["LinearSVC", "GBTClassifier"])
     assert list(board.trained) == list(~binary_only | (board.classes == 2))
     for classes, rows in board[board.trained].groupby("classes"):
@@ -285,7 +297,7 @@ def test_the_old_and_the_new_model_are_both_kept(spark, tables, folder):
     assert set(scores.new_rows) == {run_sql(new, tables).num_rows}
     assert scores.accuracy.min() >= 68
     sizes = [
-        TrainingRun.load(spark, str(Path(folder) / name)).data.folds.training_size()
+        TrainingRun.load(spark, f"{folder}/{name}").data.folds.training_size()
         for name in ("before", "after")
     ]
     first = scores.iloc[0]

@@ -123,7 +123,7 @@ def test_linear_scores_with_ties_and_vetoes(table, monkeypatch, weights_in_sql):
     ],
     ids=lambda value: getattr(value, "name", ""),
 )
-def test_a_loaded_model_predicts_and_explains_the_same(spark, two_classes, folder, classifier, params):
+def test_a_loaded_model_equals_the_saved_one(spark, two_classes, folder, classifier, params):
     longer = [{"maxIter": 2}] if classifier is catalog.BOOSTED_TREES else []
     model = classifier.trainer(two_classes.folds).fit_grid([params, *longer])[0]
     model.save(spark, folder)

@@ -30,7 +30,8 @@ def assert_near_percentile(values, estimate, share, error):
 
 
 def test_null_counts_equal_one_count_per_column(table):
-    rows = table([(None, math.nan, ""), (1, None, None), (None, 2.0, " ")], "`a.b` int, c double, d string")
+    schema = "`a.b` int, c double, d string"
+    rows = table([(None, math.nan, ""), (1, None, None), (None, 2.0, " ")], schema)
     report = by_first_column(null_counts(rows))
     for name in rows.columns:
         assert report[name].null_values_count == rows.where(f"`{name}` IS NULL").count()

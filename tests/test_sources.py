@@ -54,8 +54,11 @@ def test_a_file_with_another_header_fails_the_load(spark, tmp_path, folder, head
 
 
 def test_every_version_holds_the_rows_so_far_once(spark, table, folder, monkeypatch):
+    def added_up(rows):
+        return rows.groupBy("key").agg(F.sum("n").alias("n"))
+
     monkeypatch.setattr(versioned_table, "PARTS_PER_FOLD", 2)
-    counts = VersionedTable(spark, folder, lambda rows: rows.groupBy("key").agg(F.sum("n").alias("n")))
+    counts = VersionedTable(spark, folder, added_up)
     for version in [0, 1, 1, 2, 3, 0, 4]:
         counts.upsert(table([("a", 10**version)], "key string, n bigint"), version)
     assert counts.next_version() == 5

@@ -44,8 +44,8 @@ def test_a_split_depends_on_the_seed_and_not_on_the_layout(table):
 
 def test_the_questionnaires_are_split_evenly_into_two_folders(spark, tables, folder):
     assigned = split_random(spark, tables, folder)
-    source = read_table(spark, tables, "questionnaires")
-    assert rows_of(assigned.drop("side", "fold")) == rows_of(source.select("response_id", "verdict"))
+    source = read_table(spark, tables, "questionnaires").select("response_id", "verdict")
+    assert rows_of(assigned.drop("side", "fold")) == rows_of(source)
     rows = to_pandas(assigned)
     training = rows.side == "train"
     assert (rows.fold.notna() == training).all()

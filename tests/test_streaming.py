@@ -110,7 +110,8 @@ def test_a_streamed_model_equals_one_fitted_at_once(spark, table, arrive, folder
 
 def test_a_late_older_record_replaces_no_prediction(spark, arrive, late_in_a_storm, folder):
     job = NewestPredictions(spark, folder, late_in_a_storm, FEEDS)
-    job.catch_up(arrive([(5, 1, "", *STORM), (2, 2, "", *STORM), (3, None, "", *CALM)], RECORD_SCHEMA))
+    early = [(5, 1, "", *STORM), (2, 2, "", *STORM), (3, None, "", *CALM)]
+    job.catch_up(arrive(early, RECORD_SCHEMA))
     crash_before_the_commit(job)
     job.catch_up(arrive([(4, 1, "", *CALM), (6, 2, "", *CALM)], RECORD_SCHEMA))
     assert rows_of(job.result().drop("probability")) == [(1, 5, "1"), (2, 6, "0")]
@@ -134,7 +135,7 @@ def test_a_running_stream_switches_to_each_new_winner(spark, table, arrive, fold
     never_late = table([(n, 0, *CALM) for n in range(20)], TRAINING_SCHEMA)
     tree, registry = catalog.DECISION_TREE.trying(maxBins=[10]), ModelRegistry(spark, folder)
     retraining = Retraining(
-        spark, f"{folder}/retraining", never_late, LATENESS, [tree], Split("id"), FEEDS, registry, 10
+        spark, folder, never_late, LATENESS, [tree], Split("id"), FEEDS, registry, min_new_labels=10
     )
     retraining.release_first_model()
     scoring = NewestPredictions(spark, f"{folder}/scoring", registry, FEEDS)

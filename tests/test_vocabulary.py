@@ -13,7 +13,8 @@ from tests.support import plan_of, rows_of, session_settings
 
 SCHEMA = "id int, name string, `home.port` string"
 LONG_TEXT = "a long remark " * 50
-ODD_TEXTS = ["", " ", "0", None, "it's \\", "${port}", "Ａ", "🚢", LONG_TEXT + "1", LONG_TEXT + "2"]
+ODD_TEXTS = ["", " ", "0", None, "it's \\", "${port}", "Ａ", "🚢"]
+ODD_TEXTS += [LONG_TEXT + "1", LONG_TEXT + "2"]
 # With these settings a small table is spread out and joined the way a large one is.
 AS_IF_LARGE = {
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
