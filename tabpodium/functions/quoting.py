@@ -9,12 +9,20 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable, Mapping
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 
 def quoted(name: str) -> str:
     """Refer to a column by its exact name, whatever dots, spaces or backticks it holds."""
     return "`" + name.replace("`", "``").replace("${", "$${tabpodium.nothing}{") + "`"
 
 
+def column(name: str) -> Column:
+    """The same reference as ``quoted``, for the DataFrame methods that do not take SQL text."""
+    return F.expr(quoted(name))
+
+
 def literal(value: str | int | float | Iterable | None) -> str:
     """Write a value as a constant. Floats keep every bit and iterables become arrays."""
     if value is None:

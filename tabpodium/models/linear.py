@@ -20,6 +20,8 @@ from tabpodium.sources import files
 # A model with at most this many weights is written out as SQL arithmetic. A larger one would
 # give more code than Spark compiles well and is applied as a matrix product instead.
 MAX_WEIGHTS_IN_SQL = 500
+# The product is taken in blocks of rows, each with about this many scores, to bound its memory.
+SCORES_PER_BLOCK = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -88,9 +90,9 @@ class LinearModel:
         intercepts, weights = np.array(self.intercepts), np.array(self.weights).T
         vetoes = np.isneginf(weights)
         weights[vetoes] = 0
+        step = math.ceil(SCORES_PER_BLOCK / len(self.labels))
 
-        def judge(batch: pd.Series) -> pd.DataFrame:
-            inputs = np.stack(batch)
+        def judge_block(inputs: np.ndarray) -> pd.DataFrame:
             scores = inputs @ weights + intercepts
             if vetoes.any():
                 scores[(inputs > 0).astype(float) @ vetoes > 0] = -np.inf
@@ -99,6 +101,10 @@ class LinearModel:
             odds = np.exp(gaps).sum(axis=1)
             return pd.DataFrame({"_winner": scores.argmax(1), "_best": best[:, 0], "_odds": odds})
 
+        def judge(batch: pd.Series) -> pd.DataFrame:
+            blocks = np.split(np.stack(batch), range(step, len(batch), step))
+            return pd.concat(map(judge_block, blocks), ignore_index=True)
+
         verdict = F.pandas_udf(judge, "_winner int, _best double, _odds double")("_inputs")
         return rows.withColumn("_verdict", verdict).selectExpr("* EXCEPT (_verdict)", "_verdict.*")
 

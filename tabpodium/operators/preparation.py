@@ -218,7 +218,7 @@ class Preparation:
         label = {"ml_attr": {"type": "nominal", "num_vals": max(self.classes, 2)}}
         return self.vocabulary.encode(rows, as_fitted=as_fitted).select(
             "_carried.*",
-            *(F.col(quoted(name)).alias("label", metadata=label) for name in target),
+            *(F.expr(quoted(name)).alias("label", metadata=label) for name in target),
             F.expr(f"_numbers || {indexes}").alias("features", metadata=features),
         )
 

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabpodium.functions.cleaning import category
-from tabpodium.functions.quoting import array, literal, quoted, struct
+from tabpodium.functions.quoting import array, column, literal, quoted, struct
 
 # The column that holds a row's pseudo-random number.
 DRAW = "_draw"
@@ -110,7 +110,7 @@ def _number_copies(rows: DataFrame) -> DataFrame:
     Copies collapse into a count before the shuffle and are written out again after it. A large
     group is first cut into blocks that go to different tasks.
     """
-    groups = rows.groupBy(*map(quoted, rows.columns)).agg(F.expr("count(1) AS _copies"))
+    groups = rows.groupBy(*map(column, rows.columns)).agg(F.expr("count(1) AS _copies"))
     row = struct({name: quoted(name) for name in rows.columns})
     blocks = groups.selectExpr(
         f"{row} AS row", "_copies", f"explode(sequence(1L, _copies, {COPIES_PER_TASK}L)) AS first"

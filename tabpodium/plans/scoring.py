@@ -33,19 +33,28 @@ class Scorer:
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Scorer:
         """Open a saved scorer."""
-        classifier = files.read_document(spark, f"{folder}/scorer.json")["classifier"]
-        preparation = Preparation.load(spark, f"{folder}/preparation")
-        return cls(classifier, preparation, load_model(spark, f"{folder}/model"))
+        saved = files.read_document(spark, f"{folder}/scorer.json")
+        preparation = Preparation.load(spark, f"{folder}/{saved['preparation']}")
+        model = load_model(spark, f"{folder}/{saved['model']}")
+        return cls(saved["classifier"], preparation, model)
 
     def save(self, folder: str) -> None:
-        """Store the model, the indexes, the ranges and the classes in a folder of their own."""
-        spark = self.preparation.spark
+        """Store the model, the indexes, the ranges and the classes in a folder of their own.
+
+        The parts get fresh names, so a save that was stopped can be repeated. A preparation that
+        was fitted inside the folder stays where it is.
+        """
+        spark, model = self.preparation.spark, files.fresh_name("model")
+        parent, _, preparation = self.preparation.folder.rpartition("/")
+        if parent != folder:
+            preparation = files.fresh_name("preparation")
         run_concurrently(
             spark,
-            lambda: self.preparation.save(f"{folder}/preparation"),
-            lambda: self.model.save(spark, f"{folder}/model"),
+            lambda: self.preparation.save(f"{folder}/{preparation}"),
+            lambda: self.model.save(spark, f"{folder}/{model}"),
         )
-        files.publish_document(spark, f"{folder}/scorer.json", {"classifier": self.classifier})
+        document = {"classifier": self.classifier, "preparation": preparation, "model": model}
+        files.publish_document(spark, f"{folder}/scorer.json", document)
 
     def score(self, records: DataFrame, carry: Sequence[str] | None = None) -> DataFrame:
         """The ``carry`` columns (by default the ids), the class and its ``probability``.
@@ -68,7 +77,7 @@ class Scorer:
 
 def fit_naive_bayes(table: DataFrame, recipe: Recipe, smoothing: float, folder: str) -> Scorer:
     """Fit naive Bayes to all rows of a table, without a split or a search, and save it."""
-    preparation = Preparation.fit(table, recipe, f"{folder}/preparation")
+    preparation = Preparation.fit(table, recipe, f"{folder}/{files.fresh_name('preparation')}")
     if obstacle := NAIVE_BAYES.obstacle(preparation.classes, preparation.has_negative_features):
         raise ValueError(f"naive Bayes cannot be fitted: {obstacle}")
     sums = class_sums(preparation.transform(table, as_fitted=True), len(preparation.slots))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tabpodium.concurrency import run_concurrently
-from tabpodium.functions.quoting import quoted
+from tabpodium.functions.quoting import column
 from tabpodium.functions.vectors import in_vector_layout, vector_values
 from tabpodium.models.base import Folds
 from tabpodium.operators.preparation import Preparation, Recipe
@@ -78,7 +78,7 @@ class TrainingSet:
         """The first few prepared rows by their ids, or any few, with the features as an array."""
         rows = self.rows.drop("side", "fold")
         if ids := self.preparation.recipe.ids:
-            rows = rows.orderBy(*map(quoted, ids))
+            rows = rows.orderBy(*map(column, ids))
         return rows.limit(count).withColumn("features", vector_values("features"))
 
 

@@ -100,10 +100,12 @@ def test_the_first_rounds_of_a_long_fit_equal_a_short_fit(two_classes):
 @pytest.mark.parametrize("weights_in_sql", [0, 500])
 def test_linear_scores_with_ties_and_vetoes(table, monkeypatch, weights_in_sql):
     monkeypatch.setattr(linear, "MAX_WEIGHTS_IN_SQL", weights_in_sql)
+    monkeypatch.setattr(linear, "SCORES_PER_BLOCK", 6)
     weights = [[-inf, 0.0, -inf], [0.0, float(np.log(3)), -inf]]
     model = LinearModel([0.0, 2.0], [0.0, 0.0], weights, softmax=True)
     inputs = [[0.0, 0.0, 0.0], [0.5, 0.0, 0.0], [0.0, 1.0, 0.0], [0.0, 0.0, 1.0]]
-    scored = model.transform(table(enumerate(inputs), "id int, features array<double>"))
+    rows = table(enumerate(inputs), "id int, features array<double>")
+    scored = model.transform(rows.coalesce(1))
     _, predictions, chances = zip(*rows_of(scored.select("id", "prediction", "probability")))
     assert predictions == (0, 2, 2, 0)
     assert chances == pytest.approx([0.5, 1, 0.75, 0.5])

@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from tabpodium import Recipe, Split
 from tabpodium.models import catalog
-from tabpodium.operators.feeds import Feeds
+from tabpodium.operators import feeds
 from tabpodium.plans.retraining import upsert_training_table
 from tabpodium.plans.scoring import fit_naive_bayes
 from tabpodium.sources.csv_files import stream_csv
@@ -20,7 +20,7 @@ from tabpodium.streaming.retraining import ModelRegistry, Retraining
 from tabpodium.streaming.scoring import NewestPredictions, RunningAccuracy
 from tests.support import rows_of
 
-FEEDS = Feeds(key="id", target="late", record_version="message", label_version="report")
+FEEDS = feeds.Feeds(key="id", target="late", record_version="message", label_version="report")
 LATENESS = Recipe("late", ids=["id"])
 TRAINING_SCHEMA = "id bigint, late int, calm int, storm int"
 RECORD_SCHEMA = "message bigint, id bigint, day string, calm int, storm int"
@@ -47,6 +47,12 @@ def late_in_a_storm(table, tmp_path_factory):
     return fit_naive_bayes(rows, LATENESS, 0.1, str(tmp_path_factory.mktemp("scorer")))
 
 
+@pytest.fixture(params=["few changes", "too many to broadcast"])
+def any_number_of_changes(request, monkeypatch):
+    if request.param != "few changes":
+        monkeypatch.setattr(feeds, "BROADCAST_KEYS", 0)
+
+
 def crash_before_the_commit(job):
     """Leave the job as if it had died after storing its last batch, which it will then replay."""
     commits = Path(job.folder) / "progress" / "commits"
@@ -117,6 +123,7 @@ def test_a_late_older_record_replaces_no_prediction(spark, arrive, late_in_a_sto
     assert rows_of(job.result().drop("probability")) == [(1, 5, "1"), (2, 6, "0")]
 
 
+@pytest.mark.usefixtures("any_number_of_changes")
 def test_revisions_and_corrections_replace_what_was_counted(spark, arrive, late_in_a_storm, folder):
     job = RunningAccuracy(spark, folder, late_in_a_storm, FEEDS, group="day")
 
@@ -156,6 +163,7 @@ def test_a_running_stream_switches_to_each_new_winner(spark, table, arrive, fold
     assert rows_of(made) == [(0, "0", 20), (1, "1", 1)]
 
 
+@pytest.mark.usefixtures("any_number_of_changes")
 def test_merging_the_same_feeds_again_changes_no_value(table, folder):
     initial = table([(1, 0, *CALM), (2, 0, *CALM), (3, None, *CALM)], TRAINING_SCHEMA)
     records = table([(1, 1, "", None, None), (2, 4, "", *STORM), (3, 5, "", *STORM)], RECORD_SCHEMA)

@@ -31,11 +31,21 @@ def skipped_in(run):
     return {row.classifier for row in run.leaderboard().collect() if row.result == "N/A"}
 
 
-def test_a_run_that_failed_midway_is_finished_by_the_next(spark, table, folder, monkeypatch):
-    def lose_the_disk(model, spark, path):
-        Path(path).mkdir(parents=True)
-        raise OSError("no space left")
+def lose_the_disk(model, spark, path):
+    Path(path).mkdir(parents=True)
+    raise OSError("no space left")
+
+
+def test_a_scorer_that_was_saved_halfway_can_be_fitted_again(spark, table, folder, monkeypatch):
+    rows = table(voyages(40), VOYAGE_SCHEMA)
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(LinearModel, "save", lose_the_disk)
+        fit_naive_bayes(rows, LATENESS, 0.6, folder)
+    assert not Scorer.is_saved(spark, folder)
+    assert fit_naive_bayes(rows, LATENESS, 0.6, folder).model == Scorer.load(spark, folder).model
 
+
+def test_a_run_that_failed_midway_is_finished_by_the_next(spark, table, folder, monkeypatch):
     rows, classifiers = table(voyages(), VOYAGE_SCHEMA), [FOREST, catalog.NAIVE_BAYES]
     with monkeypatch.context() as patch, pytest.raises(OSError):
         patch.setattr(LinearModel, "save", lose_the_disk)
@@ -101,6 +111,17 @@ def test_a_class_with_a_single_row_fails_nothing(table, folder, side):
     assert run.diagnostics().where("value IS NULL OR isnan(value)").isEmpty()
 
 
+def test_columns_may_have_any_name(table, folder):
+    names = ["row", "${target}", "label", "features", "side.fold", "it's `${odd}`", "first"]
+    rows = table(voyages(), VOYAGE_SCHEMA).toDF(*names)
+    run = run_leaderboard(rows, Recipe("${target}", ids=["row"]), [FOREST], folder=folder)
+    scored = run.scorer().score(rows, names)
+    assert scored.columns == [*names, "predicted", "probability"]
+    assert rows_of(scored.select("row", "predicted")) == rows_of(
+        run.predictions().select("row", "predicted")
+    )
+
+
 def test_an_empty_table_trains_nothing(table, folder):
     run = run_leaderboard(table([], VOYAGE_SCHEMA), LATENESS, QUICK, BY_ID, folder)
     assert skipped_in(run) == {classifier.name for classifier in QUICK}
