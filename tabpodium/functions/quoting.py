@@ -19,7 +19,7 @@ def quoted(name: str) -> str:
 
 
 def column(name: str) -> Column:
-    """The same reference as ``quoted``, for the DataFrame methods that do not take SQL text."""
+    """Like ``quoted``, for the DataFrame methods that do not take SQL text."""
     return F.expr(quoted(name))
 
 

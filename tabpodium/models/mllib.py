@@ -116,7 +116,7 @@ class ForestTrainer(MLlibTrainer):
 
     estimator = RandomForestClassifier
     jobs_per_fit = 40
-    values_per_task = 300_000
+    values_per_task = 600_000
 
     def fixed_params(self) -> Params:
         """The seed picks each tree's rows and each node's inputs."""

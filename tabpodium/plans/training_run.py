@@ -230,7 +230,9 @@ class TrainingRun:
         for result in self._ranking():
             if classifier in (None, result["classifier"]):
                 return result
-        raise LookupError(f"{self.folder} has no model of {classifier or 'any classifier'}")
+        skipped = {n: r["skip_reason"] for n, r in self._results().items() if not r["trained"]}
+        wanted = classifier or "any classifier"
+        raise LookupError(f"{self.folder} has no model of {wanted}; skipped: {skipped or 'none'}")
 
     def _result_table(self) -> DataFrame:
         paths = [self._result_path(classifier) for classifier in self._results()]
@@ -250,7 +252,11 @@ def run_leaderboard(
     fit_on_train: bool = False,
     parallelism: int | None = None,
 ) -> TrainingRun:
-    """Prepare and split any table, tune the classifiers on it and return the finished run."""
+    """Prepare and split any table, tune the classifiers on it and return the finished run.
+
+    A ``folder`` that already holds a run is continued on the rows that it stored, so a table that
+    has changed needs a new folder.
+    """
     run = TrainingRun.start(table, recipe, split, folder, fit_on_train)
     run.train(classifiers, parallelism=parallelism)
     return run.only(classifiers)

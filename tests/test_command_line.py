@@ -41,6 +41,11 @@ def test_train_report_and_score(spark, train, tmp_path, folder, capsys, caplog):
     assert "negative values in Load" in caplog.text
     assert caplog.text.count("prepared row") == 5
 
+    train(settings, "--id", "Id", "--drop-unlabelled")
+    assert capsys.readouterr().out == board
+    with pytest.raises(ValueError, match="a run on other records"):
+        train(settings, "--id", "Id")
+
     main(["report", "--run", folder, "diagnostics"])
     assert "Home.Port_num" in capsys.readouterr().out
 

@@ -90,7 +90,7 @@ def test_classifiers_that_do_not_suit_the_table_are_skipped(table, folder):
     assert skipped_in(run) == {"LinearSVC", "GBTClassifier", "NaiveBayes"}
     assert "exactly two classes" in board["LinearSVC"].skip_reason
     assert "negative" in board["NaiveBayes"].skip_reason
-    with pytest.raises(LookupError):
+    with pytest.raises(LookupError, match="negative inputs"):
         run.model("NaiveBayes")
 
 
