@@ -79,12 +79,17 @@ def read_document(spark: SparkSession, path: str) -> Any:
 
 def publish_document(spark: SparkSession, path: str, document: Any) -> None:
     """Create a JSON document that readers see whole or not at all."""
+    publish_file(spark, path, json.dumps(document).encode() + b"\n")
+
+
+def publish_file(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file that readers see whole or not at all."""
     file_system, location = _locate(spark, path)
     if file_system.exists(location):
         raise FileExistsError(path)
     _, draft = _locate(spark, f"{location.getParent().toString()}/{fresh_name('.draft')}")
     with closing(file_system.create(draft, False)) as stream:
-        stream.write(json.dumps(document).encode() + b"\n")
+        stream.write(content)
     if not file_system.rename(draft, location):
         raise OSError(f"could not publish {path}")
 
