@@ -61,6 +61,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def mounted_path(spark: SparkSession, path: str) -> str | None:
+    """The path as the operating system knows it, or None if it lies in another kind of store."""
+    file_system, location = _locate(spark, path)
+    address = file_system.makeQualified(location).toUri()
+    return address.getPath() if address.getScheme() == "file" else None
+
+
 def published_documents(spark: SparkSession, folder: str) -> list[Any]:
     """All JSON documents that were published in a folder; none if there is no such folder."""
     file_system, location = _locate(spark, folder)
