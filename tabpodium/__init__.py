@@ -7,6 +7,7 @@ from tabpodium.operators.splitting import Split
 from tabpodium.plans.csv_run import score_csv, train_from_csv
 from tabpodium.plans.scoring import Scorer
 from tabpodium.plans.training_run import TrainingRun, run_leaderboard
+from tabpodium.session import session_builder
 
 __all__ = [
     "STANDARD_CLASSIFIERS",
@@ -20,5 +21,6 @@ __all__ = [
     "for_mllib",
     "run_leaderboard",
     "score_csv",
+    "session_builder",
     "train_from_csv",
 ]

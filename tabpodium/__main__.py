@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tabpodium.operators.splitting import Split
 from tabpodium.plans.csv_run import score_csv, train_from_csv
 from tabpodium.plans.training_run import TrainingRun
+from tabpodium.session import session_builder
 from tabpodium.sources.tables import write_table
 
 log = logging.getLogger("tabpodium")
@@ -58,7 +59,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(levelname)s %(message)s")
     log.setLevel(logging.INFO)
-    options.command(SparkSession.builder.appName("tabpodium").getOrCreate(), options)
+    options.command(session_builder().getOrCreate(), options)
 
 
 def _show(table: DataFrame) -> None:

@@ -7,7 +7,6 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabpodium.functions.codegen import keep_generated_code_compiled
 from tabpodium.functions.quoting import array, literal, struct
 
 # For each column name, the aggregate expression of each measure.
@@ -20,7 +19,6 @@ def melt(rows: DataFrame, values: Mapping[str, str]) -> DataFrame:
     A number is a cheaper key than a name, so aggregate first and name the columns afterwards.
     """
     _require_columns(values)
-    keep_generated_code_compiled(rows.sparkSession)
     return rows.selectExpr(f"posexplode({array(values.values())}) AS (column_no, value)")
 
 
@@ -37,7 +35,6 @@ def column_stats(rows: DataFrame, measures: Measures, by: Sequence[str] = ()) ->
 def packed_column_stats(rows: DataFrame, measures: Measures, by: Sequence[str] = ()) -> DataFrame:
     """One row per group, with the measures of all columns in the array ``stats``."""
     _require_columns(measures)
-    keep_generated_code_compiled(rows.sparkSession)
     stats = array(struct({"column_name": literal(name), **own}) for name, own in measures.items())
     return rows.groupBy(*by).agg(F.expr(f"{stats} AS stats"))
 

@@ -5,8 +5,8 @@ from functools import partial
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
 
+from tabpodium import session_builder
 from tabpodium.sources.tables import small_table
 from tests.sample_tables import TABLES, write_altered_tables, write_awkward_tables
 
@@ -22,13 +22,11 @@ JVM_OPTIONS = (
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = (
-        SparkSession.builder.master("local[*]")
+        session_builder()
+        .master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "6g")
         .config("spark.driver.extraJavaOptions", " ".join(JVM_OPTIONS))
-        .config("spark.broadcast.blockSize", "256k")
-        .config("spark.sql.artifact.isolation.enabled", "false")
-        .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
