@@ -6,15 +6,14 @@ One fit therefore serves every number of rounds up to its own.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabpodium.concurrency import map_concurrently
-from tabpodium.functions.quoting import literal
-from tabpodium.functions.vectors import for_mllib, vector_values
+from tabpodium.functions.quoting import array, literal
+from tabpodium.functions.vectors import for_mllib
 from tabpodium.models.base import Model, Params
 from tabpodium.models.ensembles import GBTClassificationModel, GBTClassifier
 from tabpodium.models.mllib import MLlibModel, MLlibTrainer
@@ -63,13 +62,14 @@ def first_rounds(
 
 def scores_by_round(model: GBTClassificationModel, rows: DataFrame) -> DataFrame:
     """Training and test quality after each round, from one pass over rows with their ``fold``."""
-    gains = f"zip_with({literal(_leaf_gains(model))}, leaves, (gain, leaf) -> gain[int(leaf)])"
+    outputs, rows = [f"_tree{number}" for number in range(model.getNumTrees)], for_mllib(rows)
+    for tree, output in zip(model.trees, outputs, strict=True):
+        rows = tree.setPredictionCol(output).transform(rows)
+    gains = array(f"{literal(weight)} * {name}" for weight, name in zip(model.treeWeights, outputs))
     margins = f"""aggregate({gains}, array(0D),
         (sums, gain) -> concat(sums, array(element_at(sums, -1) + gain)))"""
     staged = (
-        model.transform(for_mllib(rows), {model.leafCol: "leaves"})
-        .select("label", "fold", vector_values("leaves").alias("leaves"))
-        .selectExpr("label", "fold IS NULL AS is_test", f"{margins} AS margins")
+        rows.selectExpr("label", "fold IS NULL AS is_test", f"{margins} AS margins")
         .selectExpr("label", "is_test", "posexplode_outer(margins) AS (rounds, margin)")
         .selectExpr("label", "is_test", "rounds", "double(margin > 0) AS prediction")
         .where("rounds > 0")
@@ -87,18 +87,6 @@ def scores_by_round(model: GBTClassificationModel, rows: DataFrame) -> DataFrame
     )
 
 
-def _leaf_gains(model: GBTClassificationModel) -> list[list[float]]:
-    """What each leaf of each tree adds to the margin.
-
-    Python sees leaf values only in the model's description, which lists them by leaf number.
-    """
-    trees = re.split(r"^ *Tree \d+ ", model.toDebugString, flags=re.MULTILINE)[1:]
-    return [
-        [weight * float(value) for value in re.findall(r"Predict: (\S+)", tree)]
-        for tree, weight in zip(trees, model.treeWeights, strict=True)
-    ]
-
-
 def _split_off_rounds(params: Params) -> tuple[frozenset, int]:
     others = frozenset(item for item in params.items() if item[0] != "maxIter")
     return others, params.get("maxIter", DEFAULT_ROUNDS)
