@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tabpodium.jobs.passenger_tables import BY_PASSENGER, CABIN_TYPE, SURVIVAL
 from tabpodium.models.base import Folds
@@ -12,7 +15,7 @@ from tabpodium.models.tuning import cross_validate
 from tabpodium.operators.preparation import Preparation
 from tabpodium.plans.feature_table import write_features
 from tabpodium.sources.files import output_folder
-from tabpodium.sources.tables import read_table, small_table
+from tabpodium.sources.tables import checkpointed, read_table, small_table
 
 SMOOTHINGS = NAIVE_BAYES.choices["smoothing"]
 
@@ -23,9 +26,14 @@ def naive_bayes_parameters(
     """Log priors and log weights for survival at each smoothing, fitted to all passengers."""
     passengers = read_table(spark, data_dir, "passengers")
     preparation = Preparation.fit(passengers, SURVIVAL, output_folder(spark, output))
-    features, classes = preparation.features, preparation.class_values
-    sums = class_sums(preparation.transform(passengers, as_fitted=True), len(features))
-    return parameter_table(spark, sums, SMOOTHINGS, features, classes).drop("class_rows")
+    sums = class_sums(preparation.transform(passengers, as_fitted=True), len(preparation.slots))
+    sums = checkpointed(preparation.with_class_text(sums, "label", "class_value"))
+
+    def parameters_at(smoothing: float) -> DataFrame:
+        parameters = parameter_table(sums, smoothing, preparation.features).drop("class_rows")
+        return parameters.select(F.lit(smoothing).alias("smoothing"), "*")
+
+    return reduce(DataFrame.union, map(parameters_at, SMOOTHINGS))
 
 
 def naive_bayes_cv_scores(
@@ -35,7 +43,7 @@ def naive_bayes_cv_scores(
     passengers = read_table(spark, data_dir, "passengers")
     preparation, rows = write_features(passengers, CABIN_TYPE, output)
     rows = rows.selectExpr("*", f"int(pmod(passenger_id, {BY_PASSENGER.folds})) AS fold")
-    classes, width = len(preparation.class_values), len(preparation.slots)
+    classes, width = preparation.classes, len(preparation.slots)
     trainer = NaiveBayesTrainer(Folds.count(rows, BY_PASSENGER.folds, classes, width))
     return small_table(
         spark,

@@ -17,20 +17,17 @@ Params = Mapping[str, Any]
 # The feature values that a task must score for its work to outweigh its launch.
 SCORED_VALUES_PER_TASK = 300_000
 
+FINDING_SCHEMA = "measure string, label double, feature string, value double"
+
 
 class Finding(NamedTuple):
-    """One number that explains a fitted model."""
+    """One number that explains a fitted model, or its part for the class with a ``label``."""
 
     measure: str
-    class_value: str | None
+    label: float | None
     feature: str | None
     value: float
 
-    def __str__(self) -> str:
-        subject = " ".join(part for part in (self.measure, self.feature) if part)
-        for_class = "" if self.class_value is None else f" for class {self.class_value!r}"
-        return f"{subject}{for_class} = {self.value:g}"
-
 
 class Model(Protocol):
     """A fitted classifier."""
@@ -38,8 +35,8 @@ class Model(Protocol):
     def transform(self, rows: DataFrame) -> DataFrame:
         """Add each row's ``prediction`` and its ``probability`` or ``margin``."""
 
-    def explain(self, features: Sequence[str], class_values: Sequence[str]) -> list[Finding]:
-        """Importances, coefficients or the like, under the names of the inputs and classes."""
+    def explain(self, features: Sequence[str]) -> list[Finding] | DataFrame:
+        """Importances, coefficients or the like; a table of them if the model itself is one."""
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Store the model in a new folder, for ``load_model``."""

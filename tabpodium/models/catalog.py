@@ -12,13 +12,12 @@ from pyspark.sql import SparkSession
 
 from tabpodium.models.base import Model, Params, Trainer
 from tabpodium.models.boosting import BoostingTrainer
-from tabpodium.models.linear import LinearModel
+from tabpodium.models.linear import LinearModel, TabledLinearModel
 from tabpodium.models.logistic import LogisticTrainer
 from tabpodium.models.mllib import ForestTrainer, MLlibModel, SupportVectorTrainer, TreeTrainer
 from tabpodium.models.naive_bayes import NaiveBayesTrainer
 from tabpodium.models.one_vs_rest import OneVsRestTrainer
 from tabpodium.models.perceptron import PerceptronTrainer
-from tabpodium.operators.preparation import MAX_CLASSES
 from tabpodium.sources import files
 
 
@@ -41,8 +40,6 @@ class Classifier:
 
     def obstacle(self, classes: int, negative_inputs: bool = False) -> str | None:
         """Why the classifier cannot be trained on such data, if it cannot."""
-        if classes > MAX_CLASSES:
-            return f"the target has {classes} classes, more than the {MAX_CLASSES} a model may hold"
         if self.trainer.binary_only and classes != 2:
             return f"it needs exactly two classes and the target has {classes}"
         if self.trainer.non_negative_only and negative_inputs:
@@ -90,5 +87,7 @@ def load_model(spark: SparkSession, folder: str) -> Model:
     saved = files.read_document(spark, f"{folder}/model.json")
     if saved["kind"] == LinearModel.__name__:
         return LinearModel(**saved["fields"])
+    if saved["kind"] == TabledLinearModel.__name__:
+        return TabledLinearModel.load(spark, folder, **saved["fields"])
     reader = getattr(classification, saved["kind"]).read().session(spark)
     return MLlibModel(reader.load(f"{folder}/mllib"))

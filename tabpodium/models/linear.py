@@ -12,16 +12,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabpodium.functions.codegen import fenced
-from tabpodium.functions.quoting import array, literal
+from tabpodium.functions.quoting import array, literal, text_array
 from tabpodium.functions.vectors import feature_array
 from tabpodium.models.base import Finding
 from tabpodium.sources import files
+from tabpodium.sources.tables import checkpointed
 
 # A model with at most this many weights is written out as SQL arithmetic. A larger one would
 # give more code than Spark compiles well and is applied as a matrix product instead.
 MAX_WEIGHTS_IN_SQL = 500
 # The product is taken in blocks of rows, each with about this many scores, to bound its memory.
 SCORES_PER_BLOCK = 1_000_000
+# The most weights that one process holds. A larger model stays a table and is applied in parts.
+WEIGHTS_AT_ONCE = 2_000_000
+
+PARAMETER_SCHEMA = "label double, intercept double, weights array<double>"
+_VERDICT = ("_winner", "_best", "_odds")
 
 
 @dataclass(frozen=True)
@@ -38,24 +44,27 @@ class LinearModel:
     weights: Sequence[Sequence[float]]
     softmax: bool
 
+    @classmethod
+    def from_table(cls, parameters: DataFrame, softmax: bool) -> LinearModel:
+        """Fetch rows of a ``label``, an ``intercept`` and ``weights`` that are known to be few."""
+        columns = parameters.select("label", "intercept", "weights").toArrow().sort_by("label")
+        return cls(*columns.to_pydict().values(), softmax)
+
     def transform(self, rows: DataFrame) -> DataFrame:
         """Add the ``prediction`` and its ``probability`` or ``margin``; null without any class."""
-        certainty = "probability" if self.softmax else "margin"
+        return _with_certainty(self.judge(rows), self.softmax)
+
+    def judge(self, rows: DataFrame) -> DataFrame:
+        """Add the ``_winner``'s label, its ``_best`` score, and all classes' ``_odds`` to it."""
         if not self.labels:
-            nothing = F.expr("double(NULL)")
-            return rows.withColumns({"prediction": nothing, certainty: nothing})
+            return rows.withColumns(dict.fromkeys(_VERDICT, F.expr("double(NULL)")))
         fits_sql = len(self.labels) * len(self.weights[0]) <= MAX_WEIGHTS_IN_SQL
         judge = self._judge_in_sql if fits_sql else self._judge_in_numpy
-        return judge(rows.withColumn("_inputs", feature_array(rows))).selectExpr(
-            "* EXCEPT (_inputs, _winner, _best, _odds)",
-            f"{literal(self.labels)}[_winner] AS prediction",
-            f"{'1 / _odds' if self.softmax else '_best'} AS {certainty}",
-        )
+        return judge(rows.withColumn("_inputs", feature_array(rows))).drop("_inputs")
 
-    def explain(self, features: Sequence[str], class_values: Sequence[str]) -> list[Finding]:
+    def explain(self, features: Sequence[str]) -> list[Finding]:
         """The intercept and the coefficients of each class."""
-        classes = [class_values[int(label)] for label in self.labels]
-        return linear_findings(classes, self.intercepts, self.weights, features)
+        return linear_findings(self.labels, self.intercepts, self.weights, features)
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Store the model as one JSON document."""
@@ -63,10 +72,7 @@ class LinearModel:
         files.publish_document(spark, f"{folder}/model.json", document)
 
     def _judge_in_sql(self, rows: DataFrame) -> DataFrame:
-        """Add the ``_winner``'s position, its ``_best`` score, and all classes' ``_odds`` to it.
-
-        Where every class is ruled out the differences are NaN, and all count as equally likely.
-        """
+        """Where every class is ruled out the differences are NaN, and all are equally likely."""
         inputs = [f"_input{slot}" for slot in range(len(self.weights[0]))]
         scores = array(
             " + ".join([literal(intercept), *map(_term, weights, inputs)])
@@ -80,7 +86,7 @@ class LinearModel:
             .selectExpr("*", "array_max(_scores) AS _best")
             .selectExpr(
                 "* EXCEPT (_scores)",
-                "int(array_position(_scores, _best) - 1) AS _winner",
+                f"{literal(self.labels)}[int(array_position(_scores, _best) - 1)] AS _winner",
                 f"{' + '.join(odds)} AS _odds",
             )
         )
@@ -88,7 +94,7 @@ class LinearModel:
     def _judge_in_numpy(self, rows: DataFrame) -> DataFrame:
         """The columns of ``_judge_in_sql``, computed for a batch of rows at a time."""
         intercepts, weights = np.array(self.intercepts), np.array(self.weights).T
-        vetoes = np.isneginf(weights)
+        labels, vetoes = np.array(self.labels), np.isneginf(weights)
         weights[vetoes] = 0
         step = math.ceil(SCORES_PER_BLOCK / len(self.labels))
 
@@ -98,31 +104,90 @@ class LinearModel:
                 scores[(inputs > 0).astype(float) @ vetoes > 0] = -np.inf
             best = scores.max(axis=1, keepdims=True)
             gaps = np.subtract(scores, best, out=np.zeros_like(scores), where=scores != best)
-            odds = np.exp(gaps).sum(axis=1)
-            return pd.DataFrame({"_winner": scores.argmax(1), "_best": best[:, 0], "_odds": odds})
+            winner, odds = labels[scores.argmax(axis=1)], np.exp(gaps).sum(axis=1)
+            return pd.DataFrame({"_winner": winner, "_best": best[:, 0], "_odds": odds})
 
         def judge(batch: pd.Series) -> pd.DataFrame:
             blocks = np.split(np.stack(batch), range(step, len(batch), step))
             return pd.concat(map(judge_block, blocks), ignore_index=True)
 
-        verdict = F.pandas_udf(judge, "_winner int, _best double, _odds double")("_inputs")
+        verdict = F.pandas_udf(judge, "_winner double, _best double, _odds double")("_inputs")
         return rows.withColumn("_verdict", verdict).selectExpr("* EXCEPT (_verdict)", "_verdict.*")
 
 
+@dataclass(frozen=True)
+class TabledLinearModel:
+    """A linear model of so many ``classes`` that its ``parameters`` stay a table, a row for each.
+
+    Rows are judged against one bounded range of labels after the other, and keep the best so far.
+    """
+
+    parameters: DataFrame
+    classes: int
+    width: int
+    softmax: bool
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str, **fields: int) -> TabledLinearModel:
+        """Open what ``save`` stored, given the fields of its document."""
+        return cls(spark.read.schema(PARAMETER_SCHEMA).parquet(f"{folder}/parameters"), **fields)
+
+    def transform(self, rows: DataFrame) -> DataFrame:
+        """Add the ``prediction`` and its ``probability`` or ``margin``; null without any class."""
+        rows = LinearModel([], [], [], self.softmax).judge(rows)
+        step = max(WEIGHTS_AT_ONCE // self.width, 1)
+        for first in range(0, self.classes, step):
+            part = self.parameters.where(F.col("label").between(first, first + step - 1))
+            rows = rows.withColumn("_before", F.struct(*_VERDICT)).drop(*_VERDICT)
+            rows = checkpointed(_best_so_far(LinearModel.from_table(part, self.softmax).judge(rows)))
+        return _with_certainty(rows, self.softmax)
+
+    def explain(self, features: Sequence[str]) -> DataFrame:
+        """The intercept and the coefficients of each class."""
+        values = "posexplode(array(intercept) || weights) AS (place, value)"
+        return self.parameters.selectExpr("label", values).selectExpr(
+            "if(place = 0, 'intercept', 'coefficient') AS measure",
+            "label",
+            f"get({text_array(features)}, place - 1) AS feature",
+            "value",
+        )
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Store the parameters as a table, with a document that describes them."""
+        self.parameters.select("label", "intercept", "weights").write.parquet(f"{folder}/parameters")
+        fields = {"classes": self.classes, "width": self.width, "softmax": self.softmax}
+        document = {"kind": type(self).__name__, "fields": fields}
+        files.publish_document(spark, f"{folder}/model.json", document)
+
+
 def linear_findings(
-    classes: Iterable[str],
+    labels: Iterable[float],
     intercepts: Iterable[float],
     weights: Iterable[Iterable[float]],
     features: Sequence[str],
 ) -> list[Finding]:
     """An ``intercept`` and one ``coefficient`` per feature, for each class."""
     findings = []
-    for name, intercept, row in zip(classes, intercepts, weights):
-        findings.append(Finding("intercept", name, None, float(intercept)))
-        findings += [Finding("coefficient", name, f, float(w)) for f, w in zip(features, row)]
+    for label, intercept, row in zip(map(float, labels), intercepts, weights):
+        findings.append(Finding("intercept", label, None, float(intercept)))
+        findings += [Finding("coefficient", label, f, float(w)) for f, w in zip(features, row)]
     return findings
 
 
+def _with_certainty(judged: DataFrame, softmax: bool) -> DataFrame:
+    certainty = "1 / _odds AS probability" if softmax else "_best AS margin"
+    return judged.selectExpr(f"* EXCEPT ({', '.join(_VERDICT)})", "_winner AS prediction", certainty)
+
+
+def _best_so_far(rows: DataFrame) -> DataFrame:
+    """Combine a verdict with the one ``_before``, which wins ties. Either may be null."""
+    best = "greatest(_best, _before._best)"
+    odds = (f"nvl({v}_odds * exp(nanvl({v}_best - {best}, 0D)), 0D)" for v in ("", "_before."))
+    winner = "if(_before._best >= _best OR _best IS NULL, _before._winner, _winner)"
+    combined = map(F.expr, [winner, best, f"nullif({' + '.join(odds)}, 0D)"])
+    return rows.withColumns(dict(zip(_VERDICT, combined))).drop("_before")
+
+
 def _term(weight: float, value: str) -> str:
     if weight == -math.inf:
         return f"if({value} > 0, {literal(weight)}, 0D)"

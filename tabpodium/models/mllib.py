@@ -38,17 +38,17 @@ class MLlibModel:
             name, value = "margin", vector_values("rawPrediction")[1]
         return scored.withColumn(name, value).drop("rawPrediction")
 
-    def explain(self, features: Sequence[str], class_values: Sequence[str]) -> list[Finding]:
+    def explain(self, features: Sequence[str]) -> list[Finding]:
         """Coefficients of a linear model, the size of a network, or importances of trees."""
         model = self.fitted
         if isinstance(model, classification.LogisticRegressionModel):
             # A class that was alone in training has an infinite intercept.
             intercepts = np.nan_to_num(model.interceptVector.toArray())
-            classes = class_values[1:] if len(intercepts) == 1 else class_values
-            return linear_findings(classes, intercepts, model.coefficientMatrix.toArray(), features)
+            labels = [1] if len(intercepts) == 1 else range(len(intercepts))
+            return linear_findings(labels, intercepts, model.coefficientMatrix.toArray(), features)
         if isinstance(model, classification.LinearSVCModel):
             weights = [model.coefficients.toArray()]
-            return linear_findings(class_values[1:], [model.intercept], weights, features)
+            return linear_findings([1], [model.intercept], weights, features)
         if isinstance(model, classification.MultilayerPerceptronClassificationModel):
             return [Finding("weight_count", None, None, float(len(model.weights)))]
         # A shortened ensemble lists importances only up to the last input that it uses.

@@ -2,100 +2,119 @@
 
 The model depends on the rows only through each class's count and input sums. One aggregation
 therefore gives every smoothing on every combination of folds, and a stream can keep it current.
+The sums are a table, since a target may have any number of classes. They are fetched only where
+they are known to be few, which spares a small search a Spark job for each of its models.
 """
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 import numpy as np
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from tabpodium.functions.quoting import array
+from tabpodium.functions.quoting import array, literal, text_array
 from tabpodium.functions.vectors import feature_array
+from tabpodium.models import linear
 from tabpodium.models.base import Model, Params, Trainer
-from tabpodium.models.linear import LinearModel
-from tabpodium.sources.tables import small_table
+from tabpodium.sources.tables import checkpointed
 
 log = logging.getLogger(__name__)
 
 
-def class_sums(rows: DataFrame, width: int, by: Sequence[str] = ()) -> list[Row]:
+def class_sums(rows: DataFrame, width: int, by: Sequence[str] = ()) -> DataFrame:
     """The ``size`` and the input ``sums`` of each ``label`` within each ``by`` group."""
-    sums = array(f"sum(inputs[{slot}])" for slot in range(width))
-    return sorted(
-        rows.withColumn("inputs", feature_array(rows))
-        .groupBy(*by, "label")
-        .agg(F.expr("count(1) AS size"), F.expr(f"{sums} AS sums"))
-        .collect()
-    )
+    single_rows = rows.withColumns({"size": F.lit(1), "sums": feature_array(rows)})
+    return _added_up(single_rows, width, by)
 
 
-def fit_from_sums(groups: Sequence[Row], smoothing: float) -> LinearModel:
-    """The model of the classes that occur in ``groups``, rows as ``class_sums`` returns them.
+def with_parameters(sums: DataFrame, smoothing: float) -> DataFrame:
+    """Add the log prior as ``intercept`` and the log ``weights`` to one row of sums per class.
 
     ``smoothing`` is added to every class count and to every input sum. Without it, an input that
-    a class never had gets the weight minus infinity.
+    a class never had gets the weight minus infinity. The sums are read twice.
     """
-    if not groups:
-        log.warning("there are no training rows, so naive Bayes will predict nothing")
-        return LinearModel([], [], [], softmax=True)
-    labels, positions = np.unique([group.label for group in groups], return_inverse=True)
-    sizes = np.bincount(positions, [group.size for group in groups]) + smoothing
-    sums = np.zeros((len(labels), len(groups[0].sums)))
-    np.add.at(sums, positions, [group.sums for group in groups])
-    sums += smoothing
-    with np.errstate(divide="ignore", invalid="ignore"):
-        weights = np.where(sums > 0, np.log(sums / sums.sum(axis=1, keepdims=True)), -np.inf)
-    priors = np.log(sizes / sizes.sum())
-    return LinearModel(labels.tolist(), priors.tolist(), weights.tolist(), softmax=True)
-
+    size = F.col("size") + smoothing
+    smoothed = F.expr(f"transform(sums, s -> s + {literal(smoothing)})")
+    weights = F.expr("transform(weights, s -> if(s > 0, ln(s / _total), double('-inf')))")
+    return (
+        sums.withColumn("intercept", F.log(size / sums.agg(F.sum(size)).scalar()))
+        .withColumn("weights", smoothed)
+        .withColumn("_total", F.expr("aggregate(weights, 0D, (total, s) -> total + s)"))
+        .withColumn("weights", weights)
+        .drop("_total")
+    )
 
-def parameter_table(
-    spark: SparkSession,
-    groups: Sequence[Row],
-    smoothings: Iterable[float],
-    features: Sequence[str],
-    class_values: Sequence[str],
-) -> DataFrame:
-    """Log priors and log weights per smoothing, class and input, given one group per class.
 
-    The logarithm of a zero weight is null.
-    """
-    sizes = {group.label: group.size for group in groups}
-    rows = []
-    for smoothing in smoothings:
-        model = fit_from_sums(groups, smoothing)
-        for label, prior, weights in zip(model.labels, model.intercepts, model.weights):
-            rows += [
-                (smoothing, class_values[int(label)], feature, sizes[label], prior, weight)
-                for feature, weight in zip(features, weights)
-            ]
-    schema = """smoothing double, class_value string, feature string,
-        class_rows bigint, log_prior double, log_weight double"""
-    return small_table(spark, rows, schema).withColumn(
-        "log_weight", F.expr("nullif(log_weight, double('-inf'))")
+def parameter_table(sums: DataFrame, smoothing: float, features: Sequence[str]) -> DataFrame:
+    """A row per ``class_value`` and input, with the log prior and log weight; null for log 0."""
+    weights = F.posexplode("weights").alias("slot", "weight")
+    return with_parameters(sums, smoothing).select("*", weights).selectExpr(
+        "class_value",
+        f"{text_array(features)}[slot] AS feature",
+        "size AS class_rows",
+        "intercept AS log_prior",
+        "nullif(weight, double('-inf')) AS log_weight",
     )
 
 
+class FoldSums:
+    """The class sums of each ``fold`` of some prepared rows, and the models that they give."""
+
+    def __init__(self, rows: DataFrame, folds: int, classes: int, width: int) -> None:
+        self.classes, self.width = classes, width
+        sums = class_sums(rows, width, by=["fold"])
+        are_few = folds * classes * width <= linear.WEIGHTS_AT_ONCE
+        self.sums: list[Row] | DataFrame = sorted(sums.collect()) if are_few else checkpointed(sums)
+
+    def fit(self, smoothing: float, without: int | None = None) -> Model:
+        """The model of the classes that occur in all folds, or in all but one."""
+        if isinstance(self.sums, list):
+            return _fit_fetched([group for group in self.sums if group.fold != without], smoothing)
+        sums = _added_up(self.sums.where(~F.col("fold").eqNullSafe(without)), self.width)
+        parameters = checkpointed(with_parameters(sums, smoothing).drop("size", "sums"))
+        return linear.TabledLinearModel(parameters, self.classes, self.width, softmax=True)
+
+
 @dataclass
 class NaiveBayesTrainer(Trainer):
     """Sums the folds once and derives every model of the search from those sums."""
 
-    groups: list[Row] = field(init=False)
+    sums: FoldSums = field(init=False)
 
     non_negative_only = True
     one_fit_per_grid = True
 
     def __post_init__(self) -> None:
-        self.groups = class_sums(self.folds.training(), self.folds.width, by=["fold"])
+        folds = self.folds
+        self.sums = FoldSums(folds.training(), len(folds.sizes), folds.classes, folds.width)
 
     def fit_grid(self, grid: Sequence[Params], without: int | None = None) -> list[Model]:
         """No further pass over the rows."""
         if any(set(params) != {"smoothing"} for params in grid):
             raise ValueError("a naive Bayes grid sets the smoothing and nothing else")
-        groups = [group for group in self.groups if group.fold != without]
-        return [fit_from_sums(groups, params["smoothing"]) for params in grid]
+        return [self.sums.fit(params["smoothing"], without) for params in grid]
+
+
+def _added_up(sums: DataFrame, width: int, by: Sequence[str] = ()) -> DataFrame:
+    totals = array(f"sum(sums[{slot}])" for slot in range(width))
+    return sums.groupBy(*by, "label").agg(F.expr("sum(size) AS size"), F.expr(f"{totals} AS sums"))
+
+
+def _fit_fetched(groups: Sequence[Row], smoothing: float) -> linear.LinearModel:
+    """What ``with_parameters`` computes, for fetched rows of which a class may have several."""
+    if not groups:
+        log.warning("there are no training rows, so naive Bayes will predict nothing")
+        return linear.LinearModel([], [], [], softmax=True)
+    labels, positions = np.unique([group.label for group in groups], return_inverse=True)
+    sizes = np.bincount(positions, [group.size for group in groups]) + smoothing
+    sums = np.zeros((len(labels), len(groups[0].sums)))
+    np.add.at(sums, positions, [group.sums for group in groups])
+    sums += smoothing
+    with np.errstate(divide="ignore", invalid="ignore"):
+        weights = np.where(sums > 0, np.log(sums / sums.sum(axis=1, keepdims=True)), -np.inf)
+    priors = np.log(sizes / sizes.sum())
+    return linear.LinearModel(labels.tolist(), priors.tolist(), weights.tolist(), softmax=True)

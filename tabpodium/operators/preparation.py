@@ -5,9 +5,9 @@ from __future__ import annotations
 import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
-from functools import cached_property, partial
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabpodium.concurrency import run_concurrently
@@ -25,8 +25,6 @@ log = logging.getLogger(__name__)
 
 # The name of a text input's slot ends like this.
 INDEX_SUFFIX = "_num"
-# A model holds weights or counts for every class in each task, so classes must be bounded.
-MAX_CLASSES = 5_000
 
 
 @dataclass(frozen=True)
@@ -178,10 +176,11 @@ class Preparation:
         """The number of classes of the target."""
         return self.vocabulary.sizes[self.recipe.target]
 
-    @cached_property
-    def class_values(self) -> list[str]:
-        """The classes as text; a class's position is its label, the commonest first."""
-        return self.vocabulary.categories(self.recipe.target, MAX_CLASSES)
+    @property
+    def class_table(self) -> DataFrame:
+        """The ``label`` of each ``class_value``, counted from 0 for the commonest."""
+        entries = self.vocabulary.entries.where(F.col("column_name") == self.recipe.target)
+        return entries.selectExpr("double(category_index) AS label", "category AS class_value")
 
     @property
     def has_negative_features(self) -> bool:
@@ -221,9 +220,16 @@ class Preparation:
             F.expr(f"_numbers || {indexes}").alias("features", metadata=features),
         )
 
-    def class_of(self, label: str) -> Column:
-        """The class, as text, that a column of labels or predictions stands for."""
-        return F.expr(f"get({text_array(self.class_values)}, int({label}))")
+    def with_class_text(self, rows: DataFrame, label: str, name: str) -> DataFrame:
+        """Add, under ``name``, the class that a column of labels or predictions stands for.
+
+        Beyond a handful of classes this is a join, which Spark plans by their measured size.
+        """
+        listed = self.vocabulary.listed.get(self.recipe.target)
+        if listed is not None:
+            return rows.withColumn(name, F.expr(f"get({text_array(listed)}, int({label}))"))
+        classes = self.class_table.toDF("_label", name)
+        return rows.join(classes, F.expr(f"{label} = _label"), "left").drop("_label")
 
     def feature_values(self, prepared: DataFrame) -> DataFrame:
         """Prepared rows in long form: one ``slot``, ``feature`` and ``feature_value`` per row."""

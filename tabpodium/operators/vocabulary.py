@@ -99,14 +99,6 @@ class Vocabulary:
         ranked = self.ranks.apply(self.placed, "category_index")
         return ranked.select("column_name", "category", "category_index", "row_count")
 
-    def categories(self, column: str, limit: int) -> list[str]:
-        """A column's categories in index order. Refuses to fetch more than ``limit``."""
-        if self.sizes[column] > limit:
-            raise ValueError(f"{column} has {self.sizes[column]} values; the limit is {limit}")
-        if column in self.listed:
-            return list(self.listed[column])
-        return _fetch_categories(self.placed, [column])[column]
-
     def encode(self, rows: DataFrame, *, as_fitted: bool = False) -> DataFrame:
         """Replace each indexed column by its index as a double; unseen text ranks last.
 

@@ -12,7 +12,7 @@ from tabpodium.concurrency import run_concurrently
 from tabpodium.functions.quoting import quoted, struct
 from tabpodium.models.base import Model
 from tabpodium.models.catalog import NAIVE_BAYES, load_model
-from tabpodium.models.naive_bayes import class_sums, fit_from_sums
+from tabpodium.models.naive_bayes import FoldSums
 from tabpodium.operators.preparation import Preparation, Recipe
 from tabpodium.sources import files
 
@@ -71,8 +71,7 @@ class Scorer:
 
     def score_prepared(self, rows: DataFrame) -> DataFrame:
         """The model's output for prepared rows, with the ``predicted`` class as text."""
-        predicted = self.preparation.class_of("prediction")
-        return self.model.transform(rows).withColumn("predicted", predicted)
+        return self.preparation.with_class_text(self.model.transform(rows), "prediction", "predicted")
 
 
 def fit_naive_bayes(table: DataFrame, recipe: Recipe, smoothing: float, folder: str) -> Scorer:
@@ -80,7 +79,8 @@ def fit_naive_bayes(table: DataFrame, recipe: Recipe, smoothing: float, folder:
     preparation = Preparation.fit(table, recipe, f"{folder}/{files.fresh_name('preparation')}")
     if obstacle := NAIVE_BAYES.obstacle(preparation.classes, preparation.has_negative_features):
         raise ValueError(f"naive Bayes cannot be fitted: {obstacle}")
-    sums = class_sums(preparation.transform(table, as_fitted=True), len(preparation.slots))
-    scorer = Scorer(NAIVE_BAYES.name, preparation, fit_from_sums(sums, smoothing))
+    rows = preparation.transform(table, [], as_fitted=True).withColumn("fold", F.lit(0))
+    sums = FoldSums(rows, 1, preparation.classes, len(preparation.slots))
+    scorer = Scorer(NAIVE_BAYES.name, preparation, sums.fit(smoothing))
     scorer.save(folder)
     return scorer

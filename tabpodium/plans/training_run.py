@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabpodium.concurrency import map_concurrently, run_concurrently
-from tabpodium.models.base import Folds, Model, Params
+from tabpodium.models.base import FINDING_SCHEMA, Folds, Model, Params
 from tabpodium.models.catalog import STANDARD_CLASSIFIERS, Classifier, load_model
 from tabpodium.models.tuning import FOLD_SCORE_SCHEMA, tune
 from tabpodium.operators.metrics import overall_scores, result_text
@@ -34,7 +34,7 @@ _RESULT_SCHEMA = f"""
     accuracy double, weighted_f1 double, total_rows bigint, test_rows bigint,
     classes bigint, width int, params string, grid array<string>,
     fold_scores array<struct<{FOLD_SCORE_SCHEMA}>>,
-    findings array<struct<measure string, class_value string, feature string, value double>>"""
+    findings array<struct<{FINDING_SCHEMA}>>"""
 
 
 class TrainingRun:
@@ -139,16 +139,22 @@ class TrainingRun:
 
     def diagnostics(self) -> DataFrame:
         """Importances, coefficients, intercepts and weight counts of the kept models."""
-        return self._result_table().select("classifier", F.inline("findings"))
+        findings = self._result_table().select("classifier", F.inline("findings"))
+        preparation = self.data.preparation
+        for name, result in self._results().items():
+            if result["trained"] and result["findings"] is None:
+                own = self.model(name).explain(preparation.features)
+                findings = findings.union(own.select(F.lit(name), "*"))
+        # MLlib describes a second class even where the target has only one.
+        findings = findings.where(f"label IS NULL OR label < {preparation.classes}")
+        named = preparation.with_class_text(findings, "label", "class_value")
+        return named.select("classifier", "measure", "class_value", "feature", "value")
 
     def predictions(self, classifier: str | None = None) -> DataFrame:
         """Every row's ids, ``side``, ``actual`` and ``predicted`` class, and the model's detail."""
-        return (
-            self.scorer(classifier)
-            .score_prepared(self.data.rows)
-            .withColumn("actual", self.data.preparation.class_of("label"))
-            .drop("label", "features", "fold", "prediction")
-        )
+        scored = self.scorer(classifier).score_prepared(self.data.rows)
+        scored = self.data.preparation.with_class_text(scored, "label", "actual")
+        return scored.drop("label", "features", "fold", "prediction")
 
     def trained(self) -> list[str]:
         """The classifiers that have a model, the most accurate first and ties as asked for."""
@@ -199,18 +205,19 @@ class TrainingRun:
         scores, findings, _ = run_concurrently(
             self.spark,
             lambda: overall_scores(tuned.model.transform(test_rows)).first(),
-            lambda: tuned.model.explain(preparation.features, preparation.class_values),
+            lambda: tuned.model.explain(preparation.features),
             lambda: tuned.model.save(self.spark, f"{self.folder}/{path}"),
         )
         self._models[path] = tuned.model
         log.info("%s with %s: test accuracy %s", classifier.name, tuned.params, scores.result)
-        log.info("%s: %s", classifier.name, "; ".join(map(str, findings)))
+        # A model that is a table explains itself when asked, and has no findings in its result.
+        findings = [finding._asdict() for finding in findings] if isinstance(findings, list) else None
         return {
             "accuracy": scores.accuracy,
             "weighted_f1": scores.weighted_f1,
             "params": json.dumps(tuned.params),
             "fold_scores": [score._asdict() for score in tuned.scores],
-            "findings": [finding._asdict() for finding in findings],
+            "findings": findings,
             "model": path,
         }
 

@@ -5,16 +5,15 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-import numpy as np
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tabpodium.functions.cleaning import category
-from tabpodium.functions.quoting import array
+from tabpodium.functions.quoting import array, literal
 from tabpodium.models.naive_bayes import parameter_table
-from tabpodium.operators.preparation import MAX_CLASSES
 from tabpodium.operators.profiling import cleaned_numbers
+from tabpodium.sources.tables import cached
 from tabpodium.sources.versioned_table import VersionedTable
 from tabpodium.streaming.job import StreamJob
 
@@ -56,23 +55,18 @@ class RunningNaiveBayes(StreamJob):
         return self._model.read()
 
     def _store(self, state: DataFrame, batch_id: int) -> None:
-        classes = state.orderBy("class_value").take(MAX_CLASSES + 1)
-        if len(classes) > MAX_CLASSES:
-            raise ValueError(f"{self.target} has more than {MAX_CLASSES} classes")
-        names = [row.class_value for row in classes]
-        model = parameter_table(self.spark, _scaled(classes), [self.smoothing], self.inputs, names)
-        self._model.replace(model.drop("smoothing").coalesce(1), batch_id)
+        with cached(state):
+            model = parameter_table(_scaled(state, len(self.inputs)), self.smoothing, self.inputs)
+            self._model.replace(model.hint("rebalance"), batch_id)
 
 
-def _scaled(classes: Sequence[Row]) -> list[Row]:
+def _scaled(classes: DataFrame, width: int) -> DataFrame:
     """The sums that the classes would have if every input had been scaled first."""
-    if not classes:
-        return []
-    low = np.min([row.minima for row in classes], axis=0)
-    span = np.max([row.maxima for row in classes], axis=0) - low
-    groups = []
-    for label, row in enumerate(classes):
-        if_constant = np.full(len(span), 0.5 * row.size)
-        sums = np.divide(row.sums - row.size * low, span, out=if_constant, where=span > 0)
-        groups.append(Row(label=float(label), size=row.size, sums=sums))
-    return groups
+    ranges = array(f"struct(min(minima[{slot}]), max(maxima[{slot}]))" for slot in range(width))
+    sums = array(
+        "0.5D * size"
+        if low == high
+        else f"(sums[{slot}] - size * {literal(low)}) / {literal(high - low)}"
+        for slot, (low, high) in enumerate(classes.selectExpr(ranges).first()[0])
+    )
+    return classes.withColumn("sums", F.expr(sums))

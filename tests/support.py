@@ -89,3 +89,8 @@ def assert_matches_sql(frame, statement, data_dir):
         else:
             pairs = zip(got.to_pylist(), wanted.to_pylist())
             assert not [pair for pair in pairs if pair[0] != pair[1]][:5], field.name
+
+
+def class_values(preparation):
+    """The classes as text, in the order of their labels."""
+    return [value for _, value in rows_of(preparation.class_table)]

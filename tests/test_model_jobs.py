@@ -15,7 +15,13 @@ from tabpodium.jobs.passenger_tables import BY_PASSENGER, BY_ROW, CABIN_TYPE, SU
 from tabpodium.jobs.shared_sql import NEWEST_BOOKINGS, NEWEST_OUTCOMES, PASSENGER_HASH
 from tabpodium.models.catalog import KNOWN_CLASSIFIERS
 from tabpodium.sources.tables import read_table
-from tests.support import assert_beats_guessing, commonest_share, run_sql, to_pandas
+from tests.support import (
+    assert_beats_guessing,
+    class_values,
+    commonest_share,
+    run_sql,
+    to_pandas,
+)
 
 
 @dataclass
@@ -28,7 +34,7 @@ class Task:
     def __post_init__(self):
         preparation = self.run.data.preparation
         rows = self.run.data.rows.orderBy(*preparation.recipe.ids).collect()
-        self.features, self.classes = preparation.features, np.array(preparation.class_values)
+        self.features, self.classes = preparation.features, np.array(class_values(preparation))
         self.inputs = np.array([row.features.toArray() for row in rows])
         self.labels = np.array([int(row.label) for row in rows])
         self.guessing = 100 * np.mean(self.labels == 0)

@@ -130,9 +130,9 @@ def test_a_loaded_model_equals_the_saved_one(spark, two_classes, folder, classif
     model = classifier.trainer(two_classes.folds).fit_grid([params, *longer])[0]
     model.save(spark, folder)
     loaded = catalog.load_model(spark, folder)
-    names = two_classes.preparation.features, two_classes.preparation.class_values
+    names = two_classes.preparation.features
     assert rows_of(loaded.transform(two_classes.rows)) == rows_of(model.transform(two_classes.rows))
-    assert loaded.explain(*names) == model.explain(*names)
+    assert loaded.explain(names) == model.explain(names)
 
 
 def test_an_unknown_classifier_is_named():

@@ -18,7 +18,7 @@ from tabpodium.streaming.naive_bayes import RunningNaiveBayes
 from tabpodium.streaming.profiles import CategoryCounts, NullReport, NumericProfile
 from tabpodium.streaming.retraining import ModelRegistry, Retraining
 from tabpodium.streaming.scoring import NewestPredictions, RunningAccuracy
-from tests.support import rows_of
+from tests.support import class_values, rows_of
 
 FEEDS = feeds.Feeds(key="id", target="late", record_version="message", label_version="report")
 LATENESS = Recipe("late", ids=["id"])
@@ -108,7 +108,7 @@ def test_a_streamed_model_equals_one_fitted_at_once(spark, table, arrive, folder
     streamed = job.result().collect()
     assert len(streamed) == 3 * 2
     for row in streamed:
-        label = at_once.preparation.class_values.index(row.class_value)
+        label = class_values(at_once.preparation).index(row.class_value)
         slot = at_once.preparation.features.index(row.feature)
         assert row.log_prior == pytest.approx(at_once.model.intercepts[label])
         assert row.log_weight == pytest.approx(at_once.model.weights[label][slot])

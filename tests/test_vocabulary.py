@@ -51,7 +51,8 @@ def set_limits(monkeypatch, way):
 def test_indexes_equal_those_of_mllib(table, folder):
     rows = table([(text,) for text in ["b", "a", "c", "c", "", "10", "9"]], "text string")
     labels = StringIndexer(inputCol="text", outputCol="index").fit(rows).labels
-    assert Vocabulary.fit(rows, folder).categories("text", limit=10) == labels
+    entries = Vocabulary.fit(rows, folder).entries.select("category_index", "category")
+    assert rows_of(entries) == list(enumerate(labels))
 
 
 @pytest.mark.parametrize("way", LIMITS)
@@ -80,6 +81,5 @@ def test_rows_of_a_hot_value_stay_spread_out(spark, table, folder, monkeypatch,
 
 
 def test_too_many_categories_are_not_fetched(table, folder):
-    vocabulary = Vocabulary.fit(table(people("Common"), SCHEMA).select("name"), folder)
-    with pytest.raises(ValueError, match="the limit is 100"):
-        vocabulary.categories("name", limit=100)
+    vocabulary = Vocabulary.fit(table(people("Common"), SCHEMA).drop("id"), folder)
+    assert list(vocabulary.listed) == ["home.port"]
