@@ -11,6 +11,7 @@ from tabpodium.functions.quoting import literal, quoted
 TEXT_FILL = "0"
 INT_MIN = -2147483648
 INT_MAX = 2147483647
+_INTEGER_BITS = {"tinyint": 8, "smallint": 16, "int": 32, "bigint": 64}
 
 
 def is_missing(field: T.StructField) -> str:
@@ -41,6 +42,20 @@ def filled_integer(field: T.StructField) -> str:
     return f"int(least(greatest(coalesce({column}, 0), {INT_MIN}), {INT_MAX}))"
 
 
+def saturated(field: T.StructField, data_type: str) -> str:
+    """The value as another type, or null if it is none. A number never overflows an integer type.
+
+    It is cut toward zero and then limited to the type's range, also if it is given as text.
+    """
+    column = quoted(field.name)
+    exact = f"try_cast({column} AS {data_type})"
+    if data_type not in _INTEGER_BITS or data_type == field.dataType.simpleString():
+        return exact
+    number, limit = f"nanvl(try_cast({column} AS double), NULL)", 2 ** (_INTEGER_BITS[data_type] - 1)
+    extreme = f"CASE WHEN {number} > 0 THEN {limit - 1} WHEN {number} < 0 THEN {-limit} END"
+    return f"coalesce({exact}, try_cast({number} AS {data_type}), CAST({extreme} AS {data_type}))"
+
+
 def filled_float(field: T.StructField) -> str:
     """The nearest single-precision number, with null and NaN as 0."""
     return f"coalesce(nanvl(try_cast({quoted(field.name)} AS float), 0F), 0F)"

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabpodium.concurrency import run_concurrently
+from tabpodium.functions.cleaning import saturated
 from tabpodium.functions.codegen import fenced
 from tabpodium.functions.kinds import input_kind, is_text
 from tabpodium.functions.quoting import aliased, array, literal, quoted, struct, text_array
@@ -257,7 +258,7 @@ class Preparation:
     ) -> DataFrame:
         """Cleaning depends on the type, and another file may have been read with other types."""
         _require_columns(table, [*columns, *carry])
-        casts = {name: f"try_cast({quoted(name)} AS {self.column_types[name]})" for name in columns}
+        casts = {name: saturated(table.schema[name], self.column_types[name]) for name in columns}
         carried = struct({name: quoted(name) for name in carry})
         return table.selectExpr(*aliased({"_carried": carried, **casts}))
 

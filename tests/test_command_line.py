@@ -51,7 +51,7 @@ def test_train_report_and_score(spark, train, tmp_path, folder, capsys, caplog):
 
     main(["score", "--run", folder, "--csv", f"{tmp_path}/train.csv", "--output", f"{folder}/out"])
     scored = spark.read.parquet(f"{folder}/out")
-    assert scored.columns == [*HEADER, "predicted", "probability"]
+    assert scored.columns == ["source_file", *HEADER, "unreadable", "predicted", "probability"]
     assert scored.where("predicted IN ('yes', 'no')").count() == 401
     assert scored.where("predicted = Late").count() > 0.8 * 401
 
