@@ -34,6 +34,12 @@ def for_mllib(rows: DataFrame) -> DataFrame:
     return converted.withMetadata("features", rows.schema["features"].metadata)
 
 
+def most_categories(rows: DataFrame) -> int:
+    """The most values that one of the unordered slots of the ``features`` has; 0 without any."""
+    slots = rows.schema["features"].metadata.get("ml_attr", {}).get("attrs", {})
+    return max((slot["num_vals"] for slot in slots.get("nominal", [])), default=0)
+
+
 def in_vector_layout(rows: DataFrame) -> tuple[DataFrame, StructType]:
     """Rows with array ``features`` to be written, and the schema that reads them as vectors."""
     dense = "struct(1Y AS type, int(NULL) AS size, NULL::array<int> AS indices, features AS values)"

@@ -4,12 +4,16 @@ from __future__ import annotations
 
 import math
 from abc import ABC, abstractmethod
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import AbstractContextManager, contextmanager, nullcontext
+from dataclasses import dataclass, field, replace
 from threading import Semaphore
 from typing import Any, ClassVar, NamedTuple, Protocol
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tabpodium.sources.tables import cached
 
 # One grid point, under MLlib's parameter names.
 Params = Mapping[str, Any]
@@ -44,12 +48,16 @@ class Model(Protocol):
 
 @dataclass(frozen=True)
 class Folds:
-    """Training rows with a ``label``, ``features`` and a ``fold``, and the size of each fold."""
+    """Training rows with a ``label``, ``features`` and a ``fold``, and the size of each fold.
+
+    ``partitions`` is their number where the rows are laid out the same way on every cluster.
+    """
 
     rows: DataFrame
     sizes: Sequence[int]
     classes: int
     width: int
+    partitions: int | None = None
 
     @classmethod
     def count(cls, rows: DataFrame, folds: int, classes: int, width: int) -> Folds:
@@ -69,6 +77,21 @@ class Folds:
         """The rows of one fold."""
         return self.in_worthwhile_tasks(self.rows.where(f"fold = {fold}"), self.sizes[fold])
 
+    @contextmanager
+    def merged_reproducibly(self, values_per_task: int) -> Iterator[Folds]:
+        """The folds in partitions that are worth a task of a fit, kept while the block runs.
+
+        ``coalesce`` picks partitions by where they are cached, which would change a seeded sample.
+        """
+        tasks = max(1, math.ceil(self.training_size(without=0) * self.width / values_per_task))
+        if tasks >= (self.partitions or 0):
+            yield self
+            return
+        placed = self.rows.withColumn("_place", F.monotonically_increasing_id())
+        merged = placed.repartition(tasks, "_place").sortWithinPartitions("fold", "_place")
+        with cached(merged.drop("_place")) as rows:
+            yield replace(self, rows=rows, partitions=tasks)
+
     def in_worthwhile_tasks(
         self, rows: DataFrame, count: int, values_per_task: int = SCORED_VALUES_PER_TASK
     ) -> DataFrame:
@@ -93,6 +116,11 @@ class Trainer(ABC):
     # The feature values that a task of a fit must have for its work to outweigh its launch.
     values_per_task: ClassVar[int] = 4_000_000
 
+    @classmethod
+    def arranged(cls, folds: Folds) -> AbstractContextManager[Folds]:
+        """The folds as this kind of trainer wants them for the length of a search."""
+        return nullcontext(folds)
+
     @abstractmethod
     def fit_grid(self, grid: Sequence[Params], without: int | None = None) -> list[Model]:
         """One model per grid point, fitted to all folds or to all but one."""

@@ -16,13 +16,13 @@ from tabpodium.functions.quoting import array, literal
 from tabpodium.functions.vectors import for_mllib
 from tabpodium.models.base import Model, Params
 from tabpodium.models.ensembles import GBTClassificationModel, GBTClassifier
-from tabpodium.models.mllib import MLlibModel, MLlibTrainer
+from tabpodium.models.mllib import MLlibModel, TreeGrower
 from tabpodium.operators.metrics import overall_scores
 
 DEFAULT_ROUNDS = 20
 
 
-class BoostingTrainer(MLlibTrainer):
+class BoostingTrainer(TreeGrower):
     """Fits grid points that differ only in their rounds once, at the longest."""
 
     estimator = GBTClassifier
@@ -31,10 +31,6 @@ class BoostingTrainer(MLlibTrainer):
     jobs_per_fit = 500
     values_per_task = 700_000
 
-    def fixed_params(self) -> Params:
-        """The seed picks the sample that places the bins."""
-        return {"seed": self.seed}
-
     def fit_grid(self, grid: Sequence[Params], without: int | None = None) -> list[Model]:
         """One fit per combination of the other parameters, cut to each point's rounds."""
         rows = self.training_rows(without)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 from itertools import zip_longest
 from typing import ClassVar
@@ -13,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabpodium.concurrency import map_concurrently
-from tabpodium.functions.vectors import for_mllib, vector_values
+from tabpodium.functions.vectors import for_mllib, most_categories, vector_values
 from tabpodium.models.base import Finding, Model, Params, Trainer
 from tabpodium.models.ensembles import RandomForestClassifier
 from tabpodium.models.linear import linear_findings
@@ -99,7 +100,32 @@ class SupportVectorTrainer(MLlibTrainer):
     jobs_per_fit = 35
 
 
-class TreeTrainer(MLlibTrainer):
+class TreeGrower(MLlibTrainer):
+    """What the tree models share: seeded samples of each partition, and bins for their inputs."""
+
+    @classmethod
+    def arranged(cls, folds: Folds) -> AbstractContextManager[Folds]:
+        """Samples follow the partitions, so these are merged once and alike on every cluster."""
+        return folds.merged_reproducibly(cls.values_per_task)
+
+    def fixed_params(self) -> Params:
+        """The seed picks the sample that places the bins, and an ensemble's rows and inputs."""
+        return {"seed": self.seed}
+
+    def training_rows(self, without: int | None = None) -> DataFrame:
+        """With fewer rows than categories MLlib cannot bin them, so their ranks count as numbers."""
+        rows = self.folds.training(without).select("label", "features")
+        if most_categories(rows) > self.folds.training_size(without):
+            return rows.withMetadata("features", {"ml_attr": {"num_attrs": self.folds.width}})
+        return rows
+
+    def run_estimator(self, rows: DataFrame, params: Params) -> classification.ClassificationModel:
+        """Every category of an unordered input needs a bin of its own."""
+        bins = max(params.get("maxBins", DEFAULT_TREE_BINS), most_categories(rows))
+        return super().run_estimator(rows, {**params, "maxBins": bins})
+
+
+class TreeTrainer(TreeGrower):
     """One decision tree, which also tells each row's ``leaf``."""
 
     estimator = classification.DecisionTreeClassifier
@@ -107,17 +133,13 @@ class TreeTrainer(MLlibTrainer):
     values_per_task = 2_000_000
 
     def fixed_params(self) -> Params:
-        """The seed picks the sample that places the bins."""
-        return {"seed": self.seed, "leafCol": "leaf"}
+        """The seed, and the name of the column of leaves."""
+        return {**super().fixed_params(), "leafCol": "leaf"}
 
 
-class ForestTrainer(MLlibTrainer):
+class ForestTrainer(TreeGrower):
     """A random forest."""
 
     estimator = RandomForestClassifier
     jobs_per_fit = 40
     values_per_task = 600_000
-
-    def fixed_params(self) -> Params:
-        """The seed picks each tree's rows and each node's inputs."""
-        return {"seed": self.seed}

@@ -51,14 +51,27 @@ class Split:
 
     def draw(self, rows: DataFrame) -> DataFrame:
         """Add each row's number, from which ``is_training`` and ``fold`` follow."""
+        return self.separate_copies(self.hash_rows(rows))
+
+    def hash_rows(self, rows: DataFrame) -> DataFrame:
+        """The first half of ``draw``, which needs no shuffle. Copies still share their number."""
         if self.key is None:
             # Hashing skips nulls, so (1, null) and (null, 1) are told apart by where they are.
-            nulls = array(f"row.{quoted(name)} IS NULL" for name in rows.columns)
-            number = f"shiftrightunsigned(xxhash64({self.seed}L, row, {nulls}, copy), 1)"
-            return _number_copies(rows).selectExpr("row.*", f"{number} AS {DRAW}")
+            nulls = array(f"{quoted(name)} IS NULL" for name in rows.columns)
+            return rows.withColumn(DRAW, F.expr(f"xxhash64({self.seed}L, struct(*), {nulls})"))
         digest = f"md5(concat_ws('|', '{self.seed}', string({quoted(self.key)})))"
         return rows.withColumn(DRAW, F.expr(f"bigint(conv(substr({digest}, 1, 8), 16, 10))"))
 
+    def separate_copies(self, hashed: DataFrame) -> DataFrame:
+        """The second half of ``draw``. It may follow any row-wise step that narrows the rows."""
+        if self.key is not None:
+            return hashed
+        columns = {field.name: F.col("row")[field.name] for field in hashed.schema}
+        columns[DRAW] = F.shiftrightunsigned(F.xxhash64(columns[DRAW], "copy"), 1)
+        return _number_copies(hashed).select(
+            *(columns[f.name].alias(f.name, metadata=f.metadata) for f in hashed.schema)
+        )
+
     def deal(self, drawn: DataFrame) -> DataFrame:
         """Add each drawn row's ``side``, ``train`` or ``test``, and its ``fold``."""
         refuse_split_columns(drawn.columns)

@@ -198,8 +198,9 @@ class TrainingRun:
 
     def _tune_and_test(self, classifier: Classifier, permits: Semaphore) -> dict:
         folds, preparation = self.data.folds, self.data.preparation
-        trainer = classifier.trainer(folds, self.data.split.seed, permits)
-        tuned = tune(trainer, classifier.grid)
+        with classifier.trainer.arranged(folds) as arranged:
+            trainer = classifier.trainer(arranged, self.data.split.seed, permits)
+            tuned = tune(trainer, classifier.grid)
         test_rows = folds.in_worthwhile_tasks(self.data.test_rows, self.data.test_size)
         path = f"models/{files.fresh_name(classifier.name)}"
         scores, findings, _ = run_concurrently(
@@ -261,8 +262,8 @@ def run_leaderboard(
 ) -> TrainingRun:
     """Prepare and split any table, tune the classifiers on it and return the finished run.
 
-    A ``folder`` that already holds a run is continued on the rows that it stored, so a table that
-    has changed needs a new folder.
+    A ``folder`` that already holds a run is continued on the rows that it stored. If the table's
+    files have changed since, that is refused, and the run needs a new folder.
     """
     run = TrainingRun.start(table, recipe, split, folder, fit_on_train)
     run.train(classifiers, parallelism=parallelism)

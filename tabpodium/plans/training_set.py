@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tabpodium.concurrency import run_concurrently
 from tabpodium.functions.quoting import column
 from tabpodium.functions.vectors import in_vector_layout, vector_values
 from tabpodium.models.base import Folds
@@ -17,9 +16,8 @@ from tabpodium.operators.preparation import Preparation, Recipe
 from tabpodium.operators.splitting import DRAW, Split, refuse_split_columns, write_sides
 from tabpodium.sources import files
 
-# Feature values per stored partition: a small table is still spread over the cores, down to the
-# first figure, and a large one is cut into partitions of about 256 MB.
-FEWEST_VALUES = 50_000
+# The feature values in a partition of the training rows, of which the most take about 256 MB.
+FEWEST_VALUES = 25_000
 MOST_VALUES = 32_000_000
 
 
@@ -43,10 +41,18 @@ class TrainingSet:
     def build(
         cls, table: DataFrame, recipe: Recipe, split: Split, folder: str, fit_on_train: bool = False
     ) -> TrainingSet:
-        """Prepare, split and store the table, unless an earlier attempt did so in this folder."""
-        spark = table.sparkSession
-        if not files.exists(spark, _manifest_path(folder)):
-            _store(table, recipe, split, folder, fit_on_train)
+        """Prepare, split and store the table, unless an earlier attempt did so in this folder.
+
+        That attempt must have read the same files, unchanged. Rows that come from no file, and
+        steps between the files and the table, cannot be compared.
+        """
+        spark, path, source = table.sparkSession, _manifest_path(folder), files.input_digest(table)
+        if not files.exists(spark, path):
+            # The manifest comes last, so whatever a stopped attempt has written is never read.
+            manifest = _store(table, recipe, split, folder, fit_on_train)
+            files.publish_document(spark, path, {**manifest, "source": source})
+        elif files.read_document(spark, path)["source"] != source:
+            raise ValueError(f"the input files have changed since {folder} was started")
         stored = cls.load(spark, folder)
         wanted = (recipe, split, fit_on_train)
         if (stored.preparation.recipe, stored.split, stored.fit_on_train) != wanted:
@@ -61,12 +67,13 @@ class TrainingSet:
         preparation = Preparation.load(spark, f"{data}/preparation")
         rows = spark.read.schema(StructType.fromJson(manifest["schema"])).parquet(f"{data}/rows")
         folds = Folds(
-            rows.where("side = 'train'").select("label", "features", "fold"),
+            _laid_out(rows.where("side = 'train'"), manifest["partitions"]),
             manifest["fold_sizes"],
             preparation.classes,
             len(preparation.slots),
+            manifest["partitions"],
         )
-        split = Split(**manifest["split"])
+        rows, split = rows.drop(DRAW), Split(**manifest["split"])
         return cls(preparation, rows, folds, manifest["test_size"], split, manifest["fit_on_train"])
 
     @property
@@ -82,48 +89,48 @@ class TrainingSet:
         return rows.limit(count).withColumn("features", vector_values("features"))
 
 
-def _store(table: DataFrame, recipe: Recipe, split: Split, folder: str, fit_on_train: bool) -> None:
-    """The manifest comes last, so whatever a stopped attempt has written is never read."""
+def _store(table: DataFrame, recipe: Recipe, split: Split, folder: str, fit_on_train: bool) -> dict:
+    """Write the preparation and the rows under a fresh name, and return their manifest.
+
+    Copies of a row are told apart on the narrow, prepared rows, unless the preparation itself
+    needs to know the sides.
+    """
     refuse_split_columns(recipe.ids)
     spark, data = table.sparkSession, files.fresh_name("data")
-    drawn = split.draw(table)
+    drawn = split.draw(table) if fit_on_train else split.hash_rows(table)
     learnt_from = drawn.where(split.is_training).drop(DRAW) if fit_on_train else table
-    preparation, size = run_concurrently(
-        spark,
-        lambda: Preparation.fit(learnt_from, recipe, f"{folder}/{data}/preparation"),
-        learnt_from.count,
-    )
+    preparation = Preparation.fit(learnt_from, recipe, f"{folder}/{data}/preparation")
     rows = preparation.transform(drawn, [*recipe.ids, DRAW], as_fitted=not fit_on_train)
-    rows = _laid_out(split.deal(rows), size * len(preparation.slots))
-    rows, schema = in_vector_layout(rows)
+    rows = split.deal(rows if fit_on_train else split.separate_copies(rows))
+    rows, schema = in_vector_layout(rows.withColumn(DRAW, F.xxhash64(DRAW, "label", "features")))
     rows = write_sides(rows, f"{folder}/{data}/rows")
     sizes = dict(rows.groupBy("fold").count().collect())
-    manifest = {
+    fold_sizes = [sizes.get(fold, 0) for fold in range(split.folds)]
+    return {
         "data": data,
         "schema": schema.jsonValue(),
-        "fold_sizes": [sizes.get(fold, 0) for fold in range(split.folds)],
+        "fold_sizes": fold_sizes,
+        "partitions": _partition_count(sum(fold_sizes) * len(preparation.slots)),
         "test_size": sizes.get(None, 0),
         "split": asdict(split),
         "fit_on_train": fit_on_train,
     }
-    files.publish_document(spark, _manifest_path(folder), manifest)
 
 
 def _manifest_path(folder: str) -> str:
     return f"{folder}/training_set.json"
 
 
-def _laid_out(rows: DataFrame, values: int) -> DataFrame:
-    """Even partitions in an order that depends only on the rows.
+def _partition_count(values: int) -> int:
+    """Partitions grow in number and in size alike until they are full, whatever the cluster."""
+    return max(math.isqrt(values // FEWEST_VALUES) + 1, math.ceil(values / MOST_VALUES))
+
+
+def _laid_out(rows: DataFrame, partitions: int) -> DataFrame:
+    """Even partitions in an order that depends only on the rows, not on how their files are read.
 
     Training passes over the rows hundreds of times and each pass waits for its largest
-    partition. Seeded sampling inside MLlib repeats itself only if the order of the rows does.
+    partition. Seeded sampling inside MLlib repeats itself only if the partitions and their order do.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    partitions = max(min(cores, values // FEWEST_VALUES + 1), math.ceil(values / MOST_VALUES))
-    return (
-        rows.withColumn(DRAW, F.xxhash64(DRAW, "label", "features"))
-        .repartition(partitions, DRAW)
-        .sortWithinPartitions("side", "fold", DRAW)
-        .drop(DRAW)
-    )
+    ordered = rows.repartition(partitions, DRAW).sortWithinPartitions("fold", DRAW)
+    return ordered.select("label", "features", "fold")

@@ -6,14 +6,17 @@ small JSON document that points to it is published, so a stopped job leaves no v
 
 from __future__ import annotations
 
+import hashlib
 import json
 import tempfile
 import uuid
+from collections import defaultdict
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
 from typing import Any
+from urllib.parse import unquote
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def fresh_name(prefix: str) -> str:
@@ -68,6 +71,20 @@ def mounted_path(spark: SparkSession, path: str) -> str | None:
     return address.getPath() if address.getScheme() == "file" else None
 
 
+def input_digest(rows: DataFrame) -> str:
+    """A digest of the paths, sizes and modification times of the files that rows are read from."""
+    spark, wanted, found = rows.sparkSession, defaultdict(set), []
+    for address in rows.inputFiles():
+        folder, _, name = unquote(address).rpartition("/")
+        wanted[folder].add(name)
+    for folder, names in wanted.items():
+        file_system, location = _locate(spark, folder)
+        for status in file_system.listStatus(location):
+            if (name := status.getPath().getName()) in names:
+                found.append((folder, name, status.getLen(), status.getModificationTime()))
+    return hashlib.sha256(json.dumps(sorted(found)).encode()).hexdigest()
+
+
 def published_documents(spark: SparkSession, folder: str) -> list[Any]:
     """All JSON documents that were published in a folder; none if there is no such folder."""
     file_system, location = _locate(spark, folder)

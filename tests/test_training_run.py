@@ -3,14 +3,16 @@
 from dataclasses import replace
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from tabpodium import Recipe, Scorer, Split, TrainingRun, run_leaderboard
 from tabpodium.models import catalog
 from tabpodium.models.linear import LinearModel
+from tabpodium.plans import training_set
 from tabpodium.plans.scoring import fit_naive_bayes
 from tests.sample_tables import VOYAGE_SCHEMA, voyages
-from tests.support import by_first_column, plan_of, rows_of
+from tests.support import by_first_column, plan_of, rows_of, session_settings
 
 LATENESS, BY_ID = Recipe("late", ids=["id"]), Split("id")
 FOREST = catalog.RANDOM_FOREST.trying(maxDepth=[3])
@@ -144,3 +146,49 @@ def test_a_filter_on_predictions_is_not_spelled_out_in_the_inputs(spark, folder,
     scored = fit_naive_bayes(rows, LATENESS, 1.0, folder).score(rows).where("predicted = '1'")
     (condition,) = [line for line in plan_of(scored, capsys).splitlines() if "Filter" in line]
     assert "_scores" in condition
+
+
+@pytest.mark.parametrize("written_again", ["first.parquet", "second.parquet"])
+def test_a_run_is_not_continued_on_changed_files(spark, table, tmp_path, folder, written_again):
+    inbox, rows = tmp_path / "50% of the input", table(voyages(40), VOYAGE_SCHEMA).toArrow()
+    inbox.mkdir()
+    pq.write_table(rows, inbox / "first.parquet")
+    for _ in range(2):
+        TrainingRun.start(spark.read.parquet(str(inbox)), LATENESS, BY_ID, folder)
+    pq.write_table(rows[:10], inbox / written_again)
+    with pytest.raises(ValueError, match="input files have changed"):
+        TrainingRun.start(spark.read.parquet(str(inbox)), LATENESS, BY_ID, folder)
+
+
+@pytest.mark.parametrize("values_per_task", [100, 400])
+def test_a_seeded_forest_is_the_same_on_any_cluster(
+    spark, table, folder, monkeypatch, values_per_task
+):
+    monkeypatch.setattr(training_set, "FEWEST_VALUES", 50)
+    monkeypatch.setattr(FOREST.trainer, "values_per_task", values_per_task)
+
+    def predictions_with(cores):
+        with session_settings(spark, {"spark.sql.leafNodeDefaultParallelism": cores}):
+            rows = table(voyages(), VOYAGE_SCHEMA).repartition(cores)
+            run = run_leaderboard(rows, LATENESS, [FOREST], BY_ID, f"{folder}/{cores}")
+            with FOREST.trainer.arranged(run.data.folds) as folds:
+                assert folds.rows.rdd.getNumPartitions() >= 3
+            return rows_of(run.predictions())
+
+    assert predictions_with(2) == predictions_with(7)
+
+
+def test_a_run_without_a_key_shuffles_no_raw_rows(table, folder, monkeypatch, capsys):
+    plans, write_sides = [], training_set.write_sides
+
+    def explain_and_write(rows, path):
+        plans.append(plan_of(rows, capsys))
+        return write_sides(rows, path)
+
+    monkeypatch.setattr(training_set, "write_sides", explain_and_write)
+    rows = table(voyages(100) * 3, VOYAGE_SCHEMA)
+    stored = TrainingRun.start(rows, LATENESS, Split(), folder).data.rows
+    exchanges = [line for line in plans[0].splitlines() if "Exchange" in line]
+    assert exchanges and not [line for line in exchanges if "port" in line]
+    columns = ["id", "side", "fold"]
+    assert rows_of(stored.select(columns)) == rows_of(Split().assign(rows).select(columns))
