@@ -17,6 +17,10 @@ from tabpodium.sources.tables import write_table
 log = logging.getLogger("tabpodium")
 
 REPORTS = {
+    "nulls": TrainingRun.nulls,
+    "treatments": TrainingRun.treatments,
+    "minimum": TrainingRun.minimum,
+    "preview": TrainingRun.preview,
     "leaderboard": TrainingRun.leaderboard,
     "grid": TrainingRun.grid_scores,
     "diagnostics": TrainingRun.diagnostics,
@@ -35,15 +39,20 @@ def train(spark: SparkSession, options: argparse.Namespace) -> None:
         drop_unlabelled=options.drop_unlabelled,
         parallelism=options.parallelism,
         ids=[options.id] if options.id else [],
+        inputs=options.inputs,
+        exclude=options.exclude,
         treat_skew=options.treat_skew,
         scale=not options.unscaled,
         keep_fractions=options.keep_fractions,
     )
+    for table in (run.nulls(), run.treatments(), run.preview()):
+        if not table.isEmpty():
+            _show(table)
     _show(run.leaderboard().select("classifier", "result", "weighted_f1", "params", "skip_reason"))
 
 
 def report(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Show a table of a run: its leaderboard, its grid search or its models' diagnostics."""
+    """Show one of the tables that a run keeps about its input, its search and its models."""
     _show(REPORTS[options.table](TrainingRun.load(spark, options.run)))
 
 
@@ -81,6 +90,8 @@ def _parser() -> argparse.ArgumentParser:
     add("--settings", required=True, help="a JSON file with the target and the classifiers")
     add("--csv", required=True, help="a headered CSV file, or a folder of them")
     add("--id", help="a column that identifies and splits the rows and is not an input")
+    add("--inputs", nargs="+", metavar="COLUMN", help="the inputs; by default all other columns")
+    add("--exclude", nargs="+", metavar="COLUMN", default=[], help="columns that are no inputs")
     add("--seed", type=int, default=Split().seed, help="the seed of the split and the fits")
     add("--treat-skew", action="store_true", help="clip and straighten skewed numbers")
     add("--unscaled", action="store_true", help="do not map the inputs to 0..1")

@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from tabpodium.functions.quoting import literal
 from tabpodium.jobs.leaderboards import SCORE_COLUMNS
 from tabpodium.operators.normalization import describe_schema
 from tabpodium.operators.preparation import Recipe
 from tabpodium.operators.profiling import columns_with_nulls
-from tabpodium.plans.csv_run import import_csv, train_from_csv
+from tabpodium.plans.csv_run import import_csv, score_csv, train_from_csv
 from tabpodium.plans.feature_table import write_features
+from tabpodium.plans.training_run import TrainingRun
 from tabpodium.sources import csv_files
 from tabpodium.sources.files import output_folder
 from tabpodium.sources.tables import write_table
@@ -35,6 +40,8 @@ _COLUMNS = (
 )
 MANIFEST_SCHEMA = T.StructType([T.StructField(header, kind) for header, kind, _ in _COLUMNS])
 TABLE_NAMES = {header: name for header, _, name in _COLUMNS}
+# The columns that describe a passenger without singling one out.
+TELLING_INPUTS = "TravelClass Sex Age Siblings Fare Home.Port DrillScore Insured".split()
 
 
 def manifest_types(spark: SparkSession, csv_folder: str) -> DataFrame:
@@ -82,6 +89,51 @@ def manifest_leaderboard(
     return run.leaderboard().select(*SCORE_COLUMNS)
 
 
+def run_reports(spark: SparkSession, run_folder: str) -> DataFrame:
+    """All that a stored run reports, as one table. Nothing is read from its input or fitted."""
+    run = TrainingRun.load(spark, run_folder)
+    counts = "'null_count', double(null_values_count), 'null_percent', null_value_percent"
+    treated = run.treatments().where("treatment IN ('log', 'exp')")
+    parts = [
+        run.nulls().selectExpr(f"stack(2, {counts}) AS (report, figure)", "column_name AS name"),
+        treated.selectExpr("treatment AS report", "column_name AS name", "skew AS figure"),
+        run.minimum().selectExpr("'minimum' AS report", "'all' AS name", "min_value AS figure"),
+        run.preview().selectExpr("'preview' AS report", "*"),
+        run.leaderboard().selectExpr("'leaderboard' AS report", "classifier AS name", "accuracy"),
+    ]
+    whole = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+    columns = ("report", "name", "preview_row", "figure", "prepared_value", "accuracy")
+    return whole.fillna({"preview_row": 0}).select(*columns)
+
+
+def manifest_run_reports(
+    spark: SparkSession,
+    settings_path: str,
+    csv_folder: str,
+    inputs: Sequence[str] = TELLING_INPUTS,
+    treat_skew: bool = True,
+    output: str | None = None,
+) -> DataFrame:
+    """Run the classifiers of a settings file on chosen inputs, and report from the stored run."""
+    run = train_from_csv(spark, settings_path, csv_folder, output, inputs=inputs, treat_skew=treat_skew)
+    return run_reports(spark, run.folder)
+
+
+def score_manifests(
+    spark: SparkSession, run_folder: str, csv_folder: str, output: str | None = None
+) -> DataFrame:
+    """Store what the winner of a saved run predicts for each record of unlabelled manifests."""
+    winner = TrainingRun.load(spark, run_folder).scorer()
+    scored = score_csv(winner, csv_folder).withColumnsRenamed(TABLE_NAMES)
+    scored = scored.selectExpr(
+        "* EXCEPT (predicted, probability)",
+        f"{literal(winner.classifier)} AS classifier",
+        "predicted",
+        "probability",
+    )
+    return write_table(scored, output_folder(spark, output))
+
+
 def ingest_manifests(spark: SparkSession, csv_folder: str, output: str) -> Ingest:
     """Append the manifests that arrived since the last call, typed as declared and filled."""
     job = Ingest(spark, output)

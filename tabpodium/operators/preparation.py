@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +17,7 @@ from tabpodium.functions.kinds import input_kind, is_text
 from tabpodium.functions.quoting import aliased, array, literal, quoted, struct, text_array
 from tabpodium.functions.vectors import feature_array
 from tabpodium.operators.profiling import cleaned_numbers, value_ranges
-from tabpodium.operators.skew import Treatment, fit_treatments
+from tabpodium.operators.skew import Treatment, fit_treatments, treatment_table
 from tabpodium.operators.vocabulary import Vocabulary
 from tabpodium.sources import files
 from tabpodium.sources.tables import small_table
@@ -53,6 +53,13 @@ class Recipe:
             if self.target in self.inputs:
                 raise ValueError(f"the target {self.target} cannot be an input too")
 
+    def without(self, excluded: Sequence[str], table: DataFrame) -> Recipe:
+        """The same recipe, with some of the table's columns taken out of its inputs."""
+        if not excluded:
+            return self
+        _require_columns(table, excluded)
+        return replace(self, inputs=set(self.select_inputs(table).columns) - set(excluded))
+
     def select_inputs(self, table: DataFrame) -> DataFrame:
         """The input columns of a table. Those that no model can use are named and left out."""
         names = self.inputs
@@ -253,6 +260,11 @@ class Preparation:
             "min_value double, max_value double",
         )
 
+    def treatments(self) -> DataFrame:
+        """The inputs that were found skewed, and whether each got log, exp or was skipped."""
+        skewed = {s.column: s.treatment for s in self.slots if s.treatment.kind != "none"}
+        return treatment_table(self.spark, skewed)
+
     def _with_fitted_types(
         self, table: DataFrame, columns: Sequence[str], carry: Sequence[str]
     ) -> DataFrame:

@@ -93,7 +93,11 @@ def treatment_plan(table: DataFrame) -> DataFrame:
         lambda: _skews(table, values),
         lambda: exact_percentiles(table, values, BOUND_PERCENTS),
     )
-    plan = {name: Treatment(skews.get(name), *bounds[name]) for name in values}
+    return treatment_table(spark, {n: Treatment(skews.get(n), *bounds[n]) for n in values})
+
+
+def treatment_table(spark: SparkSession, plan: Mapping[str, Treatment]) -> DataFrame:
+    """One row per column with its skewness, its bounds and the kind of its treatment."""
     return small_table(
         spark,
         [(name, *astuple(treatment), treatment.kind) for name, treatment in plan.items()],

@@ -6,6 +6,7 @@ import json
 import logging
 from collections.abc import Collection, Sequence
 from copy import copy
+from functools import partial
 from threading import Semaphore
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +18,9 @@ from tabpodium.models.catalog import STANDARD_CLASSIFIERS, Classifier, load_mode
 from tabpodium.models.tuning import FOLD_SCORE_SCHEMA, tune
 from tabpodium.operators.metrics import overall_scores, result_text
 from tabpodium.operators.preparation import Recipe
+from tabpodium.operators.profiling import columns_with_nulls
 from tabpodium.operators.splitting import Split
+from tabpodium.plans import reports
 from tabpodium.plans.scoring import Scorer
 from tabpodium.plans.training_set import MOST_VALUES, TrainingSet
 from tabpodium.sources import files
@@ -38,7 +41,7 @@ _RESULT_SCHEMA = f"""
 
 
 class TrainingRun:
-    """A folder with one training set, and a result and a model for each finished classifier.
+    """A folder with a training set, its reports, and each finished classifier's result and model.
 
     A classifier counts as finished once its row is in the table ``<folder>/results``, which
     happens after its model is saved. A run that was stopped is continued by training it again.
@@ -60,11 +63,22 @@ class TrainingRun:
         split: Split = Split(),
         folder: str | None = None,
         fit_on_train: bool = False,
+        unfiltered: DataFrame | None = None,
     ) -> TrainingRun:
-        """Prepare the table for a new run, or pick up the run that ``folder`` already holds."""
-        folder = files.output_folder(table.sparkSession, folder)
+        """Prepare the table for a new run, or pick up the run that ``folder`` already holds.
+
+        If the table is only a part of the input, the nulls of the ``unfiltered`` one are reported.
+        """
+        spark = table.sparkSession
+        folder = files.output_folder(spark, folder)
         log.info("the run is kept in %s", folder)
-        return cls(TrainingSet.build(table, recipe, split, folder, fit_on_train), folder)
+        build = partial(TrainingSet.build, table, recipe, split, folder, fit_on_train)
+        if reports.has_reports(spark, folder):
+            return cls(build(), folder)
+        profiled = table if unfiltered is None else unfiltered
+        data, nulls = run_concurrently(spark, build, lambda: columns_with_nulls(profiled).collect())
+        reports.store_reports(data, nulls, folder)
+        return cls(data, folder)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> TrainingRun:
@@ -109,6 +123,22 @@ class TrainingRun:
         view._shown = {classifier.name for classifier in classifiers}
         return view
 
+    def nulls(self) -> DataFrame:
+        """The count and the percent of nulls in each column of the input that has any."""
+        return reports.read_report(self.spark, self.folder, "nulls")
+
+    def treatments(self) -> DataFrame:
+        """The skewed inputs with their skewness, bounds and treatment, if that was asked for."""
+        return reports.read_report(self.spark, self.folder, "treatments")
+
+    def minimum(self) -> DataFrame:
+        """The smallest cleaned value of the numeric inputs, and the column that has it."""
+        return reports.read_report(self.spark, self.folder, "minimum")
+
+    def preview(self) -> DataFrame:
+        """The label and the prepared inputs of five rows, one value per row of the result."""
+        return reports.read_report(self.spark, self.folder, "preview")
+
     def leaderboard(self) -> DataFrame:
         """One row per finished classifier, in the order in which they were asked for."""
         return (

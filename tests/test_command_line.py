@@ -6,8 +6,10 @@ import logging
 
 import pytest
 
+from tabpodium import TrainingRun
 from tabpodium.__main__ import main
 from tests.sample_tables import voyages
+from tests.support import by_first_column
 
 HEADER = ["Id", "Late", "Berth", "Wind", "Load", "Home.Port", "Hull"]
 
@@ -37,9 +39,10 @@ def test_train_report_and_score(spark, train, tmp_path, folder, capsys, caplog):
         train(settings, "--id", "Id", "--drop-unlabelled")
     board = capsys.readouterr().out
     assert 0 < board.index("NaiveBayes") < board.index("LogisticRegression")
-    assert "Late has 1 nulls" in caplog.text
     assert "negative values in Load" in caplog.text
-    assert caplog.text.count("prepared row") == 5
+    run = TrainingRun.load(spark, folder)
+    assert by_first_column(run.nulls())["Late"].null_values_count == 1
+    assert run.preview().where("name = 'label'").count() == 5
 
     train(settings, "--id", "Id", "--drop-unlabelled")
     assert capsys.readouterr().out == board
@@ -56,6 +59,17 @@ def test_train_report_and_score(spark, train, tmp_path, folder, capsys, caplog):
     assert scored.where("predicted = Late").count() > 0.8 * 401
 
 
+def test_inputs_are_chosen_and_reports_are_kept(spark, train, folder, capsys):
+    choice = ["--inputs", "Wind", "Load", "Home.Port", "--exclude", "Wind"]
+    train(settings_for("Late", "NaiveBayes"), *choice)
+    assert TrainingRun.load(spark, folder).data.preparation.features == ["Load", "Home.Port_num"]
+    shown = {"nulls": "Wind", "minimum": "-19.0", "preview": "Home.Port_num", "treatments": "skew"}
+    for report, expected in shown.items():
+        capsys.readouterr()
+        main(["report", "--run", folder, report])
+        assert expected in capsys.readouterr().out
+
+
 @pytest.mark.parametrize(
     ("settings", "complaint"),
     [
