@@ -44,6 +44,7 @@ def train(spark: SparkSession, options: argparse.Namespace) -> None:
         treat_skew=options.treat_skew,
         scale=not options.unscaled,
         keep_fractions=options.keep_fractions,
+        text_as_categories=options.categories,
     )
     for table in (run.nulls(), run.treatments(), run.preview()):
         if not table.isEmpty():
@@ -95,6 +96,7 @@ def _parser() -> argparse.ArgumentParser:
     add("--seed", type=int, default=Split().seed, help="the seed of the split and the fits")
     add("--treat-skew", action="store_true", help="clip and straighten skewed numbers")
     add("--unscaled", action="store_true", help="do not map the inputs to 0..1")
+    add("--categories", action="store_true", help="with --unscaled, trees split text as categories")
     add("--keep-fractions", action="store_true", help="do not cut doubles to integers")
     add("--drop-unlabelled", action="store_true", help="leave out records without a target")
     add("--fit-on-train", action="store_true", help="learn the preparation from training rows only")

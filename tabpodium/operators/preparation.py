@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
 from functools import partial
@@ -35,7 +36,9 @@ class Recipe:
     ``inputs`` defaults to every column but the ``target`` and the ``ids``, which are carried along
     unchanged. ``treat_skew`` clips and straightens skewed numbers, at exact percentiles unless a
     ``bounds_error`` allows estimates. ``scale`` maps every input to 0..1, and ``keep_fractions``
-    stops doubles from being cut to integers.
+    stops doubles from being cut to integers. Without scaling, ``text_as_categories`` lets trees
+    split a text input into any two sets of its values, and not only by their frequency rank. Each
+    value then takes a bin in every node, so it suits inputs with few values.
     """
 
     target: str
@@ -45,9 +48,12 @@ class Recipe:
     scale: bool = True
     keep_fractions: bool = False
     bounds_error: float | None = None
+    text_as_categories: bool = False
 
     def __post_init__(self) -> None:
         object.__setattr__(self, "ids", tuple(self.ids))
+        if self.text_as_categories and self.scale:
+            raise ValueError("text can only be split as categories if the inputs are not scaled")
         if self.inputs is not None:
             object.__setattr__(self, "inputs", tuple(sorted(set(self.inputs))))
             if self.target in self.inputs:
@@ -217,10 +223,9 @@ class Preparation:
         indexed = map(quoted, [*target, *texts])
         rows = fenced(typed.selectExpr("_carried", f"{packed} AS _numbers", *indexed))
         indexes = array(value(slot, quoted(name)) for name, slot in texts.items())
-        names = [{"idx": index, "name": name} for index, name in enumerate(self.features)]
         # With these attributes MLlib neither scans for the width and the classes nor loses a class
         # that a fold lacks. It refuses fewer than two classes.
-        features = {"ml_attr": {"num_attrs": len(names), "attrs": {"numeric": names}}}
+        features = {"ml_attr": {"num_attrs": len(self.slots), "attrs": self._slot_attributes()}}
         label = {"ml_attr": {"type": "nominal", "num_vals": max(self.classes, 2)}}
         return self.vocabulary.encode(rows, as_fitted=as_fitted).select(
             "_carried.*",
@@ -265,6 +270,19 @@ class Preparation:
         skewed = {s.column: s.treatment for s in self.slots if s.treatment.kind != "none"}
         return treatment_table(self.spark, skewed)
 
+    def _slot_attributes(self) -> dict[str, list[dict]]:
+        """The slots as MLlib describes them: as numbers, or as so many unordered categories."""
+        attributes = defaultdict(list)
+        for index, slot in enumerate(self.slots):
+            attribute, values = {"idx": index, "name": slot.feature}, 0
+            if slot.is_text and self.recipe.text_as_categories:
+                values = self.vocabulary.sizes[slot.column]
+            if values > 1:
+                attributes["nominal"].append({**attribute, "num_vals": values})
+            else:
+                attributes["numeric"].append(attribute)
+        return attributes
+
     def _with_fitted_types(
         self, table: DataFrame, columns: Sequence[str], carry: Sequence[str]
     ) -> DataFrame:

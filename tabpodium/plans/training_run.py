@@ -194,12 +194,16 @@ class TrainingRun:
         """The grid point that was chosen for a classifier."""
         return json.loads(self._trained_result(classifier)["params"])
 
+    def model_folder(self, classifier: str | None = None) -> str:
+        """Where the kept model of a classifier is stored."""
+        return f"{self.folder}/{self._trained_result(classifier)['model']}"
+
     def model(self, classifier: str | None = None) -> Model:
         """The kept model of a classifier."""
-        path = self._trained_result(classifier)["model"]
-        if path not in self._models:
-            self._models[path] = load_model(self.spark, f"{self.folder}/{path}")
-        return self._models[path]
+        folder = self.model_folder(classifier)
+        if folder not in self._models:
+            self._models[folder] = load_model(self.spark, folder)
+        return self._models[folder]
 
     def scorer(self, classifier: str | None = None) -> Scorer:
         """A classifier's model with its preparation."""
@@ -239,7 +243,7 @@ class TrainingRun:
             lambda: tuned.model.explain(preparation.features),
             lambda: tuned.model.save(self.spark, f"{self.folder}/{path}"),
         )
-        self._models[path] = tuned.model
+        self._models[f"{self.folder}/{path}"] = tuned.model
         log.info("%s with %s: test accuracy %s", classifier.name, tuned.params, scores.result)
         # A model that is a table explains itself when asked, and has no findings in its result.
         findings = [finding._asdict() for finding in findings] if isinstance(findings, list) else None
