@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import logging
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import asdict, dataclass, replace
 from functools import partial
 
@@ -233,6 +234,13 @@ class Preparation:
             F.expr(f"_numbers || {indexes}").alias("features", metadata=features),
         )
 
+    @contextmanager
+    def narrowed_to(self, records: DataFrame) -> Iterator[Preparation]:
+        """A preparation for the inputs of just these records, valid while the block runs."""
+        typed = self._with_fitted_types(records, [slot.column for slot in self.slots], [])
+        with self.vocabulary.narrowed_to(typed) as vocabulary:
+            yield replace(self, vocabulary=vocabulary)
+
     def with_class_text(self, rows: DataFrame, label: str, name: str) -> DataFrame:
         """Add, under ``name``, the class that a column of labels or predictions stands for.
 

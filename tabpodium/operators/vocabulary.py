@@ -8,13 +8,18 @@ on each column's measured size:
 * up to a budget, columns are joined by broadcast;
 * in the remaining, wide columns only the hot values are broadcast. The rare ones are matched by
   a shuffle, which therefore has no heavy key.
+
+A stream instead looks up just the values of each batch, in a copy that is sorted by their hashes.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager, suppress
+from dataclasses import dataclass, replace
+from functools import cached_property
 from itertools import accumulate
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,8 +28,8 @@ from tabpodium.functions.cleaning import category
 from tabpodium.functions.quoting import aliased, quoted, text_array
 from tabpodium.operators.ranking import PLACE_SCHEMA, Ranks, sort_for_ranking
 from tabpodium.operators.reshaping import melt, with_column_names
-from tabpodium.sources import files
-from tabpodium.sources.tables import checkpointed
+from tabpodium.sources import files, lookup_table
+from tabpodium.sources.tables import cached, checkpointed
 
 # A text of this many bytes or more is looked up by its SHA-256, which is just as long in hex.
 # A number of entries therefore bounds their bytes too, and no short text is taken for a hash.
@@ -37,6 +42,7 @@ BROADCAST_ENTRIES = 500_000
 HOT_VALUES = 100_000
 
 _STORED_SCHEMA = f"column_name string, category string, row_count bigint, {PLACE_SCHEMA}"
+_ENTRY_KEY = ["column_name", "category"]
 
 
 def count_categories(table: DataFrame) -> DataFrame:
@@ -55,6 +61,14 @@ def rank_categories(counts: DataFrame, path: str, name: str) -> DataFrame:
     return ranks.apply(placed, name)
 
 
+class BatchEntries(NamedTuple):
+    """The entries for the values of some rows, their number, and the number of those rows."""
+
+    entries: DataFrame
+    size: int
+    rows: int
+
+
 @dataclass(frozen=True)
 class Vocabulary:
     """Each column's categories, numbered from 0 by falling count and then by code point.
@@ -67,6 +81,8 @@ class Vocabulary:
     ranks: Ranks
     sizes: Mapping[str, int]
     listed: Mapping[str, Sequence[str]]
+    folder: str
+    batch: BatchEntries | None = None
 
     @classmethod
     def fit(cls, table: DataFrame, folder: str) -> Vocabulary:
@@ -77,7 +93,7 @@ class Vocabulary:
         short = placed.where(f"octet_length(category) < {KEY_BYTES}")
         found = _fetch_categories(short, few)
         listed = {name: found[name] for name in few if len(found[name]) == sizes[name]}
-        vocabulary = cls(placed, ranks, sizes, listed)
+        vocabulary = cls(placed, ranks, sizes, listed, folder)
         vocabulary._publish(folder)
         return vocabulary
 
@@ -86,7 +102,7 @@ class Vocabulary:
         """Open a stored vocabulary."""
         saved = files.read_document(spark, f"{folder}/vocabulary.json")
         placed = spark.read.schema(_STORED_SCHEMA).parquet(f"{folder}/categories")
-        return cls(placed, Ranks(**saved["ranks"]), saved["sizes"], saved["listed"])
+        return cls(placed, Ranks(**saved["ranks"]), saved["sizes"], saved["listed"], folder)
 
     def save(self, folder: str) -> None:
         """Copy the vocabulary to a new folder."""
@@ -99,6 +115,26 @@ class Vocabulary:
         ranked = self.ranks.apply(self.placed, "category_index")
         return ranked.select("column_name", "category", "category_index", "row_count")
 
+    @contextmanager
+    def narrowed_to(self, rows: DataFrame) -> Iterator[Vocabulary]:
+        """A vocabulary that encodes just these rows while the block runs, and leaves nothing behind.
+
+        For up to a thousand distinct values only their pages of the stored entries are read, so a
+        small batch costs the same however large the training table was.
+        """
+        joined = [f for f in rows.schema if f.name in self.sizes and f.name not in self.listed]
+        if not joined:
+            yield self
+            return
+        keys = rows.selectExpr(*aliased({f.name: _lookup_key(category(f)) for f in joined}))
+        wanted, known = count_categories(keys), self._by_hash
+        hashes = wanted.select(F.xxhash64(*_ENTRY_KEY)).take(lookup_table.PUSHED_KEYS + 1)
+        if len(hashes) <= lookup_table.PUSHED_KEYS:
+            known = lookup_table.rows_with_keys(known, "hash", [row[0] for row in hashes])
+        total = rows.count()
+        with cached(self._recounted(keys, known.drop("hash"), total)) as entries:
+            yield replace(self, batch=BatchEntries(entries, entries.count(), total))
+
     def encode(self, rows: DataFrame, *, as_fitted: bool = False) -> DataFrame:
         """Replace each indexed column by its index as a double; unseen text ranks last.
 
@@ -115,15 +151,18 @@ class Vocabulary:
                 joined.append(field.name)
         rows = rows.selectExpr(*aliased(columns))
 
-        wide = self._wide_columns(joined)
-        keyed = self.entries.withColumn("category", F.expr(_lookup_key("category")))
-        if wide and as_fitted:
+        wide, keyed = self._wide_columns(joined), self._keyed
+        if self.batch:
+            keyed, size, total = self.batch
+            wide, counted = joined if size > BROADCAST_ENTRIES else [], keyed
+        elif wide and as_fitted:
             total = _of_column(keyed, wide[0]).agg(F.sum("row_count")).first()[0]
             counted = keyed
         elif wide:
             rows = checkpointed(rows)
             total = rows.count()
             counted = self._recounted(rows.selectExpr(*map(quoted, wide)), keyed, total)
+            counted = checkpointed(counted)
         for name in sorted(joined, key=wide.__contains__, reverse=True):
             if name in wide:
                 rows = _join_wide(rows, name, _of_column(counted, name), total)
@@ -133,6 +172,23 @@ class Vocabulary:
             rows = rows.selectExpr(*aliased({**unchanged, name: index}))
         return rows
 
+    @property
+    def _keyed(self) -> DataFrame:
+        return self.entries.withColumn("category", F.expr(_lookup_key("category")))
+
+    @cached_property
+    def _by_hash(self) -> DataFrame:
+        """The entries sorted by ``hash``. The first stream to need this copy stores it for all."""
+        spark, pointer = self.placed.sparkSession, f"{self.folder}/by_hash.json"
+        hashed = self._keyed.drop("row_count").withColumn("hash", F.xxhash64(*_ENTRY_KEY))
+        if not files.exists(spark, pointer):
+            name = files.fresh_name("by_hash")
+            lookup_table.write_lookup_table(hashed, "hash", f"{self.folder}/{name}")
+            with suppress(FileExistsError):
+                files.publish_document(spark, pointer, name)
+        path = f"{self.folder}/{files.read_document(spark, pointer)}"
+        return spark.read.schema(hashed.schema).parquet(path)
+
     def _wide_columns(self, columns: Sequence[str]) -> list[str]:
         by_size = sorted(columns, key=self.sizes.get)
         totals = accumulate(self.sizes[name] for name in by_size)
@@ -144,12 +200,12 @@ class Vocabulary:
         A value that training never saw can be hot too, so it gets an entry past all known ones.
         For few rows the stored entries are narrowed by a broadcast and never shuffled whole.
         """
-        wanted, on = count_categories(keys), ["column_name", "category"]
+        wanted = count_categories(keys)
         known = keyed.where(F.col("column_name").isin(keys.columns)).drop("row_count")
         if total * len(keys.columns) <= BROADCAST_ENTRIES:
-            known = known.join(F.broadcast(wanted.select(*on)), on, "left_semi")
+            known = known.join(F.broadcast(wanted.select(*_ENTRY_KEY)), _ENTRY_KEY, "left_semi")
         index = F.coalesce("category_index", F.lit(max(self.sizes.values())))
-        return checkpointed(wanted.join(known, on, "left").withColumn("category_index", index))
+        return wanted.join(known, _ENTRY_KEY, "left").withColumn("category_index", index)
 
     def _publish(self, folder: str) -> None:
         document = {"ranks": vars(self.ranks), "sizes": self.sizes, "listed": self.listed}

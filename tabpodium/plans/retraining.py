@@ -4,15 +4,17 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import replace
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from tabpodium.concurrency import map_concurrently
 from tabpodium.functions.cleaning import category
-from tabpodium.functions.quoting import literal
+from tabpodium.functions.quoting import column, literal
 from tabpodium.models.catalog import Classifier
-from tabpodium.operators.feeds import Feeds
+from tabpodium.operators.feeds import BROADCAST_KEYS, Feeds
 from tabpodium.operators.metrics import overall_scores
 from tabpodium.operators.preparation import Recipe
 from tabpodium.operators.splitting import Split
@@ -25,14 +27,27 @@ def upsert_training_table(
 ) -> DataFrame:
     """Merge the feeds into the table in ``folder``, which starts as a copy of ``initial``.
 
-    The result is a new version with each row's ``merge_status``. Until it is complete readers
-    see the version before, and a merge that was stopped can simply be run again.
+    A merge writes only the rows that it inserts or updates, as a new version. Until that is complete
+    readers see the version before, and a merge that was stopped can simply be run again. The result
+    is the whole table with what this merge did to each row as ``merge_status``.
     """
-    table = VersionedTable(initial.sparkSession, folder)
-    table.replace(initial, 0)
-    merged = feeds.merge(table.read().drop("merge_status"), records, labels)
-    table.replace(merged, table.next_version())
-    return table.read()
+    table = VersionedTable(initial.sparkSession, folder, partial(_newest_rows, feeds.key))
+    table.replace(initial.withColumns({"merge_status": F.lit("kept"), "_merge": F.lit(0)}), 0)
+    version = table.next_version()
+    changed = feeds.changed_rows(table.read().drop("merge_status", "_merge"), records, labels)
+    table.upsert(changed.withColumn("_merge", F.lit(version)), version)
+    status = F.expr(f"if(_merge = {version}, merge_status, 'kept')")
+    return table.read(version).withColumn("merge_status", status).drop("_merge")
+
+
+def _newest_rows(key: str, rows: DataFrame) -> DataFrame:
+    """Each key's row from the last merge that wrote it. A few numeric keys need no shuffle."""
+    merged = rows.where("_merge > 0")
+    replaced = merged.select(column(key).alias("_replaced"))
+    if isinstance(rows.schema[key].dataType, NumericType) and replaced.count() <= BROADCAST_KEYS:
+        replaced = F.broadcast(replaced)
+    kept = rows.where("_merge = 0").join(replaced, column(key) == F.col("_replaced"), "anti")
+    return kept.unionByName(newest_per_key(merged, key, "_merge"))
 
 
 def compare_training_tables(

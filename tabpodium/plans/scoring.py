@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from tabpodium.models.catalog import NAIVE_BAYES, load_model
 from tabpodium.models.naive_bayes import FoldSums
 from tabpodium.operators.preparation import Preparation, Recipe
 from tabpodium.sources import files
+from tabpodium.sources.tables import cached
 
 
 @dataclass(frozen=True)
@@ -69,6 +71,15 @@ class Scorer:
         probability = "probability" if "probability" in scored.columns else "double(NULL)"
         return scored.selectExpr("_record.*", "predicted", f"{probability} AS probability")
 
+    @contextmanager
+    def scoring_batch(self, records: DataFrame, carry: Sequence[str]) -> Iterator[DataFrame]:
+        """Like ``score``, for the micro-batch of a stream, whose result is used within the block.
+
+        Only the batch's own texts are looked up, and nothing stays stored afterwards.
+        """
+        with cached(records), self.preparation.narrowed_to(records) as preparation:
+            yield replace(self, preparation=preparation).score(records, carry)
+
     def score_prepared(self, rows: DataFrame) -> DataFrame:
         """The model's output for prepared rows, with the ``predicted`` class as text."""
         return self.preparation.with_class_text(self.model.transform(rows), "prediction", "predicted")

@@ -8,16 +8,18 @@ from pyspark.sql.types import StructType
 
 from tabpodium import Recipe, Split
 from tabpodium.models import catalog
-from tabpodium.operators import feeds
+from tabpodium.operators import feeds, vocabulary
 from tabpodium.plans.retraining import upsert_training_table
 from tabpodium.plans.scoring import fit_naive_bayes
+from tabpodium.sources import lookup_table
 from tabpodium.sources.csv_files import stream_csv
+from tabpodium.streaming.accuracy import RunningAccuracy
 from tabpodium.streaming.ingest import Ingest
 from tabpodium.streaming.job import stream_parquet
 from tabpodium.streaming.naive_bayes import RunningNaiveBayes
 from tabpodium.streaming.profiles import CategoryCounts, NullReport, NumericProfile
 from tabpodium.streaming.retraining import ModelRegistry, Retraining
-from tabpodium.streaming.scoring import NewestPredictions, RunningAccuracy
+from tabpodium.streaming.scoring import NewestPredictions
 from tests.support import class_values, rows_of
 
 FEEDS = feeds.Feeds(key="id", target="late", record_version="message", label_version="report")
@@ -123,7 +125,6 @@ def test_a_late_older_record_replaces_no_prediction(spark, arrive, late_in_a_sto
     assert rows_of(job.result().drop("probability")) == [(1, 5, "1"), (2, 6, "0")]
 
 
-@pytest.mark.usefixtures("any_number_of_changes")
 def test_revisions_and_corrections_replace_what_was_counted(spark, arrive, late_in_a_storm, folder):
     job = RunningAccuracy(spark, folder, late_in_a_storm, FEEDS, group="day")
 
@@ -164,7 +165,7 @@ def test_a_running_stream_switches_to_each_new_winner(spark, table, arrive, fold
 
 
 @pytest.mark.usefixtures("any_number_of_changes")
-def test_merging_the_same_feeds_again_changes_no_value(table, folder):
+def test_merging_the_same_feeds_again_changes_no_value(spark, table, folder):
     initial = table([(1, 0, *CALM), (2, 0, *CALM), (3, None, *CALM)], TRAINING_SCHEMA)
     records = table([(1, 1, "", None, None), (2, 4, "", *STORM), (3, 5, "", *STORM)], RECORD_SCHEMA)
     labels = table([(1, 2, 1), (2, 2, None), (3, 4, 1), (4, 6, 1)], LABEL_SCHEMA)
@@ -175,5 +176,38 @@ def test_merging_the_same_feeds_again_changes_no_value(table, folder):
         (3, None, *CALM, "kept"),
         (4, 1, *STORM, "inserted"),
     ]
+    assert rows_of(spark.read.parquet(f"{folder}/parts/1-*").select("id")) == [(1,), (2,), (4,)]
     again = upsert_training_table(initial, records, labels, FEEDS, folder)
     assert rows_of(again.drop("merge_status")) == [row[:-1] for row in merged]
+
+
+def test_corrections_alone_release_a_new_model(spark, table, arrive, folder):
+    never_late = table([(n, 0, *CALM) for n in range(20)], TRAINING_SCHEMA)
+    tree, registry = catalog.DECISION_TREE.trying(maxBins=[10]), ModelRegistry(spark, folder)
+    retraining = Retraining(
+        spark, folder, never_late, LATENESS, [tree], Split("id"), FEEDS, registry, min_new_labels=10
+    )
+    for late in (0, 1):
+        labels = arrive([(100 * late + n, n, late) for n in range(20)], LABEL_SCHEMA)
+        retraining.catch_up(arrive([], RECORD_SCHEMA), labels)
+    with registry.scoring_batch(never_late, []) as scored:
+        assert rows_of(scored.select("model_version", "predicted").distinct()) == [(1, "1")]
+
+
+@pytest.mark.parametrize("pushed_keys", [0, 1000])
+def test_scoring_batches_leaves_nothing_behind(spark, table, arrive, folder, monkeypatch, pushed_keys):
+    for limit in ("LISTED_CATEGORIES", "BROADCAST_ENTRIES"):
+        monkeypatch.setattr(vocabulary, limit, 0)
+    monkeypatch.setattr(lookup_table, "PUSHED_KEYS", pushed_keys)
+    rows = [(n, n, f"day {n % 9}", *(CALM, STORM)[n % 2]) for n in range(30)]
+    known = table(rows[:7], RECORD_SCHEMA).selectExpr("* EXCEPT (message)", "storm AS late")
+    scorer = fit_naive_bayes(known, LATENESS, 0.1, f"{folder}/scorer")
+    expected = rows_of(scorer.score(table(rows, RECORD_SCHEMA), ["id", "message"]))
+    spark.catalog.clearCache()
+    checkpoints = Path(spark.sparkContext.getCheckpointDir().removeprefix("file:"))
+    job, before = NewestPredictions(spark, folder, scorer, FEEDS), set(checkpoints.iterdir())
+    for batch in (rows[:15], rows[15:]):
+        job.catch_up(arrive(batch, RECORD_SCHEMA))
+    assert rows_of(job.result()) == expected
+    assert set(checkpoints.iterdir()) <= before
+    assert spark._jsparkSession.sharedState().cacheManager().isEmpty()
