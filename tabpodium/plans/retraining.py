@@ -14,7 +14,7 @@ from tabpodium.concurrency import map_concurrently
 from tabpodium.functions.cleaning import category
 from tabpodium.functions.quoting import column, literal
 from tabpodium.models.catalog import Classifier
-from tabpodium.operators.feeds import BROADCAST_KEYS, Feeds
+from tabpodium.operators.feeds import BROADCAST_KEYS, Feeds, newest_per_key
 from tabpodium.operators.metrics import overall_scores
 from tabpodium.operators.preparation import Recipe
 from tabpodium.operators.splitting import Split
