@@ -27,7 +27,7 @@ from tabpodium.llm.kernels.words import Words
 
 _BOUNDARY = 0
 _LONG_CODE = 1 << 62
-_FILLER_CODE = SHORT_CODES
+FILLER_CODE = SHORT_CODES
 
 
 def token_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -133,6 +133,6 @@ class Sharding:
             examples, context = distinct_examples(context[still_heavy] << 32 | columns[depth, tokens])
             detours[depth, tokens] = 1 + anchors.shape[1] + context
             added = columns[:, tokens[examples]]
-            added[depth + 1 :] = _FILLER_CODE
+            added[depth + 1 :] = FILLER_CODE
             anchors = np.hstack([anchors, added])
         return anchors, detours

@@ -13,6 +13,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import replace
 from functools import partial
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -26,13 +27,14 @@ from tabpodium.llm.dataflow.storage import settled
 from tabpodium.llm.dataflow.tasks import Columns, map_groups, map_partitions, map_texts, task_count
 from tabpodium.llm.kernels import varints
 from tabpodium.llm.kernels.ngram_trie import SHORT_CODES, Quantiser, Trie
-from tabpodium.llm.kernels.ragged import list_array, offsets_of
+from tabpodium.llm.kernels.ragged import list_array, offsets_of, ranges, run_sums
 from tabpodium.llm.ngram_model.model import SHARD_COLUMNS, NgramModel, store_trie
-from tabpodium.llm.ngram_model.sharding import prefix_hashes, token_hashes
+from tabpodium.llm.ngram_model.sharding import FILLER_CODE, prefix_hashes, token_hashes
 from tabpodium.sources.files import mounted_path, output_folder, scratch_folder
 
 # A shard's part of a context whose successors lie in several shards.
-_SHARE = "struct<context: long, depth: long, node: long, uses: long, successors: long>"
+_SHARE_FIELDS = ["context", "depth", "node", "uses", "successors"]
+_SHARE = ", ".join(f"{field} long" for field in _SHARE_FIELDS)
 _HEAVY_SHARE_OF_A_SHARD = 1 / 8
 
 
@@ -71,7 +73,7 @@ def train_ngram_model(
             "shard",
             shards,
             partial(_count_shard, model),
-            f"shard long, image binary, shares array<{_SHARE}>",
+            f"shard long, image binary, shares array<struct<{_SHARE}>>",
         )
         counted = settled(counted, f"{scratch}/counted")
         smooth = partial(_smoothed, model.quantiser, discount, strength)
@@ -97,19 +99,36 @@ def _count_shard(model: NgramModel, parcels: pa.Table) -> Columns:
     """The shard's trie of counts, and its shares of the contexts that it does not own alone."""
     grams = varints.unpack(parcels["grams"])[0].reshape(-1, model.order)
     trie, witnesses = Trie.count(grams, varints.unpack(parcels["uses"])[0])
-    shares, all_heavy = [], True
-    for depth in range(model.order - 1):
-        all_heavy &= grams[:, depth] < model.heavy_words
-        nodes = np.flatnonzero(all_heavy[witnesses[depth]])
-        contexts = prefix_hashes(grams[witnesses[depth][nodes]].T)[depth].view(np.int64)
-        below = trie.levels[depth + 1]
-        counted = offsets_of(below.values["uses"] > 0)
-        uses = trie.levels[depth].values["uses"][nodes].astype(np.int64)
-        successors = counted[below.pointers.at(nodes + 1)] - counted[below.pointers.at(nodes)]
-        shares.append([contexts, np.full(len(nodes), depth), nodes, uses, successors])
-    fields = ["context", "depth", "node", "uses", "successors"]
-    shares = pa.StructArray.from_arrays(list(np.hstack(shares)), fields)
-    return parcels["shard"][:1], [trie.to_image().to_pybytes()], list_array(shares, [0, len(shares)])
+    shares = np.hstack(list(_shares(trie, grams, witnesses, model.heavy_words)))
+    shares = pa.StructArray.from_arrays(list(shares), _SHARE_FIELDS)
+    image = trie.to_image().to_pybytes()
+    return parcels["shard"][:1], [image], list_array(shares, [0, len(shares)])
+
+
+def _shares(
+    trie: Trie, grams: np.ndarray, witnesses: list[np.ndarray], heavy_words: int
+) -> Iterator[list[np.ndarray]]:
+    """The figures of each level's shared contexts, from the deepest level up.
+
+    A successor that is itself shared occurs in many shards, and counts where its anchor is.
+    """
+    all_heavy = list(accumulate((codes < heavy_words for codes in grams.T), np.logical_and))
+    counts_here = trie.levels[-1].values["uses"] > 0
+    for depth in reversed(range(len(trie.levels) - 1)):
+        uses, pointers = trie.levels[depth].values["uses"], trie.levels[depth + 1].pointers
+        nodes = np.flatnonzero(all_heavy[depth][witnesses[depth]])
+        sizes = pointers.at(nodes + 1) - pointers.at(nodes)
+        children, offsets = ranges(pointers.at(nodes), sizes), offsets_of(sizes)
+        yield [
+            prefix_hashes(grams[witnesses[depth][nodes]].T)[depth].view(np.int64),
+            np.full(len(nodes), depth),
+            nodes,
+            uses[nodes].astype(np.int64),
+            run_sums(counts_here[children], offsets),
+        ]
+        is_anchor = grams[witnesses[depth + 1][children], depth + 1] == FILLER_CODE
+        counts_here = uses > 0
+        counts_here[nodes] = run_sums(is_anchor, offsets) > 0
 
 
 def _context_totals(counted: DataFrame) -> DataFrame:
