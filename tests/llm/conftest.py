@@ -5,6 +5,20 @@ import os
 import pyarrow.parquet as pq
 import pytest
 
+from tests.support import session_settings
+
+
+@pytest.fixture
+def as_if_large(spark):
+    """Spreads small tables over several partitions and batches, and joins them by shuffles."""
+    settings = {
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.execution.arrow.maxRecordsPerBatch": "50",
+    }
+    with session_settings(spark, settings):
+        yield
+
 
 @pytest.fixture(scope="session")
 def tokenizer_file():
