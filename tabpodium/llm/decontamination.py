@@ -63,7 +63,8 @@ def find_leaks(
         f"item_id long, {_WINDOW_COLUMNS}",
     )
     wanted = settled(_representatives(wanted))
-    widths = [row[0] for row in wanted.select(F.least("item_size", F.lit(window))).distinct().collect()]
+    widths_in_use = wanted.select(F.least("item_size", F.lit(window))).distinct()
+    widths = [row[0] for row in widths_in_use.collect()]
     sieve = docs.sparkSession.sparkContext.broadcast(_bloom_filter(wanted))
     candidates = map_texts(
         texts_of(one_row_per_id(docs)),
@@ -136,21 +137,27 @@ def _representatives(windows: DataFrame) -> DataFrame:
     first = F.min(F.struct("item_id", "place", "slots")).alias("first")
     grouped = windows.groupBy("hash", pattern).agg(first, F.min("size").alias("item_size"))
     return grouped.selectExpr(
-        "hash", "first.item_id", "first.place AS item_place", "first.slots AS item_slots", "item_size"
+        "hash",
+        "first.item_id",
+        "first.place AS item_place",
+        "first.slots AS item_slots",
+        "item_size",
     )
 
 
 def _bloom_filter(windows: DataFrame) -> np.ndarray:
     """Each hash sets a few bits in the 64-bit word that its highest bits address."""
     address = F.shiftrightunsigned("hash", 64 - _FILTER_ADDRESS_BITS).alias("address")
-    bits = [F.expr(f"shiftleft(1L, int(shiftright(hash, {at}) & 63))") for at in _FILTER_PROBES]
-    used = windows.groupBy(address).agg(F.bit_or(reduce(lambda a, b: a.bitwiseOR(b), bits)).alias("word"))
+    bits = " | ".join(f"shiftleft(1L, int(shiftright(hash, {at}) & 63))" for at in _FILTER_PROBES)
+    used = windows.groupBy(address).agg(F.expr(f"bit_or({bits}) AS word"))
     used, words = used.toArrow(), np.zeros(1 << _FILTER_ADDRESS_BITS, np.int64)
     words[used["address"].to_numpy()] = used["word"].to_numpy()
     return words.view(np.uint64)
 
 
-def _passes_filter(sieve: Broadcast, width: int, sizes: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+def _passes_filter(
+    sieve: Broadcast, width: int, sizes: np.ndarray, hashes: np.ndarray
+) -> np.ndarray:
     words = sieve.value[(hashes >> 64 - _FILTER_ADDRESS_BITS).view(np.int64)]
     return reduce(np.bitwise_and, (words >> (hashes >> at & 63) for at in _FILTER_PROBES)) & 1 == 1
 

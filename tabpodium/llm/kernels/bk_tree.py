@@ -57,7 +57,8 @@ class BKForest:
             yield query[near], self.members[node[near]]
             edges = self.edges[node]
             too_low = np.bitwise_count(edges & BITS_BELOW[np.maximum(distance - radius - 1, 0)])
-            within = np.bitwise_count(edges & BITS_BELOW[np.minimum(distance + radius, 64)]) - too_low
+            low_enough = np.bitwise_count(edges & BITS_BELOW[np.minimum(distance + radius, 64)])
+            within = low_enough - too_low
             if within.any():
                 children = ranges(self.first_child[node] + too_low, within)
                 stack.append((np.repeat(query, within), children))

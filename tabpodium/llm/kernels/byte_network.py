@@ -83,7 +83,8 @@ class ByteNetwork:
     def log_probabilities(self, windows: np.ndarray) -> np.ndarray:
         """The network's output for each row of bytes."""
         pooled = self._convolve(self._patches(windows)).max(axis=0)
-        return log_softmax(np.maximum(pooled + self.filter_bias, 0) @ self.output + self.output_bias)
+        hidden = np.maximum(pooled + self.filter_bias, 0)
+        return log_softmax(hidden @ self.output + self.output_bias)
 
     def gradients(self, windows: np.ndarray, labels: np.ndarray) -> list[np.ndarray]:
         """The gradient of the mean cross-entropy with respect to each of the ``weights``."""
@@ -125,4 +126,5 @@ class ByteNetwork:
         return np.ascontiguousarray(patches.swapaxes(0, 1))
 
     def _convolve(self, patches: np.ndarray) -> np.ndarray:
-        return (patches.reshape(-1, len(self.filters)) @ self.filters).reshape(*patches.shape[:2], -1)
+        responses = patches.reshape(-1, len(self.filters)) @ self.filters
+        return responses.reshape(*patches.shape[:2], -1)

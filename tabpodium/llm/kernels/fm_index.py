@@ -128,7 +128,8 @@ class FMIndex:
         first, cursor = offsets[:-1], offsets[1:] - 1
         matched, bounds = np.zeros(len(first), np.int64), np.repeat(everything, len(first), axis=1)
         while (live := cursor >= first).any():
-            first, cursor, matched, bounds = first[live], cursor[live], matched[live], bounds[:, live]
+            first, cursor = first[live], cursor[live]
+            matched, bounds = matched[live], bounds[:, live]
             narrowed, unknown = self.transform.step_back(symbols[cursor], bounds), ~known[cursor]
             extended = (narrowed[0] < narrowed[1]) & ~unknown
             edge = np.where(self.common[bounds[0]] >= self.common[bounds[1]], *bounds)

@@ -17,7 +17,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-from tabpodium.llm.kernels.ragged import distinct_examples, equal_runs, offsets_of
+from tabpodium.llm.kernels.ragged import distinct_examples, equal_runs, list_array, offsets_of
 from tabpodium.llm.kernels.succinct import EliasFano
 
 # Codes below this limit are word numbers as they are. A shard numbers the other codes that it has.
@@ -98,7 +98,7 @@ class Trie:
             parts = {"pointers": level.pointers._asdict(), "words": level.words._asdict()}
             for part, fields in {**parts, "values": level.values}.items():
                 arrays |= {f"{depth}.{part}.{field}": array for field, array in fields.items()}
-        row = pa.record_batch({k: pa.ListArray.from_arrays([0, len(v)], v) for k, v in arrays.items()})
+        row = pa.record_batch({name: list_array(v, [0, len(v)]) for name, v in arrays.items()})
         image = pa.BufferOutputStream()
         with pa.ipc.new_file(image, row.schema) as writer:
             writer.write(row)

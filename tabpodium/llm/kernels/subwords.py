@@ -76,7 +76,8 @@ class Features:
         span = slice(*self.word_offsets[text : text + 2])
         starts, whole = self.row_offsets[self.words[span]], np.append(0, self.pair_rows[span])
         sizes = self.row_offsets[self.words[span] + 1] - starts
-        rows, row = np.unique(np.append(whole, self.rows[ranges(starts, sizes)]), return_inverse=True)
+        used = np.append(whole, self.rows[ranges(starts, sizes)])
+        rows, row = np.unique(used, return_inverse=True)
         shares = np.bincount(row, np.append(np.ones(len(whole)), np.repeat(1 / sizes, sizes)))
         return rows.astype(np.int32), (shares / shares.sum()).astype(np.float32)
 

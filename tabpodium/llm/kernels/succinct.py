@@ -119,4 +119,5 @@ class EliasFano(NamedTuple):
     def _low(self, indexes: np.ndarray) -> np.ndarray:
         width = self.shape[1]
         bit = indexes * width
-        return eight_bytes_at(self.low_bits)[bit >> 3].view(np.int64) >> (bit & 7) & (1 << width) - 1
+        lanes = eight_bytes_at(self.low_bits)[bit >> 3].view(np.int64)
+        return (lanes >> (bit & 7)) & ((1 << width) - 1)

@@ -94,7 +94,7 @@ class Tokenizer(ABC):
 
 
 class _SentencePiece(Tokenizer):
-    """Pieces may start with spaces. The library adds one to each text, so pre-tokens drop theirs."""
+    """Pieces may start with spaces. The library adds the first, so pre-tokens drop theirs."""
 
     def __init__(self, content: bytes) -> None:
         super().__init__(content, ".model")

@@ -52,7 +52,9 @@ class LanguageIdentifier:
         """
         usable = docs.where(whole_text().rlike(_LETTER))
         labels = docs.select("doc_id", F.col("lang").cast("string").alias("label"))
-        texts, names = labelled_sample(usable, labels, max_documents, max_bytes, seed, balanced=True)
+        texts, names = labelled_sample(
+            usable, labels, max_documents, max_bytes, seed, balanced=True
+        )
         languages, classes = np.unique(np.array(names, object), return_inverse=True)
         network = ByteNetwork(len(languages), widths, filters, window, seed)
         if names:

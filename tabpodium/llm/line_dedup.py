@@ -117,6 +117,7 @@ def _keep_lines(batch: pa.RecordBatch) -> Iterator[Columns]:
     runs, offsets = varints.unpack(batch["keep_bitmap"])
     keep = np.repeat(ranges(0, np.diff(offsets)) % 2 == 0, runs)
     lines = pc.split_pattern(batch["text"], "\n").flatten().filter(keep)
-    kept = list_array(lines, offsets_of(batch["n_lines"].to_numpy() - batch["n_dropped"].to_numpy()))
+    counts = batch["n_lines"].to_numpy() - batch["n_dropped"].to_numpy()
+    kept = list_array(lines, offsets_of(counts))
     text = pc.binary_join(kept, pa.scalar("\n", lines.type))
     yield batch["doc_id"], batch["n_lines"], batch["n_dropped"], text

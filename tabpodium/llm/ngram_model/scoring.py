@@ -71,7 +71,8 @@ def score_documents(model: NgramModel, docs: DataFrame, passes: int = 3) -> Data
         # Sorted rows make a repeated task form the very batches that its first attempt formed.
         rows = texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(passes)) == number)
         rows = rows.sortWithinPartitions("doc_id", "text")
-        parcels = map_texts(rows.withColumn("row", F.monotonically_increasing_id()), ask, _PARCEL_COLUMNS)
+        rows = rows.withColumn("row", F.monotonically_increasing_id())
+        parcels = map_texts(rows, ask, _PARCEL_COLUMNS)
         answers = map_group_pairs(parcels, desks, "desk", tasks, answer, _PARCEL_COLUMNS)
         return settled(map_groups(answers, "batch", tasks, partial(_add_up, model), _SCORE_COLUMNS))
 
@@ -109,7 +110,8 @@ def _answer(order: int, mounted_folder: str | None, parcels: pa.Table, shard: pa
             if depth < order - 1:
                 steps[found, depth, 0] = values["backoff"][nodes]
     levels = bytes_array(steps.ravel(), 2 * (order - 1) * offsets)
-    return parcels["desk"], parcels["batch"], varints.pack(uses, offsets), levels, parcels["doc_ids"]
+    numbers = varints.pack(uses, offsets)
+    return parcels["desk"], parcels["batch"], numbers, levels, parcels["doc_ids"]
 
 
 def _add_up(model: NgramModel, parcels: pa.Table) -> Columns:

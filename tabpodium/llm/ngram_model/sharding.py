@@ -63,8 +63,8 @@ class Layout(NamedTuple):
     @classmethod
     def from_flat(cls, numbers: np.ndarray, texts: int, order: int) -> Layout:
         """The inverse of ``flat``."""
-        tokens = numbers[:texts].sum()
-        lengths, grams, detours, anchors = np.split(numbers, texts + tokens * np.array([0, 1, order]))
+        borders = texts + numbers[:texts].sum() * np.array([0, 1, order])
+        lengths, grams, detours, anchors = np.split(numbers, borders)
         return cls(lengths, grams, detours.reshape(order - 1, -1), anchors)
 
     def sources(self) -> list[np.ndarray]:
@@ -129,8 +129,8 @@ class Sharding:
         tokens, context = np.arange(columns.shape[1]), np.zeros(columns.shape[1], np.int64)
         for depth in range(self.order - 1):
             still_heavy = np.flatnonzero(columns[depth, tokens] < self.heavy)
-            tokens = tokens[still_heavy]
-            examples, context = distinct_examples(context[still_heavy] << 32 | columns[depth, tokens])
+            tokens, context = tokens[still_heavy], context[still_heavy]
+            examples, context = distinct_examples(context << 32 | columns[depth, tokens])
             detours[depth, tokens] = 1 + anchors.shape[1] + context
             added = columns[:, tokens[examples]]
             added[depth + 1 :] = FILLER_CODE

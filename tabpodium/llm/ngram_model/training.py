@@ -135,7 +135,9 @@ def _context_totals(counted: DataFrame) -> DataFrame:
     """For each shard, its shared contexts with their figures summed over all shards."""
     context = Window.partitionBy("context")
     shares = counted.select("shard", F.inline("shares"))
-    totals = shares.withColumns({name: F.sum(name).over(context) for name in ("uses", "successors")})
+    totals = shares.withColumns(
+        {name: F.sum(name).over(context) for name in ("uses", "successors")}
+    )
     listed = F.collect_list(F.array("depth", "node", "uses", "successors"))
     return totals.groupBy("shard").agg(F.flatten(listed).alias("totals"))
 

@@ -72,7 +72,7 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """For each sequence: ``sequence_id``, its ``ids``, and its pieces' ``doc_ids`` and ``offsets``."""
+    """For each sequence: ``sequence_id``, ``ids``, and its pieces' ``doc_ids``, ``offsets``."""
     parts = F.array_sort(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("parts")
     return packed.groupBy("sequence_id").agg(parts).select(
         "sequence_id",
@@ -82,7 +82,9 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
     )
 
 
-def _cut(tokenizer: Tokenizer, capacity: int, end_id: int, batch: pa.RecordBatch) -> Iterator[Columns]:
+def _cut(
+    tokenizer: Tokenizer, capacity: int, end_id: int, batch: pa.RecordBatch
+) -> Iterator[Columns]:
     ids, offsets = tokenizer.token_ids(batch["text"])
     ids, sizes = np.insert(ids, offsets[1:], end_id).astype("<u4"), np.diff(offsets) + 1
     counts = -(-sizes // capacity)

@@ -41,7 +41,9 @@ def packing_plan(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
 
 
-def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def packed_pieces(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Pack all documents into as few training sequences as possible."""
     return packing_plan(read_documents(spark, data_dir), tokenizer_dir)
 

@@ -114,7 +114,8 @@ def _fingerprints(shingle_words: int, batch: pa.RecordBatch) -> Iterator[Columns
         bits = np.unpackbits(hashes.view(np.uint8), bitorder="little").astype(np.uint16)
         voters, borders = np.unique(text[part], return_index=True)
         # Four 16-bit counters are added at a time. A part is too short to overflow them.
-        votes[voters] += np.add.reduceat(bits.view(np.uint64).reshape(-1, 16), borders).view(np.uint16)
+        counters = bits.view(np.uint64).reshape(-1, 16)
+        votes[voters] += np.add.reduceat(counters, borders).view(np.uint16)
     majority = np.packbits(2 * votes > shingles[:, None], axis=1, bitorder="little")
     yield batch["doc_id"], majority.view("<i8").ravel()
 
@@ -128,7 +129,8 @@ def _search_cells(distinct: DataFrame, masks: list[int], tree_size: int) -> Data
 
     members = distinct.withColumn("shard", F.explode(F.array(*map(shard_under, masks))))
     sizes = members.groupBy("shard").agg(F.ceil(F.count("*") / tree_size).alias("slices"))
-    members = members.join(settled(sizes.where("slices > 1")), "shard", "left").fillna({"slices": 1})
+    crowded = settled(sizes.where("slices > 1"))
+    members = members.join(crowded, "shard", "left").fillna({"slices": 1})
     sliced = members.selectExpr(
         "*",
         "pmod(xxhash64(fingerprint), slices) AS own",

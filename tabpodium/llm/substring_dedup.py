@@ -100,7 +100,8 @@ def _post_windows(window: int, buckets: int, batch: pa.RecordBatch) -> Iterator[
     """
     words, doc_ids = Words.of(batch["text"]), batch["doc_id"].to_numpy()
     starts, counts = window_starts(words.offsets, window)
-    holders = np.column_stack([np.repeat(doc_ids, counts), ranges(0, counts) // _WINDOWS_PER_SEGMENT])
+    segments = ranges(0, counts) // _WINDOWS_PER_SEGMENT
+    holders = np.column_stack([np.repeat(doc_ids, counts), segments])
     hashes = hash_windows(words.hashes(), window)[starts]
     first, routes = _link_repeats(hashes, holders)
     if len(first):

@@ -29,7 +29,9 @@ from tabpodium.llm.kernels.tokenization import Tokenizer
 _BYTES_BESIDE_A_PRE_TOKEN = 12
 
 
-def count_tokens(docs: DataFrame, tokenizer_path: str, broadcast_bytes: int = 16 << 20) -> DataFrame:
+def count_tokens(
+    docs: DataFrame, tokenizer_path: str, broadcast_bytes: int = 16 << 20
+) -> DataFrame:
     """For each document: ``doc_id``, ``n_bytes`` in UTF-8 and ``n_tokens``.
 
     Counts equal the tokenizer library's own, without special tokens. A null or empty text has
@@ -76,7 +78,9 @@ def _vocabulary(texts: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     )
 
 
-def _frequencies(tokenizer: Tokenizer, common: Broadcast, batch: pa.RecordBatch) -> Iterator[Columns]:
+def _frequencies(
+    tokenizer: Tokenizer, common: Broadcast, batch: pa.RecordBatch
+) -> Iterator[Columns]:
     """A row for each rare pre-token of a document, and a subtotal of all its common ones."""
     pre_tokens, offsets = tokenizer.split(batch["text"])
     pairs = owners(np.diff(offsets)) << 32 | pre_tokens.indices.to_numpy()

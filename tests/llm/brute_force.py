@@ -102,8 +102,10 @@ class NgramModel:
         """The number of tokens and of known ones, the unigram score and the model's score."""
         count = known = base = score = 0
         for contexts, token in self._events(text):
-            chance = (self.unigrams[token] + 0.1) / (self.totals[()] + 0.1 * (len(self.unigrams) + 1))
-            count, known, base = count + 1, known + (token in self.unigrams), base + math.log10(chance)
+            total = self.totals[()] + 0.1 * (len(self.unigrams) + 1)
+            chance = (self.unigrams[token] + 0.1) / total
+            count, known = count + 1, known + (token in self.unigrams)
+            base += math.log10(chance)
             for context in filter(self.totals.__contains__, contexts[1:]):
                 seen, total = self.following[context], self.totals[context] + self.strength
                 chance *= self.rounded((self.strength + self.discount * len(seen)) / total)

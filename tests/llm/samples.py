@@ -13,7 +13,9 @@ SYLLABLES = {
 def prose(seed, words, language="aa"):
     """Random words, with a line break now and then."""
     chance = random.Random(seed)
-    made = ("".join(chance.choices(SYLLABLES[language], k=chance.randint(1, 4))) for _ in range(words))
+    made = (
+        "".join(chance.choices(SYLLABLES[language], k=chance.randint(1, 4))) for _ in range(words)
+    )
     return "".join(word + chance.choice("         \n") for word in made).strip()
 
 
@@ -50,7 +52,7 @@ def hot_texts(count=900):
 
 
 def assert_valid_packing(pieces, capacity):
-    """Every sequence is filled from 0 without gaps and within its capacity. Returns their number."""
+    """Sequences are filled from 0, without gaps and within capacity. Returns their number."""
     filled = defaultdict(int)
     for piece in sorted(pieces, key=lambda piece: piece.offset):
         assert piece.offset == filled[piece.sequence_id]

@@ -25,7 +25,9 @@ def labelled(table):
 
 def test_languages_of_short_long_and_letterless_texts(labelled, documents):
     texts = {n: prose(f"new {n}", 4 + n, language) for n, language in enumerate(LANGUAGES)}
-    texts |= {-1: None, -2: "", -3: "12 + 3 = 15 🙂", -4: f"{prose(0, 999)} {prose(0, 40_000, 'bb')}"}
+    texts |= {
+        -1: None, -2: "", -3: "12 + 3 = 15 🙂", -4: f"{prose(0, 999)} {prose(0, 40_000, 'bb')}"
+    }
     docs, identifier = documents(texts), LanguageIdentifier.fit(labelled, steps=200)
     found = dict(docs.select("doc_id", identifier.predict()).collect())
     assert identifier.languages == tuple(SYLLABLES)
@@ -49,7 +51,9 @@ def test_quality_is_learnt_from_noisy_label_rows(table, documents):
     def text(seed):
         return prose(seed, 50) if seed % 3 else spam(seed, 30)
 
-    labels = [(n, int(n % 3 > 0)) for n in range(90)] + [(1, 1), (2, None), (4, 7), (None, 0), (999, 0)]
+    labels = [(n, int(n % 3 > 0)) for n in range(90)] + [
+        (1, 1), (2, None), (4, 7), (None, 0), (999, 0)
+    ]
     classifier = QualityClassifier.fit(
         documents({n: text(n) for n in range(90)}),
         table(labels, "doc_id long, quality int"),

@@ -32,7 +32,9 @@ LEAKS = {
     "without punctuation": (QUESTION.lower().replace(".", "").replace("?", ""), 1, False),
     "thirteen words of it": (" ".join(QUESTION.split()[5:18]), 1, False),
     "with other values": (SHARING.format(**OTHERS, pronoun="she"), 1, True),
-    "with an inserted word": (" ".join(QUESTION.split()[:18]).replace("them", "them all"), 1, False),
+    "with an inserted word": (
+        " ".join(QUESTION.split()[:18]).replace("them", "them all"), 1, False
+    ),
     "renamed consistently": (DEBTS.format("Di", "Ed", "Ed", "Flo", "Flo", "Di"), 3, True),
     "a short item": ("why is the evening sky so red", 4, False),
     "without spaces": ("小明有五个苹果,他给了小红两个,请问他还剩几个苹果", 7, False),
@@ -52,7 +54,9 @@ def leaks(table, documents):
     passages = {name: case[0] for name, case in LEAKS.items()} | CLEAN
     names = dict(enumerate(passages, start=100))
     texts = {n: f"{prose(n, 5000)} {passages[name]} {prose(0, 9)}" for n, name in names.items()}
-    found = find_leaks(documents(awkward_texts() | texts), table(ITEMS, "item_id long, text string"))
+    found = find_leaks(
+        documents(awkward_texts() | texts), table(ITEMS, "item_id long, text string")
+    )
     return [(names.get(row.doc_id), row) for row in found.collect()]
 
 

@@ -96,7 +96,9 @@ def test_stored_trie_finds_exactly_its_prefixes(stored, asked):
 
 def test_quantised_probabilities_stay_close():
     quantiser, probabilities = Quantiser(10), np.logspace(-8, 0, 1000)
-    np.testing.assert_allclose(quantiser.decode(quantiser.encode(probabilities)), probabilities, 0.09)
+    np.testing.assert_allclose(
+        quantiser.decode(quantiser.encode(probabilities)), probabilities, 0.09
+    )
     assert quantiser.decode(np.array([Quantiser.ONE, Quantiser.ZERO])).tolist() == [1, 0]
 
 
@@ -175,7 +177,9 @@ def test_packing_a_histogram_equals_packing_item_by_item(items):
         rooms.append((rooms.pop(rooms.index(tightest)) if tightest else 20) - size)
     plan = best_fit_decreasing(stock, 20)
     assert [bins.room for bins in plan for _ in range(bins.count)] == sorted(rooms)
-    packed = [size for b in pack_stock(stock, 20) for size, n in b.items for _ in range(n * b.count)]
+    packed = [
+        size for b in pack_stock(stock, 20) for size, n in b.items for _ in range(n * b.count)
+    ]
     assert sorted(packed) == sorted(items)
 
 
@@ -215,4 +219,6 @@ def test_scoring_and_training_average_the_same_subword_rows(batch):
     values = np.random.default_rng(0).normal(size=1001)
     together = Features.of(pa.array(batch, pa.string()), 1000).averages(values)
     alone = [Features.of(pa.array([text]), 1000).bag(0) for text in batch]
-    np.testing.assert_allclose(together, [shares @ values[rows] for rows, shares in alone], atol=1e-6)
+    np.testing.assert_allclose(
+        together, [shares @ values[rows] for rows, shares in alone], atol=1e-6
+    )

@@ -27,7 +27,9 @@ def run_on(spark, table, tmp_path, folder):
     def run(rows):
         docs = table(rows, SCHEMA).withColumns(dict.fromkeys(["kept", "row", "a.b"], F.lit(0)))
         docs.write.parquet(f"{tmp_path}/documents.parquet")
-        table([(1, ITEM)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+        table(
+            [(1, ITEM)], "item_id long, text string"
+        ).write.parquet(f"{tmp_path}/benchmark.parquet")
         return docs, corpus_pipeline.run(spark, str(tmp_path), folder).collect()
 
     return run
