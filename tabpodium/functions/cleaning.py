@@ -51,7 +51,8 @@ def saturated(field: T.StructField, data_type: str) -> str:
     exact = f"try_cast({column} AS {data_type})"
     if data_type not in _INTEGER_BITS or data_type == field.dataType.simpleString():
         return exact
-    number, limit = f"nanvl(try_cast({column} AS double), NULL)", 2 ** (_INTEGER_BITS[data_type] - 1)
+    number = f"nanvl(try_cast({column} AS double), NULL)"
+    limit = 2 ** (_INTEGER_BITS[data_type] - 1)
     extreme = f"CASE WHEN {number} > 0 THEN {limit - 1} WHEN {number} < 0 THEN {-limit} END"
     return f"coalesce({exact}, try_cast({number} AS {data_type}), CAST({extreme} AS {data_type}))"
 

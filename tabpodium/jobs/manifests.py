@@ -115,7 +115,9 @@ def manifest_run_reports(
     output: str | None = None,
 ) -> DataFrame:
     """Run the classifiers of a settings file on chosen inputs, and report from the stored run."""
-    run = train_from_csv(spark, settings_path, csv_folder, output, inputs=inputs, treat_skew=treat_skew)
+    run = train_from_csv(
+        spark, settings_path, csv_folder, output, inputs=inputs, treat_skew=treat_skew
+    )
     return run_reports(spark, run.folder)
 
 

@@ -139,7 +139,9 @@ class TabledLinearModel:
         for first in range(0, self.classes, step):
             part = self.parameters.where(F.col("label").between(first, first + step - 1))
             rows = rows.withColumn("_before", F.struct(*_VERDICT)).drop(*_VERDICT)
-            rows = checkpointed(_best_so_far(LinearModel.from_table(part, self.softmax).judge(rows)))
+            rows = checkpointed(
+                _best_so_far(LinearModel.from_table(part, self.softmax).judge(rows))
+            )
         return _with_certainty(rows, self.softmax)
 
     def explain(self, features: Sequence[str]) -> DataFrame:
@@ -154,7 +156,9 @@ class TabledLinearModel:
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Store the parameters as a table, with a document that describes them."""
-        self.parameters.select("label", "intercept", "weights").write.parquet(f"{folder}/parameters")
+        self.parameters.select(
+            "label", "intercept", "weights"
+        ).write.parquet(f"{folder}/parameters")
         fields = {"classes": self.classes, "width": self.width, "softmax": self.softmax}
         document = {"kind": type(self).__name__, "fields": fields}
         files.publish_document(spark, f"{folder}/model.json", document)
@@ -176,7 +180,9 @@ def linear_findings(
 
 def _with_certainty(judged: DataFrame, softmax: bool) -> DataFrame:
     certainty = "1 / _odds AS probability" if softmax else "_best AS margin"
-    return judged.selectExpr(f"* EXCEPT ({', '.join(_VERDICT)})", "_winner AS prediction", certainty)
+    return judged.selectExpr(
+        f"* EXCEPT ({', '.join(_VERDICT)})", "_winner AS prediction", certainty
+    )
 
 
 def _best_so_far(rows: DataFrame) -> DataFrame:

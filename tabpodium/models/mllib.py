@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tabpodium.concurrency import map_concurrently
 from tabpodium.functions.vectors import for_mllib, most_categories, vector_values
-from tabpodium.models.base import Finding, Model, Params, Trainer
+from tabpodium.models.base import Finding, Folds, Model, Params, Trainer
 from tabpodium.models.ensembles import RandomForestClassifier
 from tabpodium.models.linear import linear_findings
 from tabpodium.sources import files
@@ -113,7 +113,7 @@ class TreeGrower(MLlibTrainer):
         return {"seed": self.seed}
 
     def training_rows(self, without: int | None = None) -> DataFrame:
-        """With fewer rows than categories MLlib cannot bin them, so their ranks count as numbers."""
+        """MLlib cannot bin more categories than rows, so then their ranks count as numbers."""
         rows = self.folds.training(without).select("label", "features")
         if most_categories(rows) > self.folds.training_size(without):
             return rows.withMetadata("features", {"ml_attr": {"num_attrs": self.folds.width}})

@@ -117,7 +117,7 @@ class Vocabulary:
 
     @contextmanager
     def narrowed_to(self, rows: DataFrame) -> Iterator[Vocabulary]:
-        """A vocabulary that encodes just these rows while the block runs, and leaves nothing behind.
+        """A vocabulary for just these rows, valid while the block runs. It leaves nothing behind.
 
         For up to a thousand distinct values only their pages of the stored entries are read, so a
         small batch costs the same however large the training table was.

@@ -27,9 +27,9 @@ def upsert_training_table(
 ) -> DataFrame:
     """Merge the feeds into the table in ``folder``, which starts as a copy of ``initial``.
 
-    A merge writes only the rows that it inserts or updates, as a new version. Until that is complete
-    readers see the version before, and a merge that was stopped can simply be run again. The result
-    is the whole table with what this merge did to each row as ``merge_status``.
+    A merge writes only the rows that it inserts or updates, as a new version. Until that is
+    complete readers see the version before, and a merge that was stopped can simply be run again.
+    The result is the whole table with what this merge did to each row as ``merge_status``.
     """
     table = VersionedTable(initial.sparkSession, folder, partial(_newest_rows, feeds.key))
     table.replace(initial.withColumns({"merge_status": F.lit("kept"), "_merge": F.lit(0)}), 0)

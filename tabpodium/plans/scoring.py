@@ -82,7 +82,8 @@ class Scorer:
 
     def score_prepared(self, rows: DataFrame) -> DataFrame:
         """The model's output for prepared rows, with the ``predicted`` class as text."""
-        return self.preparation.with_class_text(self.model.transform(rows), "prediction", "predicted")
+        scored = self.model.transform(rows)
+        return self.preparation.with_class_text(scored, "prediction", "predicted")
 
 
 def fit_naive_bayes(table: DataFrame, recipe: Recipe, smoothing: float, folder: str) -> Scorer:

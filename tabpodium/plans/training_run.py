@@ -246,7 +246,7 @@ class TrainingRun:
         self._models[f"{self.folder}/{path}"] = tuned.model
         log.info("%s with %s: test accuracy %s", classifier.name, tuned.params, scores.result)
         # A model that is a table explains itself when asked, and has no findings in its result.
-        findings = [finding._asdict() for finding in findings] if isinstance(findings, list) else None
+        findings = [one._asdict() for one in findings] if isinstance(findings, list) else None
         return {
             "accuracy": scores.accuracy,
             "weighted_f1": scores.weighted_f1,

@@ -130,7 +130,7 @@ def _laid_out(rows: DataFrame, partitions: int) -> DataFrame:
     """Even partitions in an order that depends only on the rows, not on how their files are read.
 
     Training passes over the rows hundreds of times and each pass waits for its largest
-    partition. Seeded sampling inside MLlib repeats itself only if the partitions and their order do.
+    partition. Seeded sampling inside MLlib repeats itself only if the layout does.
     """
     ordered = rows.repartition(partitions, DRAW).sortWithinPartitions("fold", DRAW)
     return ordered.select("label", "features", "fold")

@@ -91,7 +91,9 @@ def _as_news(feed: DataFrame, kind: str) -> DataFrame:
 def _state_changes(news: DataFrame) -> DataFrame:
     """For each subject that changes, its old record and label with sign -1 and its new with +1."""
 
-    def revise(_: tuple, parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    def revise(
+        _: tuple, parts: Iterator[pd.DataFrame], state: GroupState
+    ) -> Iterator[pd.DataFrame]:
         stored = state.get if state.exists else (_OLDEST_VERSION, None) * 2
         before = {"record": stored[:2], "label": stored[2:]}
         after = dict(before)
@@ -101,7 +103,8 @@ def _state_changes(news: DataFrame) -> DataFrame:
                     after[kind] = (version, content)
         if after != before:
             state.update((*after["record"], *after["label"]))
-            sides = [(s, own["record"][1], own["label"][1]) for s, own in ((-1, before), (1, after))]
+            signed = (-1, before), (1, after)
+            sides = [(sign, own["record"][1], own["label"][1]) for sign, own in signed]
             if counted := [side for side in sides if side[1] is not None]:
                 yield pd.DataFrame(counted, columns=["sign", "record", "label"])
 

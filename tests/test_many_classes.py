@@ -11,7 +11,9 @@ from tabpodium.sources.tables import read_table
 from tests.sample_tables import VOYAGE_SCHEMA, voyages, write_altered_tables
 from tests.support import rows_of, run_sql
 
-TICKET_SETTINGS = json.dumps({"target_column": "ticket", "algorithm_list": [{"name": "NaiveBayes"}]})
+TICKET_SETTINGS = json.dumps(
+    {"target_column": "ticket", "algorithm_list": [{"name": "NaiveBayes"}]}
+)
 
 
 @pytest.fixture(scope="module")

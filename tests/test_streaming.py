@@ -195,7 +195,9 @@ def test_corrections_alone_release_a_new_model(spark, table, arrive, folder):
 
 
 @pytest.mark.parametrize("pushed_keys", [0, 1000])
-def test_scoring_batches_leaves_nothing_behind(spark, table, arrive, folder, monkeypatch, pushed_keys):
+def test_scoring_batches_leaves_nothing_behind(
+    spark, table, arrive, folder, monkeypatch, pushed_keys
+):
     for limit in ("LISTED_CATEGORIES", "BROADCAST_ENTRIES"):
         monkeypatch.setattr(vocabulary, limit, 0)
     monkeypatch.setattr(lookup_table, "PUSHED_KEYS", pushed_keys)
