@@ -34,7 +34,12 @@ def map_partitions(
 ) -> DataFrame:
     """Stream the batches of each partition through ``work``."""
     as_batch = _batch_maker(rows.sparkSession, schema)
-    return rows.mapInArrow(lambda batches: map(as_batch, work(batches)), schema)
+
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from map(as_batch, work(batches))
+        _release_free_memory()
+
+    return rows.mapInArrow(task, schema)
 
 
 def map_texts(
@@ -77,7 +82,9 @@ def text_function(work: Callable[[pa.Array], pa.Array], result_type: str) -> Cal
     """A column function that applies ``work`` to a few megabytes of strings at a time."""
 
     def in_bounded_batches(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([work(texts[part]) for part in _bounded(texts)])
+        results = pa.concat_arrays([work(texts[part]) for part in _bounded(texts)])
+        _release_free_memory()
+        return results
 
     ship_library(SparkSession.active())
     return F.arrow_udf(in_bounded_batches, result_type)
@@ -103,6 +110,12 @@ def task_count(spark: SparkSession, amount: float, per_task: int) -> int:
     return max(int(amount // per_task) + 1, spark.sparkContext.defaultParallelism)
 
 
+def _release_free_memory() -> None:
+    """Spark reuses its workers, which would otherwise keep the peak of every step that they ran."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def _bounded(texts: pa.Array) -> Iterator[slice]:
     return even_slices(pc.binary_length(texts).to_numpy(), TEXT_BYTES_AT_ONCE)
 

@@ -14,6 +14,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 import tokenizers
 
@@ -21,7 +22,11 @@ from tabpodium.llm.kernels.ragged import bytes_array, flat_bytes, offsets_of
 from tabpodium.llm.kernels.words import SPACE, is_blank
 
 _REMEMBERED_PRE_TOKENS = 750_000
+_LONGEST_REMEMBERED = 48
 _ENCODED_AT_ONCE = 4096
+_NOTHING = pa.record_batch(
+    {"pre_token": pa.array([], pa.large_string()), "ids": pa.array([], pa.large_binary())}
+)
 # The white space beyond ASCII, and the block that SentencePiece writes for a space.
 _WIDE_BLANKS = [chr(code).encode() for code in range(0x80, 0x3001) if chr(code).isspace()]
 _WIDE_BLANKS.append("▁".encode())
@@ -37,7 +42,7 @@ class Tokenizer(ABC):
 
     def __init__(self, content: bytes, suffix: str) -> None:
         self._file = content, suffix
-        self._remembered: dict[str, bytes] = {}
+        self._remembered = _NOTHING
 
     def __reduce__(self) -> tuple:
         return _from_content, self._file
@@ -67,20 +72,30 @@ class Tokenizer(ABC):
     def token_ids(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and the offsets that deal them to the texts.
 
-        A worker remembers the ids of a bounded number of pre-tokens from one batch to the next.
+        A worker remembers the ids of a bounded number of short pre-tokens between batches.
         """
         pre_tokens, offsets = self.split(texts)
-        if len(self._remembered) > _REMEMBERED_PRE_TOKENS:
-            self._remembered.clear()
-        distinct = pre_tokens.dictionary.to_numpy(zero_copy_only=False)
-        packed = np.array(list(map(self._remembered.get, distinct)), object)
-        unseen = np.flatnonzero(np.equal(packed, None))
-        for part in np.array_split(unseen, len(unseen) // _ENCODED_AT_ONCE + 1):
-            for place, ids in zip(part.tolist(), self._encode_pre_tokens(distinct[part].tolist())):
-                packed[place] = self._remembered[distinct[place]] = array("I", ids).tobytes()
-        data, bounds = flat_bytes(pa.array(packed, pa.large_binary()).take(pre_tokens.indices))
+        packed = self._packed_ids(pre_tokens.dictionary)
+        data, bounds = flat_bytes(packed.take(pre_tokens.indices))
         return data.view(np.uint32), bounds[offsets] // 4
 
+    def _packed_ids(self, distinct: pa.Array) -> pa.Array:
+        """The ids of each pre-token as one binary. Only those not remembered are encoded."""
+        known = self._remembered if len(self._remembered) < _REMEMBERED_PRE_TOKENS else _NOTHING
+        places = pc.index_in(known["pre_token"], distinct)
+        found, places = known["ids"].filter(places.is_valid()), places.drop_null().to_numpy()
+        unseen = np.delete(np.arange(len(distinct)), places)
+        spellings, ids, bounds = distinct.take(unseen), array("I"), [0]
+        for first in range(0, len(unseen), _ENCODED_AT_ONCE):
+            for own in self._encode_pre_tokens(spellings.slice(first, _ENCODED_AT_ONCE).tolist()):
+                ids.extend(own)
+                bounds.append(4 * len(ids))
+        encoded = bytes_array(np.array(ids, np.uint32).view(np.uint8), bounds)
+        short = pc.less_equal(pc.binary_length(spellings), _LONGEST_REMEMBERED)
+        learnt = pa.record_batch([spellings, encoded], _NOTHING.schema).filter(short)
+        self._remembered = pa.concat_batches([known, learnt])
+        return pa.concat_arrays([found, encoded]).take(np.argsort(np.append(places, unseen)))
+
     @abstractmethod
     def encode_texts(self, texts: list[str]) -> list[list[int]]:
         """The library's own ids, without special tokens, truncation or padding."""
