@@ -3,8 +3,9 @@
 Items and documents are read twice: literally, and as templates with typed placeholders. Windows of
 both readings are hashed and joined. Matches that keep the same distance between the item and the
 document form an alignment, and an alignment counts only if its slots are consistent: what is one
-name or number in the item must be one in the document, and the other way round. Neighbouring
-alignments are merged into passages, and a passage that is long enough is a leak.
+name or number in the item must be one in the document, and the other way round, but for values
+that are equal by chance. Neighbouring alignments are merged into passages, and a passage that is
+long enough is a leak.
 
 A Bloom filter of fixed size drops nearly all clean windows where the text is read, so the join
 shuffles little however large the benchmark is. Items that share a window are represented by the
@@ -43,6 +44,7 @@ def find_leaks(
     min_tokens: int = 13,
     shortest_item: int = 6,
     min_consistency: float = 0.8,
+    coincidences: int = 1,
 ) -> DataFrame:
     """For each leaked passage: ``doc_id``, ``start``, ``end``, ``item_id``, ``reparameterised``.
 
@@ -50,6 +52,7 @@ def find_leaks(
     ``min_tokens`` tokens or a whole item; ``start`` and ``end`` count tokens. ``item_id`` is the
     item with the longest alignment there, the smallest on a tie. An alignment's consistency is the
     number of distinct slot values on its poorer side over the number of distinct pairs of values.
+    That side is credited with so many ``coincidences``, as in "3 km in 3 hours".
 
     Items that are null or have fewer than ``shortest_item`` tokens cannot be told from chance and
     match nothing; repeated items count once. Documents without an id are left out, and rows that
@@ -71,7 +74,7 @@ def find_leaks(
         partial(_windows, widths, partial(_passes_filter, sieve)),
         f"doc_id long, {_WINDOW_COLUMNS}",
     )
-    alignments = _alignments(candidates.join(wanted, "hash"))
+    alignments = _alignments(candidates.join(wanted, "hash"), coincidences)
     passages = merged_spans(
         alignments.where(F.col("consistency") >= min_consistency),
         _LONGEST_INSERTION,
@@ -162,7 +165,7 @@ def _passes_filter(
     return reduce(np.bitwise_and, (words >> (hashes >> at & 63) for at in _FILTER_PROBES)) & 1 == 1
 
 
-def _alignments(matches: DataFrame) -> DataFrame:
+def _alignments(matches: DataFrame, coincidences: int) -> DataFrame:
     """Group the matches of a document and an item by their distance, and judge their slots."""
     pairs = F.array_distinct(F.flatten(F.collect_set(F.arrays_zip("item_slots", "slots"))))
     distance, is_literal = F.col("place") - F.col("item_place"), F.size("slots") == 0
@@ -179,6 +182,6 @@ def _alignments(matches: DataFrame) -> DataFrame:
         "start",
         "end",
         "item_size",
-        f"coalesce(try_divide({values}, size(pairs)), 1) AS consistency",
+        f"coalesce(try_divide({values} + {coincidences}, size(pairs)), 1) AS consistency",
         "exists(pairs, pair -> pair.item_slots != pair.slots) AS reparameterised",
     )

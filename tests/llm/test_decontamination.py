@@ -13,6 +13,8 @@ VALUES = {"a": "John", "b": "Mary", "x": 12, "y": 5, "z": 3, "unit": "km", "pron
 OTHERS = {"a": "Ana Lima", "b": "Wei", "x": "1,200", "y": "forty", "z": 2.5, "unit": "miles"}
 QUESTION = SHARING.format(**VALUES)
 DEBTS = "{} owes {} money, {} owes {} money, and {} owes {} money, so who should pay first?"
+SPEED = "A train covers {} km in {} hours without any stop on the way. What is its average speed?"
+AREA = "A garden is {} m long and {} m wide, with a fence all around it. What is the area inside?"
 STOCK_PHRASE = "which of the following statements is true about"
 ITEMS = [
     (1, QUESTION),
@@ -24,6 +26,8 @@ ITEMS = [
     (6, None),
     (7, "小明有五个苹果，他给了小红两个，请问他还剩几个苹果？"),
     (8, " ".join(f"{n} kg" for n in range(10))),
+    (9, SPEED.format(60, 2)),
+    (10, AREA.format(4, 4)),
     *((n, f"{STOCK_PHRASE} {prose(n, 20, 'bb')}") for n in range(100, 150)),
 ]
 LEAKS = {
@@ -36,6 +40,8 @@ LEAKS = {
         " ".join(QUESTION.split()[:18]).replace("them", "them all"), 1, False
     ),
     "renamed consistently": (DEBTS.format("Di", "Ed", "Ed", "Flo", "Flo", "Di"), 3, True),
+    "with two numbers that are equal by chance": (SPEED.format(3, 3), 9, True),
+    "without the item's chance equality": (AREA.format(9, 7), 10, True),
     "a short item": ("why is the evening sky so red", 4, False),
     "without spaces": ("小明有五个苹果,他给了小红两个,请问他还剩几个苹果", 7, False),
     "after a stock phrase": (ITEMS[-1][1], 149, False),
