@@ -25,6 +25,8 @@ from tabpodium.sources.files import fresh_name, publish_file, shared_folder
 Columns = Sequence[Any]
 
 TEXT_BYTES_AT_ONCE = 4 << 20
+# A shuffle has a block for every pair of tasks, so beyond this many each task takes more groups.
+MOST_TASKS = 100_000
 
 _equipped: WeakSet[SparkContext] = WeakSet()
 
@@ -60,8 +62,11 @@ def map_groups(
 ) -> DataFrame:
     """Apply ``work`` to all rows of each key. The caller has made ``groups`` of bounded size."""
     as_batch = _batch_maker(rows.sparkSession, schema)
-    grouped = rows.repartition(groups, key).groupBy(key)
-    return grouped.applyInArrow(lambda group: pa.table(as_batch(work(group))), schema)
+
+    def on_group(group: pa.Table) -> pa.Table:
+        return pa.table(as_batch(work(group.drop_columns("task"))))
+
+    return dealt_to_tasks(rows, key, groups).groupBy("task", key).applyInArrow(on_group, schema)
 
 
 def map_group_pairs(
@@ -74,8 +79,24 @@ def map_group_pairs(
 ) -> DataFrame:
     """Like ``map_groups``, for the rows that two tables have under each key."""
     as_batch = _batch_maker(left.sparkSession, schema)
-    first, second = (side.repartition(groups, key).groupBy(key) for side in (left, right))
-    return first.cogroup(second).applyInArrow(lambda a, b: pa.table(as_batch(work(a, b))), schema)
+
+    def on_pair(one: pa.Table, other: pa.Table) -> pa.Table:
+        return pa.table(as_batch(work(one.drop_columns("task"), other.drop_columns("task"))))
+
+    left, right = (dealt_to_tasks(side, key, groups).groupBy("task", key) for side in (left, right))
+    return left.cogroup(right).applyInArrow(on_pair, schema)
+
+
+def dealt_to_tasks(rows: DataFrame, key: str, groups: int) -> DataFrame:
+    """Shuffle about so many ``groups`` evenly, and add the number of each row's ``task``.
+
+    The keys from 0 up to ``groups`` go to the tasks in turn: hashing them would leave a third of
+    the tasks idle and give others five groups. Any other key does go by its hash.
+    """
+    tasks = min(groups, MOST_TASKS)
+    turn = F.when(F.col(key).between(0, groups - 1), F.col(key)).otherwise(F.xxhash64(key))
+    numbered = rows.withColumn("task", F.pmod(turn, F.lit(tasks)).cast("int"))
+    return numbered.repartitionById(tasks, "task")
 
 
 def text_function(work: Callable[[pa.Array], pa.Array], result_type: str) -> Callable[..., Column]:

@@ -26,7 +26,14 @@ from pyspark.sql import functions as F
 from tabpodium.llm.dataflow.documents import one_row_per_id, text_bytes, texts_of
 from tabpodium.llm.dataflow.grouping import merged_spans
 from tabpodium.llm.dataflow.storage import settled
-from tabpodium.llm.dataflow.tasks import Columns, map_groups, map_partitions, map_texts, task_count
+from tabpodium.llm.dataflow.tasks import (
+    Columns,
+    dealt_to_tasks,
+    map_groups,
+    map_partitions,
+    map_texts,
+    task_count,
+)
 from tabpodium.llm.kernels import varints
 from tabpodium.llm.kernels.fm_index import FMIndex
 from tabpodium.llm.kernels.hashing import bucket_of, hash_windows, window_starts
@@ -62,7 +69,7 @@ def repeated_spans(docs: DataFrame, window: int = 13, shard_words: int = 500_000
         "shard long, streamed boolean, doc_id long, start long, text string",
     )
     spans = map_partitions(
-        segments.repartition(shards, "shard").sortWithinPartitions("shard", "streamed"),
+        dealt_to_tasks(segments, "shard", shards).sortWithinPartitions("shard", "streamed"),
         partial(_search_shards, window),
         "doc_id long, start long, end long",
     )
