@@ -3,17 +3,17 @@
 from __future__ import annotations
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabpodium.llm.dataflow.documents import texts_of
+from tabpodium.llm.dataflow.documents import whole_text
 from tabpodium.llm.dataflow.grouping import with_group_totals
 from tabpodium.sources.tables import small_table
 
 
 def labelled_sample(
     docs: DataFrame,
-    labels: DataFrame,
+    labels: DataFrame | Column,
     max_documents: int,
     max_bytes: int,
     seed: int,
@@ -21,14 +21,20 @@ def labelled_sample(
 ) -> tuple[pa.Array, list]:
     """At most ``max_documents`` whole texts of ``max_bytes`` in all, and the label of each.
 
-    ``labels`` has the columns ``doc_id`` and ``label``. Documents are drawn in the order of a
-    seeded hash, so the sample does not depend on partitioning; one that would exceed the bytes is
-    passed over. ``balanced`` draws about equally many of each label. Only ids and sizes are
-    shuffled. Rows without an id or a label are never drawn, and repeated rows count once.
+    ``labels`` is a column of ``docs``, or a table of ``doc_id`` and ``label``. Documents are drawn
+    in the order of a seeded hash, so the sample does not depend on partitioning; one that would
+    exceed the bytes is passed over. ``balanced`` draws about equally many of each label. Only ids
+    and sizes are shuffled. Rows without an id or a label are never drawn, and repeated rows count
+    once.
     """
-    texts = texts_of(docs).withColumn("key", F.xxhash64("doc_id", "text", F.lit(seed)))
-    sizes = texts.select("doc_id", "key", F.octet_length("text").alias("size"))
-    candidates = sizes.join(labels.dropna(), "doc_id").distinct()
+    doc_id, text = F.col("doc_id").cast("long").alias("doc_id"), whole_text().alias("text")
+    key = F.xxhash64(doc_id, text, F.lit(seed)).alias("key")
+    outline = doc_id, key, F.octet_length(text).alias("size")
+    if isinstance(labels, Column):
+        candidates = docs.select(*outline, labels.alias("label"))
+    else:
+        candidates = docs.select(*outline).join(labels.distinct(), "doc_id")
+    candidates = candidates.dropna(subset=["doc_id", "label"]).distinct()
     turn = F.shiftrightunsigned("key", 1).cast("double")
     if balanced:
         candidates = with_group_totals(candidates, ["label"], "key", peers=(F.sum, F.lit(1)))
@@ -38,6 +44,7 @@ def labelled_sample(
         if row["size"] <= max_bytes:
             max_bytes -= row["size"]
             drawn.append((row["key"], row["label"]))
-    keys = small_table(docs.sparkSession, {(key,) for key, _ in drawn}, "key long")
-    found = dict(texts.join(F.broadcast(keys), "key").select("key", "text").distinct().collect())
-    return pa.array([found[key] for key, _ in drawn], pa.string()), [label for _, label in drawn]
+    keys = small_table(docs.sparkSession, {(chosen,) for chosen, _ in drawn}, "key long")
+    found = dict(docs.select(key, text).join(F.broadcast(keys), "key").distinct().collect())
+    texts = pa.array([found[chosen] for chosen, _ in drawn], pa.string())
+    return texts, [label for _, label in drawn]

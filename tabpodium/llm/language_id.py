@@ -47,14 +47,12 @@ class LanguageIdentifier:
     ) -> LanguageIdentifier:
         """Learn from ``text`` and ``lang`` of at most ``max_documents`` rows and ``max_bytes``.
 
-        Rows without an id, a language or a letter teach nothing. ``filters`` is the number of
-        filters of each width; raise it and ``steps`` for more than a handful of languages.
+        Rows without an id, a language or a letter teach nothing, and rows that share an id each
+        teach their own language. ``filters`` is the number of filters of each width; raise it and
+        ``steps`` for more than a handful of languages.
         """
-        usable = docs.where(whole_text().rlike(_LETTER))
-        labels = docs.select("doc_id", F.col("lang").cast("string").alias("label"))
-        texts, names = labelled_sample(
-            usable, labels, max_documents, max_bytes, seed, balanced=True
-        )
+        usable, label = docs.where(whole_text().rlike(_LETTER)), F.col("lang").cast("string")
+        texts, names = labelled_sample(usable, label, max_documents, max_bytes, seed, balanced=True)
         languages, classes = np.unique(np.array(names, object), return_inverse=True)
         network = ByteNetwork(len(languages), widths, filters, window, seed)
         if names:

@@ -38,6 +38,13 @@ def test_languages_of_short_long_and_letterless_texts(labelled, documents):
     assert kept == texts.keys() - {-1, -2, -3}
 
 
+def test_rows_that_share_an_id_teach_only_their_own_language(table):
+    rows = [(7, prose(n, 60, language), language) for n, language in enumerate(LANGUAGES)]
+    docs = table(rows, "doc_id long, text string, lang string")
+    predicted = docs.select("lang", LanguageIdentifier.fit(docs, steps=200).predict()["lang_pred"])
+    assert all(language == guess for language, guess in predicted.collect())
+
+
 def test_a_sample_keeps_its_bounds_and_balances_labels(labelled):
     docs, labels = labelled.where("doc_id >= 0"), labelled.selectExpr("doc_id", "lang AS label")
     texts, names = labelled_sample(docs, labels, 30, 10**6, seed=0, balanced=True)
