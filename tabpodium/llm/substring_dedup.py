@@ -90,10 +90,14 @@ def remove_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
 
 
 def _routes(texts: DataFrame, window: int) -> DataFrame:
-    """For each window of a segment that an earlier document may have, one such source segment."""
+    """For each window of a segment that an earlier document may have, one such source segment.
+
+    What a parcel holds depends on which texts share a batch. The rows are sorted so that a task
+    which is repeated after a lost executor posts the very parcels of its first attempt.
+    """
     buckets = task_count(texts.sparkSession, text_bytes(texts), _TEXT_BYTES_PER_BUCKET)
     parcels = map_texts(
-        texts,
+        texts.sortWithinPartitions("doc_id"),
         partial(_post_windows, window, buckets),
         "bucket long, base_id long, hashes array<long>, holders binary, routes binary",
     )

@@ -4,6 +4,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tabpodium.llm import substring_dedup
 from tabpodium.llm.dataflow.components import connected_components
@@ -67,6 +68,13 @@ def test_no_source_is_visited_by_all_copies_of_a_window():
     assert np.bincount(routes[:, 2]).max() <= 256
 
 
+def test_a_repeated_task_finds_the_same_routes_in_any_order_of_rows(documents):
+    texts = documents(hot_texts(600)).checkpoint()
+    attempts = (texts.sortWithinPartitions(F.rand(seed)).checkpoint() for seed in (1, 2))
+    first, second = (rows_of(substring_dedup._routes(rows, 13)) for rows in attempts)
+    assert first == second
+
+
 def test_near_copies_are_grouped(documents):
     base = prose("base", 400)
     texts = TEXTS | {10**6 + n: f"{base} {prose(n, n % 6)}" for n in range(80)}
