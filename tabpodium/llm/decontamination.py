@@ -9,7 +9,8 @@ long enough is a leak.
 
 A Bloom filter of fixed size drops nearly all clean windows where the text is read, so the join
 shuffles little however large the benchmark is. Items that share a window are represented by the
-first of them, so a stock phrase does not pair every document with every item.
+first of them, so a stock phrase does not pair every document with every item. Only a passage whose
+slots do not fit that item is aligned with the others too, once for all documents that hold it.
 """
 
 from __future__ import annotations
@@ -58,14 +59,17 @@ def find_leaks(
     match nothing; repeated items count once. Documents without an id are left out, and rows that
     share an id count as one document with their greatest text.
     """
-    items = benchmark.select(F.col("item_id").cast("long"), whole_text().alias("text"))
+    first_id = F.min(F.col("item_id").cast("long")).alias("item_id")
+    items = benchmark.groupBy(whole_text().alias("text")).agg(first_id).select("item_id", "text")
     widths = range(min(shortest_item, window), window + 1)
-    wanted = map_texts(
+    item_windows = map_texts(
         items,
         partial(_windows, widths, partial(_fills_item, window)),
         f"item_id long, {_WINDOW_COLUMNS}",
+    ).selectExpr(
+        "hash", "item_id", "place AS item_place", "slots AS item_slots", "size AS item_size"
     )
-    wanted = settled(_representatives(wanted))
+    wanted = settled(_representatives(item_windows))
     widths_in_use = wanted.select(F.least("item_size", F.lit(window))).distinct()
     widths = [row[0] for row in widths_in_use.collect()]
     sieve = docs.sparkSession.sparkContext.broadcast(_bloom_filter(wanted))
@@ -74,15 +78,13 @@ def find_leaks(
         partial(_windows, widths, partial(_passes_filter, sieve)),
         f"doc_id long, {_WINDOW_COLUMNS}",
     )
-    alignments = _alignments(candidates.join(wanted, "hash"), coincidences)
-    passages = merged_spans(
-        alignments.where(F.col("consistency") >= min_consistency),
-        _LONGEST_INSERTION,
-        item_id=F.min_by("item_id", F.struct(F.col("start") - F.col("end"), "item_id")),
-        reparameterised=F.bool_or("reparameterised"),
-        needed=F.least(F.min("item_size"), F.lit(min_tokens)),
-    )
-    return passages.where("end - start >= needed").drop("needed")
+    align = partial(_alignments, min_consistency, coincidences)
+    alignments = settled(align(candidates.join(wanted, "hash")))
+    accepted, doubted = alignments.where("consistent"), alignments.where("NOT consistent")
+    accepted = accepted.drop("consistent", "windows")
+    if not doubted.isEmpty():
+        accepted = accepted.unionByName(settled(_realigned(doubted, item_windows, align)))
+    return _leaks(accepted, min_tokens)
 
 
 def summarise_leaks(docs: DataFrame, leaks: DataFrame) -> DataFrame:
@@ -136,16 +138,10 @@ def _fills_item(window: int, width: int, sizes: np.ndarray, hashes: np.ndarray)
 
 def _representatives(windows: DataFrame) -> DataFrame:
     """One row for each template window and way of repeating values in its slots."""
-    pattern = F.transform("slots", lambda value: F.array_position("slots", value))
-    first = F.min(F.struct("item_id", "place", "slots")).alias("first")
-    grouped = windows.groupBy("hash", pattern).agg(first, F.min("size").alias("item_size"))
-    return grouped.selectExpr(
-        "hash",
-        "first.item_id",
-        "first.place AS item_place",
-        "first.slots AS item_slots",
-        "item_size",
-    )
+    pattern = F.transform("item_slots", lambda value: F.array_position("item_slots", value))
+    first = F.min(F.struct("item_id", "item_place", "item_slots")).alias("first")
+    grouped = windows.groupBy("hash", pattern).agg(first, F.min("item_size").alias("item_size"))
+    return grouped.select("hash", "first.*", "item_size")
 
 
 def _bloom_filter(windows: DataFrame) -> np.ndarray:
@@ -165,23 +161,93 @@ def _passes_filter(
     return reduce(np.bitwise_and, (words >> (hashes >> at & 63) for at in _FILTER_PROBES)) & 1 == 1
 
 
-def _alignments(matches: DataFrame, coincidences: int) -> DataFrame:
-    """Group the matches of a document and an item by their distance, and judge their slots."""
+def _alignments(min_consistency: float, coincidences: int, matches: DataFrame) -> DataFrame:
+    """Group the matches of a document and an item by their distance, and judge their slots.
+
+    An alignment that is not ``consistent`` keeps the document's ``windows``, in their order.
+    """
     pairs = F.array_distinct(F.flatten(F.collect_set(F.arrays_zip("item_slots", "slots"))))
     distance, is_literal = F.col("place") - F.col("item_place"), F.size("slots") == 0
+    template_window = F.when(~is_literal, F.struct("place", "start", "end", "hash", "slots"))
     grouped = matches.groupBy("doc_id", "item_id", distance, is_literal).agg(
         F.min("start").alias("start"),
         F.max("end").alias("end"),
         F.min("item_size").alias("item_size"),
         pairs.alias("pairs"),
+        F.collect_list(template_window).alias("windows"),
     )
     values = "least(size(array_distinct(pairs.item_slots)), size(array_distinct(pairs.slots)))"
-    return grouped.selectExpr(
+    consistency = F.expr(f"coalesce(try_divide({values} + {coincidences}, size(pairs)), 1)")
+    consistent = consistency >= min_consistency
+    return grouped.select(
         "doc_id",
         "item_id",
         "start",
         "end",
         "item_size",
-        f"coalesce(try_divide({values} + {coincidences}, size(pairs)), 1) AS consistency",
-        "exists(pairs, pair -> pair.item_slots != pair.slots) AS reparameterised",
+        F.exists("pairs", lambda pair: pair.item_slots != pair.slots).alias("reparameterised"),
+        consistent.alias("consistent"),
+        F.when(~consistent, F.sort_array("windows")).alias("windows"),
+    )
+
+
+def _realigned(
+    doubted: DataFrame, item_windows: DataFrame, align: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """The spans of doubted alignments that are consistent with any item at all.
+
+    A passage's shape is its windows, placed from its own start and with each value replaced by the
+    place where it first occurs. Consistency depends on the shape alone, so each distinct shape is
+    aligned once, standing in for a document, however many documents fill it with their values.
+    """
+    shape = F.transform(
+        "windows",
+        lambda window: F.struct(
+            window.hash.alias("hash"),
+            (window.place - F.col("windows")[0].place).alias("place"),
+            (window.start - F.col("start")).alias("start"),
+            (window.end - F.col("start")).alias("end"),
+            F.transform(window.slots, lambda value: F.array_position("seen", value)).alias("slots"),
+        ),
+    )
+    holders = (
+        doubted.withColumn("seen", F.array_distinct(F.flatten("windows.slots")))
+        .select("doc_id", F.col("start").alias("origin"), shape.alias("shape"))
+        .withColumn("shape_id", F.xxhash64("shape"))
+    )
+    shapes = holders.select("shape_id", "shape").distinct()
+    matches = shapes.selectExpr("shape_id AS doc_id", "inline(shape)").join(item_windows, "hash")
+    spans = _passages(align(matches).where("consistent"), gap=0)
+    return holders.join(spans.withColumnRenamed("doc_id", "shape_id"), "shape_id").selectExpr(
+        "doc_id",
+        "item_id",
+        "origin + start AS start",
+        "origin + end AS end",
+        "item_size",
+        "true AS reparameterised",
+    )
+
+
+def _passages(alignments: DataFrame, gap: int) -> DataFrame:
+    """Merge neighbouring alignments, and name each passage after the item of its longest."""
+    return merged_spans(
+        alignments,
+        gap,
+        item_id=F.min_by("item_id", F.struct(F.col("start") - F.col("end"), "item_id")),
+        reparameterised=F.bool_or("reparameterised"),
+        item_size=F.min("item_size"),
+    )
+
+
+def _leaks(alignments: DataFrame, min_tokens: int) -> DataFrame:
+    """The passages that are long enough.
+
+    A quoted item also aligns with the other items of its template. It is not reparameterised,
+    because unchanged alignments cover all of it.
+    """
+    passages = _passages(alignments, _LONGEST_INSERTION)
+    passages = passages.where(f"end - start >= least(item_size, {min_tokens})")
+    quotes = merged_spans(alignments.where("NOT reparameterised")).withColumn("quoted", F.lit(True))
+    return passages.join(quotes, ["doc_id", "start", "end"], "left").selectExpr(
+        "doc_id", "start", "end", "item_id", "reparameterised AND quoted IS NULL AS reparameterised"
     )

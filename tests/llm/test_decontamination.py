@@ -15,6 +15,10 @@ QUESTION = SHARING.format(**VALUES)
 DEBTS = "{} owes {} money, {} owes {} money, and {} owes {} money, so who should pay first?"
 SPEED = "A train covers {} km in {} hours without any stop on the way. What is its average speed?"
 AREA = "A garden is {} m long and {} m wide, with a fence all around it. What is the area inside?"
+RELAY = (
+    "{} hands a parcel over to {}, who mails it on to {}, who leaves it with {}, "
+    "until it is fetched by {} and finally opened by {}"
+)
 STOCK_PHRASE = "which of the following statements is true about"
 ITEMS = [
     (1, QUESTION),
@@ -28,6 +32,8 @@ ITEMS = [
     (8, " ".join(f"{n} kg" for n in range(10))),
     (9, SPEED.format(60, 2)),
     (10, AREA.format(4, 4)),
+    (11, RELAY.format("Ann", "Bob", "Ann", "Bob", "Ann", "Bob")),
+    (12, RELAY.format("Ann", "Bob", "Cy", "Di", "Ed", "Flo")),
     *((n, f"{STOCK_PHRASE} {prose(n, 20, 'bb')}") for n in range(100, 150)),
 ]
 LEAKS = {
@@ -42,12 +48,17 @@ LEAKS = {
     "renamed consistently": (DEBTS.format("Di", "Ed", "Ed", "Flo", "Flo", "Di"), 3, True),
     "with two numbers that are equal by chance": (SPEED.format(3, 3), 9, True),
     "without the item's chance equality": (AREA.format(9, 7), 10, True),
+    "the first item of a template": (RELAY.format(*["Gus", "Hal"] * 3), 11, True),
+    "a later item of it": (RELAY.format("Gus", "Hal", "Ivy", "Jo", "Kim", "Lu"), 12, True),
+    "the same with other names": (RELAY.format("Lu", "Kim", "Jo", "Ivy", "Hal", "Gus"), 12, True),
+    "a later item verbatim": (RELAY.format("Ann", "Bob", "Cy", "Di", "Ed", "Flo"), 12, False),
     "a short item": ("why is the evening sky so red", 4, False),
     "without spaces": ("小明有五个苹果,他给了小红两个,请问他还剩几个苹果", 7, False),
     "after a stock phrase": (ITEMS[-1][1], 149, False),
 }
 CLEAN = {
     "renamed inconsistently": DEBTS.format("Di", "Ed", "Flo", "Gus", "Hal", "Ivy"),
+    "like no item of its template": RELAY.format("Gus", "Gus", "Hal", "Hal", "Ivy", "Ivy"),
     "twelve words of it": " ".join(QUESTION.split()[5:17]),
     "a stock phrase": STOCK_PHRASE,
     "a tiny item": "What is love?",
