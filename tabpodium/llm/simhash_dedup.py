@@ -3,9 +3,10 @@
 Equal fingerprints are merged first, so copies cost nothing. The distinct ones are sharded by the
 pigeonhole principle: cut into blocks, two fingerprints within the radius agree on all but that many
 blocks, so they meet in the shard of some choice of blocks. Each shard is a BK-tree that its own
-fingerprints search. A crowded shard is cut into several trees of bounded size, and each of those
-is handed to all the shard's slices. Trees thus reach just the queries that can match them, and
-never pass through the driver.
+fingerprints search. A crowded shard is cut into a few trees of bounded size, and each of those is
+handed to all the shard's slices. Trees thus reach just the queries that can match them, and never
+pass through the driver. A shard that would need more than a few trees is first sharded again, by
+blocks of the bits in which its members differ, so a large group is never searched as a whole.
 
 A task reduces the matches that it finds to at most one link per fingerprint before passing them on.
 """
@@ -13,7 +14,7 @@ A task reduces the matches that it finds to at most one link per fingerprint bef
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
 from itertools import combinations, pairwise
 
 import numpy as np
@@ -35,6 +36,7 @@ from tabpodium.llm.kernels.words import Words
 _SEED = 42
 _SHINGLES_AT_ONCE = 1 << 15
 _TYPICAL_SHARD = 128
+_MOST_TREES_PER_SHARD = 16
 
 
 def simhash_fingerprints(docs: DataFrame, shingle_words: int = 4) -> DataFrame:
@@ -66,7 +68,7 @@ def group_fingerprints(prints: DataFrame, radius: int = 4, tree_size: int = 2048
     if not 0 <= radius < 32:
         raise ValueError("the radius must lie between 0 and 31 bits")
     distinct = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("doc_id"))
-    cells = _search_cells(distinct, shard_masks(radius, prints.count()), tree_size)
+    cells = _search_cells(distinct, shard_masks(radius, prints.count()), radius, tree_size)
     links = map_partitions(
         cells.repartition("cell").sortWithinPartitions("cell"),
         lambda batches: map(partial(_spanning_links, radius), _whole_cells(batches)),
@@ -120,7 +122,7 @@ def _fingerprints(shingle_words: int, batch: pa.RecordBatch) -> Iterator[Columns
     yield batch["doc_id"], majority.view("<i8").ravel()
 
 
-def _search_cells(distinct: DataFrame, masks: list[int], tree_size: int) -> DataFrame:
+def _search_cells(distinct: DataFrame, masks: list[int], radius: int, tree_size: int) -> DataFrame:
     """Deal fingerprints to cells, each of which is one tree and one slice of queries."""
 
     def shard_under(mask: int) -> Column:
@@ -128,10 +130,7 @@ def _search_cells(distinct: DataFrame, masks: list[int], tree_size: int) -> Data
         return F.xxhash64(signed, F.col("fingerprint").bitwiseAND(signed))
 
     members = distinct.withColumn("shard", F.explode(F.array(*map(shard_under, masks))))
-    sizes = members.groupBy("shard").agg(F.ceil(F.count("*") / tree_size).alias("slices"))
-    crowded = settled(sizes.where("slices > 1"))
-    members = members.join(crowded, "shard", "left").fillna({"slices": 1})
-    sliced = members.selectExpr(
+    sliced = _bounded_shards(members, radius, tree_size).selectExpr(
         "*",
         "pmod(xxhash64(fingerprint), slices) AS own",
         "explode(sequence(0, slices - 1)) AS other",
@@ -145,6 +144,42 @@ def _search_cells(distinct: DataFrame, masks: list[int], tree_size: int) -> Data
     )
 
 
+def _bounded_shards(members: DataFrame, radius: int, tree_size: int) -> DataFrame:
+    """Split overfull shards until none is left, and give every member its shard's ``slices``.
+
+    The bits that vary within a shard are dealt to one more block than the radius, so two members
+    within the radius still agree on some block and meet again. Each split leaves fewer bits that
+    vary, so splitting ends.
+    """
+    slices = F.ceil(F.count("*") / tree_size).alias("slices")
+    varying = F.bit_or("fingerprint").bitwiseXOR(F.bit_and("fingerprint")).alias("varying")
+    overfull = (F.col("slices") > _MOST_TREES_PER_SHARD) & (F.bit_count("varying") > radius)
+    blocks = F.when(overfull, _dealt_bits(F.col("varying"), radius + 1)).alias("blocks")
+    bounded = []
+    while True:
+        sizes = members.groupBy("shard").agg(slices, varying)
+        crowded = settled(sizes.where("slices > 1").select("shard", "slices", blocks))
+        members = members.join(crowded, "shard", "left").fillna({"slices": 1})
+        bounded.append(members.where("blocks IS NULL").drop("blocks"))
+        if crowded.where("blocks IS NOT NULL").isEmpty():
+            return reduce(DataFrame.unionByName, bounded)
+        split = members.withColumn("block", F.explode("blocks"))
+        shard = F.expr("xxhash64(shard, block, fingerprint & block) AS shard")
+        members = settled(split.select("fingerprint", "doc_id", shard).hint("rebalance"))
+
+
+def _dealt_bits(bits: Column, hands: int) -> Column:
+    """An array of so many masks, to which the set bits are dealt in turn."""
+    singles = F.expr("transform(sequence(0, 63), place -> shiftleft(1L, place))")
+    present = F.filter(singles, lambda bit: bits.bitwiseAND(bit) != 0)
+
+    def mask(hand: Column) -> Column:
+        own = F.filter(present, lambda bit, turn: turn % hands == hand)
+        return F.aggregate(own, F.lit(0).cast("long"), lambda held, bit: held.bitwiseOR(bit))
+
+    return F.transform(F.sequence(F.lit(0), F.lit(hands - 1)), mask)
+
+
 def _whole_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Regroup batches that are sorted by cell so that no cell is cut in two."""
     waiting = None
