@@ -3,10 +3,12 @@
 Equal fingerprints are merged first, so copies cost nothing. The distinct ones are sharded by the
 pigeonhole principle: cut into blocks, two fingerprints within the radius agree on all but that many
 blocks, so they meet in the shard of some choice of blocks. Each shard is a BK-tree that its own
-fingerprints search. A crowded shard is cut into a few trees of bounded size, and each of those is
-handed to all the shard's slices. Trees thus reach just the queries that can match them, and never
-pass through the driver. A shard that would need more than a few trees is first sharded again, by
-blocks of the bits in which its members differ, so a large group is never searched as a whole.
+fingerprints search. Trees thus reach just the queries that can match them, and are never collected.
+
+A crowded shard is cut into trees of bounded size, which at first only their own members search.
+That already links most of a group of near copies, and members of one component need no further
+links to each other. So only those outside the shard's largest component then search all its trees.
+If these outsiders are many too, the shard is sharded again by the bits that vary within it.
 
 A task reduces the matches that it finds to at most one link per fingerprint before passing them on.
 """
@@ -36,7 +38,7 @@ from tabpodium.llm.kernels.words import Words
 _SEED = 42
 _SHINGLES_AT_ONCE = 1 << 15
 _TYPICAL_SHARD = 128
-_MOST_TREES_PER_SHARD = 16
+_MOST_COPIES_OF_A_TREE = 8
 
 
 def simhash_fingerprints(docs: DataFrame, shingle_words: int = 4) -> DataFrame:
@@ -68,15 +70,16 @@ def group_fingerprints(prints: DataFrame, radius: int = 4, tree_size: int = 2048
     if not 0 <= radius < 32:
         raise ValueError("the radius must lie between 0 and 31 bits")
     distinct = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("doc_id"))
-    cells = _search_cells(distinct, shard_masks(radius, prints.count()), radius, tree_size)
-    links = map_partitions(
-        cells.repartition("cell").sortWithinPartitions("cell"),
-        lambda batches: map(partial(_spanning_links, radius), _whole_cells(batches)),
-        "larger long, smaller long",
-    )
-    roots = connected_components(links).toDF("doc_id", "root")
+    members = _shard_members(distinct, shard_masks(radius, prints.count()))
+    sizes = members.groupBy("shard").agg(F.ceil(F.count("*") / tree_size).alias("trees"))
+    crowded = settled(sizes.where("trees > 1"))
+    roots = connected_components(_search(_own_cells(members, crowded), radius))
+    if not crowded.isEmpty():
+        crowds = _with_outsiders(members.join(crowded, "shard", "semi"), roots)
+        cells = _outsider_cells(_bounded_shards(crowds, radius, tree_size))
+        roots = connected_components(roots.union(_search(cells, radius)))
     return with_group_totals(
-        prints.join(roots, "doc_id", "left"),
+        prints.join(roots.toDF("doc_id", "root"), "doc_id", "left"),
         keys=["fingerprint"],
         spread_by="doc_id",
         component_id=(F.min, F.coalesce("root", "doc_id")),
@@ -122,50 +125,84 @@ def _fingerprints(shingle_words: int, batch: pa.RecordBatch) -> Iterator[Columns
     yield batch["doc_id"], majority.view("<i8").ravel()
 
 
-def _search_cells(distinct: DataFrame, masks: list[int], radius: int, tree_size: int) -> DataFrame:
-    """Deal fingerprints to cells, each of which is one tree and one slice of queries."""
+def _shard_members(distinct: DataFrame, masks: list[int]) -> DataFrame:
+    """Each fingerprint once for every mask, with its ``shard`` under that mask."""
 
     def shard_under(mask: int) -> Column:
         signed = F.lit(mask - (mask >> 63 << 64))
         return F.xxhash64(signed, F.col("fingerprint").bitwiseAND(signed))
 
-    members = distinct.withColumn("shard", F.explode(F.array(*map(shard_under, masks))))
-    sliced = _bounded_shards(members, radius, tree_size).selectExpr(
-        "*",
-        "pmod(xxhash64(fingerprint), slices) AS own",
-        "explode(sequence(0, slices - 1)) AS other",
-    )
-    return sliced.selectExpr(
-        "xxhash64(shard, least(own, other), greatest(own, other)) AS cell",
-        "own <= other AS in_tree",
-        "own >= other AS is_query",
+    return distinct.withColumn("shard", F.explode(F.array(*map(shard_under, masks))))
+
+
+def _own_cells(members: DataFrame, crowded: DataFrame) -> DataFrame:
+    """One cell for each tree, in which its own members are the queries."""
+    return members.join(crowded, "shard", "left").selectExpr(
+        "xxhash64(shard, pmod(xxhash64(shard, fingerprint), coalesce(trees, 1))) AS cell",
+        "true AS in_tree",
+        "true AS is_query",
         "fingerprint",
         "doc_id",
     )
 
 
+def _with_outsiders(members: DataFrame, roots: DataFrame) -> DataFrame:
+    """Mark as ``outsider`` each member that is not in the largest component of its shard."""
+    rooted = members.join(roots.toDF("doc_id", "root"), "doc_id", "left")
+    rooted = settled(rooted.withColumn("root", F.coalesce("root", "doc_id")))
+    sized = with_group_totals(rooted, ["shard", "root"], "doc_id", size=(F.sum, F.lit(1)))
+    sized = with_group_totals(sized, ["shard"], "doc_id", largest=(F.max, F.struct("size", "root")))
+    outsider = "root != largest.root AS outsider"
+    return settled(sized.selectExpr("shard", "fingerprint", "doc_id", outsider))
+
+
 def _bounded_shards(members: DataFrame, radius: int, tree_size: int) -> DataFrame:
-    """Split overfull shards until none is left, and give every member its shard's ``slices``.
+    """The members of shards with outsiders, and their shard's ``trees`` and ``slices`` of those.
 
-    The bits that vary within a shard are dealt to one more block than the radius, so two members
-    within the radius still agree on some block and meet again. Each split leaves fewer bits that
-    vary, so splitting ends.
+    A shard with too many slices is split. The bits that vary within it are dealt to one more block
+    than the radius, so two members within the radius still agree on some block and meet again.
+    Each split leaves fewer bits that vary, so splitting ends.
     """
-    slices = F.ceil(F.count("*") / tree_size).alias("slices")
+    trees = F.ceil(F.count("*") / tree_size).alias("trees")
+    slices = F.ceil(F.count_if("outsider") / tree_size).alias("slices")
     varying = F.bit_or("fingerprint").bitwiseXOR(F.bit_and("fingerprint")).alias("varying")
-    overfull = (F.col("slices") > _MOST_TREES_PER_SHARD) & (F.bit_count("varying") > radius)
+    overfull = (F.col("slices") > _MOST_COPIES_OF_A_TREE) & (F.bit_count("varying") > radius)
     blocks = F.when(overfull, _dealt_bits(F.col("varying"), radius + 1)).alias("blocks")
     bounded = []
     while True:
-        sizes = members.groupBy("shard").agg(slices, varying)
-        crowded = settled(sizes.where("slices > 1").select("shard", "slices", blocks))
-        members = members.join(crowded, "shard", "left").fillna({"slices": 1})
+        shards = members.groupBy("shard").agg(trees, slices, varying).where("slices > 0")
+        shards = settled(shards.select("shard", "trees", "slices", blocks))
+        members = members.join(shards, "shard")
         bounded.append(members.where("blocks IS NULL").drop("blocks"))
-        if crowded.where("blocks IS NOT NULL").isEmpty():
+        if shards.where("blocks IS NOT NULL").isEmpty():
             return reduce(DataFrame.unionByName, bounded)
         split = members.withColumn("block", F.explode("blocks"))
         shard = F.expr("xxhash64(shard, block, fingerprint & block) AS shard")
-        members = settled(split.select("fingerprint", "doc_id", shard).hint("rebalance"))
+        split = split.select(shard, "fingerprint", "doc_id", "outsider")
+        members = settled(split.hint("rebalance", "fingerprint"))
+
+
+def _outsider_cells(members: DataFrame) -> DataFrame:
+    """One cell for each tree of a shard and each slice of its outsiders."""
+    stored = members.selectExpr(
+        "*",
+        "pmod(xxhash64(fingerprint), trees) AS tree",
+        "explode(sequence(0, slices - 1)) AS slice",
+        "true AS in_tree",
+    )
+    asking = members.where("outsider").selectExpr(
+        "*",
+        "explode(sequence(0, trees - 1)) AS tree",
+        "pmod(xxhash64(fingerprint), slices) AS slice",
+        "false AS in_tree",
+    )
+    return stored.union(asking).selectExpr(
+        "xxhash64(shard, tree, slice) AS cell",
+        "in_tree",
+        "NOT in_tree AS is_query",
+        "fingerprint",
+        "doc_id",
+    )
 
 
 def _dealt_bits(bits: Column, hands: int) -> Column:
@@ -180,6 +217,15 @@ def _dealt_bits(bits: Column, hands: int) -> Column:
     return F.transform(F.sequence(F.lit(0), F.lit(hands - 1)), mask)
 
 
+def _search(cells: DataFrame, radius: int) -> DataFrame:
+    """Links that connect each cell's queries with their matches in the cell's tree."""
+    return map_partitions(
+        cells.repartition("cell").sortWithinPartitions("cell"),
+        lambda batches: map(partial(_spanning_links, radius), _whole_cells(batches)),
+        "larger long, smaller long",
+    )
+
+
 def _whole_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Regroup batches that are sorted by cell so that no cell is cut in two."""
     waiting = None

@@ -1,7 +1,6 @@
 """SimHash groups whose fingerprints crowd into one shard."""
 
 import random
-from collections import Counter
 
 import pytest
 
@@ -41,7 +40,19 @@ def test_splitting_a_crowd_loses_no_link(stored, radius, flips, places):
     assert {row.doc_id: row.component_id for row in groups} == expected
 
 
-def test_a_crowd_is_not_searched_as_a_whole(stored):
-    prints, masks = crowd(20, range(13, 64)), simhash_dedup.shard_masks(4, 900)
-    cells = simhash_dedup._search_cells(stored(prints), masks, 4, TREE_SIZE).collect()
-    assert max(Counter(row.doc_id for row in cells).values()) < len(prints) / TREE_SIZE / 5
+@pytest.mark.parametrize(
+    ("flips", "places", "tree_size"),
+    [(20, range(13, 64), TREE_SIZE), (4, range(50, 64), 16)],
+    ids=["strangers", "near copies"],
+)
+def test_a_crowd_is_not_searched_as_a_whole(stored, monkeypatch, flips, places, tree_size):
+    search, searched = simhash_dedup._search, []
+
+    def counting(cells, radius):
+        searched.append(cells.count())
+        return search(cells, radius)
+
+    monkeypatch.setattr(simhash_dedup, "_search", counting)
+    prints = crowd(flips, places)
+    simhash_dedup.group_fingerprints(stored(prints), 4, tree_size)
+    assert sum(searched) < 30 * len(set(prints.values()))
