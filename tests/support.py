@@ -1,13 +1,12 @@
 """Comparing results."""
 
 from contextlib import contextmanager
+from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
 
-from tests.sample_tables import TABLES
-
 
 def rows_of(frame):
     """The rows as tuples, in an order that does not depend on the plan."""
@@ -56,8 +55,9 @@ def session_settings(spark, settings):
 def run_sql(statement, data_dir):
     """The result of a DuckDB statement on the tables in a folder."""
     with duckdb.connect() as database:
-        for table in TABLES:
-            database.execute(f"CREATE VIEW {table} AS FROM '{data_dir}/{table}.parquet'")
+        for table in Path(data_dir).glob("*.parquet"):
+            files = table / "*.parquet" if table.is_dir() else table
+            database.execute(f"CREATE VIEW {table.stem} AS FROM '{files}'")
         return pa.table(database.sql(statement))
 
 
