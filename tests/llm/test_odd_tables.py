@@ -3,9 +3,10 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tabpodium.llm import queries
+from tabpodium.llm import queries, queries_sql
 from tests.llm import brute_force
 from tests.llm.samples import prose
+from tests.support import assert_matches_sql
 
 TEXT, OTHER = prose(1, 30), prose(2, 30, "bb")
 ROWS = [(1, TEXT, "aa"), (1, TEXT, "aa"), (2, "a", None), (2, TEXT, "aa"), (3, None, None)]
@@ -23,6 +24,11 @@ BY_ID = {
     queries.benchmark_leaks: ("contaminated", [False, False, False, True]),
     queries.near_copies: ("component_id", [1, 1, 3, 4]),
 }
+STATEMENTS = {
+    queries.exact_copies: queries_sql.EXACT_COPIES,
+    queries.deduplicated_lines: queries_sql.DEDUPLICATED_LINES,
+    queries.deduplicated_substrings: queries_sql.DEDUPLICATED_SUBSTRINGS,
+}
 
 
 def write_tables(table, folder, condition):
@@ -65,3 +71,10 @@ def test_every_id_is_one_document(spark, odd_folder, query):
     name, values = BY_ID[query]
     rows = query(spark, odd_folder).collect()
     assert sorted((row.doc_id, row[name]) for row in rows) == list(enumerate(values, start=1))
+
+
+@pytest.mark.parametrize("query", STATEMENTS)
+@pytest.mark.parametrize("source", ["small_tables", "odd_folder"])
+def test_a_query_equals_its_sql(spark, request, source, query):
+    data_dir = request.getfixturevalue(source)
+    assert_matches_sql(query(spark, data_dir), STATEMENTS[query], data_dir)
