@@ -5,7 +5,8 @@ both readings are hashed and joined. Matches that keep the same distance between
 document form an alignment, and an alignment counts only if its slots are consistent: what is one
 name or number in the item must be one in the document, and the other way round, but for values
 that are equal by chance. Neighbouring alignments are merged into passages, and a passage that is
-long enough is a leak.
+long enough is a leak. As any two tables of figures have the same template, a passage also needs
+fixed words: tokens that were matched as they stand and not through a placeholder.
 
 A Bloom filter of fixed size drops nearly all clean windows where the text is read, so the join
 shuffles little however large the benchmark is. Items that share a window are represented by the
@@ -28,11 +29,15 @@ from tabpodium.llm.dataflow.documents import one_row_per_id, texts_of, whole_tex
 from tabpodium.llm.dataflow.grouping import merged_spans
 from tabpodium.llm.dataflow.storage import settled
 from tabpodium.llm.dataflow.tasks import Columns, map_texts
-from tabpodium.llm.kernels.ragged import list_array, offsets_of
+from tabpodium.llm.kernels.ragged import list_array, offsets_of, run_sums
 from tabpodium.llm.kernels.templates import Reading, read_both_ways
 
 # ``place`` and ``size`` count symbols of the reading; ``start`` and ``end`` count tokens.
-_WINDOW_COLUMNS = "hash long, place long, start long, end long, size long, slots array<long>"
+# ``fixed`` tells which tokens are the window's fixed words; ``n_fixed`` counts those of its text.
+_WINDOW_COLUMNS = (
+    "hash long, place long, start long, end long, size long, slots array<long>, "
+    "fixed array<long>, n_fixed long"
+)
 _FILTER_ADDRESS_BITS = 20
 _FILTER_PROBES = (0, 6, 12)
 _LONGEST_INSERTION = 3
@@ -46,6 +51,7 @@ def find_leaks(
     shortest_item: int = 6,
     min_consistency: float = 0.8,
     coincidences: int = 1,
+    min_fixed_words: int = 3,
 ) -> DataFrame:
     """For each leaked passage: ``doc_id``, ``start``, ``end``, ``item_id``, ``reparameterised``.
 
@@ -55,6 +61,9 @@ def find_leaks(
     number of distinct slot values on its poorer side over the number of distinct pairs of values.
     That side is credited with so many ``coincidences``, as in "3 km in 3 hours".
 
+    A passage needs ``min_fixed_words`` fixed words, however they are spread over it, unless it is a
+    whole item that has fewer. An item that is all numbers, units and names only matches literally.
+
     Items that are null or have fewer than ``shortest_item`` tokens cannot be told from chance and
     match nothing; repeated items count once. Documents without an id are left out, and rows that
     share an id count as one document with their greatest text.
@@ -67,7 +76,12 @@ def find_leaks(
         partial(_windows, widths, partial(_fills_item, window)),
         f"item_id long, {_WINDOW_COLUMNS}",
     ).selectExpr(
-        "hash", "item_id", "place AS item_place", "slots AS item_slots", "size AS item_size"
+        "hash",
+        "item_id",
+        "place AS item_place",
+        "slots AS item_slots",
+        "size AS item_size",
+        "n_fixed AS item_fixed",
     )
     wanted = settled(_representatives(item_windows))
     widths_in_use = wanted.select(F.least("item_size", F.lit(window))).distinct()
@@ -84,7 +98,7 @@ def find_leaks(
     accepted = accepted.drop("consistent", "windows")
     if not doubted.isEmpty():
         accepted = accepted.unionByName(settled(_realigned(doubted, item_windows, align)))
-    return _leaks(accepted, min_tokens)
+    return _leaks(accepted, min_tokens, min_fixed_words)
 
 
 def summarise_leaks(docs: DataFrame, leaks: DataFrame) -> DataFrame:
@@ -109,7 +123,7 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 def _windows(widths: list[int], choose: Callable, batch: pa.RecordBatch) -> Iterator[Columns]:
     """The windows of both readings that ``choose(width, sizes of their texts, hashes)`` marks."""
     for reading in read_both_ways(batch["text"]):
-        sizes = np.diff(reading.offsets)
+        sizes, n_fixed = np.diff(reading.offsets), run_sums(reading.fillers == 0, reading.offsets)
         for width in widths:
             texts, starts, hashes = reading.windows(width)
             chosen = np.flatnonzero(choose(width, sizes[texts], hashes))
@@ -123,6 +137,8 @@ def _windows(widths: list[int], choose: Callable, batch: pa.RecordBatch) -> Iter
                 reading.tokens[starts + width] - reading.tokens[origin],
                 sizes[texts],
                 _slot_values(reading, starts, width),
+                _fixed_tokens(reading, starts, width, origin),
+                n_fixed[texts],
             )
 
 
@@ -131,6 +147,13 @@ def _slot_values(reading: Reading, starts: np.ndarray, width: int) -> pa.Array:
     return list_array(fillers[fillers != 0], offsets_of(np.count_nonzero(fillers, axis=1)))
 
 
+def _fixed_tokens(reading: Reading, starts: np.ndarray, width: int, origin: np.ndarray) -> pa.Array:
+    symbols = starts[:, None] + np.arange(width)
+    tokens = reading.tokens[symbols] - reading.tokens[origin, None]
+    fixed = reading.fillers[symbols] == 0
+    return list_array(tokens[fixed], offsets_of(np.count_nonzero(fixed, axis=1)))
+
+
 def _fills_item(window: int, width: int, sizes: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     """An item that is shorter than the window is matched whole."""
     return np.minimum(sizes, window) == width
@@ -140,8 +163,10 @@ def _representatives(windows: DataFrame) -> DataFrame:
     """One row for each template window and way of repeating values in its slots."""
     pattern = F.transform("item_slots", lambda value: F.array_position("item_slots", value))
     first = F.min(F.struct("item_id", "item_place", "item_slots")).alias("first")
-    grouped = windows.groupBy("hash", pattern).agg(first, F.min("item_size").alias("item_size"))
-    return grouped.select("hash", "first.*", "item_size")
+    grouped = windows.groupBy("hash", pattern).agg(
+        first, F.min("item_size").alias("item_size"), F.min("item_fixed").alias("item_fixed")
+    )
+    return grouped.select("hash", "first.*", "item_size", "item_fixed")
 
 
 def _bloom_filter(windows: DataFrame) -> np.ndarray:
@@ -164,27 +189,32 @@ def _passes_filter(
 def _alignments(min_consistency: float, coincidences: int, matches: DataFrame) -> DataFrame:
     """Group the matches of a document and an item by their distance, and judge their slots.
 
-    An alignment that is not ``consistent`` keeps the document's ``windows``, in their order.
+    An alignment that is not ``consistent`` keeps the document's ``windows``, in their order. One
+    without ``fixed`` words fits any table of figures, so it stands for no item.
     """
     pairs = F.array_distinct(F.flatten(F.collect_set(F.arrays_zip("item_slots", "slots"))))
     distance, is_literal = F.col("place") - F.col("item_place"), F.size("slots") == 0
-    template_window = F.when(~is_literal, F.struct("place", "start", "end", "hash", "slots"))
-    grouped = matches.groupBy("doc_id", "item_id", distance, is_literal).agg(
+    window = F.struct("place", "start", "end", "hash", "slots", "fixed")
+    grouped = matches.groupBy("doc_id", "item_id", distance, is_literal.alias("literal")).agg(
         F.min("start").alias("start"),
         F.max("end").alias("end"),
         F.min("item_size").alias("item_size"),
+        F.min("item_fixed").alias("item_fixed"),
+        F.array_distinct(F.flatten(F.collect_list("fixed"))).alias("fixed"),
         pairs.alias("pairs"),
-        F.collect_list(template_window).alias("windows"),
+        F.collect_list(F.when(~is_literal, window)).alias("windows"),
     )
     values = "least(size(array_distinct(pairs.item_slots)), size(array_distinct(pairs.slots)))"
     consistency = F.expr(f"coalesce(try_divide({values} + {coincidences}, size(pairs)), 1)")
     consistent = consistency >= min_consistency
+    worded = F.size("fixed") > 0
     return grouped.select(
         "doc_id",
-        "item_id",
         "start",
         "end",
-        "item_size",
+        "fixed",
+        "literal",
+        *(F.when(worded, F.col(c)).alias(c) for c in ("item_id", "item_size", "item_fixed")),
         F.exists("pairs", lambda pair: pair.item_slots != pair.slots).alias("reparameterised"),
         consistent.alias("consistent"),
         F.when(~consistent, F.sort_array("windows")).alias("windows"),
@@ -208,6 +238,7 @@ def _realigned(
             (window.start - F.col("start")).alias("start"),
             (window.end - F.col("start")).alias("end"),
             F.transform(window.slots, lambda value: F.array_position("seen", value)).alias("slots"),
+            F.transform(window.fixed, lambda token: token - F.col("start")).alias("fixed"),
         ),
     )
     holders = (
@@ -223,30 +254,50 @@ def _realigned(
         "item_id",
         "origin + start AS start",
         "origin + end AS end",
+        "transform(fixed, token -> origin + token) AS fixed",
         "item_size",
+        "item_fixed",
+        "false AS literal",
         "true AS reparameterised",
     )
 
 
 def _passages(alignments: DataFrame, gap: int) -> DataFrame:
     """Merge neighbouring alignments, and name each passage after the item of its longest."""
+    longest_first = F.struct(F.col("start") - F.col("end"), "item_id")
     return merged_spans(
         alignments,
         gap,
-        item_id=F.min_by("item_id", F.struct(F.col("start") - F.col("end"), "item_id")),
+        item_id=F.min_by("item_id", F.when(F.isnotnull("item_id"), longest_first)),
         reparameterised=F.bool_or("reparameterised"),
         item_size=F.min("item_size"),
+        item_fixed=F.min("item_fixed"),
+        fixed=F.array_distinct(F.flatten(F.collect_list("fixed"))),
+    )
+
+
+def _without_tables(alignments: DataFrame) -> DataFrame:
+    """Keep alignments of bare placeholders only where they continue a template with fixed words."""
+    chains = merged_spans(
+        alignments.where("NOT literal"),
+        gap=-1,
+        worded=F.bool_or(F.size("fixed") > 0),
+        members=F.collect_list(F.struct(*alignments.columns)),
     )
+    templates = chains.where("worded").select(F.inline("members"))
+    return alignments.where("literal").unionByName(templates)
 
 
-def _leaks(alignments: DataFrame, min_tokens: int) -> DataFrame:
-    """The passages that are long enough.
+def _leaks(alignments: DataFrame, min_tokens: int, min_fixed_words: int) -> DataFrame:
+    """The passages that are long enough and have enough fixed words.
 
     A quoted item also aligns with the other items of its template. It is not reparameterised,
     because unchanged alignments cover all of it.
     """
-    passages = _passages(alignments, _LONGEST_INSERTION)
+    whole_item = "end - start >= item_size AND size(fixed) >= item_fixed"
+    passages = _passages(_without_tables(alignments), _LONGEST_INSERTION)
     passages = passages.where(f"end - start >= least(item_size, {min_tokens})")
+    passages = passages.where(f"size(fixed) >= {min_fixed_words} OR ({whole_item})")
     quotes = merged_spans(alignments.where("NOT reparameterised")).withColumn("quoted", F.lit(True))
     return passages.join(quotes, ["doc_id", "start", "end"], "left").selectExpr(
         "doc_id", "start", "end", "item_id", "reparameterised AND quoted IS NULL AS reparameterised"

@@ -80,15 +80,14 @@ class Reading:
     def windows(self, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The text, the first symbol and the hash of each window that can identify a passage.
 
-        A template's window needs a placeholder, or else the literal reading has it too, and it
-        needs as many fixed words as placeholders, or else any table of figures would match.
+        A template's window needs a placeholder, or else the literal reading has it too.
         """
         starts, counts = window_starts(self.offsets, width)
         texts = owners(counts)
         if self.is_template:
             slots_before = offsets_of(self.fillers != 0)
             slots = slots_before[starts + width] - slots_before[starts]
-            telling = np.flatnonzero((slots > 0) & (2 * slots <= width))
+            telling = np.flatnonzero(slots)
             starts, texts = starts[telling], texts[telling]
         return texts, starts, hash_windows(self.symbols, width)[starts]
 

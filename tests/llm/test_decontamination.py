@@ -19,6 +19,11 @@ RELAY = (
     "{} hands a parcel over to {}, who mails it on to {}, who leaves it with {}, "
     "until it is fetched by {} and finally opened by {}"
 )
+WALK = "{} walks {} in {} hours. What is {} speed?"
+RACE = "{} ran {} in {} minutes and {} ran {} in {} minutes. Who was faster?"
+LOANS = "{} lent {} $5, {} paid {} $5, {} gave {} $5. Who lost?"
+MEAN = "Find the mean of {} kg, {} kg, {} kg, {} kg, {} kg."
+FIGURES = " ".join(f"{n} km" for n in range(40, 50))
 STOCK_PHRASE = "which of the following statements is true about"
 ITEMS = [
     (1, QUESTION),
@@ -34,6 +39,14 @@ ITEMS = [
     (10, AREA.format(4, 4)),
     (11, RELAY.format("Ann", "Bob", "Ann", "Bob", "Ann", "Bob")),
     (12, RELAY.format("Ann", "Bob", "Cy", "Di", "Ed", "Flo")),
+    (13, WALK.format("Tom", "5 km", 2, "his")),
+    (14, RACE.format("Tom", "5 km", 30, "Mary", "8 km", 45)),
+    (15, "What is 15% of 80 dollars?"),
+    (16, "Convert 3 hours 20 minutes into seconds."),
+    (17, MEAN.format(12, 15, 11, 19, 14)),
+    (18, LOANS.format("Ann", "Bob", "Bob", "Cy", "Cy", "Ann")),
+    (19, LOANS.format("Ann", "Bob", "Cy", "Di", "Ed", "Flo")),
+    (20, "2 m, 4 m, 8 m"),
     *((n, f"{STOCK_PHRASE} {prose(n, 20, 'bb')}") for n in range(100, 150)),
 ]
 LEAKS = {
@@ -55,6 +68,16 @@ LEAKS = {
     "a short item": ("why is the evening sky so red", 4, False),
     "without spaces": ("小明有五个苹果,他给了小红两个,请问他还剩几个苹果", 7, False),
     "after a stock phrase": (ITEMS[-1][1], 149, False),
+    "starting with quantities": (WALK.format("Ann", "9 miles", 3, "her"), 13, True),
+    "full of quantities": (RACE.format("Ana Lima", "3 miles", 20, "Wei", "7 miles", 50), 14, True),
+    "a short item of quantities": ("What is 20% of 35 euros?", 15, True),
+    "a whole item with one fixed word": ("Convert 2 weeks 4 days into hours.", 16, True),
+    "ending in a list of figures": (MEAN.format(31, 37, 33, 39, 32), 17, True),
+    "a later item of a dense template": (
+        LOANS.format("Gus", "Hal", "Ivy", "Jo", "Kim", "Lu"), 19, True
+    ),
+    "a table of figures verbatim": (" ".join(f"{n} kg" for n in range(10)), 8, False),
+    "verbatim before a table of figures": (f"{QUESTION} {FIGURES}", 1, False),
 }
 CLEAN = {
     "renamed inconsistently": DEBTS.format("Di", "Ed", "Flo", "Gus", "Hal", "Ivy"),
@@ -63,6 +86,11 @@ CLEAN = {
     "a stock phrase": STOCK_PHRASE,
     "a tiny item": "What is love?",
     "another table of figures": " ".join(f"{n} km" for n in range(20, 30)),
+    "a stock phrase before a table": f"{STOCK_PHRASE} {FIGURES}",
+    "one shared word before a table": f"stages of {FIGURES}",
+    "a table that starts like an item": f"0 kg 1 kg 2 kg 3 kg {FIGURES}",
+    "the quantities without the question": "Ann walks 9 miles in 3 hours. What a day!",
+    "like no item of its dense template": LOANS.format("Gus", "Gus", "Hal", "Hal", "Ivy", "Ivy"),
 }
 
 
