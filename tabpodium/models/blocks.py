@@ -5,19 +5,21 @@ from __future__ import annotations
 import operator
 import sys
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from typing import Any
 
 import numpy as np
 import pyarrow as pa
 from pyspark import RDD, StorageLevel, cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
 from tabpodium.functions.vectors import feature_array
 from tabpodium.models.base import Folds
 
 # The sums of more tasks than this are added up in two steps, to spare the driver.
 SUMS_AT_ONCE = 256
+# Rows are scored in slices with about this many values, which stay in the processor's cache.
+VALUES_PER_SLICE = 32_000
 
 
 def send_with_tasks(module: str) -> None:
@@ -61,6 +63,36 @@ def kept(blocks: RDD) -> Iterator[RDD]:
         blocks.unpersist()
 
 
+def input_blocks(folds: Folds) -> AbstractContextManager[RDD]:
+    """The rows, kept as blocks of a fold, its labels and a matrix with one line per input."""
+    width = folds.width
+
+    def unpack(row: Row) -> tuple[int, np.ndarray, np.ndarray]:
+        labels = np.frombuffer(row.labels, np.int32)
+        return row.fold, labels, np.frombuffer(row.columns).reshape(width, -1)
+
+    return kept(packed(folds).rdd.map(unpack))
+
+
+def slices(labels: np.ndarray, columns: np.ndarray, values_per_row: int) -> Iterator[tuple]:
+    """A block's labels and inputs in parts, with a last input of 1 that stands for the bias."""
+    step = max(VALUES_PER_SLICE // values_per_row, 16)
+    for start in range(0, len(labels), step):
+        own = labels[start : start + step]
+        yield own, np.vstack([columns[:, start : start + step], np.ones(len(own))])
+
+
+def softmax_errors(scores: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The summed log loss and its slopes, for scores whose last axes are classes and rows."""
+    actual = ..., labels, np.arange(len(labels))
+    scores = scores - scores.max(axis=-2, keepdims=True)
+    errors = np.exp(scores)
+    totals = errors.sum(axis=-2, keepdims=True)
+    errors /= totals
+    errors[actual] -= 1
+    return np.log(totals).sum(axis=(-2, -1)) - scores[actual].sum(axis=-1), errors
+
+
 def summed(blocks: RDD, measure: Callable[[Any], np.ndarray]) -> np.ndarray:
     """One pass: the sum of the arrays that ``measure`` gives for the blocks."""
     depth = 1 if blocks.getNumPartitions() <= SUMS_AT_ONCE else 2

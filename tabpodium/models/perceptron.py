@@ -2,15 +2,21 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import partial
 from itertools import pairwise
 
+import numpy as np
 from pyspark.ml.classification import (
     MultilayerPerceptronClassificationModel,
     MultilayerPerceptronClassifier,
 )
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from tabpodium.models.base import Params
+from tabpodium.functions.vectors import for_mllib
+from tabpodium.models.base import Model, Params
+from tabpodium.models.blocks import input_blocks, send_with_tasks, slices, softmax_errors, summed
+from tabpodium.models.descent import MOST_WEIGHTS, Measured, minimise_together
 from tabpodium.models.mllib import MLlibTrainer
 from tabpodium.sources.tables import small_table
 
@@ -36,6 +42,35 @@ class PerceptronTrainer(MLlibTrainer):
         layers = [self.folds.width, HIDDEN_UNITS, self.folds.classes]
         return {"layers": layers, "blockSize": BLOCK_SIZE, "seed": SEED}
 
+    def fit_together(
+        self, grid: Sequence[Params], left_out: Sequence[int | None]
+    ) -> list[list[Model]] | None:
+        """Gradients come from numpy's matrix products; MLlib gives the start and holds the end."""
+        if any(set(params) != {"maxIter"} for params in grid):
+            return None
+        limits, one_row = [params["maxIter"] for params in grid], self._placeholder_row()
+        start = self.run_estimator(one_row, {"maxIter": 0}).weights.toArray()
+        if len(start) * len(left_out) > MOST_WEIGHTS:
+            return None
+        sizes = np.array([self.folds.training_size(without) for without in left_out])
+
+        def measure(fits: list[int], points: np.ndarray) -> list[Measured]:
+            sums = summed(blocks, partial(_loss_sums, [left_out[fit] for fit in fits], points))
+            return [(own[0], own[1:]) for own in sums / sizes[fits, None]]
+
+        with self.permits, input_blocks(self.folds) as blocks:
+            paths = minimise_together([start] * len(sizes), [max(limits)] * len(sizes), measure)
+
+        def model_with(weights: np.ndarray) -> Model:
+            return self.fit(one_row, {"maxIter": 0, "initialWeights": weights})
+
+        return [[model_with(path[: limit + 1][-1]) for limit in limits] for path in paths]
+
+    def _placeholder_row(self) -> DataFrame:
+        """A fit without iterations returns its starting weights, but still needs a row."""
+        row, spark = (0.0, [0.0] * self.folds.width), self.folds.rows.sparkSession
+        return for_mllib(small_table(spark, [row], "label double, features array<double>"))
+
 
 def weight_count(inputs: int, classes: Column) -> Column:
     """The number of weights and biases that the network would have."""
@@ -54,3 +89,27 @@ def weight_table(spark: SparkSession, model: MultilayerPerceptronClassificationM
     weights = model.weights.toArray().tolist()
     rows = [(*link, weight) for link, weight in zip(links, weights, strict=True)]
     return small_table(spark, rows, WEIGHT_SCHEMA)
+
+
+def _loss_sums(left_out: Sequence[int | None], points: np.ndarray, block: tuple) -> np.ndarray:
+    """For each network, a block's summed log loss and then its slope for every weight."""
+    fold, all_labels, columns = block
+    sums, cut = np.zeros((len(points), 1 + points.shape[1])), (len(columns) + 1) * HIDDEN_UNITS
+    for own, weights, without in zip(sums, points, left_out):
+        if fold == without:
+            continue
+        first, second = weights[:cut].reshape(-1, HIDDEN_UNITS), weights[cut:]
+        second = second.reshape(HIDDEN_UNITS + 1, -1)
+        for labels, inputs in slices(all_labels, columns, 2 * HIDDEN_UNITS + second.shape[1]):
+            with np.errstate(over="ignore"):
+                hidden = 1 / (1 + np.exp(-first.T @ inputs))
+            loss, errors = softmax_errors(second[:-1].T @ hidden + second[-1][:, None], labels)
+            inner = second[:-1] @ errors
+            inner *= hidden
+            inner *= 1 - hidden
+            slopes = (inputs @ inner.T).ravel(), (hidden @ errors.T).ravel(), errors.sum(axis=1)
+            own += np.concatenate([[loss], *slopes])
+    return sums
+
+
+send_with_tasks(__name__)

@@ -31,6 +31,11 @@ def lateness(prepared):
     yield from prepared("late")
 
 
+@pytest.fixture(scope="module")
+def berths(prepared):
+    yield from prepared("berth")
+
+
 @pytest.fixture
 def search(spark, monkeypatch):
     """Tunes a classifier as on a large or a small table, and counts the Spark jobs."""
@@ -90,3 +95,13 @@ def test_each_fold_is_boosted_as_by_mllib_in_any_number_of_tasks(spark, lateness
                 tied |= node.slot >= 0
         compared += len(places)
     assert compared > 63
+
+
+def test_the_network_takes_mllibs_steps(berths):
+    trainer = catalog.PERCEPTRON.trainer(berths.folds)
+    for without, (model,) in zip([None, 1], trainer.fit_together([{"maxIter": 8}], [None, 1])):
+        # MLlib averages over blocks, which counts all rows alike only if the blocks are as large.
+        (expected,) = trainer.fit_grid([{"maxIter": 8, "blockSize": 1}], without)
+        weights = (own.fitted.weights.toArray() for own in (model, expected))
+        np.testing.assert_allclose(*weights, atol=1e-6)
+        assert_same_outputs(model, expected, berths.rows.select("id", "features"), 1e-6)
