@@ -5,12 +5,16 @@ from __future__ import annotations
 import math
 from collections.abc import Collection, Sequence
 
+import numpy as np
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.linalg import DenseMatrix, DenseVector
 from pyspark.sql import DataFrame
 
 from tabpodium.concurrency import run_concurrently
+from tabpodium.models import joint_logistic
 from tabpodium.models.base import Folds, Model, Params
-from tabpodium.models.mllib import MLlibTrainer
+from tabpodium.models.mllib import MLlibModel, MLlibTrainer
+from tabpodium.sources.files import fresh_name
 from tabpodium.sources.tables import small_table
 
 LOSS_SCHEMA = "iteration int, loss double, baseline_loss double"
@@ -41,6 +45,17 @@ class LogisticTrainer(MLlibTrainer):
         fits |= fit_limits({limit for limit in limits if limit < needed} - fits.keys())
         return [fits.get(limit, longest) for limit in limits]
 
+    def fit_together(
+        self, grid: Sequence[Params], left_out: Sequence[int | None]
+    ) -> list[list[Model]] | None:
+        """All folds share their passes, and a lower iteration limit is a stop on the way."""
+        if not joint_logistic.suits(self.folds, grid):
+            return None
+        targets = [1] if self.folds.classes <= 2 else None
+        with self.permits:
+            fits = joint_logistic.fit_regressions(self.folds, grid, left_out, targets)
+        return [[MLlibModel(_model_with(weights)) for weights in own] for own in fits]
+
     def run_estimator(self, rows: DataFrame, params: Params) -> LogisticRegressionModel:
         """Told of two classes but shown only the first, a binary fit would predict the second."""
         if self.folds.classes <= 2 and params.get("family") != "multinomial":
@@ -66,3 +81,19 @@ def loss_by_iteration(folds: Folds, iterations: int) -> DataFrame:
     losses += losses[-1:] * (iterations + 1 - len(losses))
     curve = [(iteration, loss, baseline) for iteration, loss in enumerate(losses)]
     return small_table(spark, curve, LOSS_SCHEMA)
+
+
+def _model_with(weights: np.ndarray) -> LogisticRegressionModel:
+    """Only MLlib's Java API has the constructor. Like MLlib's own, class intercepts are centred."""
+    coefficients, intercepts, multinomial = weights[:, :-1], weights[:, -1], len(weights) > 1
+    if multinomial and np.isfinite(intercepts).all():
+        intercepts = intercepts - intercepts.mean()
+    built = LogisticRegressionModel._new_java_obj(
+        "org.apache.spark.ml.classification.LogisticRegressionModel",
+        fresh_name("logistic"),
+        DenseMatrix(*coefficients.shape, coefficients.ravel(), isTransposed=True),
+        DenseVector(intercepts),
+        max(len(weights), 2),
+        multinomial,
+    )
+    return LogisticRegressionModel(built)

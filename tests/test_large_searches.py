@@ -105,3 +105,22 @@ def test_the_network_takes_mllibs_steps(berths):
         weights = (own.fitted.weights.toArray() for own in (model, expected))
         np.testing.assert_allclose(*weights, atol=1e-6)
         assert_same_outputs(model, expected, berths.rows.select("id", "features"), 1e-6)
+
+
+def assert_same_search_in_fewer_jobs(search, classifier, data, folder, tolerance):
+    tuned, jobs = search(classifier, data, large=True)
+    expected, separate_jobs = search(classifier, data, large=False)
+    assert jobs < separate_jobs
+    assert (tuned.params, tuned.scores) == (expected.params, expected.scores)
+    tuned.model.save(data.rows.sparkSession, folder)
+    loaded, names = catalog.load_model(data.rows.sparkSession, folder), data.preparation.features
+    assert_same_outputs(loaded, expected.model, data.rows.select("id", "features"), tolerance)
+    for own, other in zip(loaded.explain(names), expected.model.explain(names), strict=True):
+        assert own == other._replace(value=pytest.approx(other.value, abs=tolerance))
+
+
+@pytest.mark.parametrize("target", ["lateness", "berths"])
+def test_logistic_regressions_share_their_passes(request, search, folder, target):
+    classifier = catalog.LOGISTIC_REGRESSION.trying(maxIter=[1, 7])
+    data = request.getfixturevalue(target)
+    assert_same_search_in_fewer_jobs(search, classifier, data, folder, 1e-8)
