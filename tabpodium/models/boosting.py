@@ -6,20 +6,22 @@ One fit therefore serves every number of rounds up to its own.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from typing import Any
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabpodium.concurrency import map_concurrently
-from tabpodium.functions.quoting import array, literal
-from tabpodium.functions.vectors import for_mllib, most_categories
+from tabpodium.functions.vectors import feature_array, most_categories
 from tabpodium.models.base import Model, Params
+from tabpodium.models.blocks import input_columns
 from tabpodium.models.ensembles import GBTClassificationModel, GBTClassifier
-from tabpodium.models.histogram_boosting import Fit, boost
+from tabpodium.models.histogram_boosting import Fit, boost, rules_of, tree_outputs
 from tabpodium.models.mllib import DEFAULT_TREE_BINS, MLlibModel, TreeGrower
-from tabpodium.models.stored_trees import Tree, java_ensemble
+from tabpodium.models.stored_trees import Tree, java_ensemble, read_trees
 from tabpodium.operators.metrics import overall_scores
 
 DEFAULT_ROUNDS = 20
@@ -100,20 +102,31 @@ def first_rounds(
 
 def scores_by_round(model: GBTClassificationModel, rows: DataFrame) -> DataFrame:
     """Training and test quality after each round, from one pass over rows with their ``fold``."""
-    outputs, rows = [f"_tree{number}" for number in range(model.getNumTrees)], for_mllib(rows)
-    for tree, output in zip(model.trees, outputs, strict=True):
-        rows = tree.setPredictionCol(output).transform(rows)
-    gains = array(f"{literal(weight)} * {name}" for weight, name in zip(model.treeWeights, outputs))
-    margins = f"""aggregate({gains}, array(0D),
-        (sums, gain) -> concat(sums, array(element_at(sums, -1) + gain)))"""
+    rules = list(map(rules_of, read_trees(rows.sparkSession, model), model.treeWeights))
+
+    def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            columns, margins = input_columns(batch), np.zeros(batch.num_rows)
+            kinds, positions = np.unique(batch["kind"].to_numpy(), return_inverse=True)
+            pairs = np.zeros((len(rules), len(kinds), 2), np.int64)
+            for own, tree in zip(pairs, rules):
+                margins += tree_outputs(columns, tree)
+                own.flat = np.bincount(2 * positions + (margins > 0), minlength=own.size)
+            last, kind, prediction = found = pairs.nonzero()
+            counted = [last + 1, kinds[kind], prediction, pairs[found]]
+            yield pa.record_batch(counted, ["rounds", "kind", "prediction", "pairs"])
+
+    # A row's label and side travel as one number.
+    kind = F.expr("2 * bigint(label) + bigint(fold IS NULL) AS kind")
     staged = (
-        rows.selectExpr("label", "fold IS NULL AS is_test", f"{margins} AS margins")
-        .selectExpr("label", "is_test", "posexplode_outer(margins) AS (rounds, margin)")
-        .selectExpr("label", "is_test", "rounds", "double(margin > 0) AS prediction")
-        .where("rounds > 0")
+        rows.select(kind, feature_array(rows).alias("features"))
+        .mapInArrow(count_pairs, "rounds bigint, kind bigint, prediction bigint, pairs bigint")
+        .selectExpr(
+            "int(rounds)", "kind % 2 = 1 AS is_test", "kind DIV 2 AS label", "prediction", "pairs"
+        )
     )
     return (
-        overall_scores(staged, by=["rounds", "is_test"])
+        overall_scores(staged, by=["rounds", "is_test"], weight="pairs")
         .groupBy("rounds")
         .agg(
             F.expr("max(accuracy) FILTER (WHERE NOT is_test) AS train_accuracy"),

@@ -7,12 +7,14 @@ import pytest
 
 from tabpodium import Recipe, Split
 from tabpodium.models import base, catalog, histogram_boosting
+from tabpodium.models.boosting import scores_by_round
 from tabpodium.models.stored_trees import ROOT, read_trees
 from tabpodium.models.tuning import tune
+from tabpodium.operators.metrics import overall_scores
 from tabpodium.plans.training_set import TrainingSet
 from tabpodium.sources.tables import cached
 from tests.sample_tables import VOYAGE_SCHEMA, voyages
-from tests.support import rows_of
+from tests.support import plan_of, rows_of
 
 
 @pytest.fixture(scope="module")
@@ -124,3 +126,18 @@ def test_logistic_regressions_share_their_passes(request, search, folder, target
     classifier = catalog.LOGISTIC_REGRESSION.trying(maxIter=[1, 7])
     data = request.getfixturevalue(target)
     assert_same_search_in_fewer_jobs(search, classifier, data, folder, 1e-8)
+
+
+def test_the_rounds_curve_is_counted_without_a_row_per_round(table, folder, capsys):
+    recipe = Recipe("late", ["id"], scale=False, text_as_categories=True)
+    rows = Split("id").assign(table(voyages(), VOYAGE_SCHEMA))
+    unseen = "if(side = 'test' AND id % 3 = 0, 'far', port) AS port"
+    rows = rows.selectExpr("* EXCEPT (port, side, fold)", unseen)
+    data = TrainingSet.build(rows, recipe, Split("id"), folder, fit_on_train=True)
+    models = catalog.BOOSTED_TREES.trainer(data.folds).fit_grid([{"maxIter": 1}, {"maxIter": 2}])
+    curve = scores_by_round(models[-1].fitted, data.rows)
+    assert "posexplode" not in plan_of(curve, capsys)
+    for point, model in zip(sorted(curve.collect()), models, strict=True):
+        expected = overall_scores(model.transform(data.test_rows)).first()
+        assert (point.test_accuracy, point.test_f1) == (expected.accuracy, expected.weighted_f1)
+        assert (point.total_rows, point.test_rows) == (400, data.test_size)
