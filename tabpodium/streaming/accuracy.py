@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -14,13 +15,15 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from tabpodium.functions.quoting import column, quoted
 from tabpodium.operators.feeds import TALLIES, Feeds, tally_predictions, with_accuracy
 from tabpodium.plans.scoring import Scorer
+from tabpodium.sources import files
 from tabpodium.sources.tables import cached
 from tabpodium.sources.versioned_table import VersionedTable
 from tabpodium.streaming.job import StreamJob
 
-_STATE_SCHEMA = "record_version bigint, record string, label_version bigint, label string"
+_STATE_SCHEMA = "subjects string"
 _CHANGE_SCHEMA = "sign int, record string, label string"
 _OLDEST_VERSION = -(2**63)
+_UNKNOWN = {"record": [_OLDEST_VERSION, None], "label": [_OLDEST_VERSION, None]}
 
 
 @dataclass
@@ -31,11 +34,16 @@ class RunningAccuracy(StreamJob):
     touches only the subjects that it mentions: it takes back what they contributed to the figures
     and adds what they contribute now, so revisions and corrections replace what was counted. The
     feeds' versions must be whole numbers.
+
+    Calling Python for a state row costs far more than revising a subject, so subjects are hashed to
+    ``shards`` that each have one row. Their number is fixed at the first start and should keep a
+    shard within some thousand subjects.
     """
 
     scorer: Scorer
     feeds: Feeds
     group: str
+    shards: int = 8192
 
     has_large_state = True
 
@@ -50,8 +58,8 @@ class RunningAccuracy(StreamJob):
         labels = labels.where(f"{quoted(feeds.target)} IS NOT NULL")
         records = records.select(column(feeds.key), column(feeds.record_version), record)
         labels = labels.select(column(feeds.key), column(feeds.label_version), label)
-        changes = _state_changes(_as_news(records, "record").union(_as_news(labels, "label")))
-        changes = changes.select(
+        news = _as_news(records, "record").union(_as_news(labels, "label"))
+        changes = _state_changes(news, self._first_shards()).select(
             F.col("sign").alias("_sign"),
             F.from_json("record", records.schema[-1].dataType).alias("record"),
             F.from_json("label", labels.schema[-1].dataType).alias("label"),
@@ -63,6 +71,12 @@ class RunningAccuracy(StreamJob):
         figures = self._figures.read().where("scored_rows > 0")
         return with_accuracy(figures).withColumnRenamed("_bucket", self.group)
 
+    def _first_shards(self) -> int:
+        path = f"{self.folder}/shards.json"
+        if not files.exists(self.spark, path):
+            files.publish_document(self.spark, path, self.shards)
+        return files.read_document(self.spark, path)
+
     def _update(self, changes: DataFrame, batch_id: int) -> None:
         with cached(changes):
             # A replayed batch is stored already, but Spark's state only advances if it is read.
@@ -88,27 +102,33 @@ def _as_news(feed: DataFrame, kind: str) -> DataFrame:
     )
 
 
-def _state_changes(news: DataFrame) -> DataFrame:
+def _state_changes(news: DataFrame, shards: int) -> DataFrame:
     """For each subject that changes, its old record and label with sign -1 and its new with +1."""
 
     def revise(
         _: tuple, parts: Iterator[pd.DataFrame], state: GroupState
     ) -> Iterator[pd.DataFrame]:
-        stored = state.get if state.exists else (_OLDEST_VERSION, None) * 2
-        before = {"record": stored[:2], "label": stored[2:]}
-        after = dict(before)
+        stored, revised = json.loads(state.get[0]) if state.exists else {}, {}
         for part in parts:
-            for kind, version, content in zip(part["kind"], part["version"], part["content"]):
-                if version >= after[kind][0]:
-                    after[kind] = (version, content)
-        if after != before:
-            state.update((*after["record"], *after["label"]))
-            signed = (-1, before), (1, after)
-            sides = [(sign, own["record"][1], own["label"][1]) for sign, own in signed]
-            if counted := [side for side in sides if side[1] is not None]:
+            columns = (part[name].tolist() for name in ("subject", "kind", "version", "content"))
+            for subject, kind, version, content in zip(*columns):
+                own = revised.get(subject) or stored.get(subject, _UNKNOWN)
+                if version >= own[kind][0] and own[kind] != [version, content]:
+                    revised[subject] = {**own, kind: [version, content]}
+        if revised:
+            state.update((json.dumps(stored | revised),))
+            counted = [
+                (sign, own["record"][1], own["label"][1])
+                for subject, after in revised.items()
+                for sign, own in ((-1, stored.get(subject, _UNKNOWN)), (1, after))
+                if own["record"][1] is not None
+            ]
+            if counted:
                 yield pd.DataFrame(counted, columns=["sign", "record", "label"])
 
-    return news.groupBy("subject").applyInPandasWithState(
+    news = news.withColumn("subject", F.to_json(F.array("subject")))
+    news = news.withColumn("shard", F.pmod(F.xxhash64("subject"), F.lit(shards)))
+    return news.groupBy("shard").applyInPandasWithState(
         revise, _CHANGE_SCHEMA, _STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout
     )
 

@@ -139,6 +139,21 @@ def test_revisions_and_corrections_replace_what_was_counted(spark, arrive, late_
     assert after([], [(4, 2, 0), (0, 1, 0)]) == [("tue", 1, 1, 1, 100.0), (None, 1, 1, 1, 100.0)]
 
 
+def test_subjects_share_state_rows_but_are_revised_alone(spark, arrive, late_in_a_storm, folder):
+    def after(shards, records, labels):
+        job = RunningAccuracy(spark, folder, late_in_a_storm, FEEDS, "day", shards)
+        job.catch_up(arrive(records, RECORD_SCHEMA), arrive(labels, LABEL_SCHEMA))
+        return rows_of(job.result())
+
+    ids = range(2**62, 2**62 + 50)
+    first = after(3, [(n, n, "mon", *CALM) for n in ids] * 2, [(n, n, 0) for n in ids[:10]])
+    assert first == [("mon", 50, 10, 10, 100.0)]
+    revisions = [(ids[0] + 1, ids[0], "tue", *STORM), (ids[1] - 1, ids[1], "wed", *STORM)]
+    second = after(7, revisions, [(0, ids[10], 1), (1, None, 1)])
+    assert second == [("mon", 49, 10, 9, 90.0), ("tue", 1, 1, 0, 0.0)]
+    assert spark.read.format("statestore").load(f"{folder}/progress").count() == 3
+
+
 def test_a_running_stream_switches_to_each_new_winner(spark, table, arrive, folder):
     never_late = table([(n, 0, *CALM) for n in range(20)], TRAINING_SCHEMA)
     tree, registry = catalog.DECISION_TREE.trying(maxBins=[10]), ModelRegistry(spark, folder)
