@@ -6,11 +6,15 @@ all that scoring needs, so here they become one linear model that runs in the JV
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
+import numpy as np
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.sql import DataFrame
 
 from tabpodium.concurrency import map_concurrently
-from tabpodium.models.base import Params
+from tabpodium.models import joint_logistic
+from tabpodium.models.base import Model, Params
 from tabpodium.models.linear import LinearModel
 from tabpodium.models.mllib import MLlibTrainer
 
@@ -40,3 +44,19 @@ class OneVsRestTrainer(MLlibTrainer):
             weights=[fit.coefficients.toArray().tolist() for fit in fits],
             softmax=False,
         )
+
+    def fit_together(
+        self, grid: Sequence[Params], left_out: Sequence[int | None]
+    ) -> list[list[Model]] | None:
+        """One pass takes the next step for every class, penalty and fold."""
+        if not joint_logistic.suits(self.folds, grid):
+            return None
+        targets = range(self.folds.classes)
+
+        def model_with(weights: np.ndarray) -> LinearModel:
+            intercepts, coefficients = weights[:, -1].tolist(), weights[:, :-1].tolist()
+            return LinearModel(list(map(float, targets)), intercepts, coefficients, softmax=False)
+
+        with self.permits:
+            fits = joint_logistic.fit_regressions(self.folds, grid, left_out, targets)
+        return [list(map(model_with, own)) for own in fits]

@@ -1,5 +1,6 @@
 """Searches that share their passes over a large table, against MLlib's separate fits."""
 
+from dataclasses import replace
 from uuid import uuid4
 
 import numpy as np
@@ -141,3 +142,18 @@ def test_the_rounds_curve_is_counted_without_a_row_per_round(table, folder, caps
         expected = overall_scores(model.transform(data.test_rows)).first()
         assert (point.test_accuracy, point.test_f1) == (expected.accuracy, expected.weighted_f1)
         assert (point.total_rows, point.test_rows) == (400, data.test_size)
+
+
+def test_all_classes_are_told_from_the_rest_in_shared_passes(search, berths, folder):
+    classifier = catalog.ONE_VS_REST.trying(maxIter=[4])
+    assert_same_search_in_fewer_jobs(search, classifier, berths, folder, 1e-8)
+
+
+def test_shared_passes_converge_as_mllib_does_and_rule_out_an_absent_class(berths):
+    trainer = catalog.ONE_VS_REST.trainer(replace(berths.folds, classes=4))
+    ((model,),) = trainer.fit_together([{"regParam": 0.1}], [0])
+    (expected,) = trainer.fit_grid([{"regParam": 0.1}], without=0)
+    assert model.intercepts[3] == -np.inf
+    assert {row[berths.preparation.features.index("hull")] for row in model.weights} == {0}
+    np.testing.assert_allclose(model.intercepts, expected.intercepts, atol=1e-6)
+    np.testing.assert_allclose(model.weights, expected.weights, atol=1e-6)
