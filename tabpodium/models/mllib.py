@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from tabpodium.concurrency import map_concurrently
 from tabpodium.functions.vectors import for_mllib, most_categories, vector_values
 from tabpodium.models.base import Finding, Folds, Model, Params, Trainer
-from tabpodium.models.ensembles import RandomForestClassifier
 from tabpodium.models.linear import linear_findings
 from tabpodium.sources import files
 
@@ -135,11 +134,3 @@ class TreeTrainer(TreeGrower):
     def fixed_params(self) -> Params:
         """The seed, and the name of the column of leaves."""
         return {**super().fixed_params(), "leafCol": "leaf"}
-
-
-class ForestTrainer(TreeGrower):
-    """A random forest."""
-
-    estimator = RandomForestClassifier
-    jobs_per_fit = 40
-    values_per_task = 600_000

@@ -20,6 +20,10 @@ from tabpodium.sources.tables import small_table
 
 ROOT = 1
 
+_TREE_KINDS = {
+    "GBTClassificationModel": "regression.DecisionTreeRegressionModel",
+    "RandomForestClassificationModel": "classification.DecisionTreeClassificationModel",
+}
 _NODE_SCHEMA = """treeID int, id int, prediction double, impurity double,
     impurityStats array<double>, rawCount bigint, gain double, leftChild int, rightChild int,
     featureIndex int, leftCategoriesOrThreshold array<double>, numCategories int"""
@@ -64,8 +68,8 @@ def java_ensemble(
     **sizes: int,
 ) -> Any:
     """MLlib's classification model of a ``kind``, made of the trees."""
+    member = _metadata(spark, f"org.apache.spark.ml.{_TREE_KINDS[kind]}", {})
     kind = f"org.apache.spark.ml.classification.{kind}"
-    member = _metadata(spark, "org.apache.spark.ml.regression.DecisionTreeRegressionModel", {})
     members = [(number, json.dumps(member), weight) for number, weight in enumerate(weights)]
     members = small_table(spark, members, "_1 int, _2 string, _3 double")
     nodes = [(number, *row) for number, tree in enumerate(trees) for row in _node_rows(tree)]

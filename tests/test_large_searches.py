@@ -157,3 +157,13 @@ def test_shared_passes_converge_as_mllib_does_and_rule_out_an_absent_class(berth
     assert {row[berths.preparation.features.index("hull")] for row in model.weights} == {0}
     np.testing.assert_allclose(model.intercepts, expected.intercepts, atol=1e-6)
     np.testing.assert_allclose(model.weights, expected.weights, atol=1e-6)
+
+
+def test_the_top_of_a_deep_forest_is_the_shallow_forest(spark, berths, folder):
+    trainer, grid = catalog.RANDOM_FOREST.trainer(berths.folds, seed=5), catalog.RANDOM_FOREST.grid
+    (models,), names = trainer.fit_together(grid, [1]), berths.preparation.features
+    models[1].save(spark, folder)
+    models[1] = catalog.load_model(spark, folder)
+    for model, expected in zip(models, trainer.fit_grid(grid, without=1), strict=True):
+        assert_same_outputs(model, expected, berths.rows.select("id", "features"), 0)
+        assert model.explain(names) == expected.explain(names)
