@@ -46,6 +46,15 @@ def test_every_line_is_either_loaded_or_quarantined(spark, tmp_path, folder):
     ]
 
 
+def test_a_checked_load_caches_no_lines_and_leaves_two_tables(spark, tmp_path, folder, monkeypatch):
+    monkeypatch.setattr(type(spark.range(0)), "persist", lambda *_: pytest.fail("lines are cached"))
+    path = csv_folder(tmp_path, "id,name\n1,a\n1,a\nx,b\n")
+    load = csv_files.load_checked(spark, path, StructType.fromDDL("id int, name string"), folder)
+    assert rows_of(load.records.select("id", "name")) == [(1, "a"), (1, "a")]
+    assert rows_of(load.quarantine.select("source_line")) == [("x,b",)]
+    assert {table.name for table in (tmp_path / folder).iterdir()} == {"records", "quarantine"}
+
+
 @pytest.mark.parametrize("headers", [["name,id"], ["id,name", "name,id", "id,name"]])
 def test_a_file_with_another_header_fails_the_load(spark, tmp_path, folder, headers):
     path = csv_folder(tmp_path, *(f"{header}\n1,2\n" for header in headers))
