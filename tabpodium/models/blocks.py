@@ -39,7 +39,10 @@ def packed(folds: Folds, encode: Callable[[np.ndarray], np.ndarray] = np.asarray
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
             homes, labels = batch["fold"].to_numpy(), batch["label"].to_numpy().astype(np.int32)
-            columns = encode(input_columns(batch))
+            columns = input_columns(batch)
+            if not np.isfinite(columns).all():
+                raise ValueError("a model cannot be fitted to inputs that are NaN or infinite")
+            columns = encode(columns)
             for fold in np.unique(homes):
                 own = homes == fold
                 yield pa.record_batch(

@@ -15,7 +15,9 @@ import numpy as np
 # The most weights, over all fits of a pass, that each task is given and reports a gradient for.
 MOST_WEIGHTS = 100_000
 
+# The tolerance is relative to the loss, which is tiny from the start for a rare class.
 TOLERANCE = 1e-6
+LEAST_GRADIENT = 1e-8
 REMEMBERED_STEPS = 10
 REMEMBERED_LOSSES = 20
 TRIALS_PER_STEP = 20
@@ -56,8 +58,9 @@ def _descend(path: list[np.ndarray], limit: int) -> Generator[np.ndarray | None,
     """Extend a path downhill, and yield None at its end."""
     loss, gradient = yield path[0]
     steps, losses = deque(maxlen=REMEMBERED_STEPS), deque([np.inf], REMEMBERED_LOSSES)
-    while len(path) <= limit and max(losses) - loss > TOLERANCE:
-        if np.linalg.norm(gradient) <= TOLERANCE:
+    least_progress = TOLERANCE * loss
+    while len(path) <= limit and max(losses) - loss > least_progress:
+        if np.linalg.norm(gradient) <= max(TOLERANCE * loss, LEAST_GRADIENT):
             break
         direction = _direction(gradient, steps)
         length = 1 / np.linalg.norm(direction) if len(path) == 1 else 1.0

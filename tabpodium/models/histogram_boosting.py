@@ -39,7 +39,7 @@ Block = tuple[np.ndarray, np.ndarray, dict[int, np.ndarray | None]]
 
 
 class Fit(NamedTuple):
-    """The fold that a fit leaves out, if any, and the thresholds that it may split each input at."""
+    """The fold that a fit leaves out, if any, and the thresholds at which it may split inputs."""
 
     without: int | None
     thresholds: Sequence[Sequence[float]]

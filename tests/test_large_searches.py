@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 
 from tabpodium import Recipe, Split
+from tabpodium.functions.vectors import for_mllib
 from tabpodium.models import base, catalog, histogram_boosting
 from tabpodium.models.boosting import scores_by_round
 from tabpodium.models.stored_trees import ROOT, read_trees
@@ -159,6 +160,23 @@ def test_shared_passes_converge_as_mllib_does_and_rule_out_an_absent_class(berth
     np.testing.assert_allclose(model.weights, expected.weights, atol=1e-6)
 
 
+def test_a_rare_class_is_fitted_as_closely_as_by_mllib(spark):
+    rows = spark.range(0, 20_000, 1, 1).selectExpr(
+        "double(id != 77) AS label", "array(sin(id), cos(id * id), id % 7) AS features", "0 AS fold"
+    )
+    trainer = catalog.ONE_VS_REST.trainer(base.Folds(for_mllib(rows), [20_000], 1, 3))
+    ((model,),) = trainer.fit_together([{"regParam": 0.1}], [None])
+    (expected,) = trainer.fit_grid([{"regParam": 0.1}])
+    np.testing.assert_allclose(model.intercepts, expected.intercepts, atol=1e-6, rtol=0)
+
+
+def test_an_infinite_input_is_refused(table):
+    rows = [(0.0, [1.0], 0), (1.0, [np.inf], 0)]
+    folds = base.Folds(table(rows, "label double, features array<double>, fold int"), [2], 2, 1)
+    with pytest.raises(Exception, match="NaN or infinite"):
+        catalog.ONE_VS_REST.trainer(folds).fit_together([{"regParam": 0.1}], [None])
+
+
 def test_the_top_of_a_deep_forest_is_the_shallow_forest(spark, berths, folder):
     trainer, grid = catalog.RANDOM_FOREST.trainer(berths.folds, seed=5), catalog.RANDOM_FOREST.grid
     (models,), names = trainer.fit_together(grid, [1]), berths.preparation.features
