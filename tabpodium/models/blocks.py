@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import operator
 import sys
 from collections.abc import Callable, Iterator
@@ -12,6 +13,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark import RDD, StorageLevel, cloudpickle
 from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
 
 from tabpodium.functions.vectors import feature_array
 from tabpodium.models.base import Folds
@@ -20,6 +22,8 @@ from tabpodium.models.base import Folds
 SUMS_AT_ONCE = 256
 # Rows are scored in slices with about this many values, which stay in the processor's cache.
 VALUES_PER_SLICE = 32_000
+# The most feature values that one task holds.
+MOST_VALUES = 32_000_000
 
 
 def send_with_tasks(module: str) -> None:
@@ -34,7 +38,10 @@ def input_columns(batch: pa.RecordBatch) -> np.ndarray:
 
 
 def packed(folds: Folds, encode: Callable[[np.ndarray], np.ndarray] = np.asarray) -> DataFrame:
-    """One row per run of rows of a ``fold``, with the bytes of its ``labels`` and ``columns``."""
+    """One row per run of rows of a ``fold``, with the bytes of its ``labels`` and ``columns``.
+
+    Where the rows are sorted by fold, those of a run have the numbers from its ``start`` on.
+    """
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
@@ -48,13 +55,22 @@ def packed(folds: Folds, encode: Callable[[np.ndarray], np.ndarray] = np.asarray
                 yield pa.record_batch(
                     {
                         "fold": pa.array([fold], pa.int32()),
+                        "start": batch["number"].slice(own.argmax(), 1),
                         "labels": [labels[own].tobytes()],
                         "columns": [columns.compress(own, axis=1).tobytes()],
                     }
                 )
 
     rows = folds.rows.select("fold", "label", feature_array(folds.rows).alias("features"))
-    return rows.mapInArrow(pack, "fold int, labels binary, columns binary")
+    rows = rows.withColumn("number", F.monotonically_increasing_id())
+    return rows.mapInArrow(pack, "fold int, start bigint, labels binary, columns binary")
+
+
+def task_count(folds: Folds, fewest_values: int) -> int:
+    """As many partitions as fill whole waves of tasks, unless that leaves each too few values."""
+    values = folds.training_size() * folds.width
+    cores = folds.rows.sparkSession.sparkContext.defaultParallelism
+    return min(math.ceil(values / fewest_values), cores * math.ceil(values / MOST_VALUES / cores))
 
 
 @contextmanager

@@ -7,7 +7,6 @@ One fit therefore serves every number of rounds up to its own.
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from typing import Any
 
 import numpy as np
 import pyarrow as pa
@@ -17,9 +16,10 @@ from pyspark.sql import functions as F
 from tabpodium.concurrency import map_concurrently
 from tabpodium.functions.vectors import feature_array, most_categories
 from tabpodium.models.base import Model, Params
+from tabpodium.models.binning import binned_fits
 from tabpodium.models.blocks import input_columns
 from tabpodium.models.ensembles import GBTClassificationModel, GBTClassifier
-from tabpodium.models.histogram_boosting import Fit, boost, rules_of, tree_outputs
+from tabpodium.models.histogram_boosting import boost, rules_of, tree_outputs
 from tabpodium.models.mllib import DEFAULT_TREE_BINS, MLlibModel, TreeGrower
 from tabpodium.models.stored_trees import Tree, java_ensemble, read_trees
 from tabpodium.operators.metrics import overall_scores
@@ -67,27 +67,10 @@ class BoostingTrainer(TreeGrower):
             return [MLlibModel(first_rounds(spark, longest, rounds)) for rounds in limits]
 
         with self.permits:
-            fits = map_concurrently(spark, lambda fold: Fit(fold, self._thresholds(fold)), left_out)
+            fits = binned_fits(self.folds, left_out, [DEFAULT_TREE_BINS], self.seed)
             ensembles = boost(self.folds, fits, weights, defaults.getMaxDepth())
         return map_concurrently(spark, grid_models, ensembles)
 
-    def _thresholds(self, without: int | None) -> list[list[float]]:
-        """Where MLlib's own fit would place the bins of each input. Only its Java API tells."""
-        rows, estimator = self.training_rows(without), self.estimator()
-        java = rows.sparkSession._jvm
-
-        def helper(name: str) -> Any:
-            return getattr(getattr(java, f"org.apache.spark.{name}$"), "MODULE$")
-
-        strategy = helper("mllib.tree.configuration.Strategy").defaultStrategy("Regression")
-        strategy.setMaxBins(DEFAULT_TREE_BINS)
-        instances = helper("ml.util.DatasetUtils").extractInstances(
-            estimator._java_obj, rows._jdf, java.scala.Option.apply(2)
-        )
-        metadata = helper("ml.tree.impl.DecisionTreeMetadata").buildMetadata(instances, strategy)
-        splits = helper("ml.tree.impl.RandomForest").findSplits(instances, metadata, self.seed)
-        return [[split.threshold() for split in own] for own in splits]
-
 
 def first_rounds(
     spark: SparkSession, model: GBTClassificationModel, rounds: int

@@ -12,10 +12,11 @@ from pyspark.sql import SparkSession
 
 from tabpodium.models.base import Model, Params, Trainer
 from tabpodium.models.boosting import BoostingTrainer
+from tabpodium.models.decision_tree import TreeTrainer
 from tabpodium.models.forest import ForestTrainer
 from tabpodium.models.linear import LinearModel, TabledLinearModel
 from tabpodium.models.logistic import LogisticTrainer
-from tabpodium.models.mllib import MLlibModel, SupportVectorTrainer, TreeTrainer
+from tabpodium.models.mllib import MLlibModel, SupportVectorTrainer
 from tabpodium.models.naive_bayes import NaiveBayesTrainer
 from tabpodium.models.one_vs_rest import OneVsRestTrainer
 from tabpodium.models.perceptron import PerceptronTrainer

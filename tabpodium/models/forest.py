@@ -11,7 +11,7 @@ from tabpodium.concurrency import map_concurrently
 from tabpodium.models.base import Model, Params
 from tabpodium.models.ensembles import RandomForestClassificationModel, RandomForestClassifier
 from tabpodium.models.mllib import MLlibModel, TreeGrower
-from tabpodium.models.stored_trees import ROOT, Node, Tree, java_ensemble, read_trees
+from tabpodium.models.stored_trees import java_ensemble, read_trees, top_levels
 
 
 class ForestTrainer(TreeGrower):
@@ -38,23 +38,11 @@ class ForestTrainer(TreeGrower):
             def cut_to(depth: int) -> Model:
                 if depth == max(depths):
                     return MLlibModel(deepest)
-                tops, params = [_top(tree, depth) for tree in trees], {**shared, "maxDepth": depth}
+                tops = [top_levels(tree, depth) for tree in trees]
+                params = {**shared, "maxDepth": depth}
                 built = java_ensemble(spark, kind, tops, deepest.treeWeights, params, **sizes)
                 return MLlibModel(RandomForestClassificationModel(built))
 
             return map_concurrently(spark, cut_to, depths)
 
         return map_concurrently(spark, grid_models, left_out)
-
-
-def _top(tree: Tree, depth: int, place: int = ROOT) -> Tree:
-    """The levels down to a depth. As in MLlib, two leaves that predict alike become one."""
-    node = tree[place]
-    leaf = Node(node.prediction, node.impurity, node.stats, node.rows)
-    if node.slot < 0 or not depth:
-        return {place: leaf}
-    below = _top(tree, depth - 1, 2 * place) | _top(tree, depth - 1, 2 * place + 1)
-    left, right = below[2 * place], below[2 * place + 1]
-    if len(below) == 2 and left.prediction == right.prediction:
-        return {place: leaf._replace(prediction=left.prediction)}
-    return {place: node, **below}

@@ -7,24 +7,20 @@ and the trees are the same however the rows are partitioned.
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Sequence
 from contextlib import ExitStack
 from functools import partial
-from itertools import groupby, islice
-from typing import NamedTuple
 
 import numpy as np
 from pyspark import RDD
-from pyspark.sql import Row
 
 from tabpodium.models.base import Folds
-from tabpodium.models.blocks import kept, packed, send_with_tasks, summed
+from tabpodium.models.binning import Fit, binned_blocks, shared_edges
+from tabpodium.models.blocks import kept, send_with_tasks, summed, task_count
 from tabpodium.models.stored_trees import ROOT, Node, Tree
 
-# The binned values that make a task worth its launch, and the most that one task holds.
+# The binned values that make a task worth its launch.
 FEWEST_VALUES = 2_000_000
-MOST_VALUES = 32_000_000
 # The Arrow batches that are joined into one block.
 BATCHES_PER_BLOCK = 12
 # After so many rounds the margins are derived from the binned rows again, to keep lineages short.
@@ -38,18 +34,11 @@ Rules = tuple[dict[int, tuple], dict[int, float]]
 Block = tuple[np.ndarray, np.ndarray, dict[int, np.ndarray | None]]
 
 
-class Fit(NamedTuple):
-    """The fold that a fit leaves out, if any, and the thresholds at which it may split inputs."""
-
-    without: int | None
-    thresholds: Sequence[Sequence[float]]
-
-
 def boost(
     folds: Folds, fits: Sequence[Fit], weights: Sequence[float], depth: int
 ) -> list[list[Tree]]:
     """The trees of each fit under the logistic loss, one tree for each of the ``weights``."""
-    edges = [np.unique(np.concatenate(own)) for own in zip(*(fit.thresholds for fit in fits))]
+    edges = shared_edges(fits)
     cuts = [_cuts(edges, fit.thresholds) for fit in fits]
     # Residuals are at most 4, so the sums of a block fit a double and those of a table 63 bits.
     scale = 2.0 ** min(32, 60 - folds.training_size().bit_length())
@@ -102,24 +91,15 @@ def _cuts(edges: Sequence[np.ndarray], thresholds: Sequence[Sequence[float]]) ->
 
 def _binned(folds: Folds, fits: Sequence[Fit], edges: Sequence[np.ndarray]) -> RDD:
     """The rows as blocks of one fold each, in even partitions that fill whole waves of tasks."""
-    kind, left_out = np.min_scalar_type(max(map(len, edges))), [fit.without for fit in fits]
-
-    def to_bins(columns: np.ndarray) -> np.ndarray:
-        return np.array([own.searchsorted(values) for own, values in zip(edges, columns)], kind)
-
-    def to_blocks(rows: Iterable[Row]) -> Iterator[Block]:
-        for fold, own in groupby(rows, lambda row: row.fold):
-            while parts := list(islice(own, BATCHES_PER_BLOCK)):
-                labels = np.concatenate([np.frombuffer(part.labels, np.int32) for part in parts])
-                bins = [np.frombuffer(part.columns, kind).reshape(len(edges), -1) for part in parts]
-                users = [fit for fit, without in enumerate(left_out) if without != fold]
-                yield (2 * labels - 1).astype(np.int8), np.hstack(bins), dict.fromkeys(users)
-
-    values = folds.training_size() * folds.width
-    cores = folds.rows.sparkSession.sparkContext.defaultParallelism
-    tasks = min(math.ceil(values / FEWEST_VALUES), cores * math.ceil(values / MOST_VALUES / cores))
-    rows = packed(folds, to_bins).repartition(tasks).sortWithinPartitions("fold")
-    return rows.rdd.mapPartitions(to_blocks)
+    left_out = [fit.without for fit in fits]
+
+    def without_margins(block: tuple) -> Block:
+        fold, labels, bins, _ = block
+        users = [fit for fit, without in enumerate(left_out) if without != fold]
+        return (2 * labels - 1).astype(np.int8), bins, dict.fromkeys(users)
+
+    tasks = task_count(folds, FEWEST_VALUES)
+    return binned_blocks(folds, edges, tasks, BATCHES_PER_BLOCK).map(without_margins)
 
 
 def _grow(blocks: RDD, cuts: Sequence[np.ndarray], scale: float, depth: int) -> list[Tree]:

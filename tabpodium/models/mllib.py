@@ -122,15 +122,3 @@ class TreeGrower(MLlibTrainer):
         """Every category of an unordered input needs a bin of its own."""
         bins = max(params.get("maxBins", DEFAULT_TREE_BINS), most_categories(rows))
         return super().run_estimator(rows, {**params, "maxBins": bins})
-
-
-class TreeTrainer(TreeGrower):
-    """One decision tree, which also tells each row's ``leaf``."""
-
-    estimator = classification.DecisionTreeClassifier
-    jobs_per_fit = 8
-    values_per_task = 2_000_000
-
-    def fixed_params(self) -> Params:
-        """The seed, and the name of the column of leaves."""
-        return {**super().fixed_params(), "leafCol": "leaf"}

@@ -85,6 +85,19 @@ def java_ensemble(
         return getattr(spark._jvm, kind).read().session(spark._jsparkSession).load(scratch)
 
 
+def top_levels(tree: Tree, depth: int, place: int = ROOT) -> Tree:
+    """The levels down to a depth. As in MLlib, two leaves that predict alike become one."""
+    node = tree[place]
+    leaf = Node(node.prediction, node.impurity, node.stats, node.rows)
+    if node.slot < 0 or not depth:
+        return {place: leaf}
+    below = top_levels(tree, depth - 1, 2 * place) | top_levels(tree, depth - 1, 2 * place + 1)
+    left, right = below[2 * place], below[2 * place + 1]
+    if len(below) == 2 and left.prediction == right.prediction:
+        return {place: leaf._replace(prediction=left.prediction)}
+    return {place: node, **below}
+
+
 def _placed(stored: dict[int, dict], number: int, place: int) -> Iterator[tuple[int, Node]]:
     node = stored[number]
     own = (node[name] for name in ("prediction", "impurity", "impurityStats", "rawCount", "gain"))

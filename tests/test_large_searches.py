@@ -185,3 +185,29 @@ def test_the_top_of_a_deep_forest_is_the_shallow_forest(spark, berths, folder):
     for model, expected in zip(models, trainer.fit_grid(grid, without=1), strict=True):
         assert_same_outputs(model, expected, berths.rows.select("id", "features"), 0)
         assert model.explain(names) == expected.explain(names)
+
+
+@pytest.mark.parametrize("target", ["lateness", "berths"])
+def test_decision_trees_of_all_bins_and_folds_share_their_passes(request, search, folder, target):
+    data = request.getfixturevalue(target)
+    assert_same_search_in_fewer_jobs(search, catalog.DECISION_TREE, data, folder, 0)
+
+
+@pytest.fixture(scope="module")
+def noisy_folds(spark):
+    """More rows than place the bins, with negative, mostly zero and constant inputs."""
+    rows = spark.range(0, 30_000, 1, 3).selectExpr(
+        "id",
+        "double(sin(id) + (id % 7) / 7 + cos(id * id) / 2 > 0.5) AS label",
+        "array(sin(id), id % 7, if(id % 5 = 0, cos(id * 3), 0), 1) AS features",
+        "int(id DIV 5000 % 2) AS fold",
+    )
+    return base.Folds(for_mllib(rows), [15_000, 15_000], 2, 4)
+
+
+def test_trees_that_share_one_sample_split_where_mllibs_do(noisy_folds):
+    trainer = catalog.DECISION_TREE.trainer(noisy_folds, seed=5)
+    grid = [{"maxBins": 10}, {"maxBins": 100}]
+    _, models = trainer.fit_together(grid, [None, 1])
+    for model, expected in zip(models, trainer.fit_grid(grid, without=1), strict=True):
+        assert_same_outputs(model, expected, noisy_folds.rows.select("id", "features"), 0)
