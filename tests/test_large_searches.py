@@ -238,3 +238,7 @@ def test_forests_of_all_folds_grow_together_and_match_mllibs_accuracy(
     monkeypatch.setattr(histogram_trees, "FEWEST_VALUES", 100)
     ((_, spread),) = trainer.fit_together(grid, [1])
     assert read_trees(spark, spread.fitted) == trees
+
+
+def test_support_vector_machines_share_their_passes(search, lateness, folder):
+    assert_same_search_in_fewer_jobs(search, catalog.LINEAR_SVC, lateness, folder, 1e-8)
