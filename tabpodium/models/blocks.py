@@ -82,15 +82,18 @@ def kept(blocks: RDD) -> Iterator[RDD]:
         blocks.unpersist()
 
 
-def input_blocks(folds: Folds) -> AbstractContextManager[RDD]:
-    """The rows, kept as blocks of a fold, its labels and a matrix with one line per input."""
-    width = folds.width
+def input_blocks(folds: Folds, tasks: int | None = None) -> AbstractContextManager[RDD]:
+    """The rows, kept as blocks of a fold, its labels and a matrix with one line per input.
+
+    They stay in their partitions, unless they are to be dealt evenly to a number of ``tasks``.
+    """
+    rows, width = packed(folds), folds.width
 
     def unpack(row: Row) -> tuple[int, np.ndarray, np.ndarray]:
         labels = np.frombuffer(row.labels, np.int32)
         return row.fold, labels, np.frombuffer(row.columns).reshape(width, -1)
 
-    return kept(packed(folds).rdd.map(unpack))
+    return kept((rows.repartition(tasks) if tasks else rows).rdd.map(unpack))
 
 
 def slices(labels: np.ndarray, columns: np.ndarray, values_per_row: int) -> Iterator[tuple]:

@@ -15,7 +15,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from tabpodium.functions.vectors import for_mllib
 from tabpodium.models.base import Model, Params
-from tabpodium.models.blocks import input_blocks, send_with_tasks, slices, softmax_errors, summed
+from tabpodium.models.blocks import (
+    input_blocks,
+    send_with_tasks,
+    slices,
+    softmax_errors,
+    summed,
+    task_count,
+)
 from tabpodium.models.descent import MOST_WEIGHTS, Measured, minimise_together
 from tabpodium.models.mllib import MLlibTrainer
 from tabpodium.sources.tables import small_table
@@ -24,6 +31,10 @@ from tabpodium.sources.tables import small_table
 HIDDEN_UNITS = 64
 BLOCK_SIZE = 128
 SEED = 1234
+# The feature values that make a task of a shared pass worth its launch.
+FEWEST_VALUES = 500_000
+# Sums are exact while a row adds less than 64 on average, which leaves a double so many bits.
+FRACTION_BITS = 47
 
 # The unit that a bias comes from.
 BIAS = -1
@@ -53,12 +64,15 @@ class PerceptronTrainer(MLlibTrainer):
         if len(start) * len(left_out) > MOST_WEIGHTS:
             return None
         sizes = np.array([self.folds.training_size(without) for without in left_out])
+        unit = 2.0 ** (self.folds.training_size().bit_length() - FRACTION_BITS)
 
         def measure(fits: list[int], points: np.ndarray) -> list[Measured]:
-            sums = summed(blocks, partial(_loss_sums, [left_out[fit] for fit in fits], points))
+            absent = [left_out[fit] for fit in fits]
+            sums = summed(blocks, partial(_loss_sums, absent, points, unit))
             return [(own[0], own[1:]) for own in sums / sizes[fits, None]]
 
-        with self.permits, input_blocks(self.folds) as blocks:
+        tasks = task_count(self.folds, FEWEST_VALUES)
+        with self.permits, input_blocks(self.folds, tasks) as blocks:
             paths = minimise_together([start] * len(sizes), [max(limits)] * len(sizes), measure)
 
         def model_with(weights: np.ndarray) -> Model:
@@ -91,8 +105,13 @@ def weight_table(spark: SparkSession, model: MultilayerPerceptronClassificationM
     return small_table(spark, rows, WEIGHT_SCHEMA)
 
 
-def _loss_sums(left_out: Sequence[int | None], points: np.ndarray, block: tuple) -> np.ndarray:
-    """For each network, a block's summed log loss and then its slope for every weight."""
+def _loss_sums(
+    left_out: Sequence[int | None], points: np.ndarray, unit: float, block: tuple
+) -> np.ndarray:
+    """For each network, a block's summed log loss and then its slope for every weight.
+
+    They are whole multiples of a tiny ``unit``, so blocks add up alike in any number of tasks.
+    """
     fold, all_labels, columns = block
     sums, cut = np.zeros((len(points), 1 + points.shape[1])), (len(columns) + 1) * HIDDEN_UNITS
     for own, weights, without in zip(sums, points, left_out):
@@ -101,15 +120,18 @@ def _loss_sums(left_out: Sequence[int | None], points: np.ndarray, block: tuple)
         first, second = weights[:cut].reshape(-1, HIDDEN_UNITS), weights[cut:]
         second = second.reshape(HIDDEN_UNITS + 1, -1)
         for labels, inputs in slices(all_labels, columns, 2 * HIDDEN_UNITS + second.shape[1]):
+            hidden = -first.T @ inputs
             with np.errstate(over="ignore"):
-                hidden = 1 / (1 + np.exp(-first.T @ inputs))
+                np.exp(hidden, out=hidden)
+            hidden += 1
+            np.divide(1, hidden, out=hidden)
             loss, errors = softmax_errors(second[:-1].T @ hidden + second[-1][:, None], labels)
             inner = second[:-1] @ errors
             inner *= hidden
             inner *= 1 - hidden
             slopes = (inputs @ inner.T).ravel(), (hidden @ errors.T).ravel(), errors.sum(axis=1)
             own += np.concatenate([[loss], *slopes])
-    return sums
+    return np.rint(sums / unit) * unit
 
 
 send_with_tasks(__name__)

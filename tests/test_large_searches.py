@@ -8,7 +8,7 @@ import pytest
 
 from tabpodium import Recipe, Split
 from tabpodium.functions.vectors import for_mllib
-from tabpodium.models import base, catalog, forest, histogram_boosting, histogram_trees
+from tabpodium.models import base, catalog, forest, histogram_boosting, histogram_trees, perceptron
 from tabpodium.models.boosting import scores_by_round
 from tabpodium.models.stored_trees import ROOT, read_trees
 from tabpodium.models.tuning import tune
@@ -242,3 +242,18 @@ def test_forests_of_all_folds_grow_together_and_match_mllibs_accuracy(
 
 def test_support_vector_machines_share_their_passes(search, lateness, folder):
     assert_same_search_in_fewer_jobs(search, catalog.LINEAR_SVC, lateness, folder, 1e-8)
+
+
+def test_the_network_takes_only_worthwhile_tasks_and_ends_alike_in_more(noisy_folds, monkeypatch):
+    trainer, tasks, summed = catalog.PERCEPTRON.trainer(noisy_folds), set(), perceptron.summed
+
+    def counting_tasks(blocks, measure):
+        tasks.add(blocks.getNumPartitions())
+        return summed(blocks, measure)
+
+    monkeypatch.setattr(perceptron, "summed", counting_tasks)
+    ((model,),) = trainer.fit_together([{"maxIter": 3}], [None])
+    assert tasks == {1}
+    monkeypatch.setattr(perceptron, "FEWEST_VALUES", 100)
+    ((spread,),) = trainer.fit_together([{"maxIter": 3}], [None])
+    assert model.fitted.weights == spread.fitted.weights
