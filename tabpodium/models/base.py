@@ -53,6 +53,7 @@ class Folds:
     """Training rows with a ``label``, ``features`` and a ``fold``, and the size of each fold.
 
     ``partitions`` is their number where the rows are laid out the same way on every cluster.
+    ``stored`` are the same rows before they are shuffled into that layout.
     """
 
     rows: DataFrame
@@ -60,6 +61,7 @@ class Folds:
     classes: int
     width: int
     partitions: int | None = None
+    stored: DataFrame | None = None
 
     @classmethod
     def count(cls, rows: DataFrame, folds: int, classes: int, width: int) -> Folds:
@@ -84,6 +86,12 @@ class Folds:
         """The rows of one fold."""
         return self.in_worthwhile_tasks(self.rows.where(f"fold = {fold}"), self.sizes[fold])
 
+    def in_any_order(self) -> Folds:
+        """Large folds straight from their files, which spares a shuffle, a sort and a cache."""
+        if self.stored is None or not self.are_large:
+            return self
+        return replace(self, rows=self.stored, partitions=None)
+
     @contextmanager
     def merged_reproducibly(self, values_per_task: int) -> Iterator[Folds]:
         """The folds in partitions that are worth a task of a fit, kept while the block runs.
@@ -116,6 +124,8 @@ class Trainer(ABC):
 
     binary_only: ClassVar[bool] = False
     non_negative_only: ClassVar[bool] = False
+    # Whether the order of the rows changes a fit by more than rounding.
+    needs_layout: ClassVar[bool] = True
     # Whether a whole grid costs no more than its dearest point.
     one_fit_per_grid: ClassVar[bool] = False
     # The classifiers with the longest chain of Spark jobs are started first.
@@ -126,7 +136,7 @@ class Trainer(ABC):
     @classmethod
     def arranged(cls, folds: Folds) -> AbstractContextManager[Folds]:
         """The folds as this kind of trainer wants them for the length of a search."""
-        return nullcontext(folds)
+        return nullcontext(folds if cls.needs_layout else folds.in_any_order())
 
     @abstractmethod
     def fit_grid(self, grid: Sequence[Params], without: int | None = None) -> list[Model]:

@@ -24,6 +24,7 @@ class LogisticTrainer(MLlibTrainer):
     """Binary or multinomial, as the classes demand."""
 
     estimator = LogisticRegression
+    needs_layout = False
     jobs_per_fit = 25
 
     def fit_grid(self, grid: Sequence[Params], without: int | None = None) -> list[Model]:

@@ -86,6 +86,7 @@ class NaiveBayesTrainer(Trainer):
     sums: FoldSums = field(init=False)
 
     non_negative_only = True
+    needs_layout = False
     one_fit_per_grid = True
 
     def __post_init__(self) -> None:

@@ -19,6 +19,7 @@ class SupportVectorTrainer(MLlibTrainer):
 
     estimator = LinearSVC
     binary_only = True
+    needs_layout = False
     jobs_per_fit = 35
 
     def fit_together(

@@ -66,12 +66,14 @@ class TrainingSet:
         data = f"{folder}/{manifest['data']}"
         preparation = Preparation.load(spark, f"{data}/preparation")
         rows = spark.read.schema(StructType.fromJson(manifest["schema"])).parquet(f"{data}/rows")
+        training = rows.where("side = 'train'")
         folds = Folds(
-            _laid_out(rows.where("side = 'train'"), manifest["partitions"]),
+            _laid_out(training, manifest["partitions"]),
             manifest["fold_sizes"],
             preparation.classes,
             len(preparation.slots),
             manifest["partitions"],
+            training.select("label", "features", "fold"),
         )
         rows, split = rows.drop(DRAW), Split(**manifest["split"])
         return cls(preparation, rows, folds, manifest["test_size"], split, manifest["fit_on_train"])

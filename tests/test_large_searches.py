@@ -1,5 +1,6 @@
 """Searches that share their passes over a large table, against MLlib's separate fits."""
 
+from collections import Counter
 from dataclasses import replace
 from uuid import uuid4
 
@@ -257,3 +258,11 @@ def test_the_network_takes_only_worthwhile_tasks_and_ends_alike_in_more(noisy_fo
     monkeypatch.setattr(perceptron, "FEWEST_VALUES", 100)
     ((spread,),) = trainer.fit_together([{"maxIter": 3}], [None])
     assert model.fitted.weights == spread.fitted.weights
+
+
+@pytest.mark.parametrize("name", ["LogisticRegression", "LinearSVC", "NaiveBayes"])
+def test_large_linear_searches_read_their_rows_unshuffled(lateness, monkeypatch, capsys, name):
+    monkeypatch.setattr(base, "LARGE_VALUES", 0)
+    with catalog.KNOWN_CLASSIFIERS[name].trainer.arranged(lateness.folds) as folds:
+        assert "Exchange" not in plan_of(folds.rows, capsys)
+        assert Counter(folds.rows.collect()) == Counter(lateness.folds.rows.collect())
