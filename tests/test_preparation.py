@@ -10,6 +10,7 @@ from pyspark.ml import Pipeline
 from pyspark.ml.feature import MinMaxScaler, StringIndexer, VectorAssembler
 
 from tabpodium import Preparation, Recipe, Split, for_mllib
+from tabpodium.operators import vocabulary
 from tabpodium.plans.feature_table import write_split_features
 from tests.sample_tables import VOYAGE_SCHEMA, voyages
 from tests.support import as_matrix, rows_of
@@ -96,3 +97,34 @@ def test_test_rows_do_not_shape_a_preparation_fitted_on_training_rows(table, fol
 def test_an_unusable_recipe_is_refused(table, folder, options, complaint):
     with pytest.raises(ValueError, match=complaint):
         Preparation.fit(table(voyages(5), VOYAGE_SCHEMA), Recipe(**options), folder)
+
+
+@pytest.mark.parametrize("options", [{}, {"keep_fractions": True, "scale": False}])
+def test_rows_pass_a_wide_join_packed_and_unchanged(spark, folder, monkeypatch, options):
+    rows = spark.range(0, 300, 1, 2).selectExpr(
+        "id",
+        "id % 2 AS late",
+        "string(id % 250) AS name",
+        "string(id % 120) AS `home.port`",
+        "nullif(string(id % 3), '1') AS berth",
+        "array(-3e9, 3e9, 2.5D, double('nan'), NULL)[id % 5] AS load",
+        "int(id * 9999999 - 2147483648) AS debt",
+        "id * 10000000000000001 AS serial",
+        "float(id / 7) AS wind",
+        "id % 4 = 0 AS insured",
+        "7 AS hull",
+    )
+    preparation = Preparation.fit(rows, Recipe("late", ["id"], **options), folder)
+    expected = sorted(preparation.transform(rows, as_fitted=True).collect())
+    joined, join_wide = [], vocabulary._join_wide
+
+    def noting_columns(rows, *arguments):
+        joined.extend(rows.dtypes)
+        return join_wide(rows, *arguments)
+
+    monkeypatch.setattr(vocabulary, "_join_wide", noting_columns)
+    monkeypatch.setattr(vocabulary, "BROADCAST_ENTRIES", 200)
+    monkeypatch.setattr(vocabulary, "HOT_VALUES", 200)
+    assert sorted(preparation.transform(rows, as_fitted=True).collect()) == expected
+    unpacked = {name for name, kind in joined if "double" in kind}
+    assert unpacked == {"serial", "wind", *(["load"] if options else [])}
