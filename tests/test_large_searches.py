@@ -266,3 +266,15 @@ def test_large_linear_searches_read_their_rows_unshuffled(lateness, monkeypatch,
     with catalog.KNOWN_CLASSIFIERS[name].trainer.arranged(lateness.folds) as folds:
         assert "Exchange" not in plan_of(folds.rows, capsys)
         assert Counter(folds.rows.collect()) == Counter(lateness.folds.rows.collect())
+
+
+def test_boosting_counts_bundled_inputs_at_once_and_grows_the_same_trees(
+    spark, noisy_folds, monkeypatch
+):
+    assert histogram_boosting._bundles([2, 63, 7, 40]) == [{1: 63, 2: 7, 0: 2}, {3: 40}]
+    trainer, grid = catalog.BOOSTED_TREES.trainer(noisy_folds), [{"maxIter": 2}]
+    bundled = trainer.fit_together(grid, [None, 1])
+    monkeypatch.setattr(histogram_boosting, "CELLS_PER_BUNDLE", 0)
+    monkeypatch.setattr(histogram_boosting, "EXACT_ROWS", 1)
+    for (model,), (expected,) in zip(bundled, trainer.fit_together(grid, [None, 1]), strict=True):
+        assert read_trees(spark, model.fitted) == read_trees(spark, expected.fitted)
