@@ -1,5 +1,6 @@
 """Searches that share their passes over a large table, against MLlib's separate fits."""
 
+import gc
 from collections import Counter
 from dataclasses import replace
 from uuid import uuid4
@@ -10,6 +11,7 @@ import pytest
 from tabpodium import Recipe, Split
 from tabpodium.functions.vectors import for_mllib
 from tabpodium.models import base, catalog, forest, histogram_boosting, histogram_trees, perceptron
+from tabpodium.models.blocks import MOST_SWEPT_OBJECTS, summed
 from tabpodium.models.boosting import scores_by_round
 from tabpodium.models.stored_trees import ROOT, read_trees
 from tabpodium.models.tuning import tune
@@ -278,3 +280,10 @@ def test_boosting_counts_bundled_inputs_at_once_and_grows_the_same_trees(
     monkeypatch.setattr(histogram_boosting, "EXACT_ROWS", 1)
     for (model,), (expected,) in zip(bundled, trainer.fit_together(grid, [None, 1]), strict=True):
         assert read_trees(spark, model.fitted) == read_trees(spark, expected.fitted)
+
+
+def test_a_pass_leaves_its_workers_few_objects_to_sweep(spark):
+    blocks = spark.sparkContext.parallelize(range(2), 2)
+    swept, enabled = summed(blocks, lambda _: np.array([len(gc.get_objects()), gc.isenabled()]))
+    assert swept < 2 * MOST_SWEPT_OBJECTS
+    assert enabled == 2
