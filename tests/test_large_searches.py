@@ -287,3 +287,17 @@ def test_a_pass_leaves_its_workers_few_objects_to_sweep(spark):
     swept, enabled = summed(blocks, lambda _: np.array([len(gc.get_objects()), gc.isenabled()]))
     assert swept < 2 * MOST_SWEPT_OBJECTS
     assert enabled == 2
+
+
+@pytest.mark.parametrize("depth", [0, 2, 3, 9])
+def test_rows_are_sent_down_a_tree_together_as_they_are_one_by_one(depth):
+    random = np.random.default_rng(depth)
+    columns, rows = random.integers(256, size=(5, 300), dtype=np.uint8), np.arange(1, 300, 2)
+    slots, limits = random.integers(5, size=2**depth), random.integers(256, size=2**depth)
+    expected = []
+    for row in rows:
+        place = ROOT
+        for _ in range(depth):
+            place = 2 * place + int(columns[slots[place], row] > limits[place])
+        expected.append(place - 2**depth)
+    assert histogram_trees._places(columns, rows, slots, limits).tolist() == expected
