@@ -11,7 +11,7 @@ import pytest
 from tabpodium import Recipe, Split
 from tabpodium.functions.vectors import for_mllib
 from tabpodium.models import base, catalog, forest, histogram_boosting, histogram_trees, perceptron
-from tabpodium.models.blocks import MOST_SWEPT_OBJECTS, summed
+from tabpodium.models.blocks import MOST_SWEPT_OBJECTS, input_blocks, summed
 from tabpodium.models.boosting import scores_by_round
 from tabpodium.models.stored_trees import ROOT, read_trees
 from tabpodium.models.tuning import tune
@@ -301,3 +301,14 @@ def test_rows_are_sent_down_a_tree_together_as_they_are_one_by_one(depth):
             place = 2 * place + int(columns[slots[place], row] > limits[place])
         expected.append(place - 2**depth)
     assert histogram_trees._places(columns, rows, slots, limits).tolist() == expected
+
+
+@pytest.mark.parametrize("values, most_bytes", [(10_007, 3.5), (10**9, 8.5)])
+def test_kept_inputs_are_exact_and_small_where_values_repeat(spark, values, most_bytes):
+    features = f"transform(sequence(0, 19), slot -> (20 * id + slot) % {values} / 7) AS features"
+    rows = spark.range(0, 5000, 1, 1).selectExpr("double(id % 2) AS label", features, "0 AS fold")
+    with input_blocks(base.Folds(rows, [5000], 2, 20)) as blocks:
+        ((_, _, columns),) = blocks.collect()
+        kept = max(spark.sparkContext._jsc.sc().getRDDStorageInfo(), key=lambda info: info.id())
+        assert 0 < kept.memSize() < most_bytes * columns.size
+    np.testing.assert_array_equal(columns.T.ravel(), np.arange(100_000) % values / 7)
