@@ -89,9 +89,12 @@ def refuse_split_columns(names: Iterable[str]) -> None:
         raise ValueError(f"rename the columns {clashes}: the split needs their names")
 
 
-def write_sides(assigned: DataFrame, path: str) -> DataFrame:
-    """Write rows to the folders ``side=train`` and ``side=test`` and return what they hold."""
-    assigned.write.partitionBy("side").parquet(path)
+def write_sides(assigned: DataFrame, path: str, by_fold: bool = False) -> DataFrame:
+    """Write rows to the folders ``side=train`` and ``side=test`` and return what they hold.
+
+    ``by_fold`` gives each fold a folder within those, so that it is read without the others.
+    """
+    assigned.write.partitionBy(["side", "fold"] if by_fold else ["side"]).parquet(path)
     return assigned.sparkSession.read.schema(assigned.schema).parquet(path)
 
 

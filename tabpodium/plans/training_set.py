@@ -75,7 +75,8 @@ class TrainingSet:
             manifest["partitions"],
             training.select("label", "features", "fold"),
         )
-        rows, split = rows.drop(DRAW), Split(**manifest["split"])
+        rows = rows.selectExpr(f"* EXCEPT ({DRAW}, fold, side)", "fold", "side")
+        split = Split(**manifest["split"])
         return cls(preparation, rows, folds, manifest["test_size"], split, manifest["fit_on_train"])
 
     @property
@@ -105,7 +106,7 @@ def _store(table: DataFrame, recipe: Recipe, split: Split, folder: str, fit_on_t
     rows = preparation.transform(drawn, [*recipe.ids, DRAW], as_fitted=not fit_on_train)
     rows = split.deal(rows if fit_on_train else split.separate_copies(rows))
     rows, schema = in_vector_layout(rows.withColumn(DRAW, F.xxhash64(DRAW, "label", "features")))
-    rows = write_sides(rows, f"{folder}/{data}/rows")
+    rows = write_sides(rows, f"{folder}/{data}/rows", by_fold=True)
     sizes = dict(rows.groupBy("fold").count().collect())
     fold_sizes = [sizes.get(fold, 0) for fold in range(split.folds)]
     return {

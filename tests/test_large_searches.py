@@ -312,3 +312,11 @@ def test_kept_inputs_are_exact_and_small_where_values_repeat(spark, values, most
         kept = max(spark.sparkContext._jsc.sc().getRDDStorageInfo(), key=lambda info: info.id())
         assert 0 < kept.memSize() < most_bytes * columns.size
     np.testing.assert_array_equal(columns.T.ravel(), np.arange(100_000) % values / 7)
+
+
+def test_a_fold_is_scored_without_reading_the_others(lateness, monkeypatch):
+    monkeypatch.setattr(base, "LARGE_VALUES", 0)
+    folds = lateness.folds.in_any_order()
+    read = [Counter(folds.held_out(k).selectExpr("input_file_name()").collect()) for k in (0, 1)]
+    assert [own.total() for own in read] == folds.sizes
+    assert not read[0].keys() & read[1].keys()
