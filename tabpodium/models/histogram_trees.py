@@ -24,6 +24,8 @@ from tabpodium.models.stored_trees import ROOT, Node, Tree
 FEWEST_VALUES = 1_000_000
 # The Arrow batches that are joined into one block, which stays in the processor's cache.
 BATCHES_PER_BLOCK = 2
+# Trees on all rows are counted by the finer bins that they share, which pays in larger blocks.
+BATCHES_PER_SHARED_BLOCK = 10
 # The most counts that one level of one tree may take.
 MOST_COUNTS = 2_000_000
 # So many levels have so few splits that comparing whole columns beats looking up each row's value.
@@ -72,11 +74,13 @@ def grow_trees(
     lookups = [(fit.without, _first_cells(edges, fit, shape)) for fit in fits]
     trees: dict[tuple[int, int], Tree] = {k: {} for k in product(range(len(fits)), range(count))}
     tasks = task_count(folds, FEWEST_VALUES)
-    with kept(binned_blocks(folds, edges, tasks, BATCHES_PER_BLOCK).map(_with_keys)) as blocks:
+    histograms = _histograms if bagging else _shared_histograms
+    batches = BATCHES_PER_BLOCK if bagging else BATCHES_PER_SHARED_BLOCK
+    with kept(binned_blocks(folds, edges, tasks, batches).map(_with_keys)) as blocks:
         for number in range(depth):
             draws = [_draws(bagging, member, number, folds.width) for member in range(count)]
             levels = [_level(fit, *draws[member], tree) for (fit, member), tree in trees.items()]
-            counts = blocks.mapPartitions(partial(_histograms, levels, lookups, shape))
+            counts = blocks.mapPartitions(partial(histograms, levels, lookups, shape))
             totals = counts.partitionBy(tasks, int).mapPartitions(_added_up)
             grown = dict(totals.map(partial(_next_nodes, levels)).collect())
             for key, tree in enumerate(trees.values()):
@@ -151,10 +155,48 @@ def _histograms(
             yield key, counts.astype(np.min_scalar_type(counts.max()))
 
 
-def _bag(keys: np.ndarray, multiplier: int | None, copies: np.ndarray) -> tuple:
+def _shared_histograms(
+    levels: Sequence[_Level], lookups: Sequence[tuple], shape: tuple[int, int], blocks: Iterable
+) -> Iterator[tuple[int, np.ndarray]]:
+    """``_histograms`` for trees on all rows and inputs. Those that split alike are counted once."""
+    blocks, (bin_count, classes) = list(blocks), shape
+    sizes, ends = list(map(len, lookups[0][1])), np.arange(1, bin_count + 1) * classes
+    # By fit, input and bin of the fit, the last of the shared bins that it covers.
+    lasts = [np.array([own.searchsorted(ends) - 1 for own in firsts]) for _, firsts in lookups]
+    alike: dict[tuple, dict[int, int]] = {}
+    for key, level in enumerate(levels):
+        if level.places:
+            limits = lasts[level.fit][level.slots, level.cuts]
+            limits[:ROOT] = 0
+            alike.setdefault((tuple(level.slots), tuple(limits)), {})[key] = level.fit
+    for splits, fits in alike.items():
+        slots, limits = np.array(splits)
+        kinds = len(slots) * classes
+        totals = {key: np.zeros((len(sizes), 1 + bin_count, kinds), np.int32) for key in fits}
+        for fold, labels, bins, _ in blocks:
+            if users := [key for key, fit in fits.items() if lookups[fit][0] != fold]:
+                homes = _places(bins, np.arange(len(labels)), slots, limits) * classes + labels
+                for slot, below in enumerate(_counts_up_to(bins, sizes, homes, kinds)):
+                    for key in users:
+                        totals[key][slot, 1:] += below[lasts[fits[key]][slot]]
+        for key, own in totals.items():
+            counts = np.diff(own, axis=1).reshape(len(sizes), bin_count, -1, classes).swapaxes(1, 2)
+            yield key, counts.astype(np.min_scalar_type(counts.max()), order="C")
+
+
+def _counts_up_to(
+    bins: np.ndarray, sizes: Sequence[int], homes: np.ndarray, kinds: int
+) -> Iterator[np.ndarray]:
+    """For each input, the rows up to each of its bins, by which of some kinds their home is."""
+    homes = homes.astype(np.promote_types(np.min_scalar_type(max(sizes) * kinds), bins.dtype))
+    for own, size in zip(bins, sizes):
+        cells = np.multiply(own, kinds, dtype=homes.dtype)
+        cells += homes
+        yield np.bincount(cells, minlength=size * kinds).reshape(size, kinds).cumsum(axis=0)
+
+
+def _bag(keys: np.ndarray, multiplier: int, copies: np.ndarray) -> tuple:
     """The rows of a block that a tree learns from, and how often each of them counts."""
-    if multiplier is None:
-        return np.arange(len(keys)), np.ones(len(keys), np.int32)
     drawn = picked(copies, keys * np.uint32(multiplier) >> np.uint32(32 - _DRAW_BITS))
     rows = np.flatnonzero(drawn > 0)
     return rows, picked(drawn, rows).astype(np.int32)

@@ -11,6 +11,7 @@ import pytest
 from tabpodium import Recipe, Split
 from tabpodium.functions.vectors import for_mllib
 from tabpodium.models import base, catalog, forest, histogram_boosting, histogram_trees, perceptron
+from tabpodium.models.binning import Fit, shared_edges
 from tabpodium.models.blocks import MOST_SWEPT_OBJECTS, input_blocks, summed
 from tabpodium.models.boosting import scores_by_round
 from tabpodium.models.stored_trees import ROOT, read_trees
@@ -320,3 +321,20 @@ def test_a_fold_is_scored_without_reading_the_others(lateness, monkeypatch):
     read = [Counter(folds.held_out(k).selectExpr("input_file_name()").collect()) for k in (0, 1)]
     assert [own.total() for own in read] == folds.sizes
     assert not read[0].keys() & read[1].keys()
+
+
+def test_trees_that_split_alike_count_a_block_once(monkeypatch):
+    fits = [Fit(None, [[0.5, 2.5]]), Fit(0, [[1.5]]), Fit(1, [[0.5, 1.5]])]
+    edges, shape, calls = shared_edges(fits), (3, 2), []
+    lookups = [(fit.without, histogram_trees._first_cells(edges, fit, shape)) for fit in fits]
+    levels = [histogram_trees._level(fit, None, np.zeros((1, 1), int), {}) for fit in range(3)]
+    block = 1, np.array([0, 1, 1, 0, 1]), np.array([[0, 1, 2, 3, 3]], np.uint8), None
+    count = histogram_trees._counts_up_to
+    monkeypatch.setattr(histogram_trees, "_counts_up_to", lambda *a: calls.append(a) or count(*a))
+    found = histogram_trees._shared_histograms(levels, lookups, shape, [block])
+    assert {key: counts[0, 0].tolist() for key, counts in found} == {
+        0: [[1, 0], [0, 2], [1, 1]],
+        1: [[1, 1], [1, 2], [0, 0]],
+        2: [[0, 0], [0, 0], [0, 0]],
+    }
+    assert len(calls) == 1
