@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import math
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import AbstractContextManager, contextmanager, nullcontext
 from dataclasses import dataclass, field, replace
 from threading import Semaphore
 from typing import Any, ClassVar, NamedTuple, Protocol
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +18,8 @@ from tabpodium.sources.tables import cached
 
 # One grid point, under MLlib's parameter names.
 Params = Mapping[str, Any]
+# Gives the predicted labels of some rows, from a matrix with one line per input.
+Predictor = Callable[[np.ndarray], np.ndarray]
 
 # The feature values that a task must score for its work to outweigh its launch.
 SCORED_VALUES_PER_TASK = 300_000
@@ -38,6 +41,10 @@ class Finding(NamedTuple):
 class Model(Protocol):
     """A fitted classifier."""
 
+    @property
+    def predictor(self) -> Predictor | None:
+        """The predictions of ``transform`` as a function for tasks, if the model has one."""
+
     def transform(self, rows: DataFrame) -> DataFrame:
         """Add each row's ``prediction`` and its ``probability`` or ``margin``."""
 

@@ -21,8 +21,8 @@ from tabpodium.models.base import Folds
 
 # The sums of more tasks than this are added up in two steps, to spare the driver.
 SUMS_AT_ONCE = 256
-# Rows are scored in slices with about this many values, which stay in the processor's cache.
-VALUES_PER_SLICE = 32_000
+# Rows are scored in slices with about this many values, enough to outweigh the calls into numpy.
+VALUES_PER_SLICE = 128_000
 # The most feature values that one task holds.
 MOST_VALUES = 32_000_000
 # A task of a pass has far fewer Python objects than this, and imported libraries have more.
@@ -78,9 +78,12 @@ def task_count(folds: Folds, fewest_values: int) -> int:
 
 @contextmanager
 def kept(blocks: RDD) -> Iterator[RDD]:
-    """Keep blocks on the executors, on their disks if need be, while they are read repeatedly."""
+    """Keep blocks on the executors, on their disks if need be, while they are read repeatedly.
+
+    They are bytes already. Serialised again, they would be decompressed and copied in every pass.
+    """
     try:
-        yield blocks.persist(StorageLevel.MEMORY_AND_DISK)
+        yield blocks.persist(StorageLevel.MEMORY_AND_DISK_DESER)
     finally:
         blocks.unpersist()
 

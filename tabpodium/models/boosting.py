@@ -21,6 +21,7 @@ from tabpodium.models.blocks import input_columns
 from tabpodium.models.ensembles import GBTClassificationModel, GBTClassifier
 from tabpodium.models.histogram_boosting import boost, rules_of, tree_outputs
 from tabpodium.models.mllib import DEFAULT_TREE_BINS, MLlibModel, TreeGrower
+from tabpodium.models.predictors import by_margin
 from tabpodium.models.stored_trees import Tree, java_ensemble, read_trees
 from tabpodium.operators.metrics import overall_scores
 
@@ -64,7 +65,10 @@ class BoostingTrainer(TreeGrower):
             kind, width = GBTClassificationModel.__name__, self.folds.width
             longest = java_ensemble(spark, kind, trees, weights, settings, numFeatures=width)
             longest = GBTClassificationModel(longest)
-            return [MLlibModel(first_rounds(spark, longest, rounds)) for rounds in limits]
+            return [
+                MLlibModel(first_rounds(spark, longest, rounds), by_margin(trees[:rounds], weights))
+                for rounds in limits
+            ]
 
         with self.permits:
             fits = binned_fits(self.folds, left_out, [DEFAULT_TREE_BINS], self.seed)

@@ -10,7 +10,8 @@ from tabpodium.models import histogram_trees
 from tabpodium.models.base import Model, Params
 from tabpodium.models.binning import binned_fits
 from tabpodium.models.mllib import MLlibModel, TreeGrower
-from tabpodium.models.stored_trees import java_ensemble, top_levels
+from tabpodium.models.predictors import by_votes
+from tabpodium.models.stored_trees import Tree, java_ensemble, top_levels
 
 
 class TreeTrainer(TreeGrower):
@@ -37,20 +38,23 @@ class TreeTrainer(TreeGrower):
         with self.permits:
             fits = binned_fits(folds, left_out, bin_counts, self.seed)
             grown = histogram_trees.grow_trees(folds, fits, depth)
+        trees = [top_levels(tree, depth) for (tree,) in grown]
         # As members of one forest, all trees reach the JVM in a single step.
         forest = java_ensemble(
             folds.rows.sparkSession,
             "RandomForestClassificationModel",
-            [top_levels(tree, depth) for (tree,) in grown],
+            trees,
             [1.0] * len(fits),
             {"impurity": "gini"},
             numFeatures=folds.width,
             numClasses=max(folds.classes, 2),
         )
-        members = map(DecisionTreeClassificationModel, forest.trees())
-        return [[self._with_params(next(members), params) for params in grid] for _ in left_out]
+        members = zip(map(DecisionTreeClassificationModel, forest.trees()), trees)
+        return [[self._with_params(*next(members), params) for params in grid] for _ in left_out]
 
-    def _with_params(self, tree: DecisionTreeClassificationModel, params: Params) -> Model:
+    def _with_params(
+        self, tree: DecisionTreeClassificationModel, nodes: Tree, params: Params
+    ) -> Model:
         for name, value in {**self.fixed_params(), **params}.items():
             tree.set(tree.getParam(name), value)
-        return MLlibModel(tree)
+        return MLlibModel(tree, by_votes([nodes]))

@@ -14,6 +14,7 @@ from tabpodium.models.base import Model, Params
 from tabpodium.models.binning import binned_fits
 from tabpodium.models.ensembles import RandomForestClassificationModel, RandomForestClassifier
 from tabpodium.models.mllib import DEFAULT_TREE_BINS, MLlibModel, TreeGrower
+from tabpodium.models.predictors import by_votes
 from tabpodium.models.stored_trees import Tree, java_ensemble, read_trees, top_levels
 
 # With fewer training rows than this, most counts of a deep level's histograms would stay zero.
@@ -58,13 +59,14 @@ class ForestTrainer(TreeGrower):
         return map_concurrently(spark, fit_alone, left_out)
 
     def _cut(self, trees: Sequence[Tree], depth: int) -> Model:
+        trees = [top_levels(tree, depth) for tree in trees]
         built = java_ensemble(
             self.folds.rows.sparkSession,
             RandomForestClassificationModel.__name__,
-            [top_levels(tree, depth) for tree in trees],
+            trees,
             [1.0] * len(trees),
             {**self.fixed_params(), "impurity": "gini", "numTrees": len(trees), "maxDepth": depth},
             numFeatures=self.folds.width,
             numClasses=max(self.folds.classes, 2),
         )
-        return MLlibModel(RandomForestClassificationModel(built))
+        return MLlibModel(RandomForestClassificationModel(built), by_votes(trees))

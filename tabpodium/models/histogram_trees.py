@@ -22,8 +22,8 @@ from tabpodium.models.stored_trees import ROOT, Node, Tree
 
 # The binned values that make a task worth its launch.
 FEWEST_VALUES = 1_000_000
-# The Arrow batches that are joined into one block, which stays in the processor's cache.
-BATCHES_PER_BLOCK = 2
+# The Arrow batches that are joined into one block, enough to outweigh the calls into numpy.
+BATCHES_PER_BLOCK = 8
 # Trees on all rows are counted by the finer bins that they share, which pays in larger blocks.
 BATCHES_PER_SHARED_BLOCK = 10
 # The most counts that one level of one tree may take.

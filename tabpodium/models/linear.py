@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from tabpodium.functions.codegen import fenced
 from tabpodium.functions.quoting import array, literal, text_array
 from tabpodium.functions.vectors import feature_array
-from tabpodium.models.base import Finding
+from tabpodium.models.base import Finding, Predictor
+from tabpodium.models.predictors import by_scores
 from tabpodium.sources import files
 from tabpodium.sources.tables import checkpointed
 
@@ -50,6 +51,12 @@ class LinearModel:
         columns = parameters.select("label", "intercept", "weights").toArrow().sort_by("label")
         return cls(*columns.to_pydict().values(), softmax)
 
+    @property
+    def predictor(self) -> Predictor | None:
+        """None without any class, or with so many weights that a matrix product is quicker."""
+        has_few = 0 < sum(map(len, self.weights)) <= MAX_WEIGHTS_IN_SQL
+        return by_scores(self.labels, self.intercepts, self.weights) if has_few else None
+
     def transform(self, rows: DataFrame) -> DataFrame:
         """Add the ``prediction`` and its ``probability`` or ``margin``; null without any class."""
         return _with_certainty(self.judge(rows), self.softmax)
@@ -127,6 +134,8 @@ class TabledLinearModel:
     width: int
     softmax: bool
 
+    predictor = None
+
     @classmethod
     def load(cls, spark: SparkSession, folder: str, **fields: int) -> TabledLinearModel:
         """Open what ``save`` stored, given the fields of its document."""

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tabpodium.concurrency import map_concurrently
 from tabpodium.functions.vectors import for_mllib, most_categories, vector_values
-from tabpodium.models.base import Finding, Folds, Model, Params, Trainer
+from tabpodium.models.base import Finding, Folds, Model, Params, Predictor, Trainer
 from tabpodium.models.linear import linear_findings
 from tabpodium.sources import files
 
@@ -28,6 +28,7 @@ class MLlibModel:
     """A fitted MLlib classifier."""
 
     fitted: classification.ClassificationModel
+    predictor: Predictor | None = None
 
     def transform(self, rows: DataFrame) -> DataFrame:
         """Add the ``prediction`` and its ``probability``, or else the ``margin`` of label 1."""

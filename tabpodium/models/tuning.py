@@ -13,9 +13,12 @@ from dataclasses import dataclass, field
 from statistics import fmean
 from typing import NamedTuple
 
+from pyspark.sql import DataFrame
+
 from tabpodium.concurrency import map_concurrently, run_concurrently
 from tabpodium.functions.quoting import array
 from tabpodium.models.base import Model, Params, Trainer
+from tabpodium.models.predictors import counted_pairs
 from tabpodium.operators.metrics import overall_scores
 
 # Mean scores that are this close are a tie, which the earlier grid point wins.
@@ -100,11 +103,18 @@ def _score_fold(trainer: Trainer, grid: Sequence[Params], fold: int) -> dict[int
     folds = trainer.folds
     if not (folds.sizes[fold] and folds.training_size(without=fold)):
         return {}
-    rows = folds.held_out(fold)
+    rows, models = folds.held_out(fold), trainer.fit_grid(grid, without=fold)
+    if folds.are_large and all(predictors := [model.predictor for model in models]):
+        scores = overall_scores(counted_pairs(rows, predictors), by=["point"], weight="pairs")
+    else:
+        scores = overall_scores(_predictions(rows, models), by=["point"])
+    return dict(scores.select("point", "weighted_f1").collect())
+
+
+def _predictions(rows: DataFrame, models: Sequence[Model]) -> DataFrame:
     columns: list[str] = []
-    for point, model in enumerate(trainer.fit_grid(grid, without=fold)):
+    for point, model in enumerate(models):
         predicted = model.transform(rows)
         rows = predicted.selectExpr("label", "features", *columns, f"prediction AS point{point}")
         columns.append(f"point{point}")
-    predictions = rows.selectExpr("label", f"posexplode({array(columns)}) AS (point, prediction)")
-    return dict(overall_scores(predictions, by=["point"]).select("point", "weighted_f1").collect())
+    return rows.selectExpr("label", f"posexplode({array(columns)}) AS (point, prediction)")
