@@ -181,9 +181,9 @@ def test_a_seeded_forest_is_the_same_on_any_cluster(
 def test_a_run_without_a_key_shuffles_no_raw_rows(table, folder, monkeypatch, capsys):
     plans, write_sides = [], training_set.write_sides
 
-    def explain_and_write(rows, path):
+    def explain_and_write(rows, path, **options):
         plans.append(plan_of(rows, capsys))
-        return write_sides(rows, path)
+        return write_sides(rows, path, **options)
 
     monkeypatch.setattr(training_set, "write_sides", explain_and_write)
     rows = table(voyages(100) * 3, VOYAGE_SCHEMA)
